@@ -1,0 +1,532 @@
+"""The warehouse pipeline: a historical load and change batches, step by step.
+
+Each step reads what earlier steps published, writes its tables for one load
+batch and is then marked done.  A rerun after a stop skips finished steps and
+redoes the rest; because every write lands in a new folder and is published by
+an appended commit record, the warehouse ends exactly as after an
+uninterrupted run.  Tables whose rows change across batches (customers,
+accounts, trades, prospects, watches, market history) store only the new and
+changed rows of each batch and are read as the newest row per key.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from strata.functions import cleanse
+from strata.functions.keys import date_key, open_end, time_key
+from strata.operators.keys import assign_surrogate_keys, max_key
+from strata.operators.matching import PERSON_FIELDS, flag_matches
+from strata.operators.measures import rolling_extremes
+from strata.operators.temporal import current_version_join
+from strata.operators.versions import latest_per_key
+from strata.plans import dimensions as dims
+from strata.plans import facts
+from strata.plans.lookups import load_lookups
+from strata.session import checkpoint_root, path_slug
+from strata.sources import finwire
+from strata.sources.contracts import (CDC_FLAGS, accepted_actions, accepted_trades, rejected_rows)
+from strata.sources.feeds import FEEDS, HISTORY_ONLY, Feeds
+from strata.sources.store import TableStore
+
+# Natural or surrogate key under which a later batch's row replaces an earlier one.
+TABLE_KEYS = {
+    "dimcustomer": ["sk_customerid"],
+    "dimaccount": ["sk_accountid"],
+    "dimtrade": ["tradeid"],
+    "prospect": ["agencyid"],
+    "factwatches": ["w_c_id", "w_s_symb", "placed"],
+    "factmarkethistory": ["dm_s_symb", "dm_date"],
+}
+
+# Warehouse tables counted in the validation log.
+COUNTED_TABLES = [
+    "dimbroker", "dimcompany", "dimcustomer", "dimaccount", "dimsecurity", "dimtrade", "financial",
+    "factcashbalances", "factholdings", "factwatches", "factmarkethistory", "prospect",
+]
+
+
+def as_rejected(df: DataFrame, job: str, batch: int) -> DataFrame:
+    """Rejected rows of a job in one shape: (job, batchid, row as JSON)."""
+    return df.select(F.lit(job).alias("job"), F.lit(batch).alias("batchid"),
+                     F.to_json(F.struct(*df.columns)).alias("row"))
+
+
+class Warehouse:
+    """A warehouse built from one delivery folder into a table store."""
+
+    def __init__(self, spark: SparkSession, feeds: Feeds, store: TableStore):
+        self.spark = spark
+        self.feeds = feeds
+        self.store = store
+
+    @classmethod
+    def for_folder(cls, spark: SparkSession, folder: str, root: str | None = None) -> "Warehouse":
+        """The warehouse of ``folder``, by default under the session's checkpoint folder."""
+        root = root or f"{checkpoint_root(spark)}/strata-warehouse/{path_slug(folder)}"
+        return cls(spark, Feeds(spark, folder), TableStore(spark, root))
+
+    # -- reading ----------------------------------------------------------
+    def read(self, table: str, as_of: int | None = None) -> DataFrame:
+        key = TABLE_KEYS.get(table)
+        if key:
+            return self.store.read_latest(table, key, as_of)
+        return self.store.read(table, as_of)
+
+    def _run(self, step: str, batch: int, fn) -> None:
+        if self.store.step_done(step, batch):
+            return
+        fn()
+        self.store.mark_step(step, batch)
+
+    # -- shared inputs ----------------------------------------------------
+    def cmp(self) -> DataFrame:
+        return finwire.companies(self.feeds.table("finwire"))
+
+    def changes(self, feed: str, batch: int) -> DataFrame:
+        """Distinct rows of a change feed's batch that carry an I or U flag."""
+        return self.feeds.batch(feed, batch).filter(F.col("cdc_flag").isin(*CDC_FLAGS)).distinct()
+
+    # -- historical load --------------------------------------------------
+    def historical_load(self) -> None:
+        """Batch 1 of every feed into lookups, calendar, dimensions, facts and logs."""
+        s, w, b = self.spark, self.store, 1
+        self._run("validation", 0, lambda: self._validation(0))
+        self._run("stage", b, lambda: self._stage(b))
+
+        def lookups():
+            for name, df in load_lookups(s, self.cmp(), self.read("accepted_actions", 1)).items():
+                w.write(df, name, b)
+        self._run("lookups", b, lookups)
+        self._run("dimdate", b, lambda: w.write(dims.dim_date(s), "dimdate", b))
+        self._run("dimtime", b, lambda: w.write(dims.dim_time(s), "dimtime", b))
+
+        def company():
+            cmp = self.cmp()
+            w.write(dims.dim_company(cmp), "dimcompany", b)
+            w.write(dims.company_alerts(cmp, b), "dimessages", b, "company_alerts")
+        self._run("dimcompany", b, company)
+        self._run("dimbroker", b, lambda: w.write(dims.dim_broker(self.feeds.table("hr_employees")), "dimbroker", b))
+
+        def customer():
+            snap = dims.prospect_snapshot(self.feeds.table("prospects"), b, self.feeds.batch_date_key(b))
+            w.write(dims.dim_customer(self.read("accepted_actions", 1), snap), "dimcustomer", b)
+            w.write(dims.customer_alerts(self.read("dimcustomer", b), b, self.feeds.batch_date(b)),
+                    "dimessages", b, "customer_alerts")
+        self._run("dimcustomer", b, customer)
+        self._run("prospect", b, lambda: self._prospects(b))
+
+        def account():
+            rows, rejected = dims.dim_account(self.read("accepted_actions", 1), self.read("dimbroker", b),
+                                              self.read("dimcustomer", b))
+            w.write(rows, "dimaccount", b)
+            w.write(as_rejected(rejected, "dimaccount", b), "rejected", b, "dimaccount")
+        self._run("dimaccount", b, account)
+
+        def security():
+            cmp = self.cmp()
+            sec = finwire.securities(self.feeds.table("finwire"))
+            w.write(dims.dim_security(sec, self.read("dimcompany", b), dims.issuer_aliases(cmp)), "dimsecurity", b)
+        self._run("dimsecurity", b, security)
+
+        def financial():
+            fin = dims.distinct_fin_lines(self.feeds.table("finwire"))
+            rows, rejected = dims.financial(fin, self.read("dimcompany", b), dims.issuer_aliases(self.cmp()))
+            w.write(rows, "financial", b)
+            w.write(as_rejected(rejected, "financial", b), "rejected", b, "financial")
+        self._run("financial", b, financial)
+
+        def trade():
+            trades = self.read("accepted_trades", b).filter("batchid = 1").distinct()
+            history = self.feeds.table("trade_history").distinct()
+            rows, rejected = facts.dim_trade(trades, history, self.read("dimsecurity", b), self.read("dimaccount", b))
+            w.write(rows, "dimtrade", b)
+            w.write(facts.trade_alerts(self.read("dimtrade", b), b), "dimessages", b, "trade_alerts")
+            w.write(as_rejected(rejected, "dimtrade", b), "rejected", b, "dimtrade")
+        self._run("dimtrade", b, trade)
+
+        def cash():
+            rows = self.feeds.batch("cash_transactions", b).distinct()
+            w.write(facts.fact_cash_balances(rows, self.read("dimaccount", b), b), "factcashbalances", b)
+        self._run("factcashbalances", b, cash)
+
+        def holdings():
+            rows, rejected = facts.fact_holdings(self.feeds.batch("holding_history", b).distinct(),
+                                                 self.read("dimtrade", b), b)
+            w.write(rows, "factholdings", b)
+            w.write(as_rejected(rejected, "factholdings", b), "rejected", b, "factholdings")
+        self._run("factholdings", b, holdings)
+
+        def watches():
+            ev = self._watch_events(b)
+            w.write(ev, "watchevents", b)
+            intervals = facts.watch_intervals(self.read("watchevents", b))
+            w.write(facts.fact_watches(intervals, self.read("dimcustomer", b), self.read("dimsecurity", b)),
+                    "factwatches", b)
+        self._run("factwatches", b, watches)
+
+        def market():
+            bars = facts.distinct_bars(self.feeds.batch("daily_market", b))
+            rows = facts.fact_market_history(bars, self.read("dimsecurity", b), self.read("dimcompany", b),
+                                             self.eps(b))
+            w.write(rows, "factmarkethistory", b)
+            w.write(facts.earnings_alerts(self.read("factmarkethistory", b), F.col("batchid")),
+                    "dimessages", b, "earnings_alerts")
+        self._run("factmarkethistory", b, market)
+        self._run("validation", b, lambda: self._validation(b))
+
+    def eps(self, as_of: int) -> DataFrame:
+        fin = self.read("financial", as_of)
+        return facts.quarterly_eps(fin)
+
+    def _stage(self, batch: int) -> None:
+        """Write accepted actions and trades, and quarantine every rejected feed row."""
+        w = self.store
+        if batch == 1:
+            acts = accepted_actions(self.feeds.table("customer_actions"))
+            w.write(acts, "accepted_actions", batch)
+        trades = accepted_trades(self.feeds.batch("trades", batch))
+        w.write(trades, "accepted_trades", batch)
+        frames = []
+        for feed in FEEDS:
+            if batch > 1 and feed in HISTORY_ONLY:
+                continue
+            rej = rejected_rows(self.feeds, feed)
+            frames.append(rej.filter(F.col("batchid") == batch))
+        w.write(reduce(DataFrame.unionByName, frames), "quarantine", batch)
+
+    def _watch_events(self, batch: int) -> DataFrame:
+        rows = self.feeds.batch("watch_history", batch)
+        if batch > 1:
+            rows = rows.filter(F.col("cdc_flag").isin(*CDC_FLAGS))
+        return (rows.filter(F.col("w_action").isNotNull())
+                .select("w_c_id", "w_s_symb", "w_dts", "w_action", "batchid").distinct())
+
+    def _prospects(self, batch: int) -> None:
+        """Merge the batch's prospect list into the stored one and recompute flags."""
+        key = self.feeds.batch_date_key(batch)
+        snap = dims.prospect_snapshot(self.feeds.table("prospects"), batch, key)
+        if batch == 1:
+            merged = snap
+            stored = None
+        else:
+            stored = self.read("prospect", batch - 1).drop("load_batch")
+            merged = merge_prospects(stored.drop("iscustomer"), snap, batch, key)
+        customers = self.read("dimcustomer", batch).filter(F.col("iscurrent") & (F.col("status") == "Active"))
+        fields = [a for a, _ in PERSON_FIELDS]
+        flagged = flag_matches(merged, customers, fields, fields, "iscustomer")
+        cols = ["agencyid", "sk_recorddateid", "sk_updatedateid", "batchid", "iscustomer",
+                *dims.PROSPECT_ATTRIBUTES, "marketingnameplate"]
+        flagged = flagged.select(*cols)
+        if stored is not None:
+            flagged = flagged.exceptAll(stored.select(*cols))
+        self.store.write(flagged, "prospect", batch)
+
+    def _validation(self, batch: int) -> None:
+        """Row counts per table after ``batch`` and the phase-complete message."""
+        w = self.store
+        now = F.localtimestamp()
+        if batch == 0:
+            counts = self.spark.createDataFrame([(t, 0) for t in COUNTED_TABLES], "t string, n long")
+            extra = self.spark.createDataFrame([("Inactive customers", 0), ("Inactive watches", 0)], "t string, n long")
+        else:
+            counts = reduce(DataFrame.unionByName, [
+                self.read(t, batch).agg(F.count(F.lit(1)).alias("n")).select(F.lit(t).alias("t"), "n")
+                for t in COUNTED_TABLES])
+            cust = self.read("dimcustomer", batch)
+            watches = self.read("factwatches", batch)
+            extra = (cust.agg(F.count_if(F.col("iscurrent") & (F.col("status") == "Inactive")).alias("n"))
+                     .select(F.lit("Inactive customers").alias("t"), "n")
+                     .unionByName(watches.agg(F.count_if(F.col("sk_dateid_dateremoved").isNotNull()).alias("n"))
+                                  .select(F.lit("Inactive watches").alias("t"), "n")))
+        rows = (counts.select(F.col("t").alias("messagesource"), F.lit("Row count").alias("messagetext"), "n")
+                .unionByName(extra.select(F.lit(None).cast("string").alias("messagesource"),
+                                          F.col("t").alias("messagetext"), "n")))
+        msgs = rows.select(now.alias("messagedateandtime"), F.lit(batch).alias("batchid"), "messagesource",
+                           "messagetext", F.lit("Validation").alias("messagetype"),
+                           F.col("n").cast("string").alias("messagedata"))
+        w.write(msgs, "dimessages", batch, "validation")
+        pcr = self.spark.range(1).select(now.alias("messagedateandtime"), F.lit(batch).alias("batchid"),
+                                         F.lit("Phase Complete Record").alias("messagesource"),
+                                         F.lit("Batch Complete").alias("messagetext"),
+                                         F.lit("PCR").alias("messagetype"),
+                                         F.lit(None).cast("string").alias("messagedata"))
+        w.write(pcr, "dimessages", batch, "pcr")
+
+    # -- change batches ---------------------------------------------------
+    def apply_change_batch(self, batch: int) -> None:
+        """Apply change batch ``batch`` (2 or later) to the stored warehouse."""
+        if batch < 2:
+            raise ValueError("change batches start at 2")
+        for prior in range(2, batch):
+            if not self.store.step_done("validation", prior):
+                raise RuntimeError(f"batch {prior} must be applied before batch {batch}")
+        b = batch
+        self._run("stage", b, lambda: self._stage(b))
+        self._run("dimcustomer", b, lambda: self._update_customers(b))
+        self._run("dimaccount", b, lambda: self._update_accounts(b))
+        self._run("dimtrade", b, lambda: self._update_trades(b))
+
+        def cash():
+            self.store.write(update_cash(self.changes("cash_transactions", b), self.read("factcashbalances", b - 1),
+                                         self.read("dimaccount", b), b, self.feeds.batch_date(b)),
+                             "factcashbalances", b)
+        self._run("factcashbalances", b, cash)
+
+        def holdings():
+            rows, rejected = facts.fact_holdings(self.changes("holding_history", b), self.read("dimtrade", b), b)
+            self.store.write(rows, "factholdings", b)
+            self.store.write(as_rejected(rejected, "factholdings", b), "rejected", b, "factholdings")
+        self._run("factholdings", b, holdings)
+        self._run("factwatches", b, lambda: self._update_watches(b))
+        self._run("factmarkethistory", b, lambda: self._update_market(b))
+        self._run("prospect", b, lambda: self._prospects(b))
+        self._run("validation", b, lambda: self._validation(b))
+
+    def build(self, through: int = 3) -> "Warehouse":
+        """Historical load and change batches up to ``through``; finished steps are skipped."""
+        self.historical_load()
+        for b in range(2, through + 1):
+            self.apply_change_batch(b)
+        return self
+
+    def _update_customers(self, b: int) -> None:
+        w = self.store
+        snap = dims.prospect_snapshot(self.feeds.table("prospects"), b, self.feeds.batch_date_key(b))
+        stored = self.read("dimcustomer", b - 1).drop("load_batch")
+        rows = update_customers(self.changes("customer_cdc", b), stored, snap, b, self.feeds.batch_date(b))
+        w.write(rows, "dimcustomer", b)
+        new = self.read("dimcustomer", b).filter(F.col("batchid") == b)
+        w.write(dims.customer_alerts(new, b, self.feeds.batch_date(b)), "dimessages", b, "customer_alerts")
+
+    def _update_accounts(self, b: int) -> None:
+        rows, rejected = update_accounts(self.changes("account_cdc", b), self.read("dimaccount", b - 1).drop("load_batch"),
+                                         self.read("dimcustomer", b), self.read("dimbroker", b), b,
+                                         self.feeds.batch_date(b))
+        self.store.write(rows, "dimaccount", b)
+        self.store.write(as_rejected(rejected, "dimaccount", b), "rejected", b, "dimaccount")
+
+    def _update_trades(self, b: int) -> None:
+        trades = self.read("accepted_trades", b).filter(F.col("batchid") == b).distinct()
+        rows, rejected = update_trades(trades, self.read("dimtrade", b - 1).drop("load_batch"),
+                                       self.read("dimsecurity", b), self.read("dimaccount", b), b)
+        self.store.write(rows, "dimtrade", b)
+        touched = self.read("dimtrade", b).filter(F.col("load_batch") == b)
+        self.store.write(facts.trade_alerts(touched, b), "dimessages", b, "trade_alerts")
+        self.store.write(as_rejected(rejected, "dimtrade", b), "rejected", b, "dimtrade")
+
+    def _update_watches(self, b: int) -> None:
+        w = self.store
+        w.write(self._watch_events(b), "watchevents", b)
+        new = self.read("watchevents", b).filter(F.col("load_batch") == b)
+        pairs = new.select("w_c_id", "w_s_symb").distinct()
+        events = self.read("watchevents", b).join(pairs, ["w_c_id", "w_s_symb"], "left_semi")
+        rows = facts.fact_watches(facts.watch_intervals(events), self.read("dimcustomer", b),
+                                  self.read("dimsecurity", b))
+        stored = self.read("factwatches", b - 1).drop("load_batch").join(pairs, ["w_c_id", "w_s_symb"], "left_semi")
+        w.write(rows.exceptAll(stored.select(*rows.columns)), "factwatches", b)
+
+    def _update_market(self, b: int) -> None:
+        w = self.store
+        new = facts.distinct_bars(self.changes("daily_market", b))
+        stored = self.read("factmarkethistory", b - 1).drop("load_batch")
+        rows = update_market(new, stored, self.read("dimsecurity", b), self.read("dimcompany", b), self.eps(b))
+        w.write(rows, "factmarkethistory", b)
+        fresh = self.read("factmarkethistory", b).filter((F.col("load_batch") == b) & (F.col("batchid") == b))
+        w.write(facts.earnings_alerts(fresh, b), "dimessages", b, "earnings_alerts")
+
+
+# -- change-batch jobs (pure DataFrame functions) ----------------------------
+
+def merge_prospects(stored: DataFrame, snap: DataFrame, batch: int, key: int) -> DataFrame:
+    """Merge a full prospect list into stored rows, one row per agency id.
+
+    Present prospects take the list's attributes and record date; a new or
+    changed one (any attribute differs, NULL equal to NULL) also takes the
+    batch as its update date and batch id.  Absent prospects keep their row.
+    """
+    s = stored.select("agencyid", *[F.col(c).alias(f"_s_{c}") for c in stored.columns if c != "agencyid"])
+    j = snap.join(s, "agencyid", "full")
+    in_snap = F.col("sk_recorddateid").isNotNull()
+    same = reduce(lambda a, c: a & c, [F.col(a).eqNullSafe(F.col(f"_s_{a}")) for a in dims.PROSPECT_ATTRIBUTES])
+    changed = F.col("_s_sk_recorddateid").isNull() | ~same
+    out = {}
+    for c in dims.PROSPECT_ATTRIBUTES + ["marketingnameplate"]:
+        out[c] = F.when(in_snap, F.col(c)).otherwise(F.col(f"_s_{c}"))
+    out["sk_recorddateid"] = F.when(in_snap, F.lit(key)).otherwise(F.col("_s_sk_recorddateid"))
+    out["sk_updatedateid"] = F.when(in_snap & changed, F.lit(key)).otherwise(F.col("_s_sk_updatedateid"))
+    out["batchid"] = F.when(in_snap & changed, F.lit(batch)).otherwise(F.col("_s_batchid"))
+    return j.select("agencyid", *[v.alias(k) for k, v in out.items()])
+
+
+def customer_change_columns() -> list:
+    """Warehouse customer columns from a full-row customer change."""
+    phones = dims.phones_from_parts("c_{part}_{n}", ("ctry", "area", "local", "ext"))
+    return [
+        F.col("c_id").alias("customerid"), F.col("c_tax_id").alias("taxid"),
+        cleanse.decode(F.col("c_st_id"), cleanse.STATUS_NAMES).alias("status"),
+        F.col("c_l_name").alias("lastname"), F.col("c_f_name").alias("firstname"),
+        F.col("c_m_name").alias("middleinitial"), cleanse.gender(F.col("c_gndr")).alias("gender"),
+        F.col("c_tier").alias("tier"), F.col("c_dob").alias("dob"),
+        F.col("c_adline1").alias("addressline1"), F.col("c_adline2").alias("addressline2"),
+        F.col("c_zipcode").alias("postalcode"), F.col("c_city").alias("city"),
+        F.col("c_state_prov").alias("stateprov"), F.col("c_ctry").alias("country"),
+        *[v.alias(k) for k, v in phones.items()],
+        F.col("c_email_1").alias("email1"), F.col("c_email_2").alias("email2"),
+        F.col("c_nat_tx_id").alias("nationaltaxid"), F.col("c_lcl_tx_id").alias("localtaxid"),
+    ]
+
+
+def close_versions(current: DataFrame, batch_date: dt.date) -> DataFrame:
+    return current.withColumns({"enddate": F.lit(batch_date), "iscurrent": F.lit(False)})
+
+
+def update_customers(changes: DataFrame, stored: DataFrame, snap: DataFrame, batch: int,
+                     batch_date: dt.date) -> DataFrame:
+    """Closed and new customer versions of one change batch (highest ``cdc_dsn`` per id wins)."""
+    last = latest_per_key(changes, ["c_id"], [F.col("cdc_dsn").desc()])
+    new = last.select(*customer_change_columns(), F.lit(True).alias("iscurrent"), F.lit(batch).alias("batchid"),
+                      F.lit(batch_date).alias("effectivedate"), open_end().alias("enddate"))
+    new = dims.enrich_current(new, snap)
+    start = max_key(stored, "sk_customerid")
+    new = assign_surrogate_keys(new, ["customerid"], "sk_customerid", start=start)
+    ids = last.select(F.col("c_id").alias("customerid"))
+    closed = close_versions(stored.filter(F.col("iscurrent")).join(ids, "customerid", "left_semi"), batch_date)
+    return closed.select(*dims.DIM_CUSTOMER_COLUMNS).unionByName(new.select(*dims.DIM_CUSTOMER_COLUMNS))
+
+
+def update_accounts(changes: DataFrame, stored: DataFrame, customers: DataFrame, brokers: DataFrame,
+                    batch: int, batch_date: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Closed and new account versions for changed accounts and re-versioned owners."""
+    last = latest_per_key(changes, ["ca_id"], [F.col("cdc_dsn").desc()])
+    cust_ids = customers.select(F.col("sk_customerid").alias("_ck"), F.col("customerid").alias("_owner"))
+    cur = (stored.filter(F.col("iscurrent"))
+           .join(cust_ids, F.col("sk_customerid") == F.col("_ck"), "left").drop("_ck")
+           .join(brokers.select(F.col("sk_brokerid").alias("_bk"), F.col("brokerid").alias("_broker")),
+                 F.col("sk_brokerid") == F.col("_bk"), "left").drop("_bk"))
+    reversioned = customers.filter(F.col("batchid") == batch).select(F.col("customerid").alias("_owner"))
+    by_owner = cur.join(reversioned, "_owner", "left_semi").select(F.col("accountid").alias("ca_id"))
+    touched = last.select("ca_id").unionByName(by_owner).distinct()
+    base = touched.join(last, "ca_id", "left").join(
+        cur.select(F.col("accountid").alias("ca_id"), F.col("accountdesc").alias("_desc"),
+                   F.col("taxstatus").alias("_tax"), "_broker", F.col("status").alias("_status"), "_owner"),
+        "ca_id", "left")
+    has_change = F.col("cdc_dsn").isNotNull()
+    values = base.select(
+        "ca_id",
+        F.when(has_change, F.col("ca_c_id")).otherwise(F.col("_owner")).alias("owner"),
+        F.when(has_change, F.col("ca_name")).otherwise(F.col("_desc")).alias("accountdesc"),
+        F.when(has_change, F.col("ca_tax_st")).otherwise(F.col("_tax")).alias("taxstatus"),
+        F.when(has_change, F.col("ca_b_id")).otherwise(F.col("_broker")).alias("brokerid"),
+        F.when(has_change, cleanse.decode(F.col("ca_st_id"), cleanse.STATUS_NAMES))
+        .otherwise(F.col("_status")).alias("status"))
+    owners = customers.filter(F.col("iscurrent")).select(
+        F.col("customerid").alias("owner"), "sk_customerid", F.col("status").alias("_cstatus"),
+        (F.col("batchid") == batch).alias("_cnew"))
+    values = values.join(owners, "owner", "left").join(
+        brokers.filter(F.col("iscurrent")).select("brokerid", "sk_brokerid"), "brokerid", "left")
+    values = values.withColumn("status", F.when(F.col("_cnew") & (F.col("_cstatus") == "Inactive"),
+                                                F.lit("Inactive")).otherwise(F.col("status")))
+    ok = F.col("sk_brokerid").isNotNull() & F.col("sk_customerid").isNotNull()
+    new = values.filter(ok).select(
+        F.col("ca_id").alias("accountid"), "sk_brokerid", "sk_customerid", "status", "accountdesc", "taxstatus",
+        F.lit(True).alias("iscurrent"), F.lit(batch).alias("batchid"), F.lit(batch_date).alias("effectivedate"),
+        open_end().alias("enddate"))
+    rejected = values.filter(~ok).select("ca_id", "owner", "brokerid")
+    new = assign_surrogate_keys(new, ["accountid"], "sk_accountid", start=max_key(stored, "sk_accountid"))
+    kept = new.select(F.col("accountid").alias("_aid"))
+    closed = close_versions(stored.filter(F.col("iscurrent")).join(kept, F.col("accountid") == F.col("_aid"),
+                                                                    "left_semi"), batch_date)
+    cols = dims.DIM_ACCOUNT_COLUMNS
+    return closed.select(*cols).unionByName(new.select(*cols)), rejected
+
+
+def update_trades(rows: DataFrame, stored: DataFrame, securities: DataFrame, accounts: DataFrame,
+                  batch: int) -> tuple[DataFrame, DataFrame]:
+    """Upsert one batch of trade changes; creation and dimension keys are frozen.
+
+    Per trade, the batch's rows are reduced in ``cdc_dsn`` order with one
+    aggregate: the inserting row, the last row (its values win) and the last
+    closing row.
+    """
+    agg = rows.groupBy("t_id").agg(
+        F.min_by(F.col("t_dts"), F.when(F.col("cdc_flag") == "I", F.col("cdc_dsn"))).alias("_created"),
+        F.max_by(F.struct(*[F.col(c).alias(c) for c in rows.columns if c != "t_id"]), F.col("cdc_dsn")).alias("_last"),
+        F.max_by(F.col("t_dts"), F.when(F.col("t_st_id").isin(*facts.CLOSING_STATUSES),
+                                        F.col("cdc_dsn"))).alias("_closed"))
+    agg = agg.select("t_id", "_created", "_closed", "_last.*")
+    old = stored.select(F.col("tradeid").alias("t_id"), *[F.col(c).alias(f"_o_{c}") for c in
+                                                          ("sk_createdateid", "sk_createtimeid", "sk_closedateid",
+                                                           "sk_closetimeid", "sk_securityid", "sk_companyid",
+                                                           "sk_accountid", "sk_customerid", "sk_brokerid",
+                                                           "symbol", "accountid")])
+    j = agg.join(old, "t_id", "left")
+    exists = F.col("_o_sk_createdateid").isNotNull()
+    creating = ~exists & F.col("_created").isNotNull()
+    fresh = current_version_join(j.filter(creating), securities, "t_s_symb", "symbol",
+                                 {"sk_securityid": "sk_securityid", "sk_companyid": "sk_companyid"}, how="left")
+    fresh = current_version_join(fresh, accounts, "t_ca_id", "accountid",
+                                 {"sk_accountid": "sk_accountid", "sk_customerid": "sk_customerid",
+                                  "sk_brokerid": "sk_brokerid"}, how="left")
+    fresh = fresh.withColumns({
+        "sk_createdateid": date_key(F.col("_created")), "sk_createtimeid": time_key(F.col("_created")),
+        "sk_closedateid": date_key(F.col("_closed")), "sk_closetimeid": time_key(F.col("_closed")),
+        "symbol": F.col("t_s_symb"), "accountid": F.col("t_ca_id")})
+    upd = j.filter(exists).withColumns({
+        **{c: F.col(f"_o_{c}") for c in ("sk_createdateid", "sk_createtimeid", "sk_securityid", "sk_companyid",
+                                         "sk_accountid", "sk_customerid", "sk_brokerid", "symbol", "accountid")},
+        "sk_closedateid": F.coalesce(date_key(F.col("_closed")), F.col("_o_sk_closedateid")),
+        "sk_closetimeid": F.when(F.col("_closed").isNotNull(), time_key(F.col("_closed")))
+        .otherwise(F.col("_o_sk_closetimeid"))})
+    cols = [c for c in facts.DIM_TRADE_COLUMNS]
+    values = [F.col("t_id").alias("tradeid"),
+              cleanse.decode(F.col("t_st_id"), cleanse.TRADE_STATUS_NAMES).alias("status"),
+              *facts.trade_values(batch)]
+    shaped = lambda df: df.select(*values, *[c for c in cols if c not in
+                                             ("tradeid", "status", "type", "cashflag", "quantity", "bidprice",
+                                              "executedby", "tradeprice", "fee", "commission", "tax", "batchid")],
+                                  "symbol", "accountid")
+    ok = F.col("sk_securityid").isNotNull() & F.col("sk_accountid").isNotNull()
+    out = shaped(fresh.filter(ok)).unionByName(shaped(upd))
+    rejected = (fresh.filter(~ok).select("t_id", F.lit("unresolved keys").alias("reason"))
+                .unionByName(j.filter(~exists & F.col("_created").isNull())
+                             .select("t_id", F.lit("update of unknown trade").alias("reason"))))
+    return out.select(*cols, "symbol", "accountid"), rejected
+
+
+def update_cash(rows: DataFrame, stored: DataFrame, accounts: DataFrame, batch: int,
+                batch_date: dt.date) -> DataFrame:
+    """One balance per account with activity in the batch, carried from its latest stored balance."""
+    sums = rows.groupBy(F.col("ct_ca_id").alias("accountid")).agg(F.sum("ct_amt").alias("_amt"))
+    prior = stored.groupBy("accountid").agg(F.max_by("cash", "sk_dateid").alias("_prior"))
+    j = sums.join(prior, "accountid", "left")
+    keyed = current_version_join(j, accounts, "accountid", "accountid",
+                                 {"sk_accountid": "sk_accountid", "sk_customerid": "sk_customerid"})
+    return keyed.select(
+        "sk_customerid", "sk_accountid", F.lit(date_key(F.lit(batch_date))).alias("sk_dateid"),
+        (F.coalesce(F.col("_prior"), F.lit(0)) + F.col("_amt")).cast("decimal(15,2)").alias("cash"),
+        F.lit(batch).alias("batchid"), "accountid", F.lit(batch_date).alias("day"))
+
+
+def update_market(new: DataFrame, stored: DataFrame, securities: DataFrame, companies: DataFrame,
+                  eps: DataFrame) -> DataFrame:
+    """Market rows of new bars, plus stored rows whose 52-week extremes a late bar changes.
+
+    Only symbols with new bars are touched, and only their stored bars from
+    363 days before the earliest new bar onwards are read back.
+    """
+    first = new.groupBy("dm_s_symb").agg(F.min("dm_date").alias("_first"))
+    old_bars = (stored.join(first, "dm_s_symb")
+                .filter(F.col("dm_date") >= F.date_sub(F.col("_first"), 363))
+                .select("dm_date", "dm_s_symb", F.col("closeprice").alias("dm_close"),
+                        F.col("dayhigh").alias("dm_high"), F.col("daylow").alias("dm_low"),
+                        F.col("volume").alias("dm_vol"), "batchid", "_first"))
+    context = old_bars.unionByName(new.join(first, "dm_s_symb"))
+    ext = rolling_extremes(context, ["dm_s_symb"], "dm_date", "dm_high", "dm_low")
+    ext = ext.filter(F.col("dm_date") >= F.col("_first")).drop("_first")
+    rows = facts.market_rows(ext, securities, companies, eps)
+    return rows.exceptAll(stored.select(*rows.columns))
