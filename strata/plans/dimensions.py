@@ -159,7 +159,7 @@ def financial(fin: DataFrame, dimcompany: DataFrame, aliases: DataFrame) -> tupl
         F.col("dilutedeps").alias("fi_dilut_eps"), F.col("margin").alias("fi_margin"),
         F.col("inventory").alias("fi_inventory"), F.col("assets").alias("fi_assets"),
         F.col("liability").alias("fi_liability"), F.col("shout").alias("fi_out_basic"),
-        F.col("dilutedshout").alias("fi_out_dilut"), "companyid", "pts")
+        F.col("dilutedshout").alias("fi_out_dilut"), F.lit(1).alias("batchid"), "companyid", "pts")
     rejected = found.filter(F.col("sk_companyid").isNull()).select(
         "filename", "lineno", "conameorcik", "ref_status")
     return ok, rejected

@@ -1,4 +1,4 @@
-"""The warehouse pipeline: a historical load and change batches, step by step.
+"""The warehouse build: a historical load and change batches, step by step.
 
 Each step reads what earlier steps published, writes its tables for one load
 batch and is then marked done.  A rerun after a stop skips finished steps and
@@ -77,8 +77,10 @@ class Warehouse:
             return self.store.read_latest(table, key, as_of)
         return self.store.read(table, as_of)
 
+    _force_batch: int | None = None
+
     def _run(self, step: str, batch: int, fn) -> None:
-        if self.store.step_done(step, batch):
+        if self.store.step_done(step, batch) and batch != self._force_batch:
             return
         fn()
         self.store.mark_step(step, batch)
@@ -287,6 +289,28 @@ class Warehouse:
         self._run("prospect", b, lambda: self._prospects(b))
         self._run("validation", b, lambda: self._validation(b))
 
+    def rerun_batch(self, batch: int) -> None:
+        """Run every step of ``batch`` again, as after a stop; publishes new runs of the same tables."""
+        self._force_batch = batch
+        try:
+            if batch == 1:
+                self.historical_load()
+            else:
+                self.apply_change_batch(batch)
+        finally:
+            self._force_batch = None
+
+    def fingerprints(self, as_of: int | None = None) -> DataFrame:
+        """Row count and an order-independent hash sum per table (log times left out)."""
+        frames = []
+        for t in COUNTED_TABLES + ["dimessages"]:
+            df = self.read(t, as_of).drop("load_batch", "messagedateandtime")
+            h = F.xxhash64(*[F.col(c) for c in sorted(df.columns)])
+            frames.append(df.agg(F.count(F.lit(1)).alias("rows"),
+                                 F.sum(h.cast("decimal(38,0)")).cast("string").alias("fingerprint"))
+                          .select(F.lit(t).alias("table_name"), "rows", "fingerprint"))
+        return reduce(DataFrame.unionByName, frames)
+
     def build(self, through: int = 3) -> "Warehouse":
         """Historical load and change batches up to ``through``; finished steps are skipped."""
         self.historical_load()
