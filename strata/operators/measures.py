@@ -33,10 +33,10 @@ def rolling_extremes(bars: DataFrame, key: list[str], day: str, high: str, low:
     w = Window.partitionBy(*key).orderBy(dn).rangeBetween(-(days - 1), 0)
     hi = F.max(F.struct(F.col(high).alias("v"), F.col(day).alias("d"))).over(w)
     lo = F.min(F.struct(F.col(low).alias("v"), (-dn).alias("nd"))).over(w)
-    return (bars.withColumn("_hi", hi).withColumn("_lo", lo)
-            .withColumns({"high52": F.col("_hi.v"), "high52_date": F.col("_hi.d"),
-                          "low52": F.col("_lo.v"), "low52_date": F.date_from_unix_date(-F.col("_lo.nd"))})
-            .drop("_hi", "_lo"))
+    return (bars.withColumn("_ext_hi", hi).withColumn("_ext_lo", lo)
+            .withColumns({"high52": F.col("_ext_hi.v"), "high52_date": F.col("_ext_hi.d"),
+                          "low52": F.col("_ext_lo.v"), "low52_date": F.date_from_unix_date(-F.col("_ext_lo.nd"))})
+            .drop("_ext_hi", "_ext_lo"))
 
 
 def trailing_period_sum(df: DataFrame, key: list[str], order: list[str], value: str, start: str,

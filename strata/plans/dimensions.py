@@ -74,7 +74,8 @@ def dim_broker(hr: DataFrame, first_day: dt.date = CALENDAR_FIRST) -> DataFrame:
                        F.col("employeephone").alias("phone"),
                        F.lit(True).alias("iscurrent"), F.lit(1).alias("batchid"),
                        F.lit(first_day).alias("effectivedate"), open_end().alias("enddate")))
-    return assign_surrogate_keys(brokers, ["brokerid"], "sk_brokerid")
+    keyed = assign_surrogate_keys(brokers, ["brokerid"], "sk_brokerid")
+    return keyed.select("sk_brokerid", *brokers.columns)
 
 
 DIM_COMPANY_COLUMNS = [
@@ -322,3 +323,23 @@ def dim_account(actions: DataFrame, dimbroker: DataFrame, dimcustomer: DataFrame
         F.col("ca_id").alias("accountid"), "ca_b_id", "effectivedate", "enddate")
     keyed = assign_surrogate_keys(rows, ["accountid", "effectivedate"], "sk_accountid")
     return keyed.select(*DIM_ACCOUNT_COLUMNS), rejected
+
+
+# The calendar dimension's columns for 1950-01-01 .. 2024-12-31, in DuckDB SQL.
+CALENDAR_SQL = """
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS sk_dateid, CAST(d AS DATE) AS datevalue,
+       strftime(d, '%B') || ' ' || CAST(day(d) AS VARCHAR) || ', ' || CAST(year(d) AS VARCHAR) AS datedesc,
+       CAST(year(d) AS INTEGER) AS calendaryearid, CAST(year(d) * 10 + quarter(d) AS INTEGER) AS calendarqtrid,
+       CAST(year(d) * 100 + month(d) AS INTEGER) AS calendarmonthid, CAST(isodow(d) AS INTEGER) AS dayofweeknum
+FROM generate_series(DATE '1950-01-01', DATE '2024-12-31', INTERVAL 1 DAY) AS t(d)
+"""
+
+# Brokers of the staff list numbered by broker id, in DuckDB SQL over ``hr_employees``.
+BROKERS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY employeeid) AS BIGINT) AS sk_brokerid, employeeid AS brokerid, managerid,
+       employeefirstname AS firstname, employeelastname AS lastname, employeemi AS middleinitial,
+       employeebranch AS branch, employeeoffice AS office, employeephone AS phone, TRUE AS iscurrent,
+       1 AS batchid, DATE '1950-01-01' AS effectivedate, DATE '9999-12-31' AS enddate
+FROM (SELECT DISTINCT ON (employeeid) * FROM hr_employees)
+WHERE employeejobcode = 314
+"""

@@ -30,15 +30,19 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "str
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set (a shared file system every executor sees).
-    Only a local session without one gets a fresh temporary folder.
+    On a cluster this must be set (a shared file system every executor sees);
+    the configured folder itself is used, so a new application finds the
+    state of an earlier one.  A session that only called ``setCheckpointDir``
+    uses that folder, and a local session without either gets a fresh
+    temporary folder.
     """
     sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
-    if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
-        if current:
-            sc.setCheckpointDir(current)
     if not current:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")

@@ -206,3 +206,47 @@ def repeated_rows(feeds: Feeds) -> DataFrame:
             .select(F.lit(feed).alias("feed"), "batchid", F.col("rows").cast("bigint"),
                     "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("repeated")))
     return reduce(DataFrame.unionByName, frames)
+
+
+# Trade rows breaking the trade contract, in DuckDB SQL over the raw ``trades`` table.
+REJECTED_TRADES_SQL = """
+SELECT t_id, batchid, cdc_dsn, t_st_id, broken FROM (
+  SELECT t_id, batchid, cdc_dsn, t_st_id,
+         list_filter([
+           CASE WHEN t_id < 0 THEN 't_id' END,
+           CASE WHEN t_is_cash NOT IN (0, 1) THEN 't_is_cash' END,
+           CASE WHEN t_qty < 0 THEN 't_qty' END,
+           CASE WHEN t_bid_price < 0 THEN 't_bid_price' END,
+           CASE WHEN t_ca_id < 0 THEN 't_ca_id' END,
+           CASE WHEN (t_st_id = 'CMPT' AND t_trade_price < 0) OR (t_st_id <> 'CMPT' AND t_trade_price IS NOT NULL) THEN 't_trade_price' END,
+           CASE WHEN (t_st_id = 'CMPT' AND t_chrg < 0) OR (t_st_id <> 'CMPT' AND t_chrg IS NOT NULL) THEN 't_chrg' END,
+           CASE WHEN (t_st_id = 'CMPT' AND t_comm < 0) OR (t_st_id <> 'CMPT' AND t_comm IS NOT NULL) THEN 't_comm' END,
+           CASE WHEN (t_st_id = 'CMPT' AND t_tax < 0) OR (t_st_id <> 'CMPT' AND t_tax IS NOT NULL) THEN 't_tax' END
+         ], lambda x: x IS NOT NULL) AS broken
+  FROM trades)
+WHERE len(broken) > 0
+"""
+
+# Change rows of batches 2 and 3 flagged neither I nor U, in DuckDB SQL over the change feeds.
+BAD_CDC_FLAGS_SQL = """
+SELECT 'customer_cdc' AS feed, batchid, cdc_dsn, cdc_flag, CAST(c_id AS VARCHAR) AS natural_key
+  FROM customer_cdc WHERE batchid IN (2, 3) AND cdc_flag IS DISTINCT FROM 'I' AND cdc_flag IS DISTINCT FROM 'U'
+UNION ALL
+SELECT 'account_cdc', batchid, cdc_dsn, cdc_flag, CAST(ca_id AS VARCHAR)
+  FROM account_cdc WHERE batchid IN (2, 3) AND cdc_flag IS DISTINCT FROM 'I' AND cdc_flag IS DISTINCT FROM 'U'
+UNION ALL
+SELECT 'trades', batchid, cdc_dsn, cdc_flag, CAST(t_id AS VARCHAR)
+  FROM trades WHERE batchid IN (2, 3) AND cdc_flag IS DISTINCT FROM 'I' AND cdc_flag IS DISTINCT FROM 'U'
+UNION ALL
+SELECT 'cash_transactions', batchid, cdc_dsn, cdc_flag, CAST(ct_ca_id AS VARCHAR)
+  FROM cash_transactions WHERE batchid IN (2, 3) AND cdc_flag IS DISTINCT FROM 'I' AND cdc_flag IS DISTINCT FROM 'U'
+UNION ALL
+SELECT 'holding_history', batchid, cdc_dsn, cdc_flag, CAST(hh_t_id AS VARCHAR)
+  FROM holding_history WHERE batchid IN (2, 3) AND cdc_flag IS DISTINCT FROM 'I' AND cdc_flag IS DISTINCT FROM 'U'
+UNION ALL
+SELECT 'watch_history', batchid, cdc_dsn, cdc_flag, CAST(w_c_id AS VARCHAR) || '|' || w_s_symb
+  FROM watch_history WHERE batchid IN (2, 3) AND cdc_flag IS DISTINCT FROM 'I' AND cdc_flag IS DISTINCT FROM 'U'
+UNION ALL
+SELECT 'daily_market', batchid, cdc_dsn, cdc_flag, dm_s_symb || '|' || strftime(dm_date, '%Y-%m-%d')
+  FROM daily_market WHERE batchid IN (2, 3) AND cdc_flag IS DISTINCT FROM 'I' AND cdc_flag IS DISTINCT FROM 'U'
+"""

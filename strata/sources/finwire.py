@@ -95,3 +95,22 @@ def financials(lines: DataFrame, line_col: str = "line") -> DataFrame:
         "shout": F.col("shout").try_cast("bigint"),
         "dilutedshout": F.col("dilutedshout").try_cast("bigint"),
     })
+
+
+# Security records cut from the fixed-width lines, in DuckDB SQL over the raw ``finwire`` table.
+SECURITY_RECORDS_SQL = """
+SELECT filename, lineno,
+       CAST(try_strptime(substr(line, 1, 15), '%Y%m%d-%H%M%S') AS TIMESTAMP) AS pts,
+       nullif(trim(substr(line, 19, 15)), '') AS symbol,
+       nullif(trim(substr(line, 34, 6)), '') AS issuetype,
+       nullif(trim(substr(line, 40, 4)), '') AS status,
+       nullif(trim(substr(line, 44, 70)), '') AS name,
+       nullif(trim(substr(line, 114, 6)), '') AS exid,
+       TRY_CAST(nullif(trim(substr(line, 120, 13)), '') AS BIGINT) AS shout,
+       CAST(try_strptime(nullif(trim(substr(line, 133, 8)), ''), '%Y%m%d') AS DATE) AS firsttradedate,
+       CAST(try_strptime(nullif(trim(substr(line, 141, 8)), ''), '%Y%m%d') AS DATE) AS firsttradeexchg,
+       TRY_CAST(nullif(trim(substr(line, 149, 12)), '') AS DECIMAL(10, 2)) AS dividend,
+       nullif(trim(substr(line, 161, 60)), '') AS conameorcik
+FROM finwire
+WHERE substr(line, 16, 3) = 'SEC'
+"""
