@@ -27,7 +27,7 @@ from strata.operators.versions import latest_per_key
 from strata.plans import dimensions as dims
 from strata.plans import facts
 from strata.plans.lookups import load_lookups
-from strata.session import checkpoint_root, path_slug
+from strata.session import checkpoint_root, code_tag, path_slug
 from strata.sources import finwire
 from strata.sources.contracts import (CDC_FLAGS, accepted_actions, accepted_trades, rejected_rows)
 from strata.sources.feeds import FEEDS, HISTORY_ONLY, Feeds
@@ -66,8 +66,16 @@ class Warehouse:
 
     @classmethod
     def for_folder(cls, spark: SparkSession, folder: str, root: str | None = None) -> "Warehouse":
-        """The warehouse of ``folder``, by default under the session's checkpoint folder."""
-        root = root or f"{checkpoint_root(spark)}/strata-warehouse/{path_slug(folder)}"
+        """The warehouse of ``folder``.
+
+        Its root is ``root`` if given, else a folder per delivery under the
+        ``spark.strata.warehouseRoot`` setting, else under the session's
+        checkpoint folder (tagged with the library's code fingerprint).
+        """
+        base = spark.conf.get("spark.strata.warehouseRoot", None)
+        if root is None and base:
+            root = f"{base.rstrip('/')}/{path_slug(folder)}"
+        root = root or f"{checkpoint_root(spark)}/strata-warehouse/{code_tag()}/{path_slug(folder)}"
         return cls(spark, Feeds(spark, folder), TableStore(spark, root))
 
     # -- reading ----------------------------------------------------------

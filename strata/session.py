@@ -61,3 +61,19 @@ def path_slug(path: str) -> str:
     """A folder-name-safe tag for a source folder."""
     norm = os.path.normpath(path)
     return "".join(ch if ch.isalnum() else "_" for ch in norm).strip("_")[-80:]
+
+
+def code_tag() -> str:
+    """A short fingerprint of this library's source.
+
+    Default warehouse and stream folders include it, so state written by a
+    different version of the jobs is never reused.
+    """
+    import hashlib
+    from pathlib import Path
+    root = Path(__file__).resolve().parent
+    h = hashlib.sha1()
+    for p in sorted(root.rglob("*.py")):
+        h.update(str(p.relative_to(root)).encode())
+        h.update(p.read_bytes())
+    return h.hexdigest()[:12]
