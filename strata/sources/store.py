@@ -6,6 +6,10 @@ Nothing is ever overwritten or deleted, so a job that dies half way leaves an
 unpublished folder behind and a rerun simply writes and publishes a new one:
 the tables then read exactly as after an uninterrupted run.
 
+A commit record is an empty marker file whose name carries the record
+(sequence, table, batch, step, run id); publishing and reading the log are
+file-system calls on the driver, not Spark jobs.
+
 Readers see, per (table, batch, step), the last published folder.  Tables whose
 rows change between batches are read as the newest row per key, where a later
 load batch supersedes an earlier one.
@@ -19,17 +23,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, IntegerType
-from pyspark.errors import AnalysisException
-
-COMMIT_SCHEMA = StructType([
-    StructField("table", StringType()),
-    StructField("batch", IntegerType()),
-    StructField("step", StringType()),
-    StructField("path", StringType()),
-    StructField("seq", LongType()),
-])
-
 
 class TableStore:
     """Parquet tables under ``root`` with an append-only commit log."""
@@ -40,23 +33,35 @@ class TableStore:
         self._published: dict[tuple[str, int, str], str] | None = None
 
     # -- commit log -------------------------------------------------------
+    def _commit_dir(self):
+        jvm = self.spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits")
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _table_path(self, table: str, batch: int, step: str, run: str) -> str:
+        return f"{self.root}/{table}/load_batch={batch}/step={step}/run={run}"
+
     def _log(self) -> dict[tuple[str, int, str], str]:
         if self._published is None:
-            try:
-                rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits").collect()
-            except AnalysisException:
-                rows = []
+            fs, path = self._commit_dir()
+            records = []
+            if fs.exists(path):
+                for status in fs.listStatus(path):
+                    parts = status.getPath().getName().split("~")
+                    if len(parts) == 5:
+                        seq, table, batch, step, run = parts
+                        records.append((int(seq), table, int(batch), step, run))
             latest: dict[tuple[str, int, str], str] = {}
-            for r in sorted(rows, key=lambda r: r.seq):
-                latest[(r.table, r.batch, r.step)] = r.path
+            for _seq, table, batch, step, run in sorted(records):
+                latest[(table, batch, step)] = self._table_path(table, batch, step, run)
             self._published = latest
         return self._published
 
-    def _publish(self, table: str, batch: int, step: str, path: str) -> None:
-        record = [(table, batch, step, path, time.time_ns())]
-        (self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1)
-         .write.mode("append").json(f"{self.root}/_commits"))
-        self._log()[(table, batch, step)] = path
+    def _publish(self, table: str, batch: int, step: str, run: str) -> None:
+        fs, path = self._commit_dir()
+        name = f"{time.time_ns():020d}~{table}~{batch}~{step}~{run}"
+        fs.create(self.spark._jvm.org.apache.hadoop.fs.Path(path, name), False).close()
+        self._log()[(table, batch, step)] = self._table_path(table, batch, step, run)
 
     def has(self, table: str, batch: int, step: str = "main") -> bool:
         return (table, batch, step) in self._log()
@@ -65,20 +70,21 @@ class TableStore:
         return self.has("_steps", batch, step)
 
     def mark_step(self, step: str, batch: int) -> None:
-        self._publish("_steps", batch, step, "")
+        self._publish("_steps", batch, step, "done")
 
     # -- writes -----------------------------------------------------------
     def write(self, df: DataFrame, table: str, batch: int, step: str = "main") -> str:
         """Write ``df`` as the rows of ``table`` loaded by ``batch`` (one step's share)."""
-        path = f"{self.root}/{table}/load_batch={batch}/step={step}/run={uuid.uuid4().hex}"
+        run = uuid.uuid4().hex
+        path = self._table_path(table, batch, step, run)
         df.write.parquet(path)
-        self._publish(table, batch, step, path)
+        self._publish(table, batch, step, run)
         return path
 
     # -- reads ------------------------------------------------------------
     def paths(self, table: str, as_of: int | None = None) -> list[tuple[int, str]]:
         return sorted((b, p) for (t, b, _s), p in self._log().items()
-                      if t == table and (as_of is None or b <= as_of))
+                      if t == table and not t.startswith("_") and (as_of is None or b <= as_of))
 
     def read(self, table: str, as_of: int | None = None) -> DataFrame:
         """All published rows of ``table`` loaded up to batch ``as_of``, with ``load_batch``."""
