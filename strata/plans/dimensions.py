@@ -343,3 +343,55 @@ SELECT CAST(row_number() OVER (ORDER BY employeeid) AS BIGINT) AS sk_brokerid, e
 FROM (SELECT DISTINCT ON (employeeid) * FROM hr_employees)
 WHERE employeejobcode = 314
 """
+
+
+# Batch-1 prospects with dates and nameplates, in DuckDB SQL over ``prospects``.
+PROSPECT_LOAD_SQL = """
+SELECT agencyid, 20190630 AS sk_recorddateid, 20190630 AS sk_updatedateid, 1 AS batchid,
+       lastname, firstname, middleinitial, gender, addressline1, addressline2, postalcode, city, state, country,
+       phone, income, numbercars, numberchildren, maritalstatus, age, creditrating, ownorrentflag, employer,
+       numbercreditcards, networth,
+       nullif(concat_ws('+',
+         CASE WHEN networth > 1000000 OR income > 200000 THEN 'HighValue' END,
+         CASE WHEN numberchildren > 3 OR numbercreditcards > 5 THEN 'Expenses' END,
+         CASE WHEN age > 45 THEN 'Boomer' END,
+         CASE WHEN income < 50000 OR creditrating < 600 OR networth < 100000 THEN 'MoneyAlert' END,
+         CASE WHEN numbercars > 3 OR numbercreditcards > 7 THEN 'Spender' END,
+         CASE WHEN age < 25 AND networth > 1000000 THEN 'Inherited' END), '') AS marketingnameplate
+FROM (SELECT DISTINCT ON (agencyid) * FROM prospects WHERE batchid = 1)
+"""
+
+_RATINGS_SQL = ", ".join(f"'{r}'" for r in cleanse.VALID_RATINGS)
+
+# Company versions from CMP lines (last record per day, half-open validity), in DuckDB SQL over ``finwire``.
+COMPANY_VERSIONS_SQL = f"""
+WITH cmp AS (
+  SELECT filename, lineno, CAST(try_strptime(substr(line, 1, 15), '%Y%m%d-%H%M%S') AS TIMESTAMP) AS pts,
+         nullif(trim(substr(line, 19, 60)), '') AS companyname,
+         TRY_CAST(nullif(trim(substr(line, 79, 10)), '') AS BIGINT) AS cik,
+         nullif(trim(substr(line, 89, 4)), '') AS status, nullif(trim(substr(line, 93, 2)), '') AS industryid,
+         nullif(trim(substr(line, 95, 4)), '') AS sprating,
+         CAST(try_strptime(nullif(trim(substr(line, 99, 8)), ''), '%Y%m%d') AS DATE) AS foundingdate,
+         nullif(trim(substr(line, 107, 80)), '') AS addressline1, nullif(trim(substr(line, 187, 80)), '') AS addressline2,
+         nullif(trim(substr(line, 267, 12)), '') AS postalcode, nullif(trim(substr(line, 279, 25)), '') AS city,
+         nullif(trim(substr(line, 304, 20)), '') AS stateprovince, nullif(trim(substr(line, 324, 24)), '') AS country,
+         nullif(trim(substr(line, 348, 46)), '') AS ceoname, nullif(trim(substr(line, 394, 150)), '') AS description
+  FROM finwire WHERE substr(line, 16, 3) = 'CMP'),
+daily AS (
+  SELECT * FROM cmp WHERE cik IS NOT NULL AND pts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY cik, CAST(pts AS DATE) ORDER BY pts DESC, filename DESC, lineno DESC) = 1),
+v AS (
+  SELECT *, CAST(pts AS DATE) AS eff,
+         coalesce(lead(CAST(pts AS DATE)) OVER (PARTITION BY cik ORDER BY pts), DATE '9999-12-31') AS en
+  FROM daily)
+SELECT CAST(row_number() OVER (ORDER BY cik, eff) AS BIGINT) AS sk_companyid, cik AS companyid,
+       CASE status WHEN 'ACTV' THEN 'Active' WHEN 'INAC' THEN 'Inactive' END AS status,
+       companyname AS name, industryid,
+       CASE WHEN sprating IN ({_RATINGS_SQL}) THEN sprating END AS sprating,
+       CASE WHEN sprating IS NULL THEN TRUE WHEN sprating NOT IN ({_RATINGS_SQL}) THEN NULL
+            ELSE NOT (sprating LIKE 'A%' OR sprating LIKE 'BBB%') END AS islowgrade,
+       ceoname AS ceo, addressline1, addressline2, postalcode, city, stateprovince AS stateprov, country,
+       description, foundingdate, en = DATE '9999-12-31' AS iscurrent, 1 AS batchid, eff AS effectivedate,
+       en AS enddate
+FROM v
+"""
