@@ -21,14 +21,9 @@ def running_balance(txns: DataFrame, key: list[str], day: str, amount: str,
     return daily.withColumn(out, F.sum(day_out).over(w))
 
 
-def rolling_extremes(bars: DataFrame, key: list[str], day: str, high: str, low: str,
-                     days: int = 364) -> DataFrame:
-    """Trailing ``days``-calendar-day high and low with the date of each.
-
-    The frame covers ``day - (days - 1)`` to ``day``; gaps shorten it.  Ties
-    resolve to the latest date: max of (high, date) and min of (low, -date) in
-    one range frame.  Adds high52, high52_date, low52, low52_date.
-    """
+def rolling_extremes_frame(bars: DataFrame, key: list[str], day: str, high: str, low: str,
+                           days: int = 364) -> DataFrame:
+    """Trailing extremes with one moving range frame (simple; cost grows with the frame)."""
     dn = F.unix_date(F.col(day))
     w = Window.partitionBy(*key).orderBy(dn).rangeBetween(-(days - 1), 0)
     hi = F.max(F.struct(F.col(high).alias("v"), F.col(day).alias("d"))).over(w)
@@ -39,6 +34,56 @@ def rolling_extremes(bars: DataFrame, key: list[str], day: str, high: str, low:
             .drop("_ext_hi", "_ext_lo"))
 
 
+def rolling_extremes(bars: DataFrame, key: list[str], day: str, high: str, low: str,
+                     days: int = 364) -> DataFrame:
+    """Trailing ``days``-calendar-day high and low with the date of each, in linear time.
+
+    The frame covers ``day - (days - 1)`` to ``day``; gaps shorten it.  Ties
+    resolve to the latest date.  Adds high52, high52_date, low52, low52_date.
+
+    Calendar days are cut into blocks of ``days`` per key, so every frame is a
+    suffix of the previous block plus a prefix of the current one.  Prefix and
+    suffix extremes are running aggregates (growing frames, one pass each)
+    partitioned by key and block, which also spreads a busy key over many
+    tasks.  The suffix starting at ``day - (days - 1)`` is found by carrying
+    the next bar's suffix back over a descending growing frame.  Bars must be
+    unique per key and day.
+    """
+    dn = F.unix_date(F.col(day))
+    hi_s = F.struct(F.col(high).alias("v"), dn.alias("n"))
+    lo_s = F.struct(F.col(low).alias("v"), (-dn).alias("n"))
+    blk = F.floor(dn / days)
+    grow = Window.unboundedPreceding, Window.currentRow
+    inner = Window.partitionBy(*key, "_blk")
+    data = bars.withColumns({"_dn": dn, "_blk": blk, "_hs": hi_s, "_ls": lo_s})
+    data = data.withColumns({
+        "_pre_hi": F.max("_hs").over(inner.orderBy("_dn").rowsBetween(*grow)),
+        "_pre_lo": F.min("_ls").over(inner.orderBy("_dn").rowsBetween(*grow)),
+        "_suf_hi": F.max("_hs").over(inner.orderBy(F.col("_dn").desc()).rowsBetween(*grow)),
+        "_suf_lo": F.min("_ls").over(inner.orderBy(F.col("_dn").desc()).rowsBetween(*grow)),
+    })
+    # Probe rows ask, for each bar, for the suffix of the previous block starting at day - (days - 1).
+    start = F.col("_dn") - (days - 1)
+    probes = data.select(*[F.col(k) for k in key], F.col("_dn").alias("_owner"), start.alias("_at"),
+                         F.floor(start / days).alias("_blk"))
+    suffixes = data.select(*[F.col(k) for k in key], F.lit(None).cast("int").alias("_owner"),
+                           F.col("_dn").alias("_at"), "_blk", "_suf_hi", "_suf_lo")
+    both = suffixes.unionByName(probes, allowMissingColumns=True)
+    back = inner.orderBy(F.col("_at").desc(), F.col("_owner").asc_nulls_first()).rowsBetween(*grow)
+    found = (both.withColumns({"_prev_hi": F.last("_suf_hi", ignorenulls=True).over(back),
+                               "_prev_lo": F.last("_suf_lo", ignorenulls=True).over(back)})
+             .filter(F.col("_owner").isNotNull())
+             .select(*[F.col(k) for k in key], F.col("_owner").alias("_dn"), "_prev_hi", "_prev_lo"))
+    joined = data.join(found, [*key, "_dn"], "left")
+    hi = F.greatest(F.col("_pre_hi"), F.col("_prev_hi"))
+    lo = F.least(F.col("_pre_lo"), F.col("_prev_lo"))
+    return (joined.withColumn("_h", hi).withColumn("_l", lo)
+            .withColumns({"high52": F.col("_h.v"), "high52_date": F.date_from_unix_date(F.col("_h.n")),
+                          "low52": F.col("_l.v"), "low52_date": F.date_from_unix_date(-F.col("_l.n"))})
+            .drop("_dn", "_blk", "_hs", "_ls", "_pre_hi", "_pre_lo", "_suf_hi", "_suf_lo",
+                  "_prev_hi", "_prev_lo", "_h", "_l"))
+
+
 def trailing_period_sum(df: DataFrame, key: list[str], order: list[str], value: str, start: str,
                         periods: int = 4, out: str = "trailing_sum") -> DataFrame:
     """Sum of ``value`` over this and the ``periods - 1`` preceding rows of the key.
