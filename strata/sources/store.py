@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import time
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +30,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._published: dict[tuple[str, int, str], str] | None = None
+        self._frames: dict[tuple, DataFrame] = {}
 
     # -- commit log -------------------------------------------------------
     def _commit_dir(self):
@@ -87,17 +87,32 @@ class TableStore:
                       if t == table and not t.startswith("_") and (as_of is None or b <= as_of))
 
     def read(self, table: str, as_of: int | None = None) -> DataFrame:
-        """All published rows of ``table`` loaded up to batch ``as_of``, with ``load_batch``."""
+        """All published rows of ``table`` loaded up to batch ``as_of``, with ``load_batch``.
+
+        One scan over the published folders; ``load_batch`` comes from the
+        folder layout through partition discovery.
+        """
         parts = self.paths(table, as_of)
         if not parts:
             raise KeyError(f"table {table!r} has no published rows up to batch {as_of}")
-        frames = [self.spark.read.parquet(p).withColumn("load_batch", F.lit(b)) for b, p in parts]
-        return reduce(lambda a, b: a.unionByName(b), frames)
+        key = (table, tuple(parts))
+        cached = self._frames.get(key)
+        if cached is None:
+            cached = (self.spark.read.option("basePath", f"{self.root}/{table}")
+                      .parquet(*[p for _, p in parts]).drop("step", "run")
+                      .withColumn("load_batch", F.col("load_batch").cast("int")))
+            self._frames[key] = cached
+        return cached
 
     def read_latest(self, table: str, key: list[str], as_of: int | None = None) -> DataFrame:
         """The newest row per ``key``: a row loaded by a later batch replaces earlier ones."""
         df = self.read(table, as_of)
         if len({b for b, _ in self.paths(table, as_of)}) == 1:
             return df
-        w = Window.partitionBy(*key).orderBy(F.col("load_batch").desc())
-        return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+        cache_key = ("latest", table, tuple(key), tuple(self.paths(table, as_of)))
+        cached = self._frames.get(cache_key)
+        if cached is None:
+            w = Window.partitionBy(*key).orderBy(F.col("load_batch").desc())
+            cached = df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+            self._frames[cache_key] = cached
+        return cached
