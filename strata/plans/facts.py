@@ -27,18 +27,23 @@ STATUS_RANK = {"PNDG": "0", "SBMT": "1", "CMPT": "2", "CNCL": "2"}
 def trade_lifecycle(trades: DataFrame, history: DataFrame) -> DataFrame:
     """One row per trade with its creation and latest status events.
 
-    Status events of the history and of the trade row itself are reduced with
-    one partial-then-final aggregate per trade.
+    Status events of the history and the trade rows themselves meet in one
+    partial-then-final aggregate per trade, which also carries the trade row,
+    so the whole collapse costs a single shuffle on the trade id.
     """
+    row = F.struct(*[F.col(c) for c in trades.columns if c != "t_id"])
+    row_type = trades.select(row.alias("r")).schema["r"].dataType
     events = (history.select(F.col("th_t_id").alias("t_id"), F.col("th_dts").alias("ts"),
-                             F.col("th_st_id").alias("st"))
-              .unionByName(trades.select("t_id", F.col("t_dts").alias("ts"), F.col("t_st_id").alias("st"))))
+                             F.col("th_st_id").alias("st"), F.lit(None).cast(row_type).alias("_row"))
+              .unionByName(trades.select("t_id", F.col("t_dts").alias("ts"), F.col("t_st_id").alias("st"),
+                                         row.alias("_row"))))
     rank = cleanse.decode(F.col("st"), STATUS_RANK).cast("int")
     life = events.groupBy("t_id").agg(
         F.min(F.when(F.col("st") == "PNDG", F.col("ts"))).alias("_pndg"),
         F.min(F.when(F.col("st") == "SBMT", F.col("ts"))).alias("_sbmt"),
-        F.max(F.struct(F.col("ts"), rank.alias("r"), F.col("st"))).alias("_last"))
-    return (trades.join(life, "t_id")
+        F.max(F.struct(F.col("ts"), rank.alias("r"), F.col("st"))).alias("_last"),
+        F.max("_row").alias("_row"))
+    return (life.filter(F.col("_row").isNotNull()).select("t_id", "_pndg", "_sbmt", "_last", "_row.*")
             .withColumns({
                 "created": F.when(F.col("t_tt_id").isin(*MARKET_ORDERS), F.col("_sbmt")).otherwise(F.col("_pndg")),
                 "last_status": F.col("_last.st"),

@@ -105,14 +105,25 @@ class TableStore:
         return cached
 
     def read_latest(self, table: str, key: list[str], as_of: int | None = None) -> DataFrame:
-        """The newest row per ``key``: a row loaded by a later batch replaces earlier ones."""
+        """The newest row per ``key``: a row loaded by a later batch replaces earlier ones.
+
+        The first (large) load batch is never sorted or windowed: the newest of
+        the later (small) batches' rows are picked with a window, and the first
+        batch contributes only its rows whose key no later batch touched (an
+        anti-join on the later keys).
+        """
+        batches = sorted({b for b, _ in self.paths(table, as_of)})
         df = self.read(table, as_of)
-        if len({b for b, _ in self.paths(table, as_of)}) == 1:
+        if len(batches) == 1:
             return df
         cache_key = ("latest", table, tuple(key), tuple(self.paths(table, as_of)))
         cached = self._frames.get(cache_key)
         if cached is None:
+            first = batches[0]
+            base = df.filter(F.col("load_batch") == first)
+            later = df.filter(F.col("load_batch") > first)
             w = Window.partitionBy(*key).orderBy(F.col("load_batch").desc())
-            cached = df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+            newest = later.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+            cached = base.join(newest.select(*key), key, "left_anti").unionByName(newest)
             self._frames[cache_key] = cached
         return cached
