@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.cleanse import nameplate_tags
 from strata.functions.keys import key_to_date, open_end
-from strata.plans.dimensions import BROKER_JOB_CODE
-from strata.plans.facts import distinct_bars
+from strata.plans.control import check_control_totals
 from strata.plans.warehouse import COUNTED_TABLES, Warehouse
 from strata.sources.feeds import BATCH_WINDOWS, date_key
 
@@ -342,31 +341,9 @@ def counts_monotonic(wh: Warehouse) -> DataFrame:
 
 
 def control_totals(wh: Warehouse) -> DataFrame:
-    """Warehouse counts against totals counted from the feeds themselves.
-
-    Totals per batch: distinct bars and holding changes (growth of market
-    history and holdings), new trades (cumulative trade rows), FIN lines
-    (financial rows) and brokers in the staff list.
-    """
-    feeds = wh.feeds
-    v = validation_log(wh).filter(F.col("metric") == "Row count")
-    w = Window.partitionBy("table_name").orderBy("batchid")
-    growth = v.withColumn("growth", F.col("rowcount") - F.lag("rowcount").over(w))
-    flags = F.col("cdc_flag").isNull() | F.col("cdc_flag").isin("I", "U")
-    totals = _union([
-        distinct_bars(feeds.table("daily_market").filter(flags)).groupBy("batchid").count()
-        .select(F.lit("factmarkethistory").alias("table_name"), F.lit("growth").alias("kind"), "batchid", "count"),
-        feeds.table("holding_history").filter(flags).distinct().groupBy("batchid").count()
-        .select(F.lit("factholdings").alias("table_name"), F.lit("growth").alias("kind"), "batchid", "count"),
-        feeds.table("hr_employees").filter(F.col("employeejobcode") == BROKER_JOB_CODE)
-        .agg(F.count_distinct("employeeid").alias("count"))
-        .select(F.lit("dimbroker").alias("table_name"), F.lit("total").alias("kind"), F.lit(1).alias("batchid"), "count"),
-    ])
-    j = totals.join(growth, ["table_name", "batchid"], "left")
-    actual = F.when(F.col("kind") == "growth", F.col("growth")).otherwise(F.col("rowcount"))
-    return j.select(F.concat(F.lit("control total "), F.col("kind")).alias("check"), "table_name",
-                    F.col("batchid").cast("int"), F.col("count").alias("expected"), actual.alias("actual"),
-                    F.when(actual.eqNullSafe(F.col("count")), 0).otherwise(1).cast("bigint").alias("violations"))
+    """Logged warehouse counts against the control totals stored in ``audit``."""
+    return check_control_totals(wh.read("dimessages"), wh.read("dimtrade"), wh.read("audit")).select(
+        "check", F.lit("audit").alias("table_name"), "batchid", "expected", "actual", "comparison", "violations")
 
 
 def alert_counts(wh: Warehouse) -> DataFrame:

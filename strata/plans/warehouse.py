@@ -25,6 +25,7 @@ from strata.operators.measures import rolling_extremes
 from strata.operators.temporal import current_version_join
 from strata.operators.versions import latest_per_key
 from strata.plans import dimensions as dims
+from strata.plans.control import totals_from_feeds
 from strata.plans import facts
 from strata.plans.lookups import load_lookups
 from strata.session import checkpoint_root, code_tag, path_slug
@@ -107,6 +108,7 @@ class Warehouse:
         s, w, b = self.spark, self.store, 1
         self._run("validation", 0, lambda: self._validation(0))
         self._run("stage", b, lambda: self._stage(b))
+        self._run("audit", b, lambda: self._control_totals(b))
 
         def lookups():
             for name, df in load_lookups(s, self.cmp(), self.read("accepted_actions", 1)).items():
@@ -209,6 +211,16 @@ class Warehouse:
             frames.append(rej.filter(F.col("batchid") == batch))
         w.write(reduce(DataFrame.unionByName, frames), "quarantine", batch)
 
+    def _control_totals(self, batch: int) -> None:
+        """Load the batch's control totals (shipped files, else counted from the feeds) into ``audit``."""
+        totals = self.feeds.control_totals()
+        if totals is None:
+            totals = totals_from_feeds(self.feeds)
+        mine = F.col("batchid") == batch
+        if batch == 1:
+            mine = mine | F.col("batchid").isNull()
+        self.store.write(totals.filter(mine), "audit", batch)
+
     def _watch_events(self, batch: int) -> DataFrame:
         rows = self.feeds.batch("watch_history", batch)
         if batch > 1:
@@ -277,6 +289,7 @@ class Warehouse:
                 raise RuntimeError(f"batch {prior} must be applied before batch {batch}")
         b = batch
         self._run("stage", b, lambda: self._stage(b))
+        self._run("audit", b, lambda: self._control_totals(b))
         self._run("dimcustomer", b, lambda: self._update_customers(b))
         self._run("dimaccount", b, lambda: self._update_accounts(b))
         self._run("dimtrade", b, lambda: self._update_trades(b))

@@ -57,6 +57,10 @@ class Feeds:
         """Rows of one batch of a feed with a ``batchid`` column."""
         return self.table(name).filter(f"batchid = {int(batch)}")
 
+    def control_totals(self) -> DataFrame | None:
+        """Control files shipped with the delivery; a parquet delivery has none."""
+        return None
+
     def batch_date(self, batch: int) -> dt.date:
         return self.batch_dates[batch]
 
