@@ -15,6 +15,10 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Broadcast only what adaptive execution has measured: no plan-time broadcast from
+    # file-size estimates, and a runtime broadcast only below 32 MB of shuffle output.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
 }
 
 
