@@ -18,10 +18,20 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[str | Column]) ->
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def fill_forward(df: DataFrame, key: list[str], order: list[str | Column], cols: list[str]) -> DataFrame:
-    """Complete partial updates: a NULL keeps the last known value of the key."""
+def fill_forward(df: DataFrame, key: list[str], order: list[str | Column], cols: list[str],
+                 base: str = "previous") -> DataFrame:
+    """Complete partial updates of each key.
+
+    ``base="previous"`` fills a NULL with the last known value; ``base="first"``
+    fills it from the key's first event only, so a later update does not carry
+    into the next one.
+    """
     w = (Window.partitionBy(*key).orderBy(*_cols(order))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    if base == "first":
+        return df.withColumns({c: F.coalesce(F.col(c), F.first(F.col(c)).over(w)) for c in cols})
+    if base != "previous":
+        raise ValueError("base must be 'previous' or 'first'")
     return df.withColumns({c: F.last(F.col(c), ignorenulls=True).over(w) for c in cols})
 
 

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import cleanse
-from strata.functions.keys import date_key, open_end, time_key
-from strata.operators.keys import assign_surrogate_keys, max_key
+from strata.functions.keys import date_key, time_key
+from strata.operators.cdc import diff_snapshot, latest_change, merge_scd2
 from strata.operators.matching import PERSON_FIELDS, flag_matches
 from strata.operators.measures import rolling_extremes
 from strata.operators.temporal import current_version_join
@@ -394,18 +394,9 @@ def merge_prospects(stored: DataFrame, snap: DataFrame, batch: int, key: int) ->
     changed one (any attribute differs, NULL equal to NULL) also takes the
     batch as its update date and batch id.  Absent prospects keep their row.
     """
-    s = stored.select("agencyid", *[F.col(c).alias(f"_s_{c}") for c in stored.columns if c != "agencyid"])
-    j = snap.join(s, "agencyid", "full")
-    in_snap = F.col("sk_recorddateid").isNotNull()
-    same = reduce(lambda a, c: a & c, [F.col(a).eqNullSafe(F.col(f"_s_{a}")) for a in dims.PROSPECT_ATTRIBUTES])
-    changed = F.col("_s_sk_recorddateid").isNull() | ~same
-    out = {}
-    for c in dims.PROSPECT_ATTRIBUTES + ["marketingnameplate"]:
-        out[c] = F.when(in_snap, F.col(c)).otherwise(F.col(f"_s_{c}"))
-    out["sk_recorddateid"] = F.when(in_snap, F.lit(key)).otherwise(F.col("_s_sk_recorddateid"))
-    out["sk_updatedateid"] = F.when(in_snap & changed, F.lit(key)).otherwise(F.col("_s_sk_updatedateid"))
-    out["batchid"] = F.when(in_snap & changed, F.lit(batch)).otherwise(F.col("_s_batchid"))
-    return j.select("agencyid", *[v.alias(k) for k, v in out.items()])
+    return diff_snapshot(stored, snap.select("agencyid", *dims.PROSPECT_ATTRIBUTES, "marketingnameplate"),
+                         "agencyid", dims.PROSPECT_ATTRIBUTES, ["marketingnameplate"],
+                         seen={"sk_recorddateid": key}, changed={"sk_updatedateid": key, "batchid": batch})
 
 
 def customer_change_columns() -> list:
@@ -426,22 +417,14 @@ def customer_change_columns() -> list:
     ]
 
 
-def close_versions(current: DataFrame, batch_date: dt.date) -> DataFrame:
-    return current.withColumns({"enddate": F.lit(batch_date), "iscurrent": F.lit(False)})
-
-
 def update_customers(changes: DataFrame, stored: DataFrame, snap: DataFrame, batch: int,
                      batch_date: dt.date) -> DataFrame:
     """Closed and new customer versions of one change batch (highest ``cdc_dsn`` per id wins)."""
-    last = latest_per_key(changes, ["c_id"], [F.col("cdc_dsn").desc()])
-    new = last.select(*customer_change_columns(), F.lit(True).alias("iscurrent"), F.lit(batch).alias("batchid"),
-                      F.lit(batch_date).alias("effectivedate"), open_end().alias("enddate"))
+    last = latest_change(changes, ["c_id"])
+    new = last.select(*customer_change_columns(), F.lit(batch).alias("batchid"),
+                      F.lit(True).alias("iscurrent"))
     new = dims.enrich_current(new, snap)
-    start = max_key(stored, "sk_customerid")
-    new = assign_surrogate_keys(new, ["customerid"], "sk_customerid", start=start)
-    ids = last.select(F.col("c_id").alias("customerid"))
-    closed = close_versions(stored.filter(F.col("iscurrent")).join(ids, "customerid", "left_semi"), batch_date)
-    return closed.select(*dims.DIM_CUSTOMER_COLUMNS).unionByName(new.select(*dims.DIM_CUSTOMER_COLUMNS))
+    return merge_scd2(stored, new, "customerid", "sk_customerid", batch_date, dims.DIM_CUSTOMER_COLUMNS)
 
 
 def update_accounts(changes: DataFrame, stored: DataFrame, customers: DataFrame, brokers: DataFrame,
@@ -479,15 +462,9 @@ def update_accounts(changes: DataFrame, stored: DataFrame, customers: DataFrame,
     ok = F.col("sk_brokerid").isNotNull() & F.col("sk_customerid").isNotNull()
     new = values.filter(ok).select(
         F.col("ca_id").alias("accountid"), "sk_brokerid", "sk_customerid", "status", "accountdesc", "taxstatus",
-        F.lit(True).alias("iscurrent"), F.lit(batch).alias("batchid"), F.lit(batch_date).alias("effectivedate"),
-        open_end().alias("enddate"))
+        F.lit(batch).alias("batchid"))
     rejected = values.filter(~ok).select("ca_id", "owner", "brokerid")
-    new = assign_surrogate_keys(new, ["accountid"], "sk_accountid", start=max_key(stored, "sk_accountid"))
-    kept = new.select(F.col("accountid").alias("_aid"))
-    closed = close_versions(stored.filter(F.col("iscurrent")).join(kept, F.col("accountid") == F.col("_aid"),
-                                                                    "left_semi"), batch_date)
-    cols = dims.DIM_ACCOUNT_COLUMNS
-    return closed.select(*cols).unionByName(new.select(*cols)), rejected
+    return merge_scd2(stored, new, "accountid", "sk_accountid", batch_date, dims.DIM_ACCOUNT_COLUMNS), rejected
 
 
 def update_trades(rows: DataFrame, stored: DataFrame, securities: DataFrame, accounts: DataFrame,

@@ -20,7 +20,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 class TableStore:
@@ -31,6 +31,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self._published: dict[tuple[str, int, str], str] | None = None
         self._frames: dict[tuple, DataFrame] = {}
+        self._rows: dict[tuple[str, int, str], int] = {}
 
     # -- commit log -------------------------------------------------------
     def _commit_dir(self):
@@ -73,13 +74,23 @@ class TableStore:
         self._publish("_steps", batch, step, "done")
 
     # -- writes -----------------------------------------------------------
-    def write(self, df: DataFrame, table: str, batch: int, step: str = "main") -> str:
-        """Write ``df`` as the rows of ``table`` loaded by ``batch`` (one step's share)."""
+    def write(self, df: DataFrame, table: str, batch: int, step: str = "main") -> int:
+        """Write ``df`` as the rows of ``table`` loaded by ``batch`` (one step's share).
+
+        Returns the number of rows written, observed during the write itself.
+        """
         run = uuid.uuid4().hex
         path = self._table_path(table, batch, step, run)
-        df.write.parquet(path)
+        seen = Observation(f"rows_{run}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
         self._publish(table, batch, step, run)
-        return path
+        rows = int(seen.get.get("rows", 0))
+        self._rows[(table, batch, step)] = rows
+        return rows
+
+    def rows_written(self, table: str, batch: int, step: str = "main") -> int | None:
+        """Rows written by a write of this session (None if not written here)."""
+        return self._rows.get((table, batch, step))
 
     # -- reads ------------------------------------------------------------
     def paths(self, table: str, as_of: int | None = None) -> list[tuple[int, str]]:

@@ -159,3 +159,22 @@ def test_prospect_merge_null_safe(spark):
     got = {r.agencyid: (r.sk_recorddateid, r.sk_updatedateid, r.batchid)
            for r in merge_prospects(stored, snap, 2, 20190701).collect()}
     assert got == {"A": (20190701, 20190630, 1), "B": (20190701, 20190701, 2)}
+
+
+def test_fill_bases(spark):
+    ts = dt.datetime
+    df = spark.createDataFrame([(1, ts(2020, 1, 1), "A", "f"), (1, ts(2020, 2, 1), "B", None),
+                                (1, ts(2020, 3, 1), None, None)], "k long, t timestamp_ntz, city string, g string")
+    prev = fill_forward(df, ["k"], ["t"], ["city", "g"]).orderBy("t").collect()
+    first = fill_forward(df, ["k"], ["t"], ["city", "g"], base="first").orderBy("t").collect()
+    assert [(r.city, r.g) for r in prev] == [("A", "f"), ("B", "f"), ("B", "f")]
+    assert [(r.city, r.g) for r in first] == [("A", "f"), ("B", "f"), ("A", "f")]
+
+
+def test_store_reports_rows_written(spark, tmp_path):
+    from strata.sources.store import TableStore
+    store = TableStore(spark, str(tmp_path / "s"))
+    assert store.write(spark.range(7), "t", 1) == 7
+    assert store.rows_written("t", 1) == 7
+    assert store.write(spark.range(3), "t", 2) == 3
+    assert TableStore(spark, str(tmp_path / "s")).read("t").count() == 10
