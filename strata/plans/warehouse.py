@@ -185,7 +185,7 @@ class Warehouse:
             bars = facts.distinct_bars(self.feeds.batch("daily_market", b))
             rows = facts.fact_market_history(bars, self.read("dimsecurity", b), self.read("dimcompany", b),
                                              self.eps(b))
-            w.write(rows, "factmarkethistory", b)
+            w.write(rows.sortWithinPartitions("dm_date"), "factmarkethistory", b)
             w.write(facts.earnings_alerts(self.read("factmarkethistory", b), F.col("batchid")),
                     "dimessages", b, "earnings_alerts")
         self._run("factmarkethistory", b, market)
@@ -380,7 +380,7 @@ class Warehouse:
         new = facts.distinct_bars(self.changes("daily_market", b))
         stored = self.read("factmarkethistory", b - 1).drop("load_batch")
         rows = update_market(new, stored, self.read("dimsecurity", b), self.read("dimcompany", b), self.eps(b))
-        w.write(rows, "factmarkethistory", b)
+        w.write(rows.sortWithinPartitions("dm_date"), "factmarkethistory", b)
         fresh = self.read("factmarkethistory", b).filter((F.col("load_batch") == b) & (F.col("batchid") == b))
         w.write(facts.earnings_alerts(fresh, b), "dimessages", b, "earnings_alerts")
 
@@ -524,7 +524,8 @@ def update_cash(rows: DataFrame, stored: DataFrame, accounts: DataFrame, batch:
                 batch_date: dt.date) -> DataFrame:
     """One balance per account with activity in the batch, carried from its latest stored balance."""
     sums = rows.groupBy(F.col("ct_ca_id").alias("accountid")).agg(F.sum("ct_amt").alias("_amt"))
-    prior = stored.groupBy("accountid").agg(F.max_by("cash", "sk_dateid").alias("_prior"))
+    touched = stored.join(sums.select("accountid"), "accountid", "left_semi")
+    prior = touched.groupBy("accountid").agg(F.max_by("cash", "sk_dateid").alias("_prior"))
     j = sums.join(prior, "accountid", "left")
     keyed = current_version_join(j, accounts, "accountid", "accountid",
                                  {"sk_accountid": "sk_accountid", "sk_customerid": "sk_customerid"})
@@ -542,6 +543,10 @@ def update_market(new: DataFrame, stored: DataFrame, securities: DataFrame, comp
     363 days before the earliest new bar onwards are read back.
     """
     first = new.groupBy("dm_s_symb").agg(F.min("dm_date").alias("_first"))
+    earliest = new.agg(F.min("dm_date")).first()[0]
+    if earliest is not None:
+        # A literal bound reaches the scan, so files sorted by date skip older row groups.
+        stored = stored.filter(F.col("dm_date") >= F.lit(earliest - dt.timedelta(days=363)))
     old_bars = (stored.join(first, "dm_s_symb")
                 .filter(F.col("dm_date") >= F.date_sub(F.col("_first"), 363))
                 .select("dm_date", "dm_s_symb", F.col("closeprice").alias("dm_close"),
