@@ -98,17 +98,33 @@ def trailing_period_sum(df: DataFrame, key: list[str], order: list[str], value:
 
 
 def pair_events(df: DataFrame, key: list[str], ts: str, action: str,
-                opens: str = "ACTV", closes: str = "CNCL") -> DataFrame:
+                opens: str = "ACTV", closes: str = "CNCL", bucket: Column | None = None) -> DataFrame:
     """One row per opening event, closed by the pair's next event if that one closes.
 
     Adds ``placed`` (the opening time) and ``removed`` (the closing time or
     NULL), plus ``_close_row`` fields of the closing event for callers that
     need them.  A close without a preceding open adds nothing.
+
+    With ``bucket`` (a time slice such as the year), the next event is found
+    within (key, bucket) and, for a bucket's last event, from the first event
+    of the key's next bucket (one summary row per bucket), so one busy key is
+    spread over many tasks.
     """
-    w = Window.partitionBy(*key).orderBy(F.col(ts), F.col(action))
-    nxt = F.lead(F.struct(*[F.col(c) for c in df.columns])).over(w)
-    return (df.withColumn("_next", nxt)
-            .filter(F.col(action) == opens)
+    event = F.struct(*[F.col(c) for c in df.columns])
+    if bucket is None:
+        w = Window.partitionBy(*key).orderBy(F.col(ts), F.col(action))
+        paired = df.withColumn("_next", F.lead(event).over(w))
+    else:
+        b = df.withColumn("_pb", bucket)
+        local = Window.partitionBy(*key, "_pb").orderBy(F.col(ts), F.col(action))
+        b = b.withColumn("_next_local", F.lead(event).over(local))
+        firsts = b.groupBy(*key, "_pb").agg(F.min_by(event, F.struct(F.col(ts), F.col(action))).alias("_first"))
+        following = firsts.select(*key, "_pb", F.lead("_first").over(Window.partitionBy(*key).orderBy("_pb"))
+                                  .alias("_next_bucket"))
+        paired = (b.join(following, [*key, "_pb"], "left")
+                  .withColumn("_next", F.coalesce(F.col("_next_local"), F.col("_next_bucket")))
+                  .drop("_pb", "_next_local", "_next_bucket"))
+    return (paired.filter(F.col(action) == opens)
             .withColumns({
                 "placed": F.col(ts),
                 "removed": F.when(F.col("_next")[action] == closes, F.col("_next")[ts]),

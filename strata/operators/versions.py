@@ -19,20 +19,40 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[str | Column]) ->
 
 
 def fill_forward(df: DataFrame, key: list[str], order: list[str | Column], cols: list[str],
-                 base: str = "previous") -> DataFrame:
+                 base: str = "previous", bucket: Column | None = None) -> DataFrame:
     """Complete partial updates of each key.
 
     ``base="previous"`` fills a NULL with the last known value; ``base="first"``
     fills it from the key's first event only, so a later update does not carry
     into the next one.
+
+    With ``bucket`` (a time slice of the order, such as the year), the
+    previous-value fill runs in two phases so one busy key is spread over many
+    tasks: a running fill per (key, bucket), then each bucket's carry-in from
+    the last values of the key's earlier buckets (one summary row per bucket).
     """
-    w = (Window.partitionBy(*key).orderBy(*_cols(order))
+    order_cols = _cols(order)
+    w = (Window.partitionBy(*key).orderBy(*order_cols)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     if base == "first":
         return df.withColumns({c: F.coalesce(F.col(c), F.first(F.col(c)).over(w)) for c in cols})
     if base != "previous":
         raise ValueError("base must be 'previous' or 'first'")
-    return df.withColumns({c: F.last(F.col(c), ignorenulls=True).over(w) for c in cols})
+    if bucket is None:
+        return df.withColumns({c: F.last(F.col(c), ignorenulls=True).over(w) for c in cols})
+    b = df.withColumn("_fb", bucket)
+    local = (Window.partitionBy(*key, "_fb").orderBy(*order_cols)
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    b = b.withColumns({f"_loc_{c}": F.last(F.col(c), ignorenulls=True).over(local) for c in cols})
+    at = F.struct(*order_cols)
+    summary = b.groupBy(*key, "_fb").agg(*[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), at)).alias(f"_sum_{c}")
+                                           for c in cols])
+    before = Window.partitionBy(*key).orderBy("_fb").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*key, "_fb", *[F.last(f"_sum_{c}", ignorenulls=True).over(before).alias(f"_car_{c}")
+                                          for c in cols])
+    out = b.join(carry, [*key, "_fb"], "left")
+    return (out.withColumns({c: F.coalesce(F.col(f"_loc_{c}"), F.col(f"_car_{c}")) for c in cols})
+            .drop("_fb", *[f"_loc_{c}" for c in cols], *[f"_car_{c}" for c in cols]))
 
 
 def last_state_per_day(df: DataFrame, key: list[str], ts: str, order: list[str | Column],

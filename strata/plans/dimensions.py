@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import cleanse
@@ -250,11 +250,10 @@ def customer_states(actions: DataFrame) -> DataFrame:
           .filter(F.col("actiontype").isin("NEW", "UPDCUST", "INACT"))
           .withColumns(phones_from_parts()).withColumn("_rank", action_rank()))
     order = ["actionts", "_rank"]
-    filled = fill_forward(ev, ["c_id"], order, CUSTOMER_ATTRS)
-    so_far = (Window.partitionBy("c_id").orderBy(*order)
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    inactive = F.max((F.col("actiontype") == "INACT").cast("int")).over(so_far)
-    filled = filled.withColumn("status", F.when(inactive == 1, F.lit("Inactive")).otherwise(F.lit("Active")))
+    ev = ev.withColumn("_inactive", F.when(F.col("actiontype") == "INACT", F.lit(1)))
+    filled = fill_forward(ev, ["c_id"], order, CUSTOMER_ATTRS + ["_inactive"], bucket=F.year("actionts"))
+    filled = filled.withColumn("status", F.when(F.col("_inactive") == 1, F.lit("Inactive"))
+                               .otherwise(F.lit("Active"))).drop("_inactive")
     return last_state_per_day(filled, ["c_id"], "actionts", order)
 
 
@@ -303,7 +302,8 @@ def account_states(actions: DataFrame) -> DataFrame:
                          F.lit("Inactive").alias("status")))
     ev = own.unionByName(owner_off).withColumn("_rank", action_rank())
     order = ["actionts", "_rank"]
-    filled = fill_forward(ev, ["ca_id"], order, ["c_id", "ca_name", "ca_tax_st", "ca_b_id", "status"])
+    filled = fill_forward(ev, ["ca_id"], order, ["c_id", "ca_name", "ca_tax_st", "ca_b_id", "status"],
+                          bucket=F.year("actionts"))
     live = filled.filter(F.col("status").isNotNull())
     return last_state_per_day(live, ["ca_id"], "actionts", order)
 

@@ -147,7 +147,7 @@ def watch_intervals(events: DataFrame) -> DataFrame:
     the placing and removing events.
     """
     ev = events.filter(F.col("w_action").isNotNull()).select("w_c_id", "w_s_symb", "w_dts", "w_action", "batchid")
-    pairs = pair_events(ev, ["w_c_id", "w_s_symb"], "w_dts", "w_action")
+    pairs = pair_events(ev, ["w_c_id", "w_s_symb"], "w_dts", "w_action", bucket=F.year("w_dts"))
     return pairs.select("w_c_id", "w_s_symb", "placed", "removed",
                         F.col("batchid").alias("placed_batch"),
                         F.col("_close_row")["batchid"].alias("removed_batch"))

@@ -36,3 +36,27 @@ def test_surrogate_keys_independent_of_partitioning(spark, n, parts, start):
     keyed = assign_surrogate_keys(df, ["k", "v"], "sk", start=start, partitions=parts)
     got = [r.sk for r in keyed.orderBy("k", "v").collect()]
     assert got == list(range(start + 1, start + n + 1))
+
+
+events_strategy = st.lists(
+    st.tuples(st.integers(1, 3), st.integers(0, 2000), st.sampled_from(["ACTV", "CNCL", None]),
+              st.one_of(st.none(), st.sampled_from(["x", "y", "z"]))),
+    min_size=1, max_size=80, unique_by=lambda t: (t[0], t[1]))
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=events_strategy)
+def test_bucketed_fill_and_pairing_equal_simple(spark, rows):
+    from strata.operators.measures import pair_events
+    from strata.operators.versions import fill_forward
+    base = dt.datetime(2015, 1, 1)
+    data = [(k, base + dt.timedelta(days=d), a, v) for k, d, a, v in rows]
+    df = spark.createDataFrame(data, "k long, t timestamp_ntz, a string, v string")
+    year = F.year("t")
+    simple = fill_forward(df, ["k"], ["t"], ["v", "a"])
+    split = fill_forward(df, ["k"], ["t"], ["v", "a"], bucket=year)
+    assert bag(split.select("k", "t", "v", "a").collect()) == bag(simple.select("k", "t", "v", "a").collect())
+    ev = df.filter(F.col("a").isNotNull())
+    p1 = pair_events(ev, ["k"], "t", "a").select("k", "placed", "removed")
+    p2 = pair_events(ev, ["k"], "t", "a", bucket=year).select("k", "placed", "removed")
+    assert bag(p2.collect()) == bag(p1.collect())
