@@ -227,3 +227,60 @@ def earnings_alerts(market: DataFrame, batch: int | F.Column) -> DataFrame:
     return cleanse.alerts(market, "FactMarketHistory", batch, [
         ("No earnings for company", F.col("peratio").isNull() | (F.col("peratio") == 0),
          F.concat(F.lit("DM_S_SYMB = "), F.col("dm_s_symb")))])
+
+
+# Issuer references resolved by number or exact name, in DuckDB SQL over ``finwire`` (a CTE prefix).
+_ISSUERS_SQL = """
+cmp AS (SELECT TRY_CAST(nullif(trim(substr(line, 79, 10)), '') AS BIGINT) AS cik,
+               nullif(trim(substr(line, 19, 60)), '') AS name,
+               CAST(try_strptime(substr(line, 1, 15), '%Y%m%d-%H%M%S') AS TIMESTAMP) AS pts
+        FROM finwire WHERE substr(line, 16, 3) = 'CMP'),
+names AS (SELECT name, min(cik) AS cik, count(DISTINCT cik) AS n FROM cmp
+          WHERE cik IS NOT NULL AND name IS NOT NULL GROUP BY name),
+ciks AS (SELECT cik, min(pts) AS first_pts FROM cmp WHERE cik IS NOT NULL GROUP BY cik)
+"""
+
+# Trailing four-quarter EPS per resolved company and quarter, in DuckDB SQL over ``finwire``.
+TRAILING_EPS_SQL = "WITH " + _ISSUERS_SQL + """,
+fin AS (SELECT CAST(try_strptime(substr(line, 1, 15), '%Y%m%d-%H%M%S') AS TIMESTAMP) AS pts,
+               TRY_CAST(nullif(trim(substr(line, 19, 4)), '') AS INTEGER) AS year,
+               TRY_CAST(nullif(trim(substr(line, 23, 1)), '') AS INTEGER) AS quarter,
+               CAST(try_strptime(nullif(trim(substr(line, 24, 8)), ''), '%Y%m%d') AS DATE) AS qstart,
+               TRY_CAST(nullif(trim(substr(line, 74, 12)), '') AS DECIMAL(10, 2)) AS eps,
+               nullif(trim(substr(line, 187, 60)), '') AS ref
+        FROM finwire WHERE substr(line, 16, 3) = 'FIN'),
+resolved AS (
+  SELECT fin.*, CASE WHEN regexp_full_match(ref, '[0-9]+')
+                     THEN (SELECT cik FROM ciks WHERE ciks.cik = TRY_CAST(fin.ref AS BIGINT))
+                     ELSE (SELECT CASE WHEN n = 1 THEN cik END FROM names WHERE names.name = fin.ref) END AS companyid
+  FROM fin),
+quarters AS (SELECT * FROM resolved WHERE companyid IS NOT NULL
+             QUALIFY row_number() OVER (PARTITION BY companyid, year, quarter ORDER BY pts DESC) = 1)
+SELECT companyid, year, quarter,
+       CAST(sum(eps) OVER (PARTITION BY companyid ORDER BY year, quarter ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)
+            AS DECIMAL(12, 2)) AS eps_sum,
+       qstart AS valid_from,
+       coalesce(lead(qstart) OVER (PARTITION BY companyid ORDER BY year, quarter), DATE '9999-12-31') AS valid_to
+FROM quarters
+"""
+
+# Every SEC and FIN line's issuer resolution, in DuckDB SQL over ``finwire``.
+ISSUER_REFERENCES_SQL = "WITH " + _ISSUERS_SQL + """,
+refs AS (SELECT filename, lineno, substr(line, 16, 3) AS rectype,
+                CAST(try_strptime(substr(line, 1, 15), '%Y%m%d-%H%M%S') AS TIMESTAMP) AS pts,
+                nullif(trim(CASE WHEN substr(line, 16, 3) = 'SEC' THEN substr(line, 161, 60)
+                                 ELSE substr(line, 187, 60) END), '') AS ref
+         FROM finwire WHERE substr(line, 16, 3) IN ('SEC', 'FIN')),
+matched AS (
+  SELECT refs.*, CASE WHEN regexp_full_match(ref, '[0-9]+')
+                      THEN (SELECT count(*) FROM ciks WHERE ciks.cik = TRY_CAST(refs.ref AS BIGINT))
+                      ELSE (SELECT n FROM names WHERE names.name = refs.ref) END AS hits,
+                 CASE WHEN regexp_full_match(ref, '[0-9]+')
+                      THEN (SELECT cik FROM ciks WHERE ciks.cik = TRY_CAST(refs.ref AS BIGINT))
+                      ELSE (SELECT cik FROM names WHERE names.name = refs.ref) END AS candidate
+  FROM refs)
+SELECT filename, lineno, rectype, ref, CASE WHEN hits = 1 THEN candidate END AS companyid,
+       CASE WHEN coalesce(hits, 0) = 0 THEN 'unresolved' WHEN hits = 1 THEN 'resolved' ELSE 'ambiguous' END AS status,
+       CASE WHEN hits = 1 THEN pts < (SELECT first_pts FROM ciks WHERE ciks.cik = candidate) END AS posted_before_company
+FROM matched
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.sources.actions import ACTION_TYPES, staged_actions
-from strata.sources.feeds import CDC_FEEDS, FEEDS, Feeds
+from strata.sources.feeds import CDC_FEEDS, FEEDS, HISTORY_ONLY, Feeds
 
 # Columns each feed promises to fill; a row missing one breaks its contract.
 REQUIRED = {
@@ -250,3 +250,12 @@ UNION ALL
 SELECT 'daily_market', batchid, cdc_dsn, cdc_flag, dm_s_symb || '|' || strftime(dm_date, '%Y-%m-%d')
   FROM daily_market WHERE batchid IN (2, 3) AND cdc_flag IS DISTINCT FROM 'I' AND cdc_flag IS DISTINCT FROM 'U'
 """
+
+
+# Rows, distinct rows and repeats per feed and batch, in DuckDB SQL over the twelve feeds.
+REPEATED_ROWS_SQL = " UNION ALL ".join(
+    f"""SELECT '{feed}' AS feed, {'CAST(batchid AS INTEGER)' if feed not in HISTORY_ONLY else '1'} AS batchid,
+               CAST(sum(c) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS distinct_rows,
+               CAST(sum(c) - count(*) AS BIGINT) AS repeated
+        FROM (SELECT *, count(*) AS c FROM {feed} GROUP BY ALL) GROUP BY 2"""
+    for feed in FEEDS)
