@@ -81,3 +81,51 @@ def staged_actions(actions: DataFrame) -> DataFrame:
 def flatten_actions(actions: DataFrame) -> DataFrame:
     """One row of 36 typed columns per action, repeated rows kept."""
     return staged_actions(actions).select(*FLAT_COLUMNS)
+
+
+def _flat_sql() -> str:
+    """Select list flattening ``customer`` in DuckDB (empty text is NULL)."""
+    t = lambda path: f"nullif(customer.{path}, '')"
+    phones = ", ".join(f"{t(f'contactinfo.c_phone_{n}.c_{p}')} AS c_p_{n}_{p}"
+                       for n in (1, 2, 3) for p in ("ctry_code", "area_code", "local", "ext"))
+    return f"""actiontype,
+       CAST(try_strptime(nullif(actionts, ''), '%Y-%m-%dT%H:%M:%S') AS TIMESTAMP) AS actionts,
+       customer.c_id AS c_id, {t('c_tax_id')} AS c_tax_id, {t('c_gndr')} AS c_gndr,
+       TRY_CAST(trim({t('c_tier')}) AS INTEGER) AS c_tier,
+       CAST(try_strptime({t('c_dob')}, '%Y-%m-%d') AS DATE) AS c_dob,
+       {t('name.c_l_name')} AS c_l_name, {t('name.c_f_name')} AS c_f_name, {t('name.c_m_name')} AS c_m_name,
+       {t('address.c_adline1')} AS c_adline1, {t('address.c_adline2')} AS c_adline2,
+       {t('address.c_zipcode')} AS c_zipcode, {t('address.c_city')} AS c_city,
+       {t('address.c_state_prov')} AS c_state_prov, {t('address.c_ctry')} AS c_ctry,
+       {t('contactinfo.c_prim_email')} AS c_prim_email, {t('contactinfo.c_alt_email')} AS c_alt_email,
+       {phones},
+       {t('taxinfo.c_lcl_tx_id')} AS c_lcl_tx_id, {t('taxinfo.c_nat_tx_id')} AS c_nat_tx_id,
+       customer.account.ca_id AS ca_id, TRY_CAST(trim({t('account.ca_tax_st')}) AS INTEGER) AS ca_tax_st,
+       customer.account.ca_b_id AS ca_b_id, {t('account.ca_name')} AS ca_name"""
+
+
+# Customer actions flattened to 36 typed columns, in DuckDB SQL over ``customer_actions``.
+FLAT_ACTIONS_SQL = f"SELECT {_flat_sql()} FROM customer_actions"
+
+# Customer actions breaking the staging rules, in DuckDB SQL over ``customer_actions``.
+REJECTED_ACTIONS_SQL = f"""
+WITH f AS (SELECT {_flat_sql()}, actionts AS raw_ts, nullif(customer.c_tier, '') AS raw_tier
+           FROM customer_actions),
+r AS (SELECT actiontype, raw_ts, c_id, ca_id, list_filter([
+        CASE WHEN actiontype NOT IN ('NEW', 'ADDACCT', 'UPDCUST', 'UPDACCT', 'CLOSEACCT', 'INACT') THEN 'actiontype' END,
+        CASE WHEN actionts IS NULL THEN 'actionts' END,
+        CASE WHEN c_id < 0 THEN 'c_id' END,
+        CASE WHEN raw_tier IS NOT NULL AND (c_tier IS NULL OR c_tier < 0 OR c_tier > 9) THEN 'c_tier' END,
+        CASE WHEN actiontype = 'NEW' AND c_tax_id IS NULL THEN 'c_tax_id' END,
+        CASE WHEN actiontype = 'NEW' AND c_l_name IS NULL THEN 'c_l_name' END,
+        CASE WHEN actiontype = 'NEW' AND c_f_name IS NULL THEN 'c_f_name' END,
+        CASE WHEN actiontype = 'NEW' AND c_adline1 IS NULL THEN 'c_adline1' END,
+        CASE WHEN actiontype = 'NEW' AND c_zipcode IS NULL THEN 'c_zipcode' END,
+        CASE WHEN actiontype = 'NEW' AND c_city IS NULL THEN 'c_city' END,
+        CASE WHEN actiontype = 'NEW' AND c_state_prov IS NULL THEN 'c_state_prov' END,
+        CASE WHEN actiontype = 'NEW' AND c_dob IS NULL THEN 'c_dob' END,
+        CASE WHEN actiontype = 'NEW' AND (ca_tax_st IS NULL OR ca_tax_st < 0) THEN 'ca_tax_st' END,
+        CASE WHEN actiontype = 'NEW' AND (ca_b_id IS NULL OR ca_b_id < 0) THEN 'ca_b_id' END
+      ], lambda x: x IS NOT NULL) AS broken FROM f)
+SELECT actiontype, raw_ts AS actionts, c_id, ca_id, broken FROM r WHERE len(broken) > 0
+"""
