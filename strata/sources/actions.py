@@ -83,7 +83,7 @@ def flatten_actions(actions: DataFrame) -> DataFrame:
     return staged_actions(actions).select(*FLAT_COLUMNS)
 
 
-def _flat_sql() -> str:
+def flat_select_sql() -> str:
     """Select list flattening ``customer`` in DuckDB (empty text is NULL)."""
     t = lambda path: f"nullif(customer.{path}, '')"
     phones = ", ".join(f"{t(f'contactinfo.c_phone_{n}.c_{p}')} AS c_p_{n}_{p}"
@@ -105,11 +105,11 @@ def _flat_sql() -> str:
 
 
 # Customer actions flattened to 36 typed columns, in DuckDB SQL over ``customer_actions``.
-FLAT_ACTIONS_SQL = f"SELECT {_flat_sql()} FROM customer_actions"
+FLAT_ACTIONS_SQL = f"SELECT {flat_select_sql()} FROM customer_actions"
 
 # Customer actions breaking the staging rules, in DuckDB SQL over ``customer_actions``.
 REJECTED_ACTIONS_SQL = f"""
-WITH f AS (SELECT {_flat_sql()}, actionts AS raw_ts, nullif(customer.c_tier, '') AS raw_tier
+WITH f AS (SELECT {flat_select_sql()}, actionts AS raw_ts, nullif(customer.c_tier, '') AS raw_tier
            FROM customer_actions),
 r AS (SELECT actiontype, raw_ts, c_id, ca_id, list_filter([
         CASE WHEN actiontype NOT IN ('NEW', 'ADDACCT', 'UPDCUST', 'UPDACCT', 'CLOSEACCT', 'INACT') THEN 'actiontype' END,

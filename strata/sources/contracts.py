@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.sources.actions import ACTION_TYPES, staged_actions
+from strata.sources.actions import ACTION_TYPES, flat_select_sql, staged_actions
 from strata.sources.feeds import CDC_FEEDS, FEEDS, HISTORY_ONLY, Feeds
 
 # Columns each feed promises to fill; a row missing one breaks its contract.
@@ -259,3 +259,37 @@ REPEATED_ROWS_SQL = " UNION ALL ".join(
                CAST(sum(c) - count(*) AS BIGINT) AS repeated
         FROM (SELECT *, count(*) AS c FROM {feed} GROUP BY ALL) GROUP BY 2"""
     for feed in FEEDS)
+
+
+def _stage_sql() -> str:
+    """Rows read, accepted and rejected per feed and batch, in DuckDB SQL."""
+    flag = "(batchid >= 2 AND (cdc_flag IS NULL OR cdc_flag NOT IN ('I', 'U')))"
+    trade = ("(t_id < 0 OR t_is_cash NOT IN (0, 1) OR t_qty < 0 OR t_bid_price < 0 OR t_ca_id < 0 OR "
+             + " OR ".join(f"(t_st_id = 'CMPT' AND {c} < 0) OR (t_st_id <> 'CMPT' AND {c} IS NOT NULL)"
+                           for c in ("t_trade_price", "t_chrg", "t_comm", "t_tax")) + ")")
+    action = ("(actiontype NOT IN ('NEW', 'ADDACCT', 'UPDCUST', 'UPDACCT', 'CLOSEACCT', 'INACT') OR actionts IS NULL "
+              "OR c_id < 0 OR (raw_tier IS NOT NULL AND (c_tier IS NULL OR c_tier < 0 OR c_tier > 9)) OR "
+              "(actiontype = 'NEW' AND (c_tax_id IS NULL OR c_l_name IS NULL OR c_f_name IS NULL OR c_adline1 IS NULL "
+              "OR c_zipcode IS NULL OR c_city IS NULL OR c_state_prov IS NULL OR c_dob IS NULL OR ca_tax_st IS NULL "
+              "OR ca_tax_st < 0 OR ca_b_id IS NULL OR ca_b_id < 0)))")
+    parts = []
+    for feed in FEEDS:
+        if feed == "trades":
+            bad, src = f"coalesce({trade}, FALSE) OR coalesce({flag}, FALSE)", feed
+        elif feed == "customer_actions":
+            bad = f"coalesce({action}, FALSE)"
+            src = f"(SELECT {flat_select_sql()}, nullif(customer.c_tier, '') AS raw_tier FROM customer_actions)"
+        elif feed in CDC_FEEDS:
+            bad, src = f"coalesce({flag}, FALSE)", feed
+        else:
+            bad, src = " OR ".join(f"{c} IS NULL" for c in REQUIRED[feed]), feed
+        batch = "1" if feed in HISTORY_ONLY else "CAST(batchid AS INTEGER)"
+        parts.append(f"""SELECT '{feed}' AS feed, {batch} AS batchid, CAST(count(*) AS BIGINT) AS rows_read,
+                    CAST(count(*) FILTER (WHERE NOT ({bad})) AS BIGINT) AS rows_accepted,
+                    CAST(count(*) FILTER (WHERE {bad}) AS BIGINT) AS rows_rejected
+             FROM {src} GROUP BY 2""")
+    return " UNION ALL ".join(parts)
+
+
+# Staging counts per feed and batch, in DuckDB SQL over the twelve feeds.
+STAGE_COUNTS_SQL = _stage_sql()
