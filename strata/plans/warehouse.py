@@ -57,6 +57,10 @@ def as_rejected(df: DataFrame, job: str, batch: int) -> DataFrame:
                      F.to_json(F.struct(*df.columns)).alias("row"))
 
 
+class StepStop(RuntimeError):
+    """Raised when a build is asked to stop after a given step."""
+
+
 class Warehouse:
     """A warehouse built from one delivery folder into a table store."""
 
@@ -87,12 +91,20 @@ class Warehouse:
         return self.store.read(table, as_of)
 
     _force_batch: int | None = None
+    _stop_after: tuple[str, int] | None = None
 
     def _run(self, step: str, batch: int, fn) -> None:
         if self.store.step_done(step, batch) and batch != self._force_batch:
             return
         fn()
         self.store.mark_step(step, batch)
+        if self._stop_after == (step, batch):
+            raise StepStop(f"stopped after step {step} of batch {batch}")
+
+    def stop_after(self, step: str, batch: int) -> "Warehouse":
+        """Make the build stop (raise ``StepStop``) once ``step`` of ``batch`` is done, as a crash would."""
+        self._stop_after = (step, batch)
+        return self
 
     # -- shared inputs ----------------------------------------------------
     def cmp(self) -> DataFrame:

@@ -63,3 +63,18 @@ def test_scd_checks_fail_on_planted_defects(spark, tmp_path):
     cust = {c: v for (c, t), v in got.items() if t == "dimcustomer"}
     assert cust["chain"] >= 1 and cust["overlap"] >= 1 and cust["open"] == 1
     assert cust["consolidated"] == 1 and cust["current"] == 1
+
+
+def test_restart_after_stop_equals_uninterrupted_build(spark, sf, tmp_path):
+    import pytest
+    from strata.plans.warehouse import StepStop
+    from strata.sources.feeds import Feeds
+    whole = Warehouse(spark, Feeds(spark, sf), TableStore(spark, str(tmp_path / "whole"))).build(3)
+    root = str(tmp_path / "stopped")
+    first = Warehouse(spark, Feeds(spark, sf), TableStore(spark, root)).stop_after("dimtrade", 3)
+    with pytest.raises(StepStop):
+        first.build(3)
+    resumed = Warehouse(spark, Feeds(spark, sf), TableStore(spark, root)).build(3)
+    a = {r.table_name: (r.rows, r.fingerprint) for r in whole.fingerprints().collect()}
+    b = {r.table_name: (r.rows, r.fingerprint) for r in resumed.fingerprints().collect()}
+    assert a == b

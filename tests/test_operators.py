@@ -1,4 +1,7 @@
-"""Operators and cleansing rules on small hand-built rows, including odd ones."""
+"""Operators and cleansing rules on small hand-built rows, including odd ones.
+
+All rows built in these tests (names, ids, phones, prices) are made up for the tests.
+"""
 
 import datetime as dt
 from decimal import Decimal
