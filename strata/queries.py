@@ -7,12 +7,15 @@ many queries against one folder builds it once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.temporal import resolve_alternate_key
 from strata.plans import audit, dimensions as dims, facts, reports
-from strata.plans.warehouse import Warehouse
+from strata.plans.warehouse import StepStop, Warehouse
+from strata.session import checkpoint_root
 from strata.sources import contracts, finwire
 from strata.sources.actions import flatten_actions
 from strata.sources.feeds import Feeds
@@ -324,16 +327,25 @@ def batch_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rerun_batch_idempotent(spark: SparkSession, folder: str) -> DataFrame:
-    """Re-run every step of the last change batch and compare table fingerprints before and after."""
-    wh = _final(spark, folder)
-    before = wh.fingerprints()
-    wh.rerun_batch(3)
-    after = wh.fingerprints()
-    return (before.withColumnRenamed("fingerprint", "before").withColumnRenamed("rows", "rows_before")
-            .join(after.withColumnRenamed("fingerprint", "after").withColumnRenamed("rows", "rows_after"),
-                  "table_name", "full")
-            .withColumn("same", F.col("before").eqNullSafe(F.col("after"))
-                        & F.col("rows_before").eqNullSafe(F.col("rows_after"))))
+    """Stop a build in the middle of the last change batch, restart it, and compare with an uninterrupted build.
+
+    The stopped build runs in its own folder under the checkpoint root; after
+    the restart every table must have the same row count and content hash as
+    the uninterrupted warehouse (log times left out).
+    """
+    whole = _final(spark, folder)
+    root = f"{checkpoint_root(spark)}/strata-restart/{uuid.uuid4().hex}"
+    stopped = Warehouse.for_folder(spark, folder, root=root).stop_after("dimtrade", 3)
+    try:
+        stopped.build(3)
+    except StepStop:
+        pass
+    resumed = Warehouse.for_folder(spark, folder, root=root).build(3)
+    a = whole.fingerprints().withColumnsRenamed({"rows": "rows_uninterrupted", "fingerprint": "hash_uninterrupted"})
+    b = resumed.fingerprints().withColumnsRenamed({"rows": "rows_restarted", "fingerprint": "hash_restarted"})
+    return a.join(b, "table_name", "full").withColumn(
+        "same", F.col("rows_uninterrupted").eqNullSafe(F.col("rows_restarted"))
+        & F.col("hash_uninterrupted").eqNullSafe(F.col("hash_restarted")))
 
 
 # -- reports over the finished warehouse ---------------------------------------
