@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import cleanse
 from strata.operators.keys import assign_surrogate_keys
-from strata.operators.measures import pair_events, rolling_extremes, running_balance, trailing_period_sum
+from strata.operators.measures import rolling_extremes, running_balance, trailing_period_sum
 from strata.operators.temporal import alias_table, point_in_time_join, resolve_alternate_key
 from strata.operators.versions import build_scd2, fill_forward, last_state_per_day
 from strata.plans import facts
