@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strata.functions.cleanse import nameplate_tags
 from strata.functions.keys import key_to_date, open_end
 from strata.plans.control import check_control_totals
-from strata.plans.warehouse import COUNTED_TABLES, Warehouse
+from strata.plans.warehouse import COUNTED_TABLES, TABLE_KEYS, Warehouse
 from strata.sources.feeds import BATCH_WINDOWS, date_key
 
 REPORT = "check string, table_name string, violations bigint"
@@ -381,3 +381,26 @@ def audit_report(wh: Warehouse) -> DataFrame:
         "result", F.when(F.col("violations") == 0, F.lit("OK")).otherwise(F.lit("Not OK")))
     passed = F.count_if(F.col("result") == "OK").over(Window.partitionBy(F.lit(1)))
     return rows.withColumn("passed", passed).orderBy("table_name", "check", "batchid")
+
+
+def growth_by_batch(wh: Warehouse) -> DataFrame:
+    """Rows each load batch wrote per table: new keys and rows replacing an earlier row of their key.
+
+    Tables without a replacement key (append-only) count every row as new.
+    """
+    frames = []
+    for t in COUNTED_TABLES:
+        rows = wh.store.read(t)
+        key = TABLE_KEYS.get(t)
+        if key:
+            first = rows.groupBy(*key).agg(F.min("load_batch").alias("_first"))
+            rows = rows.join(first, key).withColumn("_replaces", F.col("load_batch") > F.col("_first"))
+        else:
+            rows = rows.withColumn("_replaces", F.lit(False))
+        frames.append(rows.groupBy(F.col("load_batch").cast("int").alias("load_batch"))
+                      .agg(F.count(F.lit(1)).alias("rows_written"),
+                           F.count_if(~F.col("_replaces")).alias("rows_new"),
+                           F.count_if(F.col("_replaces")).alias("rows_replacing"))
+                      .select(F.lit(t).alias("table_name"), "load_batch", "rows_written", "rows_new",
+                              "rows_replacing"))
+    return _union(frames)

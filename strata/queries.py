@@ -476,3 +476,8 @@ def audit_counts_monotonic(spark, folder):
 def audit_report(spark, folder):
     """All audit checks with results and the number passed."""
     return audit.audit_report(_final(spark, folder))
+
+
+def warehouse_growth_by_batch(spark, folder):
+    """Rows written per table and load batch, split into new keys and replacements."""
+    return audit.growth_by_batch(_final(spark, folder))

@@ -78,3 +78,15 @@ def test_restart_after_stop_equals_uninterrupted_build(spark, sf, tmp_path):
     a = {r.table_name: (r.rows, r.fingerprint) for r in whole.fingerprints().collect()}
     b = {r.table_name: (r.rows, r.fingerprint) for r in resumed.fingerprints().collect()}
     assert a == b
+
+
+def test_growth_by_batch_adds_up(spark, sf):
+    from strata.plans.audit import growth_by_batch
+    wh = Warehouse.for_folder(spark, sf).build(3)
+    rows = growth_by_batch(wh).collect()
+    by = {(r.table_name, r.load_batch): r for r in rows}
+    assert all(r.rows_written == r.rows_new + r.rows_replacing for r in rows)
+    assert all(r.rows_replacing == 0 for r in rows if r.load_batch == 1)
+    for table in ("dimcustomer", "dimtrade", "prospect", "factmarkethistory"):
+        latest = wh.read(table).count()
+        assert latest == sum(r.rows_new for (t, _), r in by.items() if t == table)
