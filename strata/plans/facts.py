@@ -284,3 +284,75 @@ SELECT filename, lineno, rectype, ref, CASE WHEN hits = 1 THEN candidate END AS
        CASE WHEN hits = 1 THEN pts < (SELECT first_pts FROM ciks WHERE ciks.cik = candidate) END AS posted_before_company
 FROM matched
 """
+
+
+# End-of-day balances of batch 1 keyed through ``dimaccount``, in DuckDB SQL over the feeds and that view.
+CASH_BALANCES_SQL = """
+WITH c AS (SELECT DISTINCT * FROM cash_transactions WHERE batchid = 1),
+d AS (SELECT ct_ca_id, CAST(ct_dts AS DATE) AS day, sum(ct_amt) AS amt FROM c GROUP BY ALL),
+r AS (SELECT ct_ca_id, day, sum(amt) OVER (PARTITION BY ct_ca_id ORDER BY day) AS cash FROM d)
+SELECT a.sk_customerid, a.sk_accountid, CAST(strftime(r.day, '%Y%m%d') AS INTEGER) AS sk_dateid,
+       CAST(r.cash AS DECIMAL(15, 2)) AS cash, 1 AS batchid
+FROM r JOIN dimaccount a ON a.accountid = r.ct_ca_id AND a.effectivedate <= r.day AND r.day < a.enddate
+"""
+
+# Batch-1 holding changes on completed trades, in DuckDB SQL over ``holding_history`` and ``dimtrade``.
+HOLDINGS_SQL = """
+SELECT h.hh_h_t_id AS tradeid, h.hh_t_id AS currenttradeid, t.sk_customerid, t.sk_accountid, t.sk_securityid,
+       t.sk_companyid, t.sk_closedateid AS sk_dateid, t.sk_closetimeid AS sk_timeid, t.tradeprice AS currentprice,
+       h.hh_after_qty AS currentholding, 1 AS batchid
+FROM (SELECT DISTINCT * FROM holding_history WHERE batchid = 1) h
+JOIN dimtrade t ON t.tradeid = h.hh_t_id AND t.status = 'Completed'
+"""
+
+# Batch-1 watches keyed at placement, in DuckDB SQL over ``watch_history``, ``dimcustomer`` and ``dimsecurity``.
+WATCHES_SQL = """
+WITH ev AS (SELECT DISTINCT w_c_id, w_s_symb, w_dts, w_action FROM watch_history
+            WHERE batchid = 1 AND w_action IS NOT NULL),
+p AS (SELECT *, lead(w_action) OVER w AS next_action, lead(w_dts) OVER w AS next_dts FROM ev
+      WINDOW w AS (PARTITION BY w_c_id, w_s_symb ORDER BY w_dts, w_action))
+SELECT c.sk_customerid, s.sk_securityid, CAST(strftime(p.w_dts, '%Y%m%d') AS INTEGER) AS sk_dateid_dateplaced,
+       CASE WHEN p.next_action = 'CNCL' THEN CAST(strftime(p.next_dts, '%Y%m%d') AS INTEGER) END AS sk_dateid_dateremoved,
+       1 AS batchid
+FROM p
+JOIN dimcustomer c ON c.customerid = p.w_c_id AND c.effectivedate <= CAST(p.w_dts AS DATE)
+                  AND CAST(p.w_dts AS DATE) < c.enddate
+JOIN dimsecurity s ON s.symbol = p.w_s_symb AND s.effectivedate <= CAST(p.w_dts AS DATE)
+                  AND CAST(p.w_dts AS DATE) < s.enddate
+WHERE p.w_action = 'ACTV'
+"""
+
+# Batch-1 trades collapsed with their history and keyed at creation, in DuckDB SQL over the feeds,
+# ``dimsecurity`` and ``dimaccount``.
+TRADES_SQL = """
+WITH t AS (SELECT DISTINCT * FROM trades WHERE batchid = 1 AND NOT coalesce(
+             t_id < 0 OR t_is_cash NOT IN (0, 1) OR t_qty < 0 OR t_bid_price < 0 OR t_ca_id < 0
+             OR (t_st_id = 'CMPT' AND (t_trade_price < 0 OR t_chrg < 0 OR t_comm < 0 OR t_tax < 0))
+             OR (t_st_id <> 'CMPT' AND (t_trade_price IS NOT NULL OR t_chrg IS NOT NULL OR t_comm IS NOT NULL
+                                         OR t_tax IS NOT NULL)), FALSE)),
+ev AS (SELECT th_t_id AS t_id, th_dts AS ts, th_st_id AS st FROM (SELECT DISTINCT * FROM trade_history)
+       UNION ALL SELECT t_id, t_dts, t_st_id FROM t),
+agg AS (SELECT t_id, min(ts) FILTER (WHERE st = 'PNDG') AS pndg, min(ts) FILTER (WHERE st = 'SBMT') AS sbmt,
+               max({'ts': ts, 'r': CASE st WHEN 'PNDG' THEN 0 WHEN 'SBMT' THEN 1 ELSE 2 END, 'st': st}) AS last
+        FROM ev GROUP BY t_id),
+life AS (SELECT t.*, CASE WHEN t.t_tt_id IN ('TMB', 'TMS') THEN a.sbmt ELSE a.pndg END AS created,
+                a.last.st AS last_st, CASE WHEN a.last.st IN ('CMPT', 'CNCL') THEN a.last.ts END AS closed
+         FROM t JOIN agg a USING (t_id))
+SELECT l.t_id AS tradeid, ac.sk_brokerid,
+       CAST(strftime(l.created, '%Y%m%d') AS INTEGER) AS sk_createdateid,
+       CAST(strftime(l.created, '%H%M%S') AS INTEGER) AS sk_createtimeid,
+       CAST(strftime(l.closed, '%Y%m%d') AS INTEGER) AS sk_closedateid,
+       CAST(strftime(l.closed, '%H%M%S') AS INTEGER) AS sk_closetimeid,
+       CASE l.last_st WHEN 'CMPT' THEN 'Completed' WHEN 'CNCL' THEN 'Canceled' WHEN 'PNDG' THEN 'Pending'
+                      WHEN 'SBMT' THEN 'Submitted' END AS status,
+       CASE l.t_tt_id WHEN 'TMB' THEN 'Market Buy' WHEN 'TMS' THEN 'Market Sell' WHEN 'TLB' THEN 'Limit Buy'
+                      WHEN 'TLS' THEN 'Limit Sell' WHEN 'TSL' THEN 'Stop Loss' END AS type,
+       l.t_is_cash = 1 AS cashflag, s.sk_securityid, s.sk_companyid, l.t_qty AS quantity, l.t_bid_price AS bidprice,
+       ac.sk_customerid, ac.sk_accountid, l.t_exec_name AS executedby, l.t_trade_price AS tradeprice,
+       l.t_chrg AS fee, l.t_comm AS commission, l.t_tax AS tax, 1 AS batchid
+FROM life l
+JOIN dimsecurity s ON s.symbol = l.t_s_symb AND s.effectivedate <= CAST(l.created AS DATE)
+                  AND CAST(l.created AS DATE) < s.enddate
+JOIN dimaccount ac ON ac.accountid = l.t_ca_id AND ac.effectivedate <= CAST(l.created AS DATE)
+                  AND CAST(l.created AS DATE) < ac.enddate
+"""
