@@ -395,3 +395,35 @@ SELECT CAST(row_number() OVER (ORDER BY cik, eff) AS BIGINT) AS sk_companyid, ci
        en AS enddate
 FROM v
 """
+
+
+# Security versions split at their issuer's company versions, in DuckDB SQL over ``finwire`` and ``dimcompany``.
+SECURITY_VERSIONS_SQL = "WITH " + finwire.ISSUER_ALIASES_SQL + """,
+sec AS (
+  SELECT filename, lineno, CAST(try_strptime(substr(line, 1, 15), '%Y%m%d-%H%M%S') AS TIMESTAMP) AS pts,
+         nullif(trim(substr(line, 19, 15)), '') AS symbol, nullif(trim(substr(line, 34, 6)), '') AS issuetype,
+         nullif(trim(substr(line, 40, 4)), '') AS status, nullif(trim(substr(line, 44, 70)), '') AS name,
+         nullif(trim(substr(line, 114, 6)), '') AS exid,
+         TRY_CAST(nullif(trim(substr(line, 120, 13)), '') AS BIGINT) AS shout,
+         CAST(try_strptime(nullif(trim(substr(line, 133, 8)), ''), '%Y%m%d') AS DATE) AS ftd,
+         CAST(try_strptime(nullif(trim(substr(line, 141, 8)), ''), '%Y%m%d') AS DATE) AS fte,
+         TRY_CAST(nullif(trim(substr(line, 149, 12)), '') AS DECIMAL(10, 2)) AS dividend,
+         nullif(trim(substr(line, 161, 60)), '') AS ref
+  FROM finwire WHERE substr(line, 16, 3) = 'SEC'),
+daily AS (SELECT * FROM sec WHERE symbol IS NOT NULL AND pts IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY symbol, CAST(pts AS DATE)
+                                     ORDER BY pts DESC, filename DESC, lineno DESC) = 1),
+v AS (SELECT *, CAST(pts AS DATE) AS eff,
+             coalesce(lead(CAST(pts AS DATE)) OVER (PARTITION BY symbol ORDER BY pts), DATE '9999-12-31') AS en,
+             CASE WHEN regexp_full_match(ref, '[0-9]+')
+                  THEN (SELECT cik FROM ciks WHERE ciks.cik = TRY_CAST(daily.ref AS BIGINT))
+                  ELSE (SELECT CASE WHEN n = 1 THEN cik END FROM names WHERE names.name = daily.ref) END AS companyid
+      FROM daily),
+split AS (SELECT v.*, c.sk_companyid, greatest(v.eff, c.effectivedate) AS e2, least(v.en, c.enddate) AS n2
+          FROM v JOIN dimcompany c ON c.companyid = v.companyid AND v.eff < c.enddate AND c.effectivedate < v.en)
+SELECT CAST(row_number() OVER (ORDER BY symbol, e2) AS BIGINT) AS sk_securityid, symbol, issuetype AS issue,
+       CASE status WHEN 'ACTV' THEN 'Active' WHEN 'INAC' THEN 'Inactive' END AS status, name, exid AS exchangeid,
+       sk_companyid, shout AS sharesoutstanding, ftd AS firsttrade, fte AS firsttradeonexchange, dividend,
+       n2 = DATE '9999-12-31' AS iscurrent, 1 AS batchid, e2 AS effectivedate, n2 AS enddate
+FROM split
+"""

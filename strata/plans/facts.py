@@ -11,6 +11,7 @@ from strata.functions.keys import date_key, time_key
 from strata.operators.measures import pair_events, rolling_extremes, running_balance, trailing_period_sum
 from strata.operators.temporal import point_in_time_join
 from strata.operators.versions import latest_per_key
+from strata.sources import finwire
 
 DIM_TRADE_COLUMNS = [
     "tradeid", "sk_brokerid", "sk_createdateid", "sk_createtimeid", "sk_closedateid", "sk_closetimeid",
@@ -229,19 +230,8 @@ def earnings_alerts(market: DataFrame, batch: int | F.Column) -> DataFrame:
          F.concat(F.lit("DM_S_SYMB = "), F.col("dm_s_symb")))])
 
 
-# Issuer references resolved by number or exact name, in DuckDB SQL over ``finwire`` (a CTE prefix).
-_ISSUERS_SQL = """
-cmp AS (SELECT TRY_CAST(nullif(trim(substr(line, 79, 10)), '') AS BIGINT) AS cik,
-               nullif(trim(substr(line, 19, 60)), '') AS name,
-               CAST(try_strptime(substr(line, 1, 15), '%Y%m%d-%H%M%S') AS TIMESTAMP) AS pts
-        FROM finwire WHERE substr(line, 16, 3) = 'CMP'),
-names AS (SELECT name, min(cik) AS cik, count(DISTINCT cik) AS n FROM cmp
-          WHERE cik IS NOT NULL AND name IS NOT NULL GROUP BY name),
-ciks AS (SELECT cik, min(pts) AS first_pts FROM cmp WHERE cik IS NOT NULL GROUP BY cik)
-"""
-
 # Trailing four-quarter EPS per resolved company and quarter, in DuckDB SQL over ``finwire``.
-TRAILING_EPS_SQL = "WITH " + _ISSUERS_SQL + """,
+TRAILING_EPS_SQL = "WITH " + finwire.ISSUER_ALIASES_SQL + """,
 fin AS (SELECT CAST(try_strptime(substr(line, 1, 15), '%Y%m%d-%H%M%S') AS TIMESTAMP) AS pts,
                TRY_CAST(nullif(trim(substr(line, 19, 4)), '') AS INTEGER) AS year,
                TRY_CAST(nullif(trim(substr(line, 23, 1)), '') AS INTEGER) AS quarter,
@@ -265,7 +255,7 @@ FROM quarters
 """
 
 # Every SEC and FIN line's issuer resolution, in DuckDB SQL over ``finwire``.
-ISSUER_REFERENCES_SQL = "WITH " + _ISSUERS_SQL + """,
+ISSUER_REFERENCES_SQL = "WITH " + finwire.ISSUER_ALIASES_SQL + """,
 refs AS (SELECT filename, lineno, substr(line, 16, 3) AS rectype,
                 CAST(try_strptime(substr(line, 1, 15), '%Y%m%d-%H%M%S') AS TIMESTAMP) AS pts,
                 nullif(trim(CASE WHEN substr(line, 16, 3) = 'SEC' THEN substr(line, 161, 60)
