@@ -19,7 +19,8 @@ from strata.operators.temporal import (alias_table, intersect_versions, point_in
                                        resolve_alternate_key)
 from strata.operators.versions import build_scd2, fill_forward, last_state_per_day
 from strata.sources import finwire
-from strata.sources.actions import FLAT_COLUMNS
+from strata.sources.actions import FLAT_COLUMNS, flat_select_sql
+from strata.sources.contracts import ACTION_BROKEN_SQL
 
 # The calendar's range and the start of every broker's single version.
 CALENDAR_FIRST = dt.date(1950, 1, 1)
@@ -345,19 +346,21 @@ WHERE employeejobcode = 314
 """
 
 
-# Batch-1 prospects with dates and nameplates, in DuckDB SQL over ``prospects``.
-PROSPECT_LOAD_SQL = """
-SELECT agencyid, 20190630 AS sk_recorddateid, 20190630 AS sk_updatedateid, 1 AS batchid,
-       lastname, firstname, middleinitial, gender, addressline1, addressline2, postalcode, city, state, country,
-       phone, income, numbercars, numberchildren, maritalstatus, age, creditrating, ownorrentflag, employer,
-       numbercreditcards, networth,
-       nullif(concat_ws('+',
+# The marketing nameplate of a prospect row, as a DuckDB SQL expression.
+NAMEPLATE_SQL = """nullif(concat_ws('+',
          CASE WHEN networth > 1000000 OR income > 200000 THEN 'HighValue' END,
          CASE WHEN numberchildren > 3 OR numbercreditcards > 5 THEN 'Expenses' END,
          CASE WHEN age > 45 THEN 'Boomer' END,
          CASE WHEN income < 50000 OR creditrating < 600 OR networth < 100000 THEN 'MoneyAlert' END,
          CASE WHEN numbercars > 3 OR numbercreditcards > 7 THEN 'Spender' END,
-         CASE WHEN age < 25 AND networth > 1000000 THEN 'Inherited' END), '') AS marketingnameplate
+         CASE WHEN age < 25 AND networth > 1000000 THEN 'Inherited' END), '')"""
+
+# Batch-1 prospects with dates and nameplates, in DuckDB SQL over ``prospects``.
+PROSPECT_LOAD_SQL = """
+SELECT agencyid, 20190630 AS sk_recorddateid, 20190630 AS sk_updatedateid, 1 AS batchid,
+       lastname, firstname, middleinitial, gender, addressline1, addressline2, postalcode, city, state, country,
+       phone, income, numbercars, numberchildren, maritalstatus, age, creditrating, ownorrentflag, employer,
+       numbercreditcards, networth, """ + NAMEPLATE_SQL + """ AS marketingnameplate
 FROM (SELECT DISTINCT ON (agencyid) * FROM prospects WHERE batchid = 1)
 """
 
@@ -427,3 +430,55 @@ SELECT CAST(row_number() OVER (ORDER BY symbol, e2) AS BIGINT) AS sk_securityid,
        n2 = DATE '9999-12-31' AS iscurrent, 1 AS batchid, e2 AS effectivedate, n2 AS enddate
 FROM split
 """
+
+
+def _phone_sql(n: int) -> str:
+    parts = {p: f"c_p_{n}_{p}" for p in ("ctry_code", "area_code", "local", "ext")}
+    return (f"CASE WHEN {parts['local']} IS NULL THEN NULL ELSE "
+            f"(CASE WHEN {parts['ctry_code']} IS NOT NULL AND {parts['area_code']} IS NOT NULL "
+            f"THEN '+' || {parts['ctry_code']} || ' (' || {parts['area_code']} || ') ' || {parts['local']} "
+            f"WHEN {parts['area_code']} IS NOT NULL THEN '(' || {parts['area_code']} || ') ' || {parts['local']} "
+            f"ELSE {parts['local']} END) || coalesce({parts['ext']}, '') END")
+
+
+_FILLED = ["c_tax_id", "c_gndr", "c_tier", "c_dob", "c_l_name", "c_f_name", "c_m_name", "c_adline1", "c_adline2",
+           "c_zipcode", "c_city", "c_state_prov", "c_ctry", "c_prim_email", "c_alt_email", "phone1", "phone2",
+           "phone3", "c_lcl_tx_id", "c_nat_tx_id"]
+
+# Customer versions from accepted batch-1 actions with current-version enrichment, in DuckDB SQL over
+# ``customer_actions`` and ``prospects``.
+CUSTOMER_VERSIONS_SQL = f"""
+WITH f AS (SELECT {flat_select_sql()}, nullif(customer.c_tier, '') AS raw_tier FROM customer_actions),
+acc AS (SELECT DISTINCT * EXCLUDE (raw_tier) FROM f WHERE NOT coalesce({ACTION_BROKEN_SQL}, FALSE)),
+ev AS (SELECT *, {_phone_sql(1)} AS phone1, {_phone_sql(2)} AS phone2, {_phone_sql(3)} AS phone3,
+              CASE actiontype WHEN 'NEW' THEN 0 WHEN 'UPDCUST' THEN 1 ELSE 3 END AS rk
+       FROM acc WHERE actiontype IN ('NEW', 'UPDCUST', 'INACT')),
+filled AS (SELECT c_id, actionts, rk, {", ".join(f"last_value({c} IGNORE NULLS) OVER w AS {c}" for c in _FILLED)},
+                  max(CASE WHEN actiontype = 'INACT' THEN 1 ELSE 0 END) OVER w AS inact
+           FROM ev WINDOW w AS (PARTITION BY c_id ORDER BY actionts, rk
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+daily AS (SELECT * FROM filled QUALIFY row_number() OVER (PARTITION BY c_id, CAST(actionts AS DATE)
+                                                          ORDER BY actionts DESC, rk DESC) = 1),
+v AS (SELECT *, CAST(actionts AS DATE) AS eff,
+             coalesce(lead(CAST(actionts AS DATE)) OVER (PARTITION BY c_id ORDER BY actionts), DATE '9999-12-31') AS en
+      FROM daily),
+p AS (SELECT *, {NAMEPLATE_SQL} AS plate,
+             row_number() OVER (PARTITION BY upper(lastname), upper(firstname), upper(addressline1),
+                                upper(coalesce(addressline2, '')), upper(postalcode) ORDER BY agencyid) AS rn
+      FROM (SELECT DISTINCT ON (agencyid) * FROM prospects WHERE batchid = 1)),
+e AS (SELECT v.*, p.agencyid, p.creditrating, p.networth, p.plate
+      FROM v LEFT JOIN p ON v.en = DATE '9999-12-31' AND p.rn = 1
+        AND upper(v.c_l_name) = upper(p.lastname) AND upper(v.c_f_name) = upper(p.firstname)
+        AND upper(v.c_adline1) = upper(p.addressline1)
+        AND upper(coalesce(v.c_adline2, '')) = upper(coalesce(p.addressline2, ''))
+        AND upper(v.c_zipcode) = upper(p.postalcode))
+SELECT CAST(row_number() OVER (ORDER BY c_id, eff) AS BIGINT) AS sk_customerid, c_id AS customerid, c_tax_id AS taxid,
+       CASE WHEN inact = 1 THEN 'Inactive' ELSE 'Active' END AS status, c_l_name AS lastname, c_f_name AS firstname,
+       c_m_name AS middleinitial, CASE WHEN upper(c_gndr) IN ('M', 'F') THEN upper(c_gndr) ELSE 'U' END AS gender,
+       c_tier AS tier, c_dob AS dob, c_adline1 AS addressline1, c_adline2 AS addressline2, c_zipcode AS postalcode,
+       c_city AS city, c_state_prov AS stateprov, c_ctry AS country, phone1, phone2, phone3,
+       c_prim_email AS email1, c_alt_email AS email2, c_nat_tx_id AS nationaltaxid, c_lcl_tx_id AS localtaxid,
+       agencyid, creditrating, networth, plate AS marketingnameplate, en = DATE '9999-12-31' AS iscurrent,
+       1 AS batchid, eff AS effectivedate, en AS enddate
+FROM e
+"""

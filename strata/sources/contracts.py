@@ -261,17 +261,22 @@ REPEATED_ROWS_SQL = " UNION ALL ".join(
     for feed in FEEDS)
 
 
+# True when a flattened action (with ``raw_tier``) breaks a staging rule, as a DuckDB SQL expression.
+ACTION_BROKEN_SQL = (
+    "(actiontype NOT IN ('NEW', 'ADDACCT', 'UPDCUST', 'UPDACCT', 'CLOSEACCT', 'INACT') OR actionts IS NULL "
+    "OR c_id < 0 OR (raw_tier IS NOT NULL AND (c_tier IS NULL OR c_tier < 0 OR c_tier > 9)) OR "
+    "(actiontype = 'NEW' AND (c_tax_id IS NULL OR c_l_name IS NULL OR c_f_name IS NULL OR c_adline1 IS NULL "
+    "OR c_zipcode IS NULL OR c_city IS NULL OR c_state_prov IS NULL OR c_dob IS NULL OR ca_tax_st IS NULL "
+    "OR ca_tax_st < 0 OR ca_b_id IS NULL OR ca_b_id < 0)))")
+
+
 def _stage_sql() -> str:
     """Rows read, accepted and rejected per feed and batch, in DuckDB SQL."""
     flag = "(batchid >= 2 AND (cdc_flag IS NULL OR cdc_flag NOT IN ('I', 'U')))"
     trade = ("(t_id < 0 OR t_is_cash NOT IN (0, 1) OR t_qty < 0 OR t_bid_price < 0 OR t_ca_id < 0 OR "
              + " OR ".join(f"(t_st_id = 'CMPT' AND {c} < 0) OR (t_st_id <> 'CMPT' AND {c} IS NOT NULL)"
                            for c in ("t_trade_price", "t_chrg", "t_comm", "t_tax")) + ")")
-    action = ("(actiontype NOT IN ('NEW', 'ADDACCT', 'UPDCUST', 'UPDACCT', 'CLOSEACCT', 'INACT') OR actionts IS NULL "
-              "OR c_id < 0 OR (raw_tier IS NOT NULL AND (c_tier IS NULL OR c_tier < 0 OR c_tier > 9)) OR "
-              "(actiontype = 'NEW' AND (c_tax_id IS NULL OR c_l_name IS NULL OR c_f_name IS NULL OR c_adline1 IS NULL "
-              "OR c_zipcode IS NULL OR c_city IS NULL OR c_state_prov IS NULL OR c_dob IS NULL OR ca_tax_st IS NULL "
-              "OR ca_tax_st < 0 OR ca_b_id IS NULL OR ca_b_id < 0)))")
+    action = ACTION_BROKEN_SQL
     parts = []
     for feed in FEEDS:
         if feed == "trades":
