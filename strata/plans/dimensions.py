@@ -250,12 +250,15 @@ def customer_states(actions: DataFrame) -> DataFrame:
     ev = (actions.select(*FLAT_COLUMNS).distinct()
           .filter(F.col("actiontype").isin("NEW", "UPDCUST", "INACT"))
           .withColumns(phones_from_parts()).withColumn("_rank", action_rank()))
-    order = ["actionts", "_rank"]
+    # Events of one customer at the same instant are ordered by their own values, so the outcome is fixed.
+    ties = {f"_t_{c}": F.col(c) for c in CUSTOMER_ATTRS}
+    ev = ev.withColumns(ties)
+    order = ["actionts", "_rank", *ties]
     ev = ev.withColumn("_inactive", F.when(F.col("actiontype") == "INACT", F.lit(1)))
     filled = fill_forward(ev, ["c_id"], order, CUSTOMER_ATTRS + ["_inactive"], bucket=F.year("actionts"))
     filled = filled.withColumn("status", F.when(F.col("_inactive") == 1, F.lit("Inactive"))
                                .otherwise(F.lit("Active"))).drop("_inactive")
-    return last_state_per_day(filled, ["c_id"], "actionts", order)
+    return last_state_per_day(filled, ["c_id"], "actionts", order).drop(*ties)
 
 
 def dim_customer(actions: DataFrame, prospects_b1: DataFrame) -> DataFrame:
@@ -294,7 +297,7 @@ def account_states(actions: DataFrame) -> DataFrame:
                    F.when(F.col("actiontype").isin("NEW", "ADDACCT"), F.lit("Active"))
                    .when(F.col("actiontype") == "CLOSEACCT", F.lit("Inactive")).alias("status")))
     opened = (own.filter(F.col("actiontype").isin("NEW", "ADDACCT"))
-              .groupBy("ca_id").agg(F.min("actionts").alias("_opened"), F.min_by("c_id", "actionts").alias("_owner")))
+              .groupBy("ca_id").agg(F.min("actionts").alias("_opened"), F.min_by("c_id", F.struct("actionts", "c_id")).alias("_owner")))
     inact = flat.filter(F.col("actiontype") == "INACT").select(F.col("c_id").alias("_ic"), F.col("actionts").alias("_its"))
     owner_off = (opened.join(inact, (F.col("_owner") == F.col("_ic")) & (F.col("_opened") <= F.col("_its")))
                  .select("ca_id", F.col("_owner").alias("c_id"), F.lit("INACT").alias("actiontype"),
@@ -302,11 +305,14 @@ def account_states(actions: DataFrame) -> DataFrame:
                          F.lit(None).cast("int").alias("ca_tax_st"), F.lit(None).cast("bigint").alias("ca_b_id"),
                          F.lit("Inactive").alias("status")))
     ev = own.unionByName(owner_off).withColumn("_rank", action_rank())
-    order = ["actionts", "_rank"]
+    # Events of one account at the same instant are ordered by their own values, so the outcome is fixed.
+    ties = {f"_t_{c}": F.col(c) for c in ["ca_name", "ca_tax_st", "ca_b_id", "c_id", "status"]}
+    ev = ev.withColumns(ties)
+    order = ["actionts", "_rank", *ties]
     filled = fill_forward(ev, ["ca_id"], order, ["c_id", "ca_name", "ca_tax_st", "ca_b_id", "status"],
                           bucket=F.year("actionts"))
     live = filled.filter(F.col("status").isNotNull())
-    return last_state_per_day(live, ["ca_id"], "actionts", order)
+    return last_state_per_day(live, ["ca_id"], "actionts", order).drop(*ties)
 
 
 def dim_account(actions: DataFrame, dimbroker: DataFrame, dimcustomer: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -455,10 +461,13 @@ ev AS (SELECT *, {_phone_sql(1)} AS phone1, {_phone_sql(2)} AS phone2, {_phone_s
        FROM acc WHERE actiontype IN ('NEW', 'UPDCUST', 'INACT')),
 filled AS (SELECT c_id, actionts, rk, {", ".join(f"last_value({c} IGNORE NULLS) OVER w AS {c}" for c in _FILLED)},
                   max(CASE WHEN actiontype = 'INACT' THEN 1 ELSE 0 END) OVER w AS inact
-           FROM ev WINDOW w AS (PARTITION BY c_id ORDER BY actionts, rk
+                  , {", ".join(f"ev.{c} AS t_{c}" for c in _FILLED)}
+           FROM ev WINDOW w AS (PARTITION BY c_id ORDER BY actionts, rk,
+                                {", ".join(f"{c} NULLS FIRST" for c in _FILLED)}
                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
 daily AS (SELECT * FROM filled QUALIFY row_number() OVER (PARTITION BY c_id, CAST(actionts AS DATE)
-                                                          ORDER BY actionts DESC, rk DESC) = 1),
+                                                          ORDER BY actionts DESC, rk DESC,
+                                                          {", ".join(f"t_{c} DESC NULLS LAST" for c in _FILLED)}) = 1),
 v AS (SELECT *, CAST(actionts AS DATE) AS eff,
              coalesce(lead(CAST(actionts AS DATE)) OVER (PARTITION BY c_id ORDER BY actionts), DATE '9999-12-31') AS en
       FROM daily),
@@ -482,3 +491,47 @@ SELECT CAST(row_number() OVER (ORDER BY c_id, eff) AS BIGINT) AS sk_customerid,
        1 AS batchid, eff AS effectivedate, en AS enddate
 FROM e
 """
+
+_ACCOUNT_TIES = ["ca_name", "ca_tax_st", "ca_b_id", "c_id", "status"]
+_ACCOUNT_ORDER = "actionts, rk, " + ", ".join(f"{c} NULLS FIRST" for c in _ACCOUNT_TIES)
+_ACCOUNT_ORDER_DESC = "actionts DESC, rk DESC, " + ", ".join(f"t{i} DESC NULLS LAST" for i in range(1, 6))
+
+# Account versions from accepted batch-1 actions split at their owner's versions, in DuckDB SQL over
+# ``customer_actions``, ``dimcustomer`` and ``dimbroker``.
+ACCOUNT_VERSIONS_SQL = f"""
+WITH f AS (SELECT {flat_select_sql()}, nullif(customer.c_tier, '') AS raw_tier FROM customer_actions),
+acc AS (SELECT DISTINCT * EXCLUDE (raw_tier) FROM f WHERE NOT coalesce({ACTION_BROKEN_SQL}, FALSE)),
+own AS (SELECT ca_id, c_id, actiontype, actionts, ca_name, ca_tax_st, ca_b_id,
+               CASE WHEN actiontype IN ('NEW', 'ADDACCT') THEN 'Active'
+                    WHEN actiontype = 'CLOSEACCT' THEN 'Inactive' END AS status
+        FROM acc WHERE actiontype IN ('NEW', 'ADDACCT', 'UPDACCT', 'CLOSEACCT') AND ca_id IS NOT NULL),
+opened AS (SELECT ca_id, min(actionts) AS opened, arg_min(c_id, (actionts, c_id)) AS owner
+           FROM own WHERE actiontype IN ('NEW', 'ADDACCT') GROUP BY ca_id),
+off AS (SELECT o.ca_id, o.owner AS c_id, 'INACT' AS actiontype, i.actionts, NULL AS ca_name,
+               CAST(NULL AS INTEGER) AS ca_tax_st, CAST(NULL AS BIGINT) AS ca_b_id, 'Inactive' AS status
+        FROM opened o JOIN (SELECT c_id, actionts FROM acc WHERE actiontype = 'INACT') i
+          ON i.c_id = o.owner AND o.opened <= i.actionts),
+ev AS (SELECT *, CASE actiontype WHEN 'NEW' THEN 0 WHEN 'ADDACCT' THEN 0 WHEN 'UPDACCT' THEN 1
+                                 WHEN 'CLOSEACCT' THEN 2 ELSE 3 END AS rk
+       FROM (SELECT * FROM own UNION ALL SELECT * FROM off)),
+filled AS (SELECT ca_id, actionts, rk, last_value(c_id IGNORE NULLS) OVER w AS c_id,
+                  last_value(ca_name IGNORE NULLS) OVER w AS ca_name,
+                  last_value(ca_tax_st IGNORE NULLS) OVER w AS ca_tax_st,
+                  last_value(ca_b_id IGNORE NULLS) OVER w AS ca_b_id,
+                  last_value(status IGNORE NULLS) OVER w AS status
+                  , ev.ca_name AS t1, ev.ca_tax_st AS t2, ev.ca_b_id AS t3, ev.c_id AS t4, ev.status AS t5
+           FROM ev WINDOW w AS (PARTITION BY ca_id ORDER BY {_ACCOUNT_ORDER}
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+daily AS (SELECT * FROM filled WHERE status IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY ca_id, CAST(actionts AS DATE)
+                                     ORDER BY {_ACCOUNT_ORDER_DESC}) = 1),
+v AS (SELECT *, CAST(actionts AS DATE) AS eff,
+             coalesce(lead(CAST(actionts AS DATE)) OVER (PARTITION BY ca_id ORDER BY actionts), DATE '9999-12-31') AS en
+      FROM daily),
+split AS (SELECT v.*, c.sk_customerid, greatest(v.eff, c.effectivedate) AS e2, least(v.en, c.enddate) AS n2
+          FROM v JOIN dimcustomer c ON c.customerid = v.c_id AND v.eff < c.enddate AND c.effectivedate < v.en)
+SELECT CAST(row_number() OVER (ORDER BY s.ca_id, s.e2) AS BIGINT) AS sk_accountid, s.ca_id AS accountid,
+       b.sk_brokerid, s.sk_customerid, s.status, s.ca_name AS accountdesc, s.ca_tax_st AS taxstatus,
+       s.n2 = DATE '9999-12-31' AS iscurrent, 1 AS batchid, s.e2 AS effectivedate, s.n2 AS enddate
+FROM split s JOIN dimbroker b ON b.brokerid = s.ca_b_id
+"""

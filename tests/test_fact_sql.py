@@ -14,7 +14,7 @@ def duck(spark, sf, tmp_path_factory):
     wh = Warehouse.for_folder(spark, sf).build(1)
     out = tmp_path_factory.mktemp("dims")
     con = duckdb.connect()
-    for t in ("dimaccount", "dimsecurity", "dimcustomer", "dimtrade", "dimcompany"):
+    for t in ("dimaccount", "dimsecurity", "dimcustomer", "dimtrade", "dimcompany", "dimbroker"):
         wh.read(t, 1).drop("load_batch").write.parquet(str(out / t))
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{out / t}/*.parquet')")
     for t in FEED_TABLES:
@@ -26,7 +26,8 @@ def duck(spark, sf, tmp_path_factory):
                                        (q.fact_holdings, facts.HOLDINGS_SQL),
                                        (q.fact_watches, facts.WATCHES_SQL),
                                        (q.dim_trade, facts.TRADES_SQL),
-                                       (q.dim_security, dimensions.SECURITY_VERSIONS_SQL)],
-                         ids=["cash", "holdings", "watches", "trades", "securities"])
+                                       (q.dim_security, dimensions.SECURITY_VERSIONS_SQL),
+                                       (q.dim_account, dimensions.ACCOUNT_VERSIONS_SQL)],
+                         ids=["cash", "holdings", "watches", "trades", "securities", "accounts"])
 def test_fact_matches_sql(spark, sf, duck, query, sql):
     assert_same_rows(query(spark, sf), [tuple(r) for r in duck.execute(sql).fetchall()])
