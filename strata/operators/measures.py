@@ -98,7 +98,8 @@ def trailing_period_sum(df: DataFrame, key: list[str], order: list[str], value:
 
 
 def pair_events(df: DataFrame, key: list[str], ts: str, action: str,
-                opens: str = "ACTV", closes: str = "CNCL", bucket: Column | None = None) -> DataFrame:
+                opens: str = "ACTV", closes: str = "CNCL", bucket: Column | None = None,
+                ties: list[str] = ()) -> DataFrame:
     """One row per opening event, closed by the pair's next event if that one closes.
 
     Adds ``placed`` (the opening time) and ``removed`` (the closing time or
@@ -108,17 +109,18 @@ def pair_events(df: DataFrame, key: list[str], ts: str, action: str,
     With ``bucket`` (a time slice such as the year), the next event is found
     within (key, bucket) and, for a bucket's last event, from the first event
     of the key's next bucket (one summary row per bucket), so one busy key is
-    spread over many tasks.
+    spread over many tasks.  ``ties`` orders events of one instant and action.
     """
     event = F.struct(*[F.col(c) for c in df.columns])
+    order = [F.col(ts), F.col(action), *[F.col(c) for c in ties]]
     if bucket is None:
-        w = Window.partitionBy(*key).orderBy(F.col(ts), F.col(action))
+        w = Window.partitionBy(*key).orderBy(*order)
         paired = df.withColumn("_next", F.lead(event).over(w))
     else:
         b = df.withColumn("_pb", bucket)
-        local = Window.partitionBy(*key, "_pb").orderBy(F.col(ts), F.col(action))
+        local = Window.partitionBy(*key, "_pb").orderBy(*order)
         b = b.withColumn("_next_local", F.lead(event).over(local))
-        firsts = b.groupBy(*key, "_pb").agg(F.min_by(event, F.struct(F.col(ts), F.col(action))).alias("_first"))
+        firsts = b.groupBy(*key, "_pb").agg(F.min_by(event, F.struct(*order)).alias("_first"))
         following = firsts.select(*key, "_pb", F.lead("_first").over(Window.partitionBy(*key).orderBy("_pb"))
                                   .alias("_next_bucket"))
         paired = (b.join(following, [*key, "_pb"], "left")

@@ -148,7 +148,7 @@ def watch_intervals(events: DataFrame) -> DataFrame:
     the placing and removing events.
     """
     ev = events.filter(F.col("w_action").isNotNull()).select("w_c_id", "w_s_symb", "w_dts", "w_action", "batchid")
-    pairs = pair_events(ev, ["w_c_id", "w_s_symb"], "w_dts", "w_action", bucket=F.year("w_dts"))
+    pairs = pair_events(ev, ["w_c_id", "w_s_symb"], "w_dts", "w_action", bucket=F.year("w_dts"), ties=["batchid"])
     return pairs.select("w_c_id", "w_s_symb", "placed", "removed",
                         F.col("batchid").alias("placed_batch"),
                         F.col("_close_row")["batchid"].alias("removed_batch"))
@@ -170,9 +170,10 @@ def quarterly_eps(financial: DataFrame) -> DataFrame:
     """Trailing four-quarter basic EPS per company and quarter with its validity dates.
 
     Input rows carry ``companyid``, ``fi_year``, ``fi_qtr``, ``fi_basic_eps``,
-    ``fi_qtr_start_date`` and ``pts``; repeated quarters keep the latest posting.
+    ``fi_qtr_start_date`` and ``pts``; repeated quarters keep the latest posting (ties by value).
     """
-    q = latest_per_key(financial, ["companyid", "fi_year", "fi_qtr"], [F.col("pts").desc()])
+    q = latest_per_key(financial, ["companyid", "fi_year", "fi_qtr"],
+                       [F.col("pts").desc(), F.col("fi_basic_eps").desc(), F.col("fi_qtr_start_date").desc()])
     return trailing_period_sum(q, ["companyid"], ["fi_year", "fi_qtr"], "fi_basic_eps", "fi_qtr_start_date",
                                out="eps_sum").select(
         "companyid", F.col("fi_year").alias("year"), F.col("fi_qtr").alias("quarter"),
@@ -245,7 +246,8 @@ resolved AS (
                      ELSE (SELECT CASE WHEN n = 1 THEN cik END FROM names WHERE names.name = fin.ref) END AS companyid
   FROM fin),
 quarters AS (SELECT * FROM resolved WHERE companyid IS NOT NULL
-             QUALIFY row_number() OVER (PARTITION BY companyid, year, quarter ORDER BY pts DESC) = 1)
+             QUALIFY row_number() OVER (PARTITION BY companyid, year, quarter
+                                        ORDER BY pts DESC, eps DESC NULLS LAST, qstart DESC NULLS LAST) = 1)
 SELECT companyid, year, quarter,
        CAST(sum(eps) OVER (PARTITION BY companyid ORDER BY year, quarter ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)
             AS DECIMAL(12, 2)) AS eps_sum,
