@@ -60,3 +60,20 @@ def test_bucketed_fill_and_pairing_equal_simple(spark, rows):
     p1 = pair_events(ev, ["k"], "t", "a").select("k", "placed", "removed")
     p2 = pair_events(ev, ["k"], "t", "a", bucket=year).select("k", "placed", "removed")
     assert bag(p2.collect()) == bag(p1.collect())
+
+
+def test_warehouse_does_not_depend_on_partitioning(spark, data_root, tmp_path):
+    from strata.plans.warehouse import Warehouse
+    from strata.sources.feeds import Feeds
+    from strata.sources.store import TableStore
+    folder = str(data_root / "odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    prints = []
+    try:
+        for n in (3, 11):
+            spark.conf.set("spark.sql.shuffle.partitions", str(n))
+            wh = Warehouse(spark, Feeds(spark, folder), TableStore(spark, str(tmp_path / f"p{n}"))).build(3)
+            prints.append({r.table_name: (r.rows, r.fingerprint) for r in wh.fingerprints().collect()})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert prints[0] == prints[1]
