@@ -535,3 +535,18 @@ SELECT CAST(row_number() OVER (ORDER BY s.ca_id, s.e2) AS BIGINT) AS sk_accounti
        s.n2 = DATE '9999-12-31' AS iscurrent, 1 AS batchid, s.e2 AS effectivedate, s.n2 AS enddate
 FROM split s JOIN dimbroker b ON b.brokerid = s.ca_b_id
 """
+
+
+# The prospect list merged over all batches (NULL equal to NULL when dating changes), in DuckDB SQL over ``prospects``.
+PROSPECT_MERGE_SQL = f"""
+WITH snap AS (SELECT DISTINCT ON (agencyid, batchid) * FROM prospects),
+dated AS (SELECT *, CASE batchid WHEN 1 THEN 20190630 WHEN 2 THEN 20190701 ELSE 20190702 END AS bkey,
+                 struct_pack({", ".join(PROSPECT_ATTRIBUTES)}) AS attrs FROM snap),
+flagged AS (SELECT *, coalesce(lag(attrs) OVER (PARTITION BY agencyid ORDER BY batchid) IS DISTINCT FROM attrs, TRUE)
+                      AS changed FROM dated),
+last AS (SELECT * FROM flagged QUALIFY row_number() OVER (PARTITION BY agencyid ORDER BY batchid DESC) = 1),
+upd AS (SELECT agencyid, max(bkey) AS ukey, max(batchid) AS ubatch FROM flagged WHERE changed GROUP BY agencyid)
+SELECT agencyid, bkey AS sk_recorddateid, ukey AS sk_updatedateid, ubatch AS batchid, lastname, income, networth,
+       creditrating, age, {NAMEPLATE_SQL} AS marketingnameplate
+FROM (SELECT l.*, u.ukey, u.ubatch FROM last l JOIN upd u USING (agencyid))
+"""
