@@ -550,3 +550,50 @@ SELECT agencyid, bkey AS sk_recorddateid, ukey AS sk_updatedateid, ubatch AS bat
        creditrating, age, {NAMEPLATE_SQL} AS marketingnameplate
 FROM (SELECT l.*, u.ukey, u.ubatch FROM last l JOIN upd u USING (agencyid))
 """
+
+
+def _cdc_phone_sql(n: int) -> str:
+    c, a, l, e = (f"nullif(c_{p}_{n}, '')" for p in ("ctry", "area", "local", "ext"))
+    return (f"CASE WHEN {l} IS NULL THEN NULL ELSE (CASE WHEN {c} IS NOT NULL AND {a} IS NOT NULL "
+            f"THEN '+' || {c} || ' (' || {a} || ') ' || {l} WHEN {a} IS NOT NULL THEN '(' || {a} || ') ' || {l} "
+            f"ELSE {l} END) || coalesce({e}, '') END")
+
+
+def _new_customer_versions_sql(batch: int, day: str, prior: str) -> str:
+    return f"""
+new{batch} AS (
+  SELECT (SELECT max(sk_customerid) FROM {prior}) + row_number() OVER (ORDER BY ch.c_id) AS sk_customerid,
+         ch.c_id AS customerid, CASE ch.c_st_id WHEN 'ACTV' THEN 'Active' WHEN 'INAC' THEN 'Inactive' END AS status,
+         ch.c_l_name AS lastname,
+         CASE WHEN upper(ch.c_gndr) IN ('M', 'F') THEN upper(ch.c_gndr) ELSE 'U' END AS gender, ch.c_tier AS tier,
+         {_cdc_phone_sql(1)} AS phone1, ch.c_email_1 AS email1, p.agencyid, p.plate AS marketingnameplate,
+         {batch} AS batchid, DATE '{day}' AS effectivedate
+  FROM ch LEFT JOIN (SELECT *, {NAMEPLATE_SQL} AS plate,
+                            row_number() OVER (PARTITION BY upper(lastname), upper(firstname), upper(addressline1),
+                                               upper(coalesce(addressline2, '')), upper(postalcode)
+                                               ORDER BY agencyid) AS rn
+                     FROM (SELECT DISTINCT ON (agencyid) * FROM prospects WHERE batchid = {batch})) p
+    ON p.rn = 1 AND upper(ch.c_l_name) = upper(p.lastname) AND upper(ch.c_f_name) = upper(p.firstname)
+   AND upper(ch.c_adline1) = upper(p.addressline1)
+   AND upper(coalesce(ch.c_adline2, '')) = upper(coalesce(p.addressline2, ''))
+   AND upper(ch.c_zipcode) = upper(p.postalcode)
+  WHERE ch.batchid = {batch})"""
+
+
+# Customer versions after the change batches (highest sequence per customer and batch wins), in DuckDB SQL
+# over ``customer_actions``, ``customer_cdc`` and ``prospects``.
+CUSTOMER_CHANGES_SQL = f"""
+WITH h AS ({CUSTOMER_VERSIONS_SQL}),
+ch AS (SELECT * FROM (SELECT DISTINCT * FROM customer_cdc WHERE batchid IN (2, 3) AND cdc_flag IN ('I', 'U'))
+       QUALIFY row_number() OVER (PARTITION BY batchid, c_id ORDER BY cdc_dsn DESC) = 1),
+{_new_customer_versions_sql(2, "2019-07-01", "h")},
+upto2 AS (SELECT sk_customerid FROM h UNION ALL SELECT sk_customerid FROM new2),
+{_new_customer_versions_sql(3, "2019-07-02", "upto2")},
+allv AS (SELECT sk_customerid, customerid, status, lastname, gender, tier, phone1, email1, agencyid,
+                marketingnameplate, batchid, effectivedate FROM h
+         UNION ALL SELECT * FROM new2 UNION ALL SELECT * FROM new3)
+SELECT sk_customerid, customerid, status, lastname, gender, tier, phone1, email1, agencyid, marketingnameplate,
+       en = DATE '9999-12-31' AS iscurrent, batchid, effectivedate, en AS enddate
+FROM (SELECT *, coalesce(lead(effectivedate) OVER (PARTITION BY customerid ORDER BY effectivedate),
+                         DATE '9999-12-31') AS en FROM allv)
+"""
