@@ -597,3 +597,59 @@ SELECT sk_customerid, customerid, status, lastname, gender, tier, phone1, email1
 FROM (SELECT *, coalesce(lead(effectivedate) OVER (PARTITION BY customerid ORDER BY effectivedate),
                          DATE '9999-12-31') AS en FROM allv)
 """
+
+
+def _account_batch_sql(batch: int, day: str, prior: str, customers_after: str) -> str:
+    """New account versions of one change batch over the account state ``prior`` (all versions so far)."""
+    return f"""
+cur{batch} AS (SELECT p.accountid, p.sk_accountid, p.accountdesc, p.taxstatus, p.status, b.brokerid,
+                      c.customerid AS owner
+               FROM (SELECT * FROM {prior} WHERE enddate = DATE '9999-12-31') p
+               JOIN custall c ON c.sk_customerid = p.sk_customerid
+               LEFT JOIN dimbroker b ON b.sk_brokerid = p.sk_brokerid),
+ach{batch} AS (SELECT * FROM (SELECT DISTINCT * FROM account_cdc WHERE batchid = {batch} AND cdc_flag IN ('I', 'U'))
+               QUALIFY row_number() OVER (PARTITION BY ca_id ORDER BY cdc_dsn DESC) = 1),
+touched{batch} AS (SELECT ca_id AS accountid FROM ach{batch}
+                   UNION SELECT accountid FROM cur{batch}
+                         WHERE owner IN (SELECT customerid FROM custall WHERE batchid = {batch})),
+val{batch} AS (
+  SELECT t.accountid,
+         CASE WHEN a.ca_id IS NOT NULL THEN a.ca_c_id ELSE c.owner END AS owner,
+         CASE WHEN a.ca_id IS NOT NULL THEN a.ca_name ELSE c.accountdesc END AS accountdesc,
+         CASE WHEN a.ca_id IS NOT NULL THEN a.ca_tax_st ELSE c.taxstatus END AS taxstatus,
+         CASE WHEN a.ca_id IS NOT NULL THEN a.ca_b_id ELSE c.brokerid END AS brokerid,
+         CASE WHEN a.ca_id IS NOT NULL THEN (CASE a.ca_st_id WHEN 'ACTV' THEN 'Active' WHEN 'INAC' THEN 'Inactive' END)
+              ELSE c.status END AS status0
+  FROM touched{batch} t LEFT JOIN ach{batch} a ON a.ca_id = t.accountid LEFT JOIN cur{batch} c ON c.accountid = t.accountid),
+own{batch} AS (SELECT * FROM {customers_after} WHERE iscurrent),
+new{batch} AS (
+  SELECT (SELECT max(sk_accountid) FROM {prior}) + row_number() OVER (ORDER BY v.accountid) AS sk_accountid,
+         v.accountid, b.sk_brokerid, o.sk_customerid,
+         CASE WHEN o.batchid = {batch} AND o.status = 'Inactive' THEN 'Inactive' ELSE v.status0 END AS status,
+         v.accountdesc, v.taxstatus, {batch} AS batchid, DATE '{day}' AS effectivedate
+  FROM val{batch} v JOIN own{batch} o ON o.customerid = v.owner
+  JOIN dimbroker b ON b.brokerid = v.brokerid AND b.iscurrent),
+acct{batch} AS (SELECT sk_accountid, accountid, sk_brokerid, sk_customerid, status, accountdesc, taxstatus, batchid,
+                       effectivedate,
+                       CASE WHEN enddate = DATE '9999-12-31' AND accountid IN (SELECT accountid FROM new{batch})
+                            THEN DATE '{day}' ELSE enddate END AS enddate
+                FROM {prior}
+                UNION ALL SELECT *, DATE '9999-12-31' AS enddate FROM new{batch})"""
+
+
+# Account versions after the change batches, in DuckDB SQL over the feeds.
+ACCOUNT_CHANGES_SQL = f"""
+WITH dimbroker AS ({BROKERS_SQL}),
+dimcustomer AS ({CUSTOMER_VERSIONS_SQL}),
+custall AS ({CUSTOMER_CHANGES_SQL}),
+cust2 AS (SELECT *, coalesce(lead(effectivedate) OVER (PARTITION BY customerid ORDER BY effectivedate),
+                             DATE '9999-12-31') = DATE '9999-12-31' AS iscurrent
+          FROM (SELECT * EXCLUDE (iscurrent, enddate) FROM custall WHERE batchid <= 2)),
+acct1 AS (SELECT sk_accountid, accountid, sk_brokerid, sk_customerid, status, accountdesc, taxstatus, batchid,
+                 effectivedate, enddate FROM ({ACCOUNT_VERSIONS_SQL})),
+{_account_batch_sql(2, "2019-07-01", "acct1", "cust2")},
+{_account_batch_sql(3, "2019-07-02", "acct2", "custall")}
+SELECT sk_accountid, accountid, sk_brokerid, sk_customerid, status, accountdesc, taxstatus,
+       enddate = DATE '9999-12-31' AS iscurrent, batchid, effectivedate, enddate
+FROM acct3
+"""
