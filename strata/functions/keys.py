@@ -28,3 +28,19 @@ def time_key(c: Column) -> Column:
 def key_to_date(c: Column) -> Column:
     """An integer yyyymmdd key back to a date."""
     return F.make_date((c / 10000).cast("int"), ((c / 100) % 100).cast("int"), (c % 100).cast("int"))
+
+
+def tie_key(cols: list[str]) -> Column:
+    """A deterministic order among rows that tie on everything else: MD5 of their values.
+
+    Rows with equal values get equal keys, so whichever comes first gives the
+    same result.
+    """
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in cols]
+    return F.md5(F.concat_ws("\u001f", *parts))
+
+
+def tie_key_sql(cols: list[str], prefix: str = "") -> str:
+    """``tie_key`` as a DuckDB SQL expression."""
+    parts = ", ".join(f"coalesce(CAST({prefix}{c} AS VARCHAR), chr(0))" for c in cols)
+    return f"md5(concat_ws(chr(31), {parts}))"

@@ -44,11 +44,11 @@ def fill_forward(df: DataFrame, key: list[str], order: list[str | Column], cols:
     local = (Window.partitionBy(*key, "_fb").orderBy(*order_cols)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     b = b.withColumns({f"_loc_{c}": F.last(F.col(c), ignorenulls=True).over(local) for c in cols})
-    at = F.struct(*order_cols)
-    summary = b.groupBy(*key, "_fb").agg(*[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), at)).alias(f"_sum_{c}")
-                                           for c in cols])
+    # A bucket's running values at its last row are its last known values: one summary row per bucket.
+    summary = b.groupBy(*key, "_fb").agg(
+        F.max_by(F.struct(*[F.col(f"_loc_{c}").alias(c) for c in cols]), F.struct(*order_cols)).alias("_sum"))
     before = Window.partitionBy(*key).orderBy("_fb").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*key, "_fb", *[F.last(f"_sum_{c}", ignorenulls=True).over(before).alias(f"_car_{c}")
+    carry = summary.select(*key, "_fb", *[F.last(F.col("_sum")[c], ignorenulls=True).over(before).alias(f"_car_{c}")
                                           for c in cols])
     out = b.join(carry, [*key, "_fb"], "left")
     return (out.withColumns({c: F.coalesce(F.col(f"_loc_{c}"), F.col(f"_car_{c}")) for c in cols})

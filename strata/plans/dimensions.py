@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import cleanse
-from strata.functions.keys import date_key, open_end
+from strata.functions.keys import date_key, open_end, tie_key, tie_key_sql
 from strata.operators.keys import assign_surrogate_keys
 from strata.operators.matching import PERSON_FIELDS, match_entities
 from strata.operators.temporal import (alias_table, intersect_versions, point_in_time_join,
@@ -250,8 +250,8 @@ def customer_states(actions: DataFrame) -> DataFrame:
     ev = (actions.select(*FLAT_COLUMNS).distinct()
           .filter(F.col("actiontype").isin("NEW", "UPDCUST", "INACT"))
           .withColumns(phones_from_parts()).withColumn("_rank", action_rank()))
-    # Events of one customer at the same instant are ordered by their own values, so the outcome is fixed.
-    ties = {f"_t_{c}": F.col(c) for c in CUSTOMER_ATTRS}
+    # Events of one customer at the same instant are ordered by a key of their own values, so the outcome is fixed.
+    ties = {"_tie": tie_key(CUSTOMER_ATTRS)}
     ev = ev.withColumns(ties)
     order = ["actionts", "_rank", *ties]
     ev = ev.withColumn("_inactive", F.when(F.col("actiontype") == "INACT", F.lit(1)))
@@ -282,6 +282,9 @@ def customer_alerts(customers: DataFrame, batch: int, batch_date: dt.date) -> Da
     ])
 
 
+# Account values that order events of one account at the same instant.
+ACCOUNT_TIES = ["ca_name", "ca_tax_st", "ca_b_id", "c_id", "status"]
+
 DIM_ACCOUNT_COLUMNS = [
     "sk_accountid", "accountid", "sk_brokerid", "sk_customerid", "status", "accountdesc",
     "taxstatus", "iscurrent", "batchid", "effectivedate", "enddate",
@@ -305,8 +308,8 @@ def account_states(actions: DataFrame) -> DataFrame:
                          F.lit(None).cast("int").alias("ca_tax_st"), F.lit(None).cast("bigint").alias("ca_b_id"),
                          F.lit("Inactive").alias("status")))
     ev = own.unionByName(owner_off).withColumn("_rank", action_rank())
-    # Events of one account at the same instant are ordered by their own values, so the outcome is fixed.
-    ties = {f"_t_{c}": F.col(c) for c in ["ca_name", "ca_tax_st", "ca_b_id", "c_id", "status"]}
+    # Events of one account at the same instant are ordered by a key of their own values, so the outcome is fixed.
+    ties = {"_tie": tie_key(ACCOUNT_TIES)}
     ev = ev.withColumns(ties)
     order = ["actionts", "_rank", *ties]
     filled = fill_forward(ev, ["ca_id"], order, ["c_id", "ca_name", "ca_tax_st", "ca_b_id", "status"],
@@ -456,18 +459,17 @@ _FILLED = ["c_tax_id", "c_gndr", "c_tier", "c_dob", "c_l_name", "c_f_name", "c_m
 CUSTOMER_VERSIONS_SQL = f"""
 WITH f AS (SELECT {flat_select_sql()}, nullif(customer.c_tier, '') AS raw_tier FROM customer_actions),
 acc AS (SELECT DISTINCT * EXCLUDE (raw_tier) FROM f WHERE NOT coalesce({ACTION_BROKEN_SQL}, FALSE)),
-ev AS (SELECT *, {_phone_sql(1)} AS phone1, {_phone_sql(2)} AS phone2, {_phone_sql(3)} AS phone3,
-              CASE actiontype WHEN 'NEW' THEN 0 WHEN 'UPDCUST' THEN 1 ELSE 3 END AS rk
-       FROM acc WHERE actiontype IN ('NEW', 'UPDCUST', 'INACT')),
+ev0 AS (SELECT *, {_phone_sql(1)} AS phone1, {_phone_sql(2)} AS phone2, {_phone_sql(3)} AS phone3,
+               CASE actiontype WHEN 'NEW' THEN 0 WHEN 'UPDCUST' THEN 1 ELSE 3 END AS rk
+        FROM acc WHERE actiontype IN ('NEW', 'UPDCUST', 'INACT')),
+ev AS (SELECT *, {tie_key_sql(_FILLED)} AS tie FROM ev0),
 filled AS (SELECT c_id, actionts, rk, {", ".join(f"last_value({c} IGNORE NULLS) OVER w AS {c}" for c in _FILLED)},
                   max(CASE WHEN actiontype = 'INACT' THEN 1 ELSE 0 END) OVER w AS inact
-                  , {", ".join(f"ev.{c} AS t_{c}" for c in _FILLED)}
-           FROM ev WINDOW w AS (PARTITION BY c_id ORDER BY actionts, rk,
-                                {", ".join(f"{c} NULLS FIRST" for c in _FILLED)}
+                  , tie
+           FROM ev WINDOW w AS (PARTITION BY c_id ORDER BY actionts, rk, tie
                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
 daily AS (SELECT * FROM filled QUALIFY row_number() OVER (PARTITION BY c_id, CAST(actionts AS DATE)
-                                                          ORDER BY actionts DESC, rk DESC,
-                                                          {", ".join(f"t_{c} DESC NULLS LAST" for c in _FILLED)}) = 1),
+                                                          ORDER BY actionts DESC, rk DESC, tie DESC) = 1),
 v AS (SELECT *, CAST(actionts AS DATE) AS eff,
              coalesce(lead(CAST(actionts AS DATE)) OVER (PARTITION BY c_id ORDER BY actionts), DATE '9999-12-31') AS en
       FROM daily),
@@ -492,9 +494,6 @@ SELECT CAST(row_number() OVER (ORDER BY c_id, eff) AS BIGINT) AS sk_customerid,
 FROM e
 """
 
-_ACCOUNT_TIES = ["ca_name", "ca_tax_st", "ca_b_id", "c_id", "status"]
-_ACCOUNT_ORDER = "actionts, rk, " + ", ".join(f"{c} NULLS FIRST" for c in _ACCOUNT_TIES)
-_ACCOUNT_ORDER_DESC = "actionts DESC, rk DESC, " + ", ".join(f"t{i} DESC NULLS LAST" for i in range(1, 6))
 
 # Account versions from accepted batch-1 actions split at their owner's versions, in DuckDB SQL over
 # ``customer_actions``, ``dimcustomer`` and ``dimbroker``.
@@ -512,19 +511,19 @@ off AS (SELECT o.ca_id, o.owner AS c_id, 'INACT' AS actiontype, i.actionts, NULL
         FROM opened o JOIN (SELECT c_id, actionts FROM acc WHERE actiontype = 'INACT') i
           ON i.c_id = o.owner AND o.opened <= i.actionts),
 ev AS (SELECT *, CASE actiontype WHEN 'NEW' THEN 0 WHEN 'ADDACCT' THEN 0 WHEN 'UPDACCT' THEN 1
-                                 WHEN 'CLOSEACCT' THEN 2 ELSE 3 END AS rk
+                                 WHEN 'CLOSEACCT' THEN 2 ELSE 3 END AS rk, {tie_key_sql(ACCOUNT_TIES)} AS tie
        FROM (SELECT * FROM own UNION ALL SELECT * FROM off)),
 filled AS (SELECT ca_id, actionts, rk, last_value(c_id IGNORE NULLS) OVER w AS c_id,
                   last_value(ca_name IGNORE NULLS) OVER w AS ca_name,
                   last_value(ca_tax_st IGNORE NULLS) OVER w AS ca_tax_st,
                   last_value(ca_b_id IGNORE NULLS) OVER w AS ca_b_id,
                   last_value(status IGNORE NULLS) OVER w AS status
-                  , ev.ca_name AS t1, ev.ca_tax_st AS t2, ev.ca_b_id AS t3, ev.c_id AS t4, ev.status AS t5
-           FROM ev WINDOW w AS (PARTITION BY ca_id ORDER BY {_ACCOUNT_ORDER}
+                  , tie
+           FROM ev WINDOW w AS (PARTITION BY ca_id ORDER BY actionts, rk, tie
                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
 daily AS (SELECT * FROM filled WHERE status IS NOT NULL
           QUALIFY row_number() OVER (PARTITION BY ca_id, CAST(actionts AS DATE)
-                                     ORDER BY {_ACCOUNT_ORDER_DESC}) = 1),
+                                     ORDER BY actionts DESC, rk DESC, tie DESC) = 1),
 v AS (SELECT *, CAST(actionts AS DATE) AS eff,
              coalesce(lead(CAST(actionts AS DATE)) OVER (PARTITION BY ca_id ORDER BY actionts), DATE '9999-12-31') AS en
       FROM daily),
