@@ -90,3 +90,20 @@ def test_growth_by_batch_adds_up(spark, sf):
     for table in ("dimcustomer", "dimtrade", "prospect", "factmarkethistory"):
         latest = wh.read(table).count()
         assert latest == sum(r.rows_new for (t, _), r in by.items() if t == table)
+
+
+def test_trade_values_follow_the_latest_accepted_row(spark, sf):
+    from strata.functions import cleanse
+    from strata.sources.contracts import accepted_trades
+    wh = Warehouse.for_folder(spark, sf).build(3)
+    rows = accepted_trades(wh.feeds.table("trades"))
+    last = (rows.groupBy("t_id").agg(F.max_by(F.struct("t_st_id", "t_tt_id", "t_qty", "t_trade_price", "t_comm"),
+                                              F.struct("batchid", F.coalesce("cdc_dsn", F.lit(-1)))).alias("s"))
+            .select(F.col("t_id").alias("tradeid"),
+                    cleanse.decode(F.col("s.t_st_id"), cleanse.TRADE_STATUS_NAMES).alias("status"),
+                    cleanse.decode(F.col("s.t_tt_id"), cleanse.TRADE_TYPE_NAMES).alias("type"),
+                    F.col("s.t_qty").alias("quantity"), F.col("s.t_trade_price").alias("tradeprice"),
+                    F.col("s.t_comm").alias("commission")))
+    got = q.update_trades(spark, sf).select("tradeid", "status", "type", "quantity", "tradeprice", "commission")
+    assert got.count() > 0
+    assert got.exceptAll(last.join(got.select("tradeid"), "tradeid", "left_semi")).count() == 0
