@@ -101,7 +101,8 @@ def scan_versions(versions: DataFrame, ledger: str, key: str = "path", content:
     null text counts as empty.  An empty table scans nothing.
     """
     spark = versions.sparkSession
-    spark.createDataFrame([], LEDGER_SCHEMA).write.mode("ignore").parquet(ledger)
+    nothing = F.from_json(F.lit("{}"), LEDGER_SCHEMA)
+    spark.range(0).select(nothing.alias("entry")).select("entry.*").write.mode("ignore").parquet(ledger)
     tags = F.array(*[F.lit(r.tag) for r in rules])
     text = F.coalesce(F.col(f"`{content}`").cast("string"), F.lit(""))
     named = versions.select(F.col(f"`{key}`").alias("key"), text.alias("content"),
