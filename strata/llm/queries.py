@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import blob_ledger, mixing, sharding
+from strata.llm import blob_ledger, decontamination, language, mixing, personal_data, sharding, simhash
 from strata.session import scratch_path
 
 SHARDS = (1.0,) * 16
@@ -26,6 +26,30 @@ def _joined(spans: Column) -> Column:
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
 
 
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages in every document: words covered, items found and whether to drop it."""
+    found = decontamination.removal_spans(decontamination.find_contamination(
+        _table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark")))
+    return found.select(
+        "row.doc_id", "hits.n_words", decontamination.covered_words().alias("n_hit"),
+        F.size("hits.items").cast("bigint").alias("n_items"),
+        F.sha2(F.concat_ws(",", "hits.items"), 256).alias("items_sha256"),
+        decontamination.is_contaminated().alias("contaminated"), "spans")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones.
+
+    A fifth of the documents, chosen by a checksum of their ids, is held out of learning.
+    """
+    documents = _table(spark, folder, "documents")
+    held_out = F.crc32(F.encode(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "UTF-8")) % 5 == 0
+    model = language.fit_languages(documents.filter(~held_out), language.load_pieces())
+    found = documents.select("doc_id", held_out.alias("held_out"),
+                             language.predicted_language(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts, digest and positions of the matches.
 
@@ -41,8 +65,11 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         f["end"].alias("end"), f["rule"].alias("kind"))))
     found = found.select("doc_id", "blob", spans.alias("found"))
     own = F.filter("found", lambda s: s["kind"].isin(base))
-    counts = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in base]
-    return found.select("doc_id", *counts, F.sha2(_joined(own), 256).alias("base_sha256"),
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, base), F.sha2(_joined(own), 256).alias("base_sha256"),
                         _joined(F.col("found")).alias("spans"), "blob")
 
 
@@ -55,6 +82,27 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select("row.doc_id", "source", "weight", "repeats", "epoch", "turn")
 
 
+def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document and the group of near copies it belongs to."""
+    found = simhash.near_duplicates(_table(spark, folder, "documents"), radius=3, shingle=3)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts, digest, positions and scores of the matches."""
+    kinds, base = personal_data.KINDS, personal_data.KINDS[:4]
+    found = _table(spark, folder, "documents").select(
+        "doc_id", personal_data.personal_data(F.col("text")).alias("found"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    own = F.filter("found", lambda s: s["kind"].isin(*base))
+    return found.select("doc_id", *map(count, base), F.sha2(_joined(own), 256).alias("base_sha256"),
+                        _joined(F.col("found")).alias("spans"), *map(count, kinds[4:]),
+                        F.transform("found", lambda s: s["score"]).alias("scores"))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and slot of every document, and its shard if one more were added."""
     return sharding.shard_manifest(_table(spark, folder, "documents"), SHARDS)
