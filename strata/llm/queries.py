@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import blob_ledger, decontamination, language, mixing, personal_data, sharding, simhash
+from strata.llm import (
+    blob_ledger, decontamination, language, mixing, neighbours, personal_data, pseudo_likelihood, sharding, simhash, warc)
 from strata.session import scratch_path
 
 SHARDS = (1.0,) * 16
@@ -37,6 +38,11 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         decontamination.is_contaminated().alias("contaminated"), "spans")
 
 
+def likelihood_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well a network trained on all documents predicts each document's words from both sides."""
+    return pseudo_likelihood.score_documents(_table(spark, folder, "documents"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from four fifths of the labelled ones.
 
@@ -103,6 +109,24 @@ def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
                         F.transform("found", lambda s: s["score"]).alias("scores"))
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth id, by inner product."""
+    return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages into WARC files, read these back and list the records."""
+    path = scratch_path(spark, "archive")
+    warc.write_archive(_table(spark, folder, "pages"), path)
+    records = warc.read_archive(spark, path, payloads=False).filter(F.col("problem").isNull())
+
+    def page(name: str) -> Column:
+        return F.nullif(F.regexp_extract(name, r"^<urn:page:(-?\d*)>$", 1), F.lit("")).cast("long")
+
+    return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          page("refers_to").alias("refers_to"))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and slot of every document, and its shard if one more were added."""
     return sharding.shard_manifest(_table(spark, folder, "documents"), SHARDS)
