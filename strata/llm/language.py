@@ -30,8 +30,9 @@ WORD = re.compile(r"[^\W\d_]{1,32}")
 START = "▁"
 FLOOR = 1e-8
 ROUNDS = 4
-#: Word scores that a worker remembers.
-REMEMBERED = 1_000_000
+#: Word scores that a worker remembers, and characters of text whose words it holds at once.
+REMEMBERED = 300_000
+PORTION = 4_000_000
 
 
 def load_pieces(path: str | None = None) -> list[str]:
@@ -186,22 +187,26 @@ class LanguageModel:
             chances.append(float(1 / np.exp(np.minimum(total - total[best], 0)).sum()))
         return names, chances
 
+    def predicted(self, texts: list[str | None]) -> pa.Array:
+        names, scores = self.predict(texts)
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
+
 
 def fit_languages(labelled: DataFrame, pieces: list[str], key: str = "doc_id", text: str = "text", lang: str = "lang",
                   rows: int = ROWS_PER_LANGUAGE, words: int = WORDS_PER_LANGUAGE) -> LanguageModel:
-    """Fit piece probabilities on at most ``rows`` labelled rows of each language.
+    """Fit piece probabilities on about ``rows`` labelled rows of each language.
 
-    The rows are those with the smallest hashes of their keys.  Their words
-    are counted by Spark, and each language is fitted in a task of its own on
-    its ``words`` most frequent ones.  Rows without a label are left out.
+    A hash of the key picks the rows.  Their words are counted by Spark, and
+    each language is fitted in a task of its own on its ``words`` most frequent
+    ones.  Rows without a label are left out.
     """
     named = labelled.select(F.xxhash64(key_text(F.col(f"`{key}`"))).alias("place"),
                             F.col(f"`{lang}`").cast("string").alias("lang"),
                             F.col(f"`{text}`").cast("string").alias("text")).filter(F.col("lang").isNotNull())
-    nearest = Window.partitionBy("lang").orderBy("place")
-    bounds = (named.select("lang", "place").withColumn("n", F.row_number().over(nearest)).filter(F.col("n") <= rows)
-              .groupBy("lang").agg(F.max("place").alias("bound")))
-    sample = named.join(F.broadcast(bounds), "lang").filter(F.col("place") <= F.col("bound"))
+    # One row per language.
+    shares = named.groupBy("lang").agg((F.lit(rows) / F.count(F.lit(1))).alias("share"))
+    sample = (named.join(F.broadcast(shares), "lang")
+              .filter(F.pmod("place", F.lit(1_000_000)) < F.col("share") * 1_000_000))
     counts = (sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{1,32})"))).alias("word"))
               .groupBy("lang", "word").agg(F.count(F.lit(1)).alias("count")))
     frequent = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
@@ -228,7 +233,12 @@ def predicted_language(text: Column, model: LanguageModel) -> Column:
     @F.arrow_udf("struct<lang:string,score:double>")
     def column(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            names, scores = model.predict(batch.to_pylist())
-            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                                             ["lang", "score"])
+            waiting, size = [], 0
+            for text in batch:
+                waiting.append(text.as_py())
+                size += len(waiting[-1] or "")
+                if size >= PORTION:
+                    yield model.predicted(waiting)
+                    waiting, size = [], 0
+            yield model.predicted(waiting)
     return column(text)
