@@ -49,11 +49,11 @@ def main(argv: list[str] | None = None) -> int:
         src = c.add_mutually_exclusive_group(required=True)
         src.add_argument("--feeds", help="folder with one parquet table per feed")
         if name != "query":
-            src.add_argument("--extracts", help="raw delivery root with Batch1..Batch3 extract folders")
+            src.add_argument("--extracts", help="raw delivery root with one extract folder per batch")
         c.add_argument("--warehouse", help="folder holding one warehouse per delivery (default: under the "
                                            "checkpoint folder)")
         if name == "build":
-            c.add_argument("--through", type=int, default=3, help="last change batch to apply")
+            c.add_argument("--through", type=int, help="last batch to load (default: all delivered)")
         if name == "query":
             c.add_argument("name", help="query name, as in strata.queries")
         if name in ("audit", "query"):
@@ -65,7 +65,7 @@ def main(argv: list[str] | None = None) -> int:
         _warehouse(spark, args).build(args.through)
         return 0
     if args.command == "audit":
-        result = audit.audit_report(_warehouse(spark, args).build(3))
+        result = audit.audit_report(_warehouse(spark, args).build())
     else:
         fn = getattr(queries, args.name, None)
         if fn is None or args.name.startswith("_"):

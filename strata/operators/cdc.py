@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.keys import open_end
+from strata.operators.keyed import restrict
 from strata.operators.keys import assign_surrogate_keys, max_key
 from strata.operators.versions import latest_per_key
 
@@ -19,7 +20,7 @@ def latest_change(changes: DataFrame, key: list[str], seq: str = "cdc_dsn") -> D
 
 
 def merge_scd2(stored: DataFrame, new_versions: DataFrame, key: str, sk: str, batch_date: dt.date,
-               columns: list[str], start: str = "effectivedate", end: str = "enddate",
+               columns: list[str], size: int | None = None, start: str = "effectivedate", end: str = "enddate",
                current: str = "iscurrent") -> DataFrame:
     """Closed and new versions of one change batch for a type-2 dimension.
 
@@ -27,12 +28,11 @@ def merge_scd2(stored: DataFrame, new_versions: DataFrame, key: str, sk: str, ba
     batch date.  Each gets a fresh surrogate key continuing after the highest
     stored one (numbered by ``key``); the stored current version of each such
     key is closed on the batch date.  Only these rows are returned: readers take
-    the newest row per surrogate key.
+    the newest row per surrogate key.  ``size`` bounds the number of changed keys, if known.
     """
     new = (new_versions.withColumns({start: F.lit(batch_date), end: open_end(), current: F.lit(True)}))
     new = assign_surrogate_keys(new, [key], sk, start=max_key(stored, sk))
-    ids = new.select(F.col(key).alias("_mk"))
-    closed = (stored.filter(F.col(current)).join(ids, F.col(key) == F.col("_mk"), "left_semi")
+    closed = (restrict(stored.filter(F.col(current)), new, [key], size=size)
               .withColumns({end: F.lit(batch_date), current: F.lit(False)}))
     return closed.select(*columns).unionByName(new.select(*columns))
 

@@ -624,7 +624,7 @@ own{batch} AS (SELECT * FROM {customers_after} WHERE iscurrent),
 new{batch} AS (
   SELECT (SELECT max(sk_accountid) FROM {prior}) + row_number() OVER (ORDER BY v.accountid) AS sk_accountid,
          v.accountid, b.sk_brokerid, o.sk_customerid,
-         CASE WHEN o.batchid = {batch} AND o.status = 'Inactive' THEN 'Inactive' ELSE v.status0 END AS status,
+         CASE WHEN o.status = 'Inactive' THEN 'Inactive' ELSE v.status0 END AS status,
          v.accountdesc, v.taxstatus, {batch} AS batchid, DATE '{day}' AS effectivedate
   FROM val{batch} v JOIN own{batch} o ON o.customerid = v.owner
   JOIN dimbroker b ON b.brokerid = v.brokerid AND b.iscurrent),

@@ -28,22 +28,23 @@ STATUS_RANK = {"PNDG": "0", "SBMT": "1", "CMPT": "2", "CNCL": "2"}
 def trade_lifecycle(trades: DataFrame, history: DataFrame) -> DataFrame:
     """One row per trade with its creation and latest status events.
 
-    Status events of the history and the trade rows themselves meet in one
-    partial-then-final aggregate per trade, which also carries the trade row,
-    so the whole collapse costs a single shuffle on the trade id.
+    Events and trade rows meet in one partial-then-final aggregate per trade,
+    so the whole collapse costs a single shuffle on the trade id.  Only the
+    status history dates a trade: the trade row's own time may be later.
     """
     row = F.struct(*[F.col(c) for c in trades.columns if c != "t_id"])
     row_type = trades.select(row.alias("r")).schema["r"].dataType
-    events = (history.select(F.col("th_t_id").alias("t_id"), F.col("th_dts").alias("ts"),
-                             F.col("th_st_id").alias("st"), F.lit(None).cast(row_type).alias("_row"))
-              .unionByName(trades.select("t_id", F.col("t_dts").alias("ts"), F.col("t_st_id").alias("st"),
-                                         row.alias("_row"))))
-    rank = cleanse.decode(F.col("st"), STATUS_RANK).cast("int")
-    life = events.groupBy("t_id").agg(
-        F.min(F.when(F.col("st") == "PNDG", F.col("ts"))).alias("_pndg"),
-        F.min(F.when(F.col("st") == "SBMT", F.col("ts"))).alias("_sbmt"),
-        F.max(F.struct(F.col("ts"), rank.alias("r"), F.col("st"))).alias("_last"),
-        F.max("_row").alias("_row"))
+    event = F.struct(F.col("th_dts").alias("ts"), cleanse.decode(F.col("th_st_id"), STATUS_RANK).cast("int").alias("r"),
+                     F.col("th_st_id").alias("st"))
+    event_type = history.select(event.alias("e")).schema["e"].dataType
+    both = (history.select(F.col("th_t_id").alias("t_id"), event.alias("_event"), F.lit(None).cast(row_type).alias("_row"))
+            .unionByName(trades.select("t_id", F.lit(None).cast(event_type).alias("_event"), row.alias("_row"))))
+
+    def first(status: str) -> F.Column:
+        return F.min(F.when(F.col("_event.st") == status, F.col("_event.ts")))
+
+    life = both.groupBy("t_id").agg(first("PNDG").alias("_pndg"), first("SBMT").alias("_sbmt"),
+                                    F.max("_event").alias("_last"), F.max("_row").alias("_row"))
     return (life.filter(F.col("_row").isNotNull()).select("t_id", "_pndg", "_sbmt", "_last", "_row.*")
             .withColumns({
                 "created": F.when(F.col("t_tt_id").isin(*MARKET_ORDERS), F.col("_sbmt")).otherwise(F.col("_pndg")),
@@ -288,15 +289,6 @@ SELECT a.sk_customerid, a.sk_accountid, CAST(strftime(r.day, '%Y%m%d') AS INTEGE
 FROM r JOIN dimaccount a ON a.accountid = r.ct_ca_id AND a.effectivedate <= r.day AND r.day < a.enddate
 """
 
-# Batch-1 holding changes on completed trades, in DuckDB SQL over ``holding_history`` and ``dimtrade``.
-HOLDINGS_SQL = """
-SELECT h.hh_h_t_id AS tradeid, h.hh_t_id AS currenttradeid, t.sk_customerid, t.sk_accountid, t.sk_securityid,
-       t.sk_companyid, t.sk_closedateid AS sk_dateid, t.sk_closetimeid AS sk_timeid, t.tradeprice AS currentprice,
-       h.hh_after_qty AS currentholding, 1 AS batchid
-FROM (SELECT DISTINCT * FROM holding_history WHERE batchid = 1) h
-JOIN dimtrade t ON t.tradeid = h.hh_t_id AND t.status = 'Completed'
-"""
-
 # Batch-1 watches keyed at placement, in DuckDB SQL over ``watch_history``, ``dimcustomer`` and ``dimsecurity``.
 WATCHES_SQL = """
 WITH ev AS (SELECT DISTINCT w_c_id, w_s_symb, w_dts, w_action FROM watch_history
@@ -322,8 +314,7 @@ WITH t AS (SELECT DISTINCT * FROM trades WHERE batchid = 1 AND NOT coalesce(
              OR (t_st_id = 'CMPT' AND (t_trade_price < 0 OR t_chrg < 0 OR t_comm < 0 OR t_tax < 0))
              OR (t_st_id <> 'CMPT' AND (t_trade_price IS NOT NULL OR t_chrg IS NOT NULL OR t_comm IS NOT NULL
                                          OR t_tax IS NOT NULL)), FALSE)),
-ev AS (SELECT th_t_id AS t_id, th_dts AS ts, th_st_id AS st FROM (SELECT DISTINCT * FROM trade_history)
-       UNION ALL SELECT t_id, t_dts, t_st_id FROM t),
+ev AS (SELECT th_t_id AS t_id, th_dts AS ts, th_st_id AS st FROM trade_history),
 agg AS (SELECT t_id, min(ts) FILTER (WHERE st = 'PNDG') AS pndg, min(ts) FILTER (WHERE st = 'SBMT') AS sbmt,
                max({'ts': ts, 'r': CASE st WHEN 'PNDG' THEN 0 WHEN 'SBMT' THEN 1 ELSE 2 END, 'st': st}) AS last
         FROM ev GROUP BY t_id),

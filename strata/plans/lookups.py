@@ -2,41 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.cleanse import STATUS_NAMES, TRADE_STATUS_NAMES, TRADE_TYPE_NAMES
+from strata.sources.feeds import Feeds
 
-# Trade types: (id, name, is_sell, is_market).
-TRADE_TYPES = [
-    ("TLB", "Limit Buy", 0, 0), ("TLS", "Limit Sell", 1, 0), ("TMB", "Market Buy", 0, 1),
-    ("TMS", "Market Sell", 1, 1), ("TSL", "Stop Loss", 1, 0),
-]
 
-
-def load_lookups(spark: SparkSession, cmp: DataFrame | None = None,
-                 actions: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Trade-type, status-type, industry and tax-rate code lists.
-
-    Status and trade types come from the fixed code lists.  Industry and tax
-    codes are taken from the feeds that use them (company postings, customer
-    tax ids), since their descriptive files are delivered separately.
-    """
-    statuses = {**STATUS_NAMES, **TRADE_STATUS_NAMES}
-    out = {
-        "statustype": spark.createDataFrame(sorted(statuses.items()), "st_id string, st_name string"),
-        "tradetype": spark.createDataFrame(
-            [t for t in TRADE_TYPES if t[1] == TRADE_TYPE_NAMES[t[0]]],
-            "tt_id string, tt_name string, tt_is_sell int, tt_is_mrkt int"),
+def load_lookups(feeds: Feeds) -> dict[str, DataFrame]:
+    """Status types, trade types, industries and tax rates, as delivered."""
+    codes = feeds.code_list("type_codes")
+    return {
+        "statustype": codes.filter(F.col("tc_list") == "StatusType").select(
+            F.col("tc_id").alias("st_id"), F.col("tc_name").alias("st_name")),
+        "tradetype": codes.filter(F.col("tc_list") == "TradeType").select(
+            F.col("tc_id").alias("tt_id"), F.col("tc_name").alias("tt_name"),
+            F.col("tc_is_sell").alias("tt_is_sell"), F.col("tc_is_mrkt").alias("tt_is_mrkt")),
+        "industry": feeds.code_list("industries"),
+        "taxrate": feeds.code_list("tax_rates"),
     }
-    if cmp is not None:
-        out["industry"] = (cmp.filter(F.col("industryid").isNotNull())
-                           .select(F.col("industryid").alias("in_id")).distinct()
-                           .withColumn("in_name", F.lit(None).cast("string"))
-                           .withColumn("in_sc_id", F.lit(None).cast("string")))
-    if actions is not None:
-        out["taxrate"] = (actions.select(F.explode(F.array("c_lcl_tx_id", "c_nat_tx_id")).alias("tx_id"))
-                          .filter(F.col("tx_id").isNotNull()).distinct()
-                          .withColumn("tx_name", F.lit(None).cast("string"))
-                          .withColumn("tx_rate", F.lit(None).cast("decimal(6,5)")))
-    return out

@@ -1,5 +1,9 @@
 """The warehouse build: a historical load and change batches, step by step.
 
+Batches and their dates come from the delivery.  The warehouse remembers which
+rows each batch was built from: a changed batch is withdrawn with those after
+it and loaded again, while a new batch is only added.
+
 Each step reads what earlier steps published, writes its tables for one load
 batch and is then marked done.  A rerun after a stop skips finished steps and
 redoes the rest; because every write lands in a new folder and is published by
@@ -12,6 +16,7 @@ changed rows of each batch and are read as the newest row per key.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,18 +25,18 @@ from pyspark.sql import functions as F
 from strata.functions import cleanse
 from strata.functions.keys import date_key, time_key
 from strata.operators.cdc import diff_snapshot, latest_change, merge_scd2
+from strata.operators.keyed import restrict
 from strata.operators.matching import PERSON_FIELDS, flag_matches
 from strata.operators.measures import rolling_extremes
 from strata.operators.temporal import current_version_join
 from strata.operators.versions import latest_per_key
 from strata.plans import dimensions as dims
-from strata.plans.control import totals_from_feeds
 from strata.plans import facts
 from strata.plans.lookups import load_lookups
 from strata.session import checkpoint_root, code_tag, path_slug
 from strata.sources import finwire
-from strata.sources.contracts import (CDC_FLAGS, accepted_actions, accepted_trades, rejected_rows)
-from strata.sources.feeds import FEEDS, HISTORY_ONLY, Feeds
+from strata.sources.contracts import staged_rows
+from strata.sources.feeds import CONTROL_SCHEMA, FEEDS, HISTORY_ONLY, Feeds
 from strata.sources.store import TableStore
 
 # Natural or surrogate key under which a later batch's row replaces an earlier one.
@@ -42,14 +47,41 @@ TABLE_KEYS = {
     "prospect": ["agencyid"],
     "factwatches": ["w_c_id", "w_s_symb", "placed"],
     "factmarkethistory": ["dm_s_symb", "dm_date"],
+    "accountbalances": ["accountid"],
 }
 
-# Warehouse tables counted in the validation log.
+# Warehouse tables counted in the validation log, by the name they have there.
+LOGGED_TABLES = {
+    "DimAccount": "dimaccount", "DimBroker": "dimbroker", "DimCompany": "dimcompany", "DimCustomer": "dimcustomer",
+    "DimDate": "dimdate", "DimSecurity": "dimsecurity", "DimTime": "dimtime", "DimTrade": "dimtrade",
+    "FactCashBalances": "factcashbalances", "FactHoldings": "factholdings", "FactMarketHistory": "factmarkethistory",
+    "FactWatches": "factwatches", "Financial": "financial", "Industry": "industry", "Prospect": "prospect",
+    "StatusType": "statustype", "TaxRate": "taxrate", "TradeType": "tradetype",
+}
 COUNTED_TABLES = [
     "dimbroker", "dimcompany", "dimcustomer", "dimaccount", "dimsecurity", "dimtrade", "financial",
     "factcashbalances", "factholdings", "factwatches", "factmarkethistory", "prospect",
 ]
 
+# Foreign keys of each fact table: column -> (parent table, parent column).
+FACT_KEYS = {
+    "dimtrade": {"sk_accountid": ("dimaccount", "sk_accountid"), "sk_customerid": ("dimcustomer", "sk_customerid"),
+                 "sk_securityid": ("dimsecurity", "sk_securityid"), "sk_companyid": ("dimcompany", "sk_companyid"),
+                 "sk_brokerid": ("dimbroker", "sk_brokerid"), "sk_createdateid": ("dimdate", "sk_dateid"),
+                 "sk_closedateid": ("dimdate", "sk_dateid")},
+    "factcashbalances": {"sk_accountid": ("dimaccount", "sk_accountid"),
+                         "sk_customerid": ("dimcustomer", "sk_customerid"), "sk_dateid": ("dimdate", "sk_dateid")},
+    "factholdings": {"currenttradeid": ("dimtrade", "tradeid"), "sk_customerid": ("dimcustomer", "sk_customerid"),
+                     "sk_accountid": ("dimaccount", "sk_accountid"), "sk_securityid": ("dimsecurity", "sk_securityid"),
+                     "sk_companyid": ("dimcompany", "sk_companyid"), "sk_dateid": ("dimdate", "sk_dateid")},
+    "factmarkethistory": {"sk_securityid": ("dimsecurity", "sk_securityid"),
+                          "sk_companyid": ("dimcompany", "sk_companyid"), "sk_dateid": ("dimdate", "sk_dateid"),
+                          "sk_fiftytwoweekhighdate": ("dimdate", "sk_dateid"),
+                          "sk_fiftytwoweeklowdate": ("dimdate", "sk_dateid")},
+    "factwatches": {"sk_customerid": ("dimcustomer", "sk_customerid"), "sk_securityid": ("dimsecurity", "sk_securityid"),
+                    "sk_dateid_dateplaced": ("dimdate", "sk_dateid"), "sk_dateid_dateremoved": ("dimdate", "sk_dateid")},
+}
+
 
 def as_rejected(df: DataFrame, job: str, batch: int) -> DataFrame:
     """Rejected rows of a job in one shape: (job, batchid, row as JSON)."""
@@ -57,6 +89,11 @@ def as_rejected(df: DataFrame, job: str, batch: int) -> DataFrame:
                      F.to_json(F.struct(*df.columns)).alias("row"))
 
 
+def _logged(messages: DataFrame, batch: int) -> DataFrame:
+    return messages.select(F.localtimestamp().alias("messagedateandtime"), F.lit(batch).alias("batchid"),
+                           "messagesource", "messagetext", "messagetype", "messagedata")
+
+
 class StepStop(RuntimeError):
     """Raised when a build is asked to stop after a given step."""
 
@@ -106,24 +143,54 @@ class Warehouse:
         self._stop_after = (step, batch)
         return self
 
+    # -- following the delivery -------------------------------------------
+    _followed = False
+
+    def follow_delivery(self) -> None:
+        """Withdraw the first loaded batch whose rows have changed, and all later ones.
+
+        Rows are compared only if a file of the delivery has changed since the
+        last look.
+        """
+        if self._followed:
+            return
+        self._followed = True
+        stamp = self.feeds.stamp()
+        if self.store.noted("delivery", 0) == stamp:
+            return
+        digests = self.feeds.digests()
+        for b in sorted(digests):
+            if self.store.noted("source", b) not in (None, digests[b]):
+                self.store.withdraw(b)
+                break
+        for b in sorted(digests):
+            if self.store.noted("source", b) is None:
+                self.store.note("source", b, digests[b])
+        self.store.note("delivery", 0, stamp)
+
     # -- shared inputs ----------------------------------------------------
-    def cmp(self) -> DataFrame:
-        return finwire.companies(self.feeds.table("finwire"))
+    def accepted(self, feed: str, batch: int = 1) -> DataFrame:
+        """The batch's rows of a feed that satisfy its contract."""
+        return self.store.read(f"accepted_{feed}", only=batch).drop("load_batch")
+
+    def size(self, batch: int, *feeds: str) -> int:
+        """How many accepted rows a batch has of some feeds."""
+        return sum(self.store.rows_written(f"accepted_{f}", batch) for f in feeds)
 
-    def changes(self, feed: str, batch: int) -> DataFrame:
-        """Distinct rows of a change feed's batch that carry an I or U flag."""
-        return self.feeds.batch(feed, batch).filter(F.col("cdc_flag").isin(*CDC_FLAGS)).distinct()
+    def cmp(self) -> DataFrame:
+        return finwire.companies(self.accepted("finwire"))
 
     # -- historical load --------------------------------------------------
     def historical_load(self) -> None:
         """Batch 1 of every feed into lookups, calendar, dimensions, facts and logs."""
+        self.follow_delivery()
         s, w, b = self.spark, self.store, 1
         self._run("validation", 0, lambda: self._validation(0))
         self._run("stage", b, lambda: self._stage(b))
         self._run("audit", b, lambda: self._control_totals(b))
 
         def lookups():
-            for name, df in load_lookups(s, self.cmp(), self.read("accepted_actions", 1)).items():
+            for name, df in load_lookups(self.feeds).items():
                 w.write(df, name, b)
         self._run("lookups", b, lookups)
         self._run("dimdate", b, lambda: w.write(dims.dim_date(s), "dimdate", b))
@@ -134,18 +201,18 @@ class Warehouse:
             w.write(dims.dim_company(cmp), "dimcompany", b)
             w.write(dims.company_alerts(cmp, b), "dimessages", b, "company_alerts")
         self._run("dimcompany", b, company)
-        self._run("dimbroker", b, lambda: w.write(dims.dim_broker(self.feeds.table("hr_employees")), "dimbroker", b))
+        self._run("dimbroker", b, lambda: w.write(dims.dim_broker(self.accepted("hr_employees")), "dimbroker", b))
 
         def customer():
-            snap = dims.prospect_snapshot(self.feeds.table("prospects"), b, self.feeds.batch_date_key(b))
-            w.write(dims.dim_customer(self.read("accepted_actions", 1), snap), "dimcustomer", b)
+            snap = dims.prospect_snapshot(self.accepted("prospects", b), b, self.feeds.batch_date_key(b))
+            w.write(dims.dim_customer(self.accepted("customer_actions"), snap), "dimcustomer", b)
             w.write(dims.customer_alerts(self.read("dimcustomer", b), b, self.feeds.batch_date(b)),
                     "dimessages", b, "customer_alerts")
         self._run("dimcustomer", b, customer)
         self._run("prospect", b, lambda: self._prospects(b))
 
         def account():
-            rows, rejected = dims.dim_account(self.read("accepted_actions", 1), self.read("dimbroker", b),
+            rows, rejected = dims.dim_account(self.accepted("customer_actions"), self.read("dimbroker", b),
                                               self.read("dimcustomer", b))
             w.write(rows, "dimaccount", b)
             w.write(as_rejected(rejected, "dimaccount", b), "rejected", b, "dimaccount")
@@ -153,33 +220,33 @@ class Warehouse:
 
         def security():
             cmp = self.cmp()
-            sec = finwire.securities(self.feeds.table("finwire"))
+            sec = finwire.securities(self.accepted("finwire"))
             w.write(dims.dim_security(sec, self.read("dimcompany", b), dims.issuer_aliases(cmp)), "dimsecurity", b)
         self._run("dimsecurity", b, security)
 
         def financial():
-            fin = dims.distinct_fin_lines(self.feeds.table("finwire"))
+            fin = dims.distinct_fin_lines(self.accepted("finwire"))
             rows, rejected = dims.financial(fin, self.read("dimcompany", b), dims.issuer_aliases(self.cmp()))
             w.write(rows, "financial", b)
             w.write(as_rejected(rejected, "financial", b), "rejected", b, "financial")
         self._run("financial", b, financial)
 
         def trade():
-            trades = self.read("accepted_trades", b).filter("batchid = 1").distinct()
-            history = self.feeds.table("trade_history").distinct()
-            rows, rejected = facts.dim_trade(trades, history, self.read("dimsecurity", b), self.read("dimaccount", b))
+            rows, rejected = facts.dim_trade(self.accepted("trades").distinct(), self.accepted("trade_history"),
+                                             self.read("dimsecurity", b), self.read("dimaccount", b))
             w.write(rows, "dimtrade", b)
             w.write(facts.trade_alerts(self.read("dimtrade", b), b), "dimessages", b, "trade_alerts")
             w.write(as_rejected(rejected, "dimtrade", b), "rejected", b, "dimtrade")
         self._run("dimtrade", b, trade)
 
         def cash():
-            rows = self.feeds.batch("cash_transactions", b).distinct()
+            rows = self.accepted("cash_transactions").distinct()
             w.write(facts.fact_cash_balances(rows, self.read("dimaccount", b), b), "factcashbalances", b)
+            w.write(latest_balances(self.read("factcashbalances", b)), "accountbalances", b)
         self._run("factcashbalances", b, cash)
 
         def holdings():
-            rows, rejected = facts.fact_holdings(self.feeds.batch("holding_history", b).distinct(),
+            rows, rejected = facts.fact_holdings(self.accepted("holding_history").distinct(),
                                                  self.read("dimtrade", b), b)
             w.write(rows, "factholdings", b)
             w.write(as_rejected(rejected, "factholdings", b), "rejected", b, "factholdings")
@@ -194,9 +261,9 @@ class Warehouse:
         self._run("factwatches", b, watches)
 
         def market():
-            bars = facts.distinct_bars(self.feeds.batch("daily_market", b))
-            rows = facts.fact_market_history(bars, self.read("dimsecurity", b), self.read("dimcompany", b),
-                                             self.eps(b))
+            w.write(facts.distinct_bars(self.accepted("daily_market")).sortWithinPartitions("dm_date"), "marketbars", b)
+            rows = facts.fact_market_history(self.read("marketbars", b).drop("load_batch"), self.read("dimsecurity", b),
+                                             self.read("dimcompany", b), self.eps(b))
             w.write(rows.sortWithinPartitions("dm_date"), "factmarkethistory", b)
             w.write(facts.earnings_alerts(self.read("factmarkethistory", b), F.col("batchid")),
                     "dimessages", b, "earnings_alerts")
@@ -208,42 +275,36 @@ class Warehouse:
         return facts.quarterly_eps(fin)
 
     def _stage(self, batch: int) -> None:
-        """Write accepted actions and trades, and quarantine every rejected feed row."""
-        w = self.store
-        if batch == 1:
-            acts = accepted_actions(self.feeds.table("customer_actions"))
-            w.write(acts, "accepted_actions", batch)
-        trades = accepted_trades(self.feeds.batch("trades", batch))
-        w.write(trades, "accepted_trades", batch)
-        frames = []
-        for feed in FEEDS:
-            if batch > 1 and feed in HISTORY_ONLY:
-                continue
-            rej = rejected_rows(self.feeds, feed)
-            frames.append(rej.filter(F.col("batchid") == batch))
-        w.write(reduce(DataFrame.unionByName, frames), "quarantine", batch)
+        """Write the accepted rows of every feed, and the others with the rules they break."""
+        names = [f for f in FEEDS if batch == 1 or f not in HISTORY_ONLY]
+        parts = {name: staged_rows(self.feeds, name, batch) for name in names}
+        # Small independent writes, run side by side so that a batch doesn't wait for each in turn.
+        with ThreadPoolExecutor(4) as pool:
+            writes = [pool.submit(self.store.write, accepted, f"accepted_{name}", batch)
+                      for name, (accepted, _) in parts.items()]
+            for write in writes:
+                write.result()
+        self.store.write(reduce(DataFrame.unionByName, [rejected for _, rejected in parts.values()]), "quarantine", batch)
 
     def _control_totals(self, batch: int) -> None:
-        """Load the batch's control totals (shipped files, else counted from the feeds) into ``audit``."""
+        """Load what the sender states about the batch into ``audit``."""
         totals = self.feeds.control_totals()
+        columns = [c.split()[0] for c in CONTROL_SCHEMA.split(", ")]
         if totals is None:
-            totals = totals_from_feeds(self.feeds)
+            totals = self.spark.createDataFrame([], CONTROL_SCHEMA)
         mine = F.col("batchid") == batch
         if batch == 1:
             mine = mine | F.col("batchid").isNull()
-        self.store.write(totals.filter(mine), "audit", batch)
+        self.store.write(totals.filter(mine).select(*columns), "audit", batch)
 
     def _watch_events(self, batch: int) -> DataFrame:
-        rows = self.feeds.batch("watch_history", batch)
-        if batch > 1:
-            rows = rows.filter(F.col("cdc_flag").isin(*CDC_FLAGS))
-        return (rows.filter(F.col("w_action").isNotNull())
+        return (self.accepted("watch_history", batch).filter(F.col("w_action").isNotNull())
                 .select("w_c_id", "w_s_symb", "w_dts", "w_action", "batchid").distinct())
 
     def _prospects(self, batch: int) -> None:
         """Merge the batch's prospect list into the stored one and recompute flags."""
         key = self.feeds.batch_date_key(batch)
-        snap = dims.prospect_snapshot(self.feeds.table("prospects"), batch, key)
+        snap = dims.prospect_snapshot(self.accepted("prospects", batch), batch, key)
         if batch == 1:
             merged = snap
             stored = None
@@ -260,42 +321,58 @@ class Warehouse:
             flagged = flagged.exceptAll(stored.select(*cols))
         self.store.write(flagged, "prospect", batch)
 
+    def _unmatched(self, table: str, batch: int) -> DataFrame:
+        """How many rows that the batch wrote have a key without a row in its table."""
+        rows, size = self.store.read(table, only=batch), self.store.rows_written(table, batch)
+        missing = []
+        for i, (column, (parent, key)) in enumerate(FACT_KEYS[table].items()):
+            # The parent is cut down to this batch's keys first, which needs no shuffle of it.
+            wanted = rows.select(F.col(column).alias(key))
+            found = restrict(self.read(parent, batch).select(key), wanted, [key], size=size) if batch > 1 \
+                else self.read(parent, batch).select(key)
+            rows = rows.join(found.select(F.col(key).alias(f"_k{i}")), F.col(column) == F.col(f"_k{i}"), "left")
+            missing.append(F.col(column).isNotNull() & F.col(f"_k{i}").isNull())
+        return rows.agg(F.count_if(reduce(lambda a, b: a | b, missing)).alias("n"))
+
     def _validation(self, batch: int) -> None:
-        """Row counts per table after ``batch`` and the phase-complete message."""
-        w = self.store
-        now = F.localtimestamp()
+        """Append the batch's counts, visibility readings and, last, its phase-complete record."""
+        w, joined = self.store, {s: t for s, t in LOGGED_TABLES.items() if s.startswith("Fact")}
         if batch == 0:
-            counts = self.spark.createDataFrame([(t, 0) for t in COUNTED_TABLES], "t string, n long")
-            extra = self.spark.createDataFrame([("Inactive customers", 0), ("Inactive watches", 0)], "t string, n long")
+            counts = [(t, "Row count", 0) for t in LOGGED_TABLES] + [(t, "Row count joined", 0) for t in joined]
+            counts += [("DimCustomer", "Inactive customers", 0), ("FactWatches", "Inactive watches", 0)]
         else:
-            counts = reduce(DataFrame.unionByName, [
-                self.read(t, batch).agg(F.count(F.lit(1)).alias("n")).select(F.lit(t).alias("t"), "n")
-                for t in COUNTED_TABLES])
-            cust = self.read("dimcustomer", batch)
-            watches = self.read("factwatches", batch)
-            extra = (cust.agg(F.count_if(F.col("iscurrent") & (F.col("status") == "Inactive")).alias("n"))
-                     .select(F.lit("Inactive customers").alias("t"), "n")
-                     .unionByName(watches.agg(F.count_if(F.col("sk_dateid_dateremoved").isNotNull()).alias("n"))
-                                  .select(F.lit("Inactive watches").alias("t"), "n")))
-        rows = (counts.select(F.col("t").alias("messagesource"), F.lit("Row count").alias("messagetext"), "n")
-                .unionByName(extra.select(F.lit(None).cast("string").alias("messagesource"),
-                                          F.col("t").alias("messagetext"), "n")))
-        msgs = rows.select(now.alias("messagedateandtime"), F.lit(batch).alias("batchid"), "messagesource",
-                           "messagetext", F.lit("Validation").alias("messagetype"),
-                           F.col("n").cast("string").alias("messagedata"))
-        w.write(msgs, "dimessages", batch, "validation")
-        pcr = self.spark.range(1).select(now.alias("messagedateandtime"), F.lit(batch).alias("batchid"),
-                                         F.lit("Phase Complete Record").alias("messagesource"),
-                                         F.lit("Batch Complete").alias("messagetext"),
-                                         F.lit("PCR").alias("messagetype"),
-                                         F.lit(None).cast("string").alias("messagedata"))
-        w.write(pcr, "dimessages", batch, "pcr")
+            frames = [self.read(t, batch).agg(F.count(F.lit(1)).alias("n"))
+                      .select(F.lit(s).alias("s"), F.lit("Row count").alias("t"), "n") for s, t in LOGGED_TABLES.items()]
+            frames += [self._unmatched(t, batch).select(F.lit(s).alias("s"), F.lit("unmatched").alias("t"), "n")
+                       for s, t in joined.items()]
+            inactive = {"DimCustomer": ("Inactive customers", F.col("iscurrent") & (F.col("status") == "Inactive")),
+                        "FactWatches": ("Inactive watches", F.col("sk_dateid_dateremoved").isNotNull())}
+            frames += [self.read(LOGGED_TABLES[s], batch).agg(F.count_if(rule).alias("n"))
+                       .select(F.lit(s).alias("s"), F.lit(text).alias("t"), "n") for s, (text, rule) in inactive.items()]
+            found = {(r["s"], r["t"]): r["n"] for r in reduce(DataFrame.unionByName, frames).collect()}
+            # Earlier rows have been checked by their own batches; what they lacked is in the log.
+            log = self.store.read("dimessages", batch - 1).filter(
+                (F.col("batchid") == batch - 1) & F.col("messagetext").startswith("Row count")
+                & (F.col("messagetype") == "Validation")).collect()
+            before = {(r["messagesource"], r["messagetext"]): int(r["messagedata"]) for r in log}
+            for s in joined:
+                lacked = before.get((s, "Row count"), 0) - before.get((s, "Row count joined"), 0)
+                found[s, "Row count joined"] = found[s, "Row count"] - found.pop((s, "unmatched")) - lacked
+            counts = [(s, t, n) for (s, t), n in found.items()]
+        rows = self.spark.createDataFrame([(s, t, "Validation", str(n)) for s, t, n in counts]
+                                          + [(s, t, "Visibility_1", str(n)) for s, t, n in counts if "Row count" in t],
+                                          "messagesource string, messagetext string, messagetype string, messagedata string")
+        w.write(_logged(rows, batch), "dimessages", batch, "validation")
+        done = self.spark.range(1).select(*[F.lit(None).cast("string").alias(c) for c in ("messagesource", "messagetext")],
+                                          F.lit("PCR").alias("messagetype"), F.lit(None).cast("string").alias("messagedata"))
+        w.write(_logged(done, batch), "dimessages", batch, "pcr")
 
     # -- change batches ---------------------------------------------------
     def apply_change_batch(self, batch: int) -> None:
         """Apply change batch ``batch`` (2 or later) to the stored warehouse."""
         if batch < 2:
             raise ValueError("change batches start at 2")
+        self.follow_delivery()
         for prior in range(2, batch):
             if not self.store.step_done("validation", prior):
                 raise RuntimeError(f"batch {prior} must be applied before batch {batch}")
@@ -307,13 +384,19 @@ class Warehouse:
         self._run("dimtrade", b, lambda: self._update_trades(b))
 
         def cash():
-            self.store.write(update_cash(self.changes("cash_transactions", b), self.read("factcashbalances", b - 1),
-                                         self.read("dimaccount", b), b, self.feeds.batch_date(b)),
+            rows = self.accepted("cash_transactions", b).distinct()
+            self.store.write(update_cash(rows, self.read("accountbalances", b - 1), self.read("dimaccount", b), b,
+                                         self.feeds.batch_date(b), self.size(b, "cash_transactions")),
                              "factcashbalances", b)
+            written = self.store.read("factcashbalances", only=b)
+            self.store.write(written.select("accountid", "cash"), "accountbalances", b)
         self._run("factcashbalances", b, cash)
 
         def holdings():
-            rows, rejected = facts.fact_holdings(self.changes("holding_history", b), self.read("dimtrade", b), b)
+            changes = self.accepted("holding_history", b).distinct()
+            trades = restrict(self.read("dimtrade", b), changes.select(F.col("hh_t_id").alias("tradeid")), ["tradeid"],
+                              size=self.size(b, "holding_history"))
+            rows, rejected = facts.fact_holdings(changes, trades, b)
             self.store.write(rows, "factholdings", b)
             self.store.write(as_rejected(rejected, "factholdings", b), "rejected", b, "factholdings")
         self._run("factholdings", b, holdings)
@@ -344,33 +427,35 @@ class Warehouse:
                           .select(F.lit(t).alias("table_name"), "rows", "fingerprint"))
         return reduce(DataFrame.unionByName, frames)
 
-    def build(self, through: int = 3) -> "Warehouse":
-        """Historical load and change batches up to ``through``; finished steps are skipped."""
+    def build(self, through: int | None = None) -> "Warehouse":
+        """Historical load and change batches up to ``through`` (default: all delivered); finished steps are skipped."""
         self.historical_load()
-        for b in range(2, through + 1):
+        for b in range(2, (through or max(self.feeds.batches)) + 1):
             self.apply_change_batch(b)
         return self
 
     def _update_customers(self, b: int) -> None:
         w = self.store
-        snap = dims.prospect_snapshot(self.feeds.table("prospects"), b, self.feeds.batch_date_key(b))
+        snap = dims.prospect_snapshot(self.accepted("prospects", b), b, self.feeds.batch_date_key(b))
         stored = self.read("dimcustomer", b - 1).drop("load_batch")
-        rows = update_customers(self.changes("customer_cdc", b), stored, snap, b, self.feeds.batch_date(b))
+        rows = update_customers(self.accepted("customer_cdc", b).distinct(), stored, snap, b, self.feeds.batch_date(b),
+                                self.size(b, "customer_cdc"))
         w.write(rows, "dimcustomer", b)
         new = self.read("dimcustomer", b).filter(F.col("batchid") == b)
         w.write(dims.customer_alerts(new, b, self.feeds.batch_date(b)), "dimessages", b, "customer_alerts")
 
     def _update_accounts(self, b: int) -> None:
-        rows, rejected = update_accounts(self.changes("account_cdc", b), self.read("dimaccount", b - 1).drop("load_batch"),
+        rows, rejected = update_accounts(self.accepted("account_cdc", b).distinct(),
+                                         self.read("dimaccount", b - 1).drop("load_batch"),
                                          self.read("dimcustomer", b), self.read("dimbroker", b), b,
-                                         self.feeds.batch_date(b))
+                                         self.feeds.batch_date(b), self.size(b, "account_cdc", "customer_cdc"))
         self.store.write(rows, "dimaccount", b)
         self.store.write(as_rejected(rejected, "dimaccount", b), "rejected", b, "dimaccount")
 
     def _update_trades(self, b: int) -> None:
-        trades = self.read("accepted_trades", b).filter(F.col("batchid") == b).distinct()
+        trades = self.accepted("trades", b).distinct()
         rows, rejected = update_trades(trades, self.read("dimtrade", b - 1).drop("load_batch"),
-                                       self.read("dimsecurity", b), self.read("dimaccount", b), b)
+                                       self.read("dimsecurity", b), self.read("dimaccount", b), b, self.size(b, "trades"))
         self.store.write(rows, "dimtrade", b)
         touched = self.read("dimtrade", b).filter(F.col("load_batch") == b)
         self.store.write(facts.trade_alerts(touched, b), "dimessages", b, "trade_alerts")
@@ -380,18 +465,20 @@ class Warehouse:
         w = self.store
         w.write(self._watch_events(b), "watchevents", b)
         new = self.read("watchevents", b).filter(F.col("load_batch") == b)
-        pairs = new.select("w_c_id", "w_s_symb").distinct()
-        events = self.read("watchevents", b).join(pairs, ["w_c_id", "w_s_symb"], "left_semi")
+        pair = ["w_c_id", "w_s_symb"]
+        events = restrict(self.read("watchevents", b), new, pair, size=self.size(b, "watch_history"))
         rows = facts.fact_watches(facts.watch_intervals(events), self.read("dimcustomer", b),
                                   self.read("dimsecurity", b))
-        stored = self.read("factwatches", b - 1).drop("load_batch").join(pairs, ["w_c_id", "w_s_symb"], "left_semi")
+        stored = restrict(self.read("factwatches", b - 1).drop("load_batch"), new, pair, size=self.size(b, "watch_history"))
         w.write(rows.exceptAll(stored.select(*rows.columns)), "factwatches", b)
 
     def _update_market(self, b: int) -> None:
         w = self.store
-        new = facts.distinct_bars(self.changes("daily_market", b))
+        w.write(facts.distinct_bars(self.accepted("daily_market", b)).sortWithinPartitions("dm_date"), "marketbars", b)
         stored = self.read("factmarkethistory", b - 1).drop("load_batch")
-        rows = update_market(new, stored, self.read("dimsecurity", b), self.read("dimcompany", b), self.eps(b))
+        rows = update_market(self.read("marketbars", b), b, stored, self.read("dimsecurity", b),
+                             self.read("dimcompany", b), self.eps(b),
+                             self.size(b, "daily_market"))
         w.write(rows.sortWithinPartitions("dm_date"), "factmarkethistory", b)
         fresh = self.read("factmarkethistory", b).filter((F.col("load_batch") == b) & (F.col("batchid") == b))
         w.write(facts.earnings_alerts(fresh, b), "dimessages", b, "earnings_alerts")
@@ -430,27 +517,32 @@ def customer_change_columns() -> list:
 
 
 def update_customers(changes: DataFrame, stored: DataFrame, snap: DataFrame, batch: int,
-                     batch_date: dt.date) -> DataFrame:
+                     batch_date: dt.date, size: int | None = None) -> DataFrame:
     """Closed and new customer versions of one change batch (highest ``cdc_dsn`` per id wins)."""
     last = latest_change(changes, ["c_id"])
     new = last.select(*customer_change_columns(), F.lit(batch).alias("batchid"),
                       F.lit(True).alias("iscurrent"))
     new = dims.enrich_current(new, snap)
-    return merge_scd2(stored, new, "customerid", "sk_customerid", batch_date, dims.DIM_CUSTOMER_COLUMNS)
+    return merge_scd2(stored, new, "customerid", "sk_customerid", batch_date, dims.DIM_CUSTOMER_COLUMNS, size)
 
 
 def update_accounts(changes: DataFrame, stored: DataFrame, customers: DataFrame, brokers: DataFrame,
-                    batch: int, batch_date: dt.date) -> tuple[DataFrame, DataFrame]:
-    """Closed and new account versions for changed accounts and re-versioned owners."""
+                    batch: int, batch_date: dt.date, size: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Closed and new account versions for changed accounts and re-versioned owners.
+
+    ``size`` bounds the number of changed accounts and customers, if known.
+    """
     last = latest_per_key(changes, ["ca_id"], [F.col("cdc_dsn").desc()])
-    cust_ids = customers.select(F.col("sk_customerid").alias("_ck"), F.col("customerid").alias("_owner"))
-    cur = (stored.filter(F.col("iscurrent"))
-           .join(cust_ids, F.col("sk_customerid") == F.col("_ck"), "left").drop("_ck")
-           .join(brokers.select(F.col("sk_brokerid").alias("_bk"), F.col("brokerid").alias("_broker")),
-                 F.col("sk_brokerid") == F.col("_bk"), "left").drop("_bk"))
-    reversioned = customers.filter(F.col("batchid") == batch).select(F.col("customerid").alias("_owner"))
-    by_owner = cur.join(reversioned, "_owner", "left_semi").select(F.col("accountid").alias("ca_id"))
-    touched = last.select("ca_id").unionByName(by_owner).distinct()
+    reversioned = customers.filter(F.col("batchid") == batch).select("customerid")
+    owned = restrict(customers, reversioned, ["customerid"], size=size).select("sk_customerid")
+    open_accounts = stored.filter(F.col("iscurrent"))
+    by_owner = restrict(open_accounts, owned, ["sk_customerid"]).select("accountid")
+    touched = last.select(F.col("ca_id").alias("accountid")).unionByName(by_owner).distinct()
+    cur = restrict(open_accounts, touched, ["accountid"])
+    cust_ids = restrict(customers, cur, ["sk_customerid"]).select("sk_customerid", F.col("customerid").alias("_owner"))
+    cur = (cur.join(cust_ids, "sk_customerid", "left")
+           .join(brokers.select("sk_brokerid", F.col("brokerid").alias("_broker")), "sk_brokerid", "left"))
+    touched = touched.withColumnRenamed("accountid", "ca_id")
     base = touched.join(last, "ca_id", "left").join(
         cur.select(F.col("accountid").alias("ca_id"), F.col("accountdesc").alias("_desc"),
                    F.col("taxstatus").alias("_tax"), "_broker", F.col("status").alias("_status"), "_owner"),
@@ -464,13 +556,13 @@ def update_accounts(changes: DataFrame, stored: DataFrame, customers: DataFrame,
         F.when(has_change, F.col("ca_b_id")).otherwise(F.col("_broker")).alias("brokerid"),
         F.when(has_change, cleanse.decode(F.col("ca_st_id"), cleanse.STATUS_NAMES))
         .otherwise(F.col("_status")).alias("status"))
-    owners = customers.filter(F.col("iscurrent")).select(
-        F.col("customerid").alias("owner"), "sk_customerid", F.col("status").alias("_cstatus"),
-        (F.col("batchid") == batch).alias("_cnew"))
+    owners = restrict(customers.filter(F.col("iscurrent")), values.select(F.col("owner").alias("customerid")),
+                      ["customerid"]).select(F.col("customerid").alias("owner"), "sk_customerid",
+                                             F.col("status").alias("_cstatus"))
     values = values.join(owners, "owner", "left").join(
         brokers.filter(F.col("iscurrent")).select("brokerid", "sk_brokerid"), "brokerid", "left")
-    values = values.withColumn("status", F.when(F.col("_cnew") & (F.col("_cstatus") == "Inactive"),
-                                                F.lit("Inactive")).otherwise(F.col("status")))
+    values = values.withColumn("status", F.when(F.col("_cstatus") == "Inactive", F.lit("Inactive"))
+                               .otherwise(F.col("status")))
     ok = F.col("sk_brokerid").isNotNull() & F.col("sk_customerid").isNotNull()
     new = values.filter(ok).select(
         F.col("ca_id").alias("accountid"), "sk_brokerid", "sk_customerid", "status", "accountdesc", "taxstatus",
@@ -480,13 +572,21 @@ def update_accounts(changes: DataFrame, stored: DataFrame, customers: DataFrame,
 
 
 def update_trades(rows: DataFrame, stored: DataFrame, securities: DataFrame, accounts: DataFrame,
-                  batch: int) -> tuple[DataFrame, DataFrame]:
+                  batch: int, size: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Upsert one batch of trade changes; creation and dimension keys are frozen.
 
     Per trade, the batch's rows are reduced in ``cdc_dsn`` order with one
     aggregate: the inserting row, the last row (its values win) and the last
-    closing row.
+    closing row.  Updates numbered before the insert of an unknown trade are
+    rejected; stored trades are read only for the ids of the batch.
     """
+    stored = restrict(stored, rows.select(F.col("t_id").alias("tradeid")), ["tradeid"], size=size)
+    known = stored.select(F.col("tradeid").alias("t_id"), F.lit(True).alias("_known"))
+    inserts = rows.filter(F.col("cdc_flag") == "I").groupBy("t_id").agg(F.min("cdc_dsn").alias("_inserted"))
+    rows = rows.join(known, "t_id", "left").join(inserts, "t_id", "left")
+    early = F.col("_known").isNull() & (F.col("_inserted").isNull() | (F.col("cdc_dsn") < F.col("_inserted")))
+    unknown = rows.filter(early).select("t_id", F.lit("update of unknown trade").alias("reason"))
+    rows = rows.filter(~early).drop("_known", "_inserted")
     agg = rows.groupBy("t_id").agg(
         F.min_by(F.col("t_dts"), F.when(F.col("cdc_flag") == "I", F.col("cdc_dsn"))).alias("_created"),
         F.max_by(F.struct(*[F.col(c).alias(c) for c in rows.columns if c != "t_id"]), F.col("cdc_dsn")).alias("_last"),
@@ -500,9 +600,9 @@ def update_trades(rows: DataFrame, stored: DataFrame, securities: DataFrame, acc
                                                            "symbol", "accountid")])
     j = agg.join(old, "t_id", "left")
     exists = F.col("_o_sk_createdateid").isNotNull()
-    creating = ~exists & F.col("_created").isNotNull()
-    fresh = current_version_join(j.filter(creating), securities, "t_s_symb", "symbol",
+    fresh = current_version_join(j.filter(~exists), securities, "t_s_symb", "symbol",
                                  {"sk_securityid": "sk_securityid", "sk_companyid": "sk_companyid"}, how="left")
+    accounts = restrict(accounts, rows.select(F.col("t_ca_id").alias("accountid")), ["accountid"], size=size)
     fresh = current_version_join(fresh, accounts, "t_ca_id", "accountid",
                                  {"sk_accountid": "sk_accountid", "sk_customerid": "sk_customerid",
                                   "sk_brokerid": "sk_brokerid"}, how="left")
@@ -526,18 +626,21 @@ def update_trades(rows: DataFrame, stored: DataFrame, securities: DataFrame, acc
                                   "symbol", "accountid")
     ok = F.col("sk_securityid").isNotNull() & F.col("sk_accountid").isNotNull()
     out = shaped(fresh.filter(ok)).unionByName(shaped(upd))
-    rejected = (fresh.filter(~ok).select("t_id", F.lit("unresolved keys").alias("reason"))
-                .unionByName(j.filter(~exists & F.col("_created").isNull())
-                             .select("t_id", F.lit("update of unknown trade").alias("reason"))))
+    rejected = fresh.filter(~ok).select("t_id", F.lit("unresolved keys").alias("reason")).unionByName(unknown)
     return out.select(*cols, "symbol", "accountid"), rejected
 
 
+def latest_balances(balances: DataFrame) -> DataFrame:
+    """The last balance of each account, which the next batch carries on."""
+    return balances.groupBy("accountid").agg(F.max_by("cash", "sk_dateid").alias("cash"))
+
+
 def update_cash(rows: DataFrame, stored: DataFrame, accounts: DataFrame, batch: int,
-                batch_date: dt.date) -> DataFrame:
-    """One balance per account with activity in the batch, carried from its latest stored balance."""
+                batch_date: dt.date, size: int | None = None) -> DataFrame:
+    """One balance per account with activity in the batch, carried from its latest one in ``stored``."""
     sums = rows.groupBy(F.col("ct_ca_id").alias("accountid")).agg(F.sum("ct_amt").alias("_amt"))
-    touched = stored.join(sums.select("accountid"), "accountid", "left_semi")
-    prior = touched.groupBy("accountid").agg(F.max_by("cash", "sk_dateid").alias("_prior"))
+    prior = restrict(stored, sums, ["accountid"], size=size).select("accountid", F.col("cash").alias("_prior"))
+    accounts = restrict(accounts, sums, ["accountid"], size=size)
     j = sums.join(prior, "accountid", "left")
     keyed = current_version_join(j, accounts, "accountid", "accountid",
                                  {"sk_accountid": "sk_accountid", "sk_customerid": "sk_customerid"})
@@ -547,25 +650,22 @@ def update_cash(rows: DataFrame, stored: DataFrame, accounts: DataFrame, batch:
         F.lit(batch).alias("batchid"), "accountid", F.lit(batch_date).alias("day"))
 
 
-def update_market(new: DataFrame, stored: DataFrame, securities: DataFrame, companies: DataFrame,
-                  eps: DataFrame) -> DataFrame:
-    """Market rows of new bars, plus stored rows whose 52-week extremes a late bar changes.
+def update_market(bars: DataFrame, batch: int, stored: DataFrame, securities: DataFrame, companies: DataFrame,
+                  eps: DataFrame, size: int | None = None) -> DataFrame:
+    """Market rows of the batch's bars, plus stored rows whose 52-week extremes a late bar changes.
 
-    Only symbols with new bars are touched, and only their stored bars from
-    363 days before the earliest new bar onwards are read back.
+    ``bars`` holds all delivered bars with the batch that loaded them: those
+    from before a security's first version have no market row, yet count for
+    its extremes.  Only symbols with new bars are touched, and only their bars
+    from 363 days before the earliest new one are read.
     """
+    new = bars.filter(F.col("load_batch") == batch)
     first = new.groupBy("dm_s_symb").agg(F.min("dm_date").alias("_first"))
-    earliest = new.agg(F.min("dm_date")).first()[0]
-    if earliest is not None:
-        # A literal bound reaches the scan, so files sorted by date skip older row groups.
-        stored = stored.filter(F.col("dm_date") >= F.lit(earliest - dt.timedelta(days=363)))
-    old_bars = (stored.join(first, "dm_s_symb")
-                .filter(F.col("dm_date") >= F.date_sub(F.col("_first"), 363))
-                .select("dm_date", "dm_s_symb", F.col("closeprice").alias("dm_close"),
-                        F.col("dayhigh").alias("dm_high"), F.col("daylow").alias("dm_low"),
-                        F.col("volume").alias("dm_vol"), "batchid", "_first"))
-    context = old_bars.unionByName(new.join(first, "dm_s_symb"))
-    ext = rolling_extremes(context, ["dm_s_symb"], "dm_date", "dm_high", "dm_low")
-    ext = ext.filter(F.col("dm_date") >= F.col("_first")).drop("_first")
-    rows = facts.market_rows(ext, securities, companies, eps)
-    return rows.exceptAll(stored.select(*rows.columns))
+    earliest = new.agg(F.min("dm_date")).first()[0] or dt.date.max
+    # Literal bounds reach the scan, so files sorted by date skip older row groups.
+    before = earliest - dt.timedelta(days=363)
+    context = restrict(bars.filter(F.col("dm_date") >= F.lit(before)), first, ["dm_s_symb"], size=size).drop("load_batch")
+    ext = rolling_extremes(context.join(first, "dm_s_symb"), ["dm_s_symb"], "dm_date", "dm_high", "dm_low")
+    rows = facts.market_rows(ext.filter(F.col("dm_date") >= F.col("_first")).drop("_first"), securities, companies, eps)
+    same = restrict(stored.filter(F.col("dm_date") >= F.lit(earliest)), first, ["dm_s_symb"], size=size)
+    return rows.exceptAll(same.select(*rows.columns))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,9 @@ DEFAULT_CONF = {
     # file-size estimates, and a runtime broadcast only below 32 MB of shuffle output.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
+    # State of streams stays on disk, not in executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -62,9 +66,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def path_slug(path: str) -> str:
-    """A folder-name-safe tag for a source folder."""
-    norm = os.path.normpath(path)
-    return "".join(ch if ch.isalnum() else "_" for ch in norm).strip("_")[-80:]
+    """A folder name for a source folder: its last part and a hash of the whole path."""
+    whole = path.rstrip("/")
+    last = "".join(ch if ch.isalnum() else "_" for ch in whole.rsplit("/", 1)[-1])[-40:]
+    return f"{last}-{hashlib.sha256(whole.encode()).hexdigest()[:16]}"
 
 
 def code_tag() -> str:
@@ -73,8 +78,6 @@ def code_tag() -> str:
     Default warehouse and stream folders include it, so state written by a
     different version of the jobs is never reused.
     """
-    import hashlib
-    from pathlib import Path
     root = Path(__file__).resolve().parent
     h = hashlib.sha1()
     for p in sorted(root.rglob("*.py")):

@@ -152,10 +152,10 @@ def natural_key_text(feed: str) -> Column:
 
 
 def validate_cdc_flags(feeds: Feeds) -> DataFrame:
-    """Change rows of batches 2 and 3 whose flag is neither I nor U, per feed."""
+    """Change rows whose flag is neither I nor U, per feed."""
     frames = []
     for feed in CDC_FEEDS:
-        df = feeds.table(feed).filter(F.col("batchid").isin(2, 3))
+        df = feeds.table(feed).filter(F.col("batchid") >= 2)
         bad = df.filter(~F.coalesce(F.col("cdc_flag").isin(*CDC_FLAGS), F.lit(False)))
         frames.append(bad.select(F.lit(feed).alias("feed"), F.col("batchid").cast("int"),
                                  F.col("cdc_dsn").cast("bigint"), "cdc_flag",
@@ -185,14 +185,14 @@ def stage_counts(feeds: Feeds) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def rejected_rows(feeds: Feeds, feed: str) -> DataFrame:
-    """Rejected rows of one feed as (feed, batchid, row as JSON, broken rules)."""
-    df = _with_batch(feeds, feed)
-    src = staged_actions(feeds.table(feed)).withColumn("batchid", F.lit(1)) if feed == "customer_actions" else df
-    _, rejected = split(src, feed_rules(feed))
-    payload = [c for c in rejected.columns if c not in ("broken",)]
-    return rejected.select(F.lit(feed).alias("feed"), F.col("batchid").cast("int").alias("batchid"),
-                           F.to_json(F.struct(*payload)).alias("row"), "broken")
+def staged_rows(feeds: Feeds, feed: str, batch: int) -> tuple[DataFrame, DataFrame]:
+    """One batch of a feed, split into accepted rows and (feed, batchid, row as JSON, broken rules)."""
+    rows = feeds.batch(feed, batch)
+    if feed == "customer_actions":
+        rows = staged_actions(rows)
+    accepted, rejected = split(rows, feed_rules(feed))
+    return accepted, rejected.select(F.lit(feed).alias("feed"), F.lit(batch).alias("batchid"),
+                                     F.to_json(F.struct(*rows.columns)).alias("row"), "broken")
 
 
 def repeated_rows(feeds: Feeds) -> DataFrame:

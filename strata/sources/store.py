@@ -7,9 +7,12 @@ unpublished folder behind and a rerun simply writes and publishes a new one:
 the tables then read exactly as after an uninterrupted run.
 
 A commit record is an empty marker file whose name carries the record
-(sequence, table, batch, step, run id); publishing and reading the log are
+(sequence, table, batch, step, run id, rows); publishing and reading the log are
 file-system calls on the driver, not Spark jobs.
 
+A batch whose source has changed is withdrawn, with all later ones, by a record
+that hides what they published; they are then loaded again.
+
 Readers see, per (table, batch, step), the last published folder.  Tables whose
 rows change between batches are read as the newest row per key, where a later
 load batch supersedes an earlier one.
@@ -23,6 +26,9 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.operators.keyed import restrict
+
+
 class TableStore:
     """Parquet tables under ``root`` with an append-only commit log."""
 
@@ -49,18 +55,22 @@ class TableStore:
             if fs.exists(path):
                 for status in fs.listStatus(path):
                     parts = status.getPath().getName().split("~")
-                    if len(parts) == 5:
-                        seq, table, batch, step, run = parts
-                        records.append((int(seq), table, int(batch), step, run))
+                    if len(parts) == 6:
+                        seq, table, batch, step, run, rows = parts
+                        records.append((int(seq), table, int(batch), step, run, int(rows)))
             latest: dict[tuple[str, int, str], str] = {}
-            for _seq, table, batch, step, run in sorted(records):
-                latest[(table, batch, step)] = self._table_path(table, batch, step, run)
+            for _seq, table, batch, step, run, rows in sorted(records):
+                if table == "_withdrawn":
+                    latest = {k: v for k, v in latest.items() if k[1] < batch}
+                else:
+                    latest[(table, batch, step)] = self._table_path(table, batch, step, run)
+                    self._rows[(table, batch, step)] = rows
             self._published = latest
         return self._published
 
-    def _publish(self, table: str, batch: int, step: str, run: str) -> None:
+    def _publish(self, table: str, batch: int, step: str, run: str, rows: int = 0) -> None:
         fs, path = self._commit_dir()
-        name = f"{time.time_ns():020d}~{table}~{batch}~{step}~{run}"
+        name = f"{time.time_ns():020d}~{table}~{batch}~{step}~{run}~{rows}"
         fs.create(self.spark._jvm.org.apache.hadoop.fs.Path(path, name), False).close()
         self._log()[(table, batch, step)] = self._table_path(table, batch, step, run)
 
@@ -73,6 +83,19 @@ class TableStore:
     def mark_step(self, step: str, batch: int) -> None:
         self._publish("_steps", batch, step, "done")
 
+    def withdraw(self, batch: int) -> None:
+        """Hide everything that ``batch`` and later ones published."""
+        self._publish("_withdrawn", batch, "from", "here")
+        self._published = None
+
+    def note(self, name: str, batch: int, value: str) -> None:
+        """Remember a short text under a name; the last one counts."""
+        self._publish(f"_{name}", batch, "note", value)
+
+    def noted(self, name: str, batch: int) -> str | None:
+        path = self._log().get((f"_{name}", batch, "note"))
+        return None if path is None else path.rpartition("run=")[2]
+
     # -- writes -----------------------------------------------------------
     def write(self, df: DataFrame, table: str, batch: int, step: str = "main") -> int:
         """Write ``df`` as the rows of ``table`` loaded by ``batch`` (one step's share).
@@ -83,29 +106,29 @@ class TableStore:
         path = self._table_path(table, batch, step, run)
         seen = Observation(f"rows_{run}")
         df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-        self._publish(table, batch, step, run)
         rows = int(seen.get.get("rows", 0))
         self._rows[(table, batch, step)] = rows
+        self._publish(table, batch, step, run, rows)
         return rows
 
-    def rows_written(self, table: str, batch: int, step: str = "main") -> int | None:
-        """Rows written by a write of this session (None if not written here)."""
-        return self._rows.get((table, batch, step))
+    def rows_written(self, table: str, first: int, last: int | None = None) -> int:
+        """How many rows the batches ``first`` to ``last`` (default: only the first) wrote into ``table``."""
+        return sum(self._rows[k] for k in self._log() if k[0] == table and first <= k[1] <= (last or first))
 
     # -- reads ------------------------------------------------------------
     def paths(self, table: str, as_of: int | None = None) -> list[tuple[int, str]]:
         return sorted((b, p) for (t, b, _s), p in self._log().items()
                       if t == table and not t.startswith("_") and (as_of is None or b <= as_of))
 
-    def read(self, table: str, as_of: int | None = None) -> DataFrame:
-        """All published rows of ``table`` loaded up to batch ``as_of``, with ``load_batch``.
+    def read(self, table: str, as_of: int | None = None, only: int | None = None) -> DataFrame:
+        """All published rows of ``table`` loaded up to batch ``as_of`` (or by batch ``only``), with ``load_batch``.
 
         One scan over the published folders; ``load_batch`` comes from the
         folder layout through partition discovery.
         """
-        parts = self.paths(table, as_of)
+        parts = [(b, p) for b, p in self.paths(table, as_of) if only is None or b == only]
         if not parts:
-            raise KeyError(f"table {table!r} has no published rows up to batch {as_of}")
+            raise KeyError(f"table {table!r} has no published rows up to batch {only or as_of}")
         key = (table, tuple(parts))
         cached = self._frames.get(key)
         if cached is None:
@@ -120,8 +143,9 @@ class TableStore:
 
         The first (large) load batch is never sorted or windowed: the newest of
         the later (small) batches' rows are picked with a window, and the first
-        batch contributes only its rows whose key no later batch touched (an
-        anti-join on the later keys).
+        batch contributes only its rows whose key no later batch touched.  The
+        later keys are sent to every task while they are few, so reading costs
+        a scan of the first batch, not a shuffle.
         """
         batches = sorted({b for b, _ in self.paths(table, as_of)})
         df = self.read(table, as_of)
@@ -135,6 +159,7 @@ class TableStore:
             later = df.filter(F.col("load_batch") > first)
             w = Window.partitionBy(*key).orderBy(F.col("load_batch").desc())
             newest = later.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-            cached = base.join(newest.select(*key), key, "left_anti").unionByName(newest)
+            cached = restrict(base, later, key, "left_anti", self.rows_written(table, batches[1], batches[-1])) \
+                .unionByName(newest)
             self._frames[cache_key] = cached
         return cached

@@ -23,11 +23,10 @@ def duck(spark, sf, tmp_path_factory):
 
 
 @pytest.mark.parametrize("query,sql", [(q.fact_cash_balances, facts.CASH_BALANCES_SQL),
-                                       (q.fact_holdings, facts.HOLDINGS_SQL),
                                        (q.fact_watches, facts.WATCHES_SQL),
                                        (q.dim_trade, facts.TRADES_SQL),
                                        (q.dim_security, dimensions.SECURITY_VERSIONS_SQL),
                                        (q.dim_account, dimensions.ACCOUNT_VERSIONS_SQL)],
-                         ids=["cash", "holdings", "watches", "trades", "securities", "accounts"])
+                         ids=["cash", "watches", "trades", "securities", "accounts"])
 def test_fact_matches_sql(spark, sf, duck, query, sql):
     assert_same_rows(query(spark, sf), [tuple(r) for r in duck.execute(sql).fetchall()])

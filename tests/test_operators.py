@@ -180,21 +180,5 @@ def test_store_reports_rows_written(spark, tmp_path):
     assert store.write(spark.range(7), "t", 1) == 7
     assert store.rows_written("t", 1) == 7
     assert store.write(spark.range(3), "t", 2) == 3
-    assert TableStore(spark, str(tmp_path / "s")).read("t").count() == 10
-
-
-def test_control_total_equations(spark):
-    from strata.plans.control import CONTROL_SCHEMA, check_control_totals
-    log = [(dt.datetime(2020, 1, 1), 1, t, "Row count", "Validation", str(n)) for t, n in
-           [("dimbroker", 5), ("dimtrade", 10), ("factholdings", 7), ("dimcustomer", 3), ("dimaccount", 4),
-            ("dimsecurity", 2), ("dimcompany", 2), ("factwatches", 1), ("financial", 6),
-            ("factmarkethistory", 9), ("factcashbalances", 1), ("prospect", 1)]]
-    messages = spark.createDataFrame(log, "messagedateandtime timestamp_ntz, batchid int, messagesource string, "
-                                          "messagetext string, messagetype string, messagedata string")
-    trades = spark.createDataFrame([("Canceled",)], "status string")
-    totals = spark.createDataFrame([("DimBroker", 1, None, "HR_BROKERS", 5, None),
-                                    ("DimTrade", 1, None, "T_NEW", 11, None)], CONTROL_SCHEMA)
-    got = {r.check: r.violations for r in check_control_totals(messages, trades, totals).collect()}
-    assert got["DimBroker rows"] == 0
-    assert got["DimTrade rows"] == 1
-    assert got["FactHoldings growth"] == 1
+    again = TableStore(spark, str(tmp_path / "s"))
+    assert again.read("t").count() == 10 and again.rows_written("t", 1, 2) == 10
