@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from strata.functions.cleanse import nameplate_tags
 from strata.functions.keys import key_to_date, open_end
-from strata.plans.control import check_control_totals
-from strata.plans.warehouse import COUNTED_TABLES, TABLE_KEYS, Warehouse
-from strata.sources.feeds import BATCH_WINDOWS, date_key
+from strata.plans.control import DATASETS, check_equations, measures, stated_totals
+from strata.plans.warehouse import COUNTED_TABLES, FACT_KEYS, LOGGED_TABLES, TABLE_KEYS, Warehouse
+from strata.session import scratch_path
+from strata.sources.feeds import date_key
 
 REPORT = "check string, table_name string, violations bigint"
 
@@ -94,11 +95,14 @@ WINDOW_DATES = {"dimtrade": ("sk_createdateid", True), "factcashbalances": ("sk_
 
 
 def batch_windows(wh: Warehouse) -> DataFrame:
-    lo = F.when(F.col("batchid") == 1, F.lit(date_key(BATCH_WINDOWS[1][0])))
-    hi = F.when(F.col("batchid") == 1, F.lit(date_key(BATCH_WINDOWS[1][1])))
-    for b in (2, 3):
-        lo = lo.when(F.col("batchid") == b, F.lit(date_key(BATCH_WINDOWS[b][0])))
-        hi = hi.when(F.col("batchid") == b, F.lit(date_key(BATCH_WINDOWS[b][1])))
+    """Fact dates outside the days that the writing batch covers."""
+    days = wh.feeds.windows
+
+    def bound(side: int) -> Column:
+        return F.element_at(F.create_map(*[F.lit(x) for b, w in days.items() for x in (b, date_key(w[side]))]),
+                            F.col("batchid").cast("int"))
+
+    lo, hi = bound(0), bound(1)
     frames = []
     for table, (col, upper) in WINDOW_DATES.items():
         d = F.col(col)
@@ -142,31 +146,87 @@ def formats(wh: Warehouse) -> DataFrame:
     ])
 
 
-# Surrogate-key references: (child table, column, parent table, parent column).
-REFERENCES = [
+# Surrogate-key references between dimensions, and of facts: (child table, column, parent table, parent column).
+DIMENSION_REFERENCES = [
     ("dimsecurity", "sk_companyid", "dimcompany", "sk_companyid"),
     ("financial", "sk_companyid", "dimcompany", "sk_companyid"),
     ("dimaccount", "sk_customerid", "dimcustomer", "sk_customerid"),
     ("dimaccount", "sk_brokerid", "dimbroker", "sk_brokerid"),
-    ("dimtrade", "sk_accountid", "dimaccount", "sk_accountid"),
-    ("dimtrade", "sk_securityid", "dimsecurity", "sk_securityid"),
-    ("factholdings", "currenttradeid", "dimtrade", "tradeid"),
-    ("factcashbalances", "sk_accountid", "dimaccount", "sk_accountid"),
-    ("factwatches", "sk_customerid", "dimcustomer", "sk_customerid"),
-    ("factmarkethistory", "sk_securityid", "dimsecurity", "sk_securityid"),
 ]
+FACT_REFERENCES = [("dimtrade", "sk_accountid"), ("dimtrade", "sk_securityid"), ("factholdings", "currenttradeid"),
+                   ("factcashbalances", "sk_accountid"), ("factwatches", "sk_customerid"),
+                   ("factmarkethistory", "sk_securityid")]
+
+# Facts whose keys must be valid on their own date: table -> (date key, keys, start bound only).
+TEMPORAL = {
+    "dimtrade": ("sk_createdateid",
+                 ["sk_accountid", "sk_customerid", "sk_securityid", "sk_companyid", "sk_brokerid"], False),
+    "factcashbalances": ("sk_dateid", ["sk_accountid", "sk_customerid"], False),
+    "factholdings": ("sk_dateid", ["sk_accountid", "sk_customerid", "sk_securityid"], True),
+    "factwatches": ("sk_dateid_dateplaced", ["sk_customerid", "sk_securityid"], False),
+    "factmarkethistory": ("sk_dateid", ["sk_securityid", "sk_companyid"], False),
+}
+
+
+def fact_checks(wh: Warehouse) -> DataFrame:
+    """All checks that join facts to their dimensions, in one pass per fact table.
+
+    Returns (kind, column, table_name, batchid, violations): ``missing`` and
+    ``out of date`` keys per column, and ``joined``, rows that lose a match.
+    """
+    frames = []
+    for table, keys in FACT_KEYS.items():
+        rows, checks, missing = wh.read(table), [], []
+        day_column, dated, start_only = TEMPORAL[table]
+        day = key_to_date(F.col(day_column))
+        for i, (column, (parent, key)) in enumerate(keys.items()):
+            own = wh.read(parent)
+            kept = [F.col(key).alias(f"_k{i}")]
+            if column in dated:
+                kept += [F.col("effectivedate").alias(f"_e{i}"), F.col("enddate").alias(f"_n{i}")]
+            rows = rows.join(own.select(*kept), F.col(column) == F.col(f"_k{i}"), "left")
+            lost = F.col(column).isNotNull() & F.col(f"_k{i}").isNull()
+            missing.append(lost)
+            checks.append(("missing", column, lost))
+            if column in dated:
+                early_or_late = F.col(f"_e{i}") > day
+                if not start_only:
+                    early_or_late = early_or_late | (F.col(f"_n{i}") < day)
+                checks.append(("out of date", column, F.col(column).isNotNull() & (lost | early_or_late)))
+        checks.append(("joined", "", reduce(lambda a, b: a | b, missing)))
+        counted = rows.groupBy(F.col("batchid").cast("int").alias("batchid")).agg(
+            *[F.count_if(rule).cast("bigint").alias(f"c{i}") for i, (_, _, rule) in enumerate(checks)])
+        frames.append(counted.select("batchid", F.inline(F.array(*[
+            F.struct(F.lit(kind).alias("kind"), F.lit(column).alias("column"), F.col(f"c{i}").alias("violations"))
+            for i, (kind, column, _) in enumerate(checks)])))
+            .select("kind", "column", F.lit(table).alias("table_name"), "batchid", "violations"))
+        # An empty fact table still has its checks.
+        names = [(kind, column, table, None, 0) for kind, column, _ in checks if column]
+        frames.append(wh.spark.createDataFrame(names, frames[-1].schema))
+    return _union(frames)
+
 
+def _per_column(found: DataFrame, kind: str, name: Column) -> DataFrame:
+    return (found.filter(F.col("kind") == kind).groupBy(name.alias("check"), "table_name")
+            .agg(F.sum("violations").alias("violations")))
 
-def references(wh: Warehouse) -> DataFrame:
+
+def references(wh: Warehouse, found: DataFrame | None = None) -> DataFrame:
+    """Rows whose surrogate key finds no parent row."""
     frames = []
-    for child, col, parent, pcol in REFERENCES:
-        name = f"{child}.{col} -> {parent}" + (f".{pcol}" if pcol != col else "")
-        keys = wh.read(parent).select(F.col(pcol).alias("_p")).distinct()
+    for child, col, parent, pcol in DIMENSION_REFERENCES:
         orphans = (wh.read(child).filter(F.col(col).isNotNull())
-                   .join(keys, F.col(col) == F.col("_p"), "left_anti"))
+                   .join(wh.read(parent).select(F.col(pcol).alias("_p")), F.col(col) == F.col("_p"), "left_anti"))
         frames.append(orphans.agg(F.count(F.lit(1)).alias("violations")).select(
-            F.lit(name).alias("check"), F.lit(child).alias("table_name"), "violations"))
-    return _union(frames)
+            F.lit(f"{child}.{col} -> {parent}").alias("check"), F.lit(child).alias("table_name"), "violations"))
+    names = {}
+    for child, col in FACT_REFERENCES:
+        parent, pcol = FACT_KEYS[child][col]
+        names[f"{child}.{col}"] = f"{child}.{col} -> {parent}" + (f".{pcol}" if pcol != col else "")
+    key = F.concat_ws(".", "table_name", "column")
+    facts = (found if found is not None else fact_checks(wh)).filter(key.isin(*names))
+    return _union([*frames, _per_column(facts, "missing", F.element_at(
+        F.create_map(*[F.lit(x) for pair in names.items() for x in pair]), key))])
 
 
 # Child versions that must lie inside their parent version.
@@ -186,35 +246,10 @@ def version_containment(wh: Warehouse) -> DataFrame:
     return _union(frames)
 
 
-# Dimension of each surrogate key column.
-KEY_DIMS = {"sk_accountid": "dimaccount", "sk_customerid": "dimcustomer", "sk_securityid": "dimsecurity",
-            "sk_companyid": "dimcompany", "sk_brokerid": "dimbroker"}
-
-# Facts whose keys must be valid on their own date: (table, date key, keys, start bound only).
-TEMPORAL = [
-    ("dimtrade", "sk_createdateid", ["sk_accountid", "sk_customerid", "sk_securityid", "sk_companyid", "sk_brokerid"], False),
-    ("factcashbalances", "sk_dateid", ["sk_accountid", "sk_customerid"], False),
-    ("factholdings", "sk_dateid", ["sk_accountid", "sk_customerid", "sk_securityid"], True),
-    ("factwatches", "sk_dateid_dateplaced", ["sk_customerid", "sk_securityid"], False),
-    ("factmarkethistory", "sk_dateid", ["sk_securityid", "sk_companyid"], False),
-]
-
-
-def temporal_references(wh: Warehouse) -> DataFrame:
-    frames = []
-    for table, day_col, keys, start_only in TEMPORAL:
-        fact = wh.read(table).withColumn("_day", key_to_date(F.col(day_col)))
-        checks = []
-        for k in keys:
-            d = wh.read(KEY_DIMS[k]).select(F.col(k).alias(f"_{k}"), F.col("effectivedate").alias(f"_{k}_e"),
-                                            F.col("enddate").alias(f"_{k}_n"))
-            fact = fact.join(d, F.col(k) == F.col(f"_{k}"), "left")
-            bad = F.col(f"_{k}").isNull() | (F.col(f"_{k}_e") > F.col("_day"))
-            if not start_only:
-                bad = bad | (F.col(f"_{k}_n") < F.col("_day"))
-            checks.append((f"{table}.{k}", F.col(k).isNotNull() & bad))
-        frames.append(_counts(fact, table, checks))
-    return _union(frames)
+def temporal_references(wh: Warehouse, found: DataFrame | None = None) -> DataFrame:
+    """Fact keys pointing to versions not valid on the fact's own date."""
+    return _per_column(found if found is not None else fact_checks(wh), "out of date",
+                       F.concat_ws(".", "table_name", "column"))
 
 
 def row_invariants(wh: Warehouse) -> DataFrame:
@@ -269,113 +304,117 @@ def status_cascade(wh: Warehouse) -> DataFrame:
         F.lit("inactive customer accounts").alias("check"), F.lit("dimaccount").alias("table_name"), "violations")
 
 
-# Foreign keys of each fact table: column -> (parent table, parent column).
-FACT_KEYS = {
-    "dimtrade": {"sk_accountid": ("dimaccount", "sk_accountid"), "sk_customerid": ("dimcustomer", "sk_customerid"),
-                 "sk_securityid": ("dimsecurity", "sk_securityid"), "sk_companyid": ("dimcompany", "sk_companyid"),
-                 "sk_brokerid": ("dimbroker", "sk_brokerid"), "sk_createdateid": ("dimdate", "sk_dateid"),
-                 "sk_closedateid": ("dimdate", "sk_dateid")},
-    "factcashbalances": {"sk_accountid": ("dimaccount", "sk_accountid"),
-                         "sk_customerid": ("dimcustomer", "sk_customerid"), "sk_dateid": ("dimdate", "sk_dateid")},
-    "factholdings": {"currenttradeid": ("dimtrade", "tradeid"), "sk_customerid": ("dimcustomer", "sk_customerid"),
-                     "sk_accountid": ("dimaccount", "sk_accountid"), "sk_securityid": ("dimsecurity", "sk_securityid"),
-                     "sk_companyid": ("dimcompany", "sk_companyid"), "sk_dateid": ("dimdate", "sk_dateid")},
-    "factmarkethistory": {"sk_securityid": ("dimsecurity", "sk_securityid"),
-                          "sk_companyid": ("dimcompany", "sk_companyid"), "sk_dateid": ("dimdate", "sk_dateid"),
-                          "sk_fiftytwoweekhighdate": ("dimdate", "sk_dateid"),
-                          "sk_fiftytwoweeklowdate": ("dimdate", "sk_dateid")},
-    "factwatches": {"sk_customerid": ("dimcustomer", "sk_customerid"), "sk_securityid": ("dimsecurity", "sk_securityid"),
-                    "sk_dateid_dateplaced": ("dimdate", "sk_dateid"), "sk_dateid_dateremoved": ("dimdate", "sk_dateid")},
-}
-
-
-def joined_counts(wh: Warehouse) -> DataFrame:
-    frames = []
-    for table, fks in FACT_KEYS.items():
-        fact = wh.read(table)
-        miss = []
-        for i, (col, (parent, pcol)) in enumerate(fks.items()):
-            keys = wh.read(parent).select(F.col(pcol).alias(f"_k{i}")).distinct().withColumn(f"_h{i}", F.lit(True))
-            fact = fact.join(keys, F.col(col) == F.col(f"_k{i}"), "left")
-            miss.append(F.col(col).isNotNull() & F.col(f"_h{i}").isNull())
-        bad = reduce(lambda a, b: a | b, miss)
-        frames.append(fact.groupBy(F.col("batchid").cast("int").alias("batchid"))
-                      .agg(F.count_if(bad).cast("bigint").alias("violations"))
-                      .select(F.lit(table).alias("table_name"), "batchid", "violations"))
-    return _union(frames)
+def joined_counts(wh: Warehouse, found: DataFrame | None = None) -> DataFrame:
+    """Fact rows per batch that a join with all dimensions would lose."""
+    return (found if found is not None else fact_checks(wh)).filter(F.col("kind") == "joined").select(
+        "table_name", "batchid", "violations")
 
 
 def validation_log(wh: Warehouse) -> DataFrame:
     """Row counts written to the message log: (table_name, metric, batchid, rowcount)."""
-    m = wh.read("dimessages").filter(F.col("messagetype") == "Validation")
-    return m.select(F.col("messagesource").alias("table_name"), F.col("messagetext").alias("metric"),
-                    F.col("batchid").cast("int"), F.col("messagedata").cast("bigint").alias("rowcount"))
+    names = {s: t for s, t in LOGGED_TABLES.items() if t in COUNTED_TABLES}
+    table = F.element_at(F.create_map(*[F.lit(x) for pair in names.items() for x in pair]), F.col("messagesource"))
+    m = wh.read("dimessages").filter((F.col("messagetype") == "Validation") & F.col("messagesource").isin(*names)
+                                     & (F.col("messagetext") != "Row count joined"))
+    return m.select(F.when(F.col("messagetext") == "Row count", table).alias("table_name"),
+                    F.col("messagetext").alias("metric"), F.col("batchid").cast("int"),
+                    F.col("messagedata").cast("bigint").alias("rowcount"))
+
 
+# Message sources whose alerts a batch may log.
+ALERT_SOURCES = ["DimCompany", "DimCustomer", "DimTrade", "FactMarketHistory"]
 
-def log_completeness(wh: Warehouse, batches: int = 3) -> DataFrame:
-    """Per batch: validation rows, phase-complete record and alert sources present; batch 0 all zero."""
+
+def log_completeness(wh: Warehouse) -> DataFrame:
+    """What each batch's log and control totals lack, by kind.
+
+    Checks every table's row count, the phase-complete record (one, the last
+    message), the visibility readings, unknown alert sources, zero counts
+    before the first batch, and a control total for every data set.
+    """
     m = wh.read("dimessages")
+    kind, text = F.col("messagetype"), F.col("messagetext")
+    counts = (kind == "Validation") & (text == "Row count")
     per = m.groupBy("batchid").agg(
-        F.count_if(F.col("messagetype") == "Validation").alias("validation_rows"),
-        F.count_if(F.col("messagetype") == "PCR").alias("pcr_rows"),
-        F.count_distinct(F.when(F.col("messagetype") == "Alert", F.col("messagesource"))).alias("alert_sources"),
-        F.count_if((F.col("messagetype") == "Validation") & (F.col("messagedata") != "0")).alias("nonzero"))
-    expected = len(COUNTED_TABLES) + 2
-    return per.select(
-        F.lit("log completeness").alias("check"), F.lit("dimessages").alias("table_name"), "batchid",
-        (F.when(F.col("validation_rows") != expected, 1).otherwise(0)
-         + F.when(F.col("pcr_rows") != 1, 1).otherwise(0)
-         + F.when((F.col("batchid") == 0) & (F.col("nonzero") > 0), 1).otherwise(0)).cast("bigint").alias("violations"),
-        "validation_rows", "pcr_rows", "alert_sources")
+        F.count_distinct(F.when(counts, F.col("messagesource"))).alias("counted"),
+        F.count_if(kind == "PCR").alias("records"),
+        F.max(F.when(kind == "PCR", F.col("messagedateandtime"))).alias("finished"),
+        F.max("messagedateandtime").alias("latest"),
+        F.count_if((kind == "Validation") & text.startswith("Row count")).alias("validated"),
+        F.count_if(kind == "Visibility_1").alias("visible"),
+        F.count_if((kind == "Alert") & ~F.col("messagesource").isin(*ALERT_SOURCES)).alias("strangers"),
+        F.count_if((kind == "Validation") & (F.col("messagedata") != "0")).alias("nonzero"))
+    checks = {
+        "tables counted": F.lit(len(LOGGED_TABLES)) - F.col("counted"),
+        "phase-complete record": F.abs(F.col("records") - 1) + (F.col("finished") < F.col("latest")).cast("int"),
+        "visibility readings": F.abs(F.col("validated") - F.col("visible")),
+        "alert sources": F.col("strangers"),
+        "zero before the first batch": F.when(F.col("batchid") == 0, F.col("nonzero")).otherwise(0),
+    }
+    logged = per.select(F.col("batchid").cast("int").alias("batchid"), F.inline(F.array(*[
+        F.struct(F.lit(name).alias("check"), F.coalesce(rule.cast("bigint"), F.lit(1)).alias("violations"))
+        for name, rule in checks.items()])))
+    stated = wh.read("audit").agg(F.collect_set("dataset").alias("have")).select(
+        F.lit(None).cast("int").alias("batchid"), F.lit("control data sets").alias("check"),
+        F.size(F.array_except(F.array(*map(F.lit, DATASETS)), "have")).cast("bigint").alias("violations"))
+    return logged.unionByName(stated).select("check", F.lit("dimessages").alias("table_name"), "batchid", "violations")
 
 
 def counts_monotonic(wh: Warehouse) -> DataFrame:
-    """Validation counts that fall from one batch to the next."""
-    v = validation_log(wh).filter(F.col("metric") == "Row count")
-    w = Window.partitionBy("table_name").orderBy("batchid")
-    falls = v.withColumn("_prev", F.lag("rowcount").over(w)).filter(F.col("rowcount") < F.col("_prev"))
-    tables = v.select("table_name").distinct()
-    return (tables.join(falls.groupBy("table_name").agg(F.count(F.lit(1)).alias("violations")), "table_name", "left")
-            .select(F.lit("counts never fall").alias("check"), "table_name",
-                    F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations")))
+    """Logged row counts that fall from one reading to the next."""
+    v = wh.read("dimessages").filter(F.col("messagetext") == "Row count")
+    reading = F.struct("batchid", (F.col("messagetype") != "Validation").alias("later"))
+    w = Window.partitionBy("messagesource").orderBy(reading)
+    count = F.col("messagedata").cast("bigint")
+    falls = v.withColumn("_fell", count < F.lag(count).over(w)).groupBy("messagesource").agg(
+        F.count_if("_fell").cast("bigint").alias("violations"))
+    return falls.select(F.lit("counts never fall").alias("check"), F.lower("messagesource").alias("table_name"),
+                        "violations")
+
+
+def control_total_equations(wh: Warehouse) -> DataFrame:
+    """Warehouse and alert counts against the sender's control totals, per equation and batch."""
+    found = measures(wh.read("dimessages"), {t: wh.read(t) for t in ("dimcustomer", "dimaccount")}, wh.read("dimtrade"))
+    batches = sorted({b for name, b in found if name == "count of DimTrade" and b > 0})
+    rows = check_equations(found, stated_totals(wh.read("audit")), batches)
+    return wh.spark.createDataFrame(rows, "equation string, batchid int, actual bigint, expected bigint, ok boolean")
 
 
 def control_totals(wh: Warehouse) -> DataFrame:
-    """Logged warehouse counts against the control totals stored in ``audit``."""
-    return check_control_totals(wh.read("dimessages"), wh.read("dimtrade"), wh.read("audit")).select(
-        "check", F.lit("audit").alias("table_name"), "batchid", "expected", "actual", "comparison", "violations")
+    """The control-total equations as audit checks."""
+    return control_total_equations(wh).select(
+        F.col("equation").alias("check"), F.lit("audit").alias("table_name"), "batchid", "expected", "actual",
+        (~F.col("ok")).cast("bigint").alias("violations"))
+
+
+# Control attributes of the alert counts.
+ALERT_ATTRIBUTES = {"C_DOB_TO": "DOB out of range", "C_TIER_INV": "Invalid customer tier",
+                    "T_InvalidCommision": "Invalid trade commission", "T_InvalidCharge": "Invalid trade fee"}
 
 
 def alert_counts(wh: Warehouse) -> DataFrame:
-    """Alerts logged per batch against the rule breaks counted directly from the loaded rows."""
-    m = wh.read("dimessages").filter(F.col("messagetype") == "Alert")
-    logged = m.groupBy(F.col("batchid").cast("int").alias("batchid"), "messagetext").agg(F.count(F.lit(1)).alias("logged"))
-    trades = wh.store.read("dimtrade")
-    value = F.col("tradeprice") * F.col("quantity")
-    expected = _union([
-        trades.groupBy(F.col("load_batch").alias("batchid")).agg(F.count_if(F.col("commission") > value).alias("n"))
-        .select("batchid", F.lit("Invalid trade commission").alias("messagetext"), "n"),
-        trades.groupBy(F.col("load_batch").alias("batchid")).agg(F.count_if(F.col("fee") > value).alias("n"))
-        .select("batchid", F.lit("Invalid trade fee").alias("messagetext"), "n"),
-    ])
-    j = expected.join(logged, ["batchid", "messagetext"], "left")
-    return j.select(F.col("messagetext").alias("check"), F.lit("dimessages").alias("table_name"), "batchid",
-                    F.col("n").alias("expected"), F.coalesce(F.col("logged"), F.lit(0)).alias("logged"),
-                    F.when(F.col("n") == F.coalesce(F.col("logged"), F.lit(0)), 0).otherwise(1).cast("bigint")
-                    .alias("violations"))
+    """Birth-date, tier, commission and fee alerts against their control totals."""
+    return (control_totals(wh).filter(F.col("check").isin(*ALERT_ATTRIBUTES))
+            .withColumn("check", F.element_at(F.create_map(*[F.lit(x) for p in ALERT_ATTRIBUTES.items() for x in p]),
+                                              F.col("check"))))
 
 
 def audit_report(wh: Warehouse) -> DataFrame:
     """Every check as one line with its result, plus the number of checks that passed."""
+    path = scratch_path(wh.spark, "fact-checks")
+    fact_checks(wh).write.parquet(path)
+    found = wh.spark.read.parquet(path)
     plain = _union([f(wh) for f in (unique_keys, company_name_dependency, scd_dimensions, batch_windows, domains,
-                                     formats, references, version_containment, temporal_references,
-                                     row_invariants, segments, enrichment, status_cascade, counts_monotonic)])
+                                    formats, version_containment, row_invariants, segments, enrichment,
+                                    status_cascade, counts_monotonic)] + [references(wh, found), temporal_references(wh, found)])
     plain = plain.withColumn("batchid", F.lit(None).cast("int"))
+    last = max(wh.feeds.batches)
+    covered = batch_coverage(wh).select(
+        F.lit("batch coverage").alias("check"), "table_name", "max_batch",
+        (F.col("max_batch") > last).cast("bigint").alias("violations")).withColumnRenamed("max_batch", "batchid")
     per_batch = _union([
-        joined_counts(wh).select(F.lit("joined count").alias("check"), "table_name", "batchid", "violations"),
-        log_completeness(wh).select("check", "table_name", F.col("batchid").cast("int"), "violations"),
-        control_totals(wh).select("check", "table_name", "batchid", "violations"),
-        alert_counts(wh).select("check", "table_name", "batchid", "violations"),
+        joined_counts(wh, found).select(F.lit("joined count").alias("check"), "table_name", "batchid", "violations"),
+        log_completeness(wh), covered, control_totals(wh).select("check", "table_name", "batchid", "violations"),
     ])
     rows = plain.unionByName(per_batch).withColumn(
         "result", F.when(F.col("violations") == 0, F.lit("OK")).otherwise(F.lit("Not OK")))
