@@ -13,30 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.temporal import resolve_alternate_key
-from strata.plans import audit, dimensions as dims, facts, reports
+from strata.plans import audit, dimensions as dims, facts, positions, reports
 from strata.plans.warehouse import StepStop, Warehouse
-from strata.session import checkpoint_root
+from strata.session import checkpoint_root, code_tag, path_slug
 from strata.sources import contracts, finwire
 from strata.sources.actions import flatten_actions
-from strata.sources.feeds import Feeds
+from strata.sources.feeds import Feeds, digest, files_under
+from strata.streaming import jobs
 
 MESSAGE_COLUMNS = ["messagedateandtime", "batchid", "messagesource", "messagetext", "messagetype", "messagedata"]
 
 
-def _wh(spark: SparkSession, folder: str, through: int) -> Warehouse:
-    wh = Warehouse.for_folder(spark, folder)
-    wh.historical_load()
-    for b in range(2, through + 1):
-        wh.apply_change_batch(b)
-    return wh
+def _history(spark: SparkSession, folder: str) -> Warehouse:
+    return Warehouse.for_folder(spark, folder).build(1)
 
 
-def _history(spark, folder) -> Warehouse:
-    return _wh(spark, folder, 1)
-
-
-def _final(spark, folder) -> Warehouse:
-    return _wh(spark, folder, 3)
+def _final(spark: SparkSession, folder: str) -> Warehouse:
+    """The warehouse after the last delivered batch."""
+    return Warehouse.for_folder(spark, folder).build()
 
 
 def _alerts(wh: Warehouse, source: str, as_of: int = 1) -> DataFrame:
@@ -321,9 +315,12 @@ def reflag_prospect_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Validation counts per table and batch, as written to the message log."""
-    return audit.validation_log(_final(spark, folder)).select(
-        "table_name", "metric", "batchid", "rowcount").withColumn(
-        "table_name", F.when(F.col("metric") == "Row count", F.col("table_name")))
+    return audit.validation_log(_final(spark, folder))
+
+
+def message_log(spark: SparkSession, folder: str) -> DataFrame:
+    """All alerts, validation counts, visibility readings and phase-complete records."""
+    return _final(spark, folder).read("dimessages").select(*MESSAGE_COLUMNS)
 
 
 def rerun_batch_idempotent(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,12 +332,12 @@ def rerun_batch_idempotent(spark: SparkSession, folder: str) -> DataFrame:
     """
     whole = _final(spark, folder)
     root = f"{checkpoint_root(spark)}/strata-restart/{uuid.uuid4().hex}"
-    stopped = Warehouse.for_folder(spark, folder, root=root).stop_after("dimtrade", 3)
+    stopped = Warehouse.for_folder(spark, folder, root=root).stop_after("dimtrade", max(whole.feeds.batches))
     try:
-        stopped.build(3)
+        stopped.build()
     except StepStop:
         pass
-    resumed = Warehouse.for_folder(spark, folder, root=root).build(3)
+    resumed = Warehouse.for_folder(spark, folder, root=root).build()
     a = whole.fingerprints().withColumnsRenamed({"rows": "rows_uninterrupted", "fingerprint": "hash_uninterrupted"})
     b = resumed.fingerprints().withColumnsRenamed({"rows": "rows_restarted", "fingerprint": "hash_restarted"})
     return a.join(b, "table_name", "full").withColumn(
@@ -378,6 +375,69 @@ def trade_volume_by_tier_month(spark: SparkSession, folder: str) -> DataFrame:
                  F.sum(F.col("tradeprice") * F.col("quantity")).cast("decimal(20,2)").alias("value")))
 
 
+def account_month_end_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Cash and shares of every account at each month end of the history."""
+    wh = _final(spark, folder)
+    first, last = wh.feeds.windows[1]
+    done = wh.read("dimtrade").filter(F.col("status") == "Completed")
+    tables = [wh.feeds.table(t) for t in ("cash_transactions", "holding_history", "trades", "daily_market")]
+    return positions.month_end_values(*tables[:3], done, tables[3], first, last)
+
+
+def yearly_realized_gains(spark: SparkSession, folder: str) -> DataFrame:
+    """Realized gains and tax per customer and year, earliest bought shares sold first."""
+    wh = _final(spark, folder)
+    return positions.realized_gains(wh.read("factholdings"), wh.read("dimcustomer"), wh.read("taxrate"))
+
+
+def settlement_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed cash trades whose settlement the cash feed lacks."""
+    feeds = Feeds(spark, folder)
+    return reports.settlement_breaks(feeds.table("trades"), feeds.table("cash_transactions"))
+
+
+def unlisted_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes in the feeds that their code list lacks."""
+    return reports.unlisted_codes(Feeds(spark, folder))
+
+
+# -- streams ---------------------------------------------------------------------
+
+def _stream(spark: SparkSession, folder: str, feed: str, job) -> DataFrame:
+    """Run a streaming job over a feed as delivered; a later call takes up where it stopped.
+
+    A feed that is one file is replaced as a whole, so its state belongs to
+    that file; a folder of files grows, and its state is kept.
+    """
+    source = f"{folder.rstrip('/')}/{feed}.parquet"
+    files = files_under(spark, source)
+    version = digest(files)[:12] if len(files) == 1 else "growing"
+    base = spark.conf.get("spark.strata.streamRoot", None) or f"{checkpoint_root(spark)}/strata-streams/{code_tag()}"
+    return job(spark, source, f"{base}/{path_slug(folder)}/{job.__name__}-{version}")
+
+
+def stream_trade_upserts(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest state of every trade, from the trade feed as a stream."""
+    return _stream(spark, folder, "trades", jobs.trade_upserts)
+
+
+def stream_cash_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Balances per account and day, from the cash feed as a stream."""
+    return _stream(spark, folder, "cash_transactions", jobs.cash_balances)
+
+
+def stream_watch_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Watches with their removals, from the watch feed as a stream."""
+    return _stream(spark, folder, "watch_history", jobs.watch_intervals)
+
+
+def stream_market_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    """52-week extremes per symbol and day, from the daily bars as a stream."""
+    return _stream(spark, folder, "daily_market", jobs.market_extremes)
+
+
+# -- audit -----------------------------------------------------------------------
+
 def audit_unique_keys(spark, folder):
     """Duplicate keys per warehouse table."""
     return audit.unique_keys(_final(spark, folder))
@@ -454,22 +514,27 @@ def audit_joined_counts(spark, folder):
 
 
 def audit_control_totals(spark, folder):
-    """Warehouse counts against totals counted from the feeds."""
+    """The control-total equations as audit checks."""
     return audit.control_totals(_final(spark, folder))
 
 
+def control_total_equations(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse and alert counts against the sender's control totals, per equation and batch."""
+    return audit.control_total_equations(_final(spark, folder))
+
+
 def audit_alert_counts(spark, folder):
-    """Logged trade alerts against rule breaks counted from the loaded trades."""
+    """Birth-date, tier, commission and fee alerts against their control totals."""
     return audit.alert_counts(_final(spark, folder))
 
 
 def audit_log_completeness(spark, folder):
-    """Validation rows, phase-complete records and alert sources per batch."""
+    """What each batch's log and the control totals lack."""
     return audit.log_completeness(_final(spark, folder))
 
 
 def audit_counts_monotonic(spark, folder):
-    """Logged row counts that fall between batches."""
+    """Logged row counts that fall from one reading to the next."""
     return audit.counts_monotonic(_final(spark, folder))
 
 
