@@ -411,7 +411,10 @@ def _stream(spark: SparkSession, folder: str, feed: str, job) -> DataFrame:
     """
     source = f"{folder.rstrip('/')}/{feed}.parquet"
     files = files_under(spark, source)
-    version = digest(files)[:12] if len(files) == 1 else "growing"
+    version = "growing"
+    if len(files) == 1:
+        # Spark streams from folders and patterns; this pattern names the one file.
+        source, version = source[:-1] + "[t]", digest(files)[:12]
     base = spark.conf.get("spark.strata.streamRoot", None) or f"{checkpoint_root(spark)}/strata-streams/{code_tag()}"
     return job(spark, source, f"{base}/{path_slug(folder)}/{job.__name__}-{version}")
 
