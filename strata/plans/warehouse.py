@@ -349,7 +349,9 @@ class Warehouse:
                         "FactWatches": ("Inactive watches", F.col("sk_dateid_dateremoved").isNotNull())}
             frames += [self.read(LOGGED_TABLES[s], batch).agg(F.count_if(rule).alias("n"))
                        .select(F.lit(s).alias("s"), F.lit(text).alias("t"), "n") for s, (text, rule) in inactive.items()]
-            found = {(r["s"], r["t"]): r["n"] for r in reduce(DataFrame.unionByName, frames).collect()}
+            # Many small counts, run side by side; one plan of them all would take longer to make than to run.
+            with ThreadPoolExecutor(8) as pool:
+                found = {(r["s"], r["t"]): r["n"] for r in pool.map(DataFrame.first, frames)}
             # Earlier rows have been checked by their own batches; what they lacked is in the log.
             log = self.store.read("dimessages", batch - 1).filter(
                 (F.col("batchid") == batch - 1) & F.col("messagetext").startswith("Row count")
@@ -532,13 +534,14 @@ def update_accounts(changes: DataFrame, stored: DataFrame, customers: DataFrame,
 
     ``size`` bounds the number of changed accounts and customers, if known.
     """
+    # The batch's own small tables are counted before they are joined, so they are kept meanwhile.
     last = latest_per_key(changes, ["ca_id"], [F.col("cdc_dsn").desc()])
     reversioned = customers.filter(F.col("batchid") == batch).select("customerid")
-    owned = restrict(customers, reversioned, ["customerid"], size=size).select("sk_customerid")
+    owned = restrict(customers, reversioned, ["customerid"], size=size).select("sk_customerid").persist()
     open_accounts = stored.filter(F.col("iscurrent"))
     by_owner = restrict(open_accounts, owned, ["sk_customerid"]).select("accountid")
-    touched = last.select(F.col("ca_id").alias("accountid")).unionByName(by_owner).distinct()
-    cur = restrict(open_accounts, touched, ["accountid"])
+    touched = last.select(F.col("ca_id").alias("accountid")).unionByName(by_owner).distinct().persist()
+    cur = restrict(open_accounts, touched, ["accountid"]).persist()
     cust_ids = restrict(customers, cur, ["sk_customerid"]).select("sk_customerid", F.col("customerid").alias("_owner"))
     cur = (cur.join(cust_ids, "sk_customerid", "left")
            .join(brokers.select("sk_brokerid", F.col("brokerid").alias("_broker")), "sk_brokerid", "left"))
