@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ from strata.operators.versions import latest_per_key
 from strata.plans import dimensions as dims
 from strata.plans import facts
 from strata.plans.lookups import load_lookups
-from strata.session import checkpoint_root, code_tag, path_slug
+from strata.session import checkpoint_root, code_tag, path_slug, staged
 from strata.sources import finwire
 from strata.sources.contracts import staged_rows
 from strata.sources.feeds import CONTROL_SCHEMA, FEEDS, HISTORY_ONLY, Feeds
@@ -321,45 +321,57 @@ class Warehouse:
             flagged = flagged.exceptAll(stored.select(*cols))
         self.store.write(flagged, "prospect", batch)
 
-    def _unmatched(self, table: str, batch: int) -> DataFrame:
+    def _added(self, table: str, batch: int) -> int:
+        """How many rows a batch added to a table; one that replaces an earlier row of its key adds none."""
+        key, written = TABLE_KEYS.get(table), self.store.rows_written(table, batch)
+        if batch == 1 or not key or not written:
+            return self.store.read(table, only=batch).count() if written else 0
+        mine = self.store.read(table, only=batch).select(*key)
+        known = restrict(self.store.read(table, batch - 1).select(*key), mine, key, size=written)
+        keys = mine.withColumn("_known", F.lit(False)).unionByName(known.withColumn("_known", F.lit(True)))
+        return keys.groupBy(*key).agg(F.max("_known").alias("_known")).filter(~F.col("_known")).count()
+
+    def _unmatched(self, table: str, batch: int) -> int:
         """How many rows that the batch wrote have a key without a row in its table."""
         rows, size = self.store.read(table, only=batch), self.store.rows_written(table, batch)
         missing = []
         for i, (column, (parent, key)) in enumerate(FACT_KEYS[table].items()):
-            # The parent is cut down to this batch's keys first, which needs no shuffle of it.
-            wanted = rows.select(F.col(column).alias(key))
-            found = restrict(self.read(parent, batch).select(key), wanted, [key], size=size) if batch > 1 \
-                else self.read(parent, batch).select(key)
+            # A replaced row has the same key as the one in its place, so all stored rows will do.
+            found = self.store.read(parent, batch).select(key)
+            if batch > 1:
+                # The parent is cut down to this batch's keys first, which needs no shuffle of it.
+                found = restrict(found, rows.select(F.col(column).alias(key)), [key], size=size).distinct()
             rows = rows.join(found.select(F.col(key).alias(f"_k{i}")), F.col(column) == F.col(f"_k{i}"), "left")
             missing.append(F.col(column).isNotNull() & F.col(f"_k{i}").isNull())
-        return rows.agg(F.count_if(reduce(lambda a, b: a | b, missing)).alias("n"))
+        return rows.filter(reduce(lambda a, b: a | b, missing)).count()
 
     def _validation(self, batch: int) -> None:
-        """Append the batch's counts, visibility readings and, last, its phase-complete record."""
+        """Append the batch's counts, visibility readings and, last, its phase-complete record.
+
+        Row counts continue those of the batch before, so only the batch's own rows are counted.
+        """
         w, joined = self.store, {s: t for s, t in LOGGED_TABLES.items() if s.startswith("Fact")}
         if batch == 0:
             counts = [(t, "Row count", 0) for t in LOGGED_TABLES] + [(t, "Row count joined", 0) for t in joined]
             counts += [("DimCustomer", "Inactive customers", 0), ("FactWatches", "Inactive watches", 0)]
         else:
-            frames = [self.read(t, batch).agg(F.count(F.lit(1)).alias("n"))
-                      .select(F.lit(s).alias("s"), F.lit("Row count").alias("t"), "n") for s, t in LOGGED_TABLES.items()]
-            frames += [self._unmatched(t, batch).select(F.lit(s).alias("s"), F.lit("unmatched").alias("t"), "n")
-                       for s, t in joined.items()]
             inactive = {"DimCustomer": ("Inactive customers", F.col("iscurrent") & (F.col("status") == "Inactive")),
                         "FactWatches": ("Inactive watches", F.col("sk_dateid_dateremoved").isNotNull())}
-            frames += [self.read(LOGGED_TABLES[s], batch).agg(F.count_if(rule).alias("n"))
-                       .select(F.lit(s).alias("s"), F.lit(text).alias("t"), "n") for s, (text, rule) in inactive.items()]
+            jobs = {(s, "Row count"): partial(self._added, t, batch) for s, t in LOGGED_TABLES.items()}
+            jobs |= {(s, "Row count joined"): partial(self._unmatched, t, batch) for s, t in joined.items()}
+            jobs |= {(s, text): self.read(LOGGED_TABLES[s], batch).filter(rule).count
+                     for s, (text, rule) in inactive.items()}
             # Many small counts, run side by side; one plan of them all would take longer to make than to run.
             with ThreadPoolExecutor(8) as pool:
-                found = {(r["s"], r["t"]): r["n"] for r in pool.map(DataFrame.first, frames)}
-            # Earlier rows have been checked by their own batches; what they lacked is in the log.
-            log = self.store.read("dimessages", batch - 1).filter(
-                (F.col("batchid") == batch - 1) & F.col("messagetext").startswith("Row count")
-                & (F.col("messagetype") == "Validation")).collect()
+                found = dict(zip(jobs, pool.map(lambda job: job(), jobs.values())))
+            log = w.read("dimessages", only=batch - 1).filter(
+                F.col("messagetext").startswith("Row count") & (F.col("messagetype") == "Validation")).collect()
             before = {(r["messagesource"], r["messagetext"]): int(r["messagedata"]) for r in log}
+            for s in LOGGED_TABLES:
+                found[s, "Row count"] += before[s, "Row count"]
             for s in joined:
-                lacked = before.get((s, "Row count"), 0) - before.get((s, "Row count joined"), 0)
-                found[s, "Row count joined"] = found[s, "Row count"] - found.pop((s, "unmatched")) - lacked
+                lacked = before[s, "Row count"] - before[s, "Row count joined"]
+                found[s, "Row count joined"] = found[s, "Row count"] - found[s, "Row count joined"] - lacked
             counts = [(s, t, n) for (s, t), n in found.items()]
         rows = self.spark.createDataFrame([(s, t, "Validation", str(n)) for s, t, n in counts]
                                           + [(s, t, "Visibility_1", str(n)) for s, t, n in counts if "Row count" in t],
@@ -405,6 +417,11 @@ class Warehouse:
         self._run("factwatches", b, lambda: self._update_watches(b))
         self._run("factmarkethistory", b, lambda: self._update_market(b))
         self._run("prospect", b, lambda: self._prospects(b))
+
+        def bases():
+            for table, key in TABLE_KEYS.items():
+                self.store.merge_base(table, key, b)
+        self._run("bases", b, bases)
         self._run("validation", b, lambda: self._validation(b))
 
     def rerun_batch(self, batch: int) -> None:
@@ -534,14 +551,14 @@ def update_accounts(changes: DataFrame, stored: DataFrame, customers: DataFrame,
 
     ``size`` bounds the number of changed accounts and customers, if known.
     """
-    # The batch's own small tables are counted before they are joined, so they are kept meanwhile.
+    # The batch's own small tables are used several times each, so they are staged.
     last = latest_per_key(changes, ["ca_id"], [F.col("cdc_dsn").desc()])
     reversioned = customers.filter(F.col("batchid") == batch).select("customerid")
-    owned = restrict(customers, reversioned, ["customerid"], size=size).select("sk_customerid").persist()
+    owned = staged(restrict(customers, reversioned, ["customerid"], size=size).select("sk_customerid"), "owners")
     open_accounts = stored.filter(F.col("iscurrent"))
     by_owner = restrict(open_accounts, owned, ["sk_customerid"]).select("accountid")
-    touched = last.select(F.col("ca_id").alias("accountid")).unionByName(by_owner).distinct().persist()
-    cur = restrict(open_accounts, touched, ["accountid"]).persist()
+    touched = staged(last.select(F.col("ca_id").alias("accountid")).unionByName(by_owner).distinct(), "accounts")
+    cur = staged(restrict(open_accounts, touched, ["accountid"]), "open-accounts")
     cust_ids = restrict(customers, cur, ["sk_customerid"]).select("sk_customerid", F.col("customerid").alias("_owner"))
     cur = (cur.join(cust_ids, "sk_customerid", "left")
            .join(brokers.select("sk_brokerid", F.col("brokerid").alias("_broker")), "sk_brokerid", "left"))
@@ -559,6 +576,7 @@ def update_accounts(changes: DataFrame, stored: DataFrame, customers: DataFrame,
         F.when(has_change, F.col("ca_b_id")).otherwise(F.col("_broker")).alias("brokerid"),
         F.when(has_change, cleanse.decode(F.col("ca_st_id"), cleanse.STATUS_NAMES))
         .otherwise(F.col("_status")).alias("status"))
+    values = staged(values, "account-changes")
     owners = restrict(customers.filter(F.col("iscurrent")), values.select(F.col("owner").alias("customerid")),
                       ["customerid"]).select(F.col("customerid").alias("owner"), "sk_customerid",
                                              F.col("status").alias("_cstatus"))
@@ -566,6 +584,7 @@ def update_accounts(changes: DataFrame, stored: DataFrame, customers: DataFrame,
         brokers.filter(F.col("iscurrent")).select("brokerid", "sk_brokerid"), "brokerid", "left")
     values = values.withColumn("status", F.when(F.col("_cstatus") == "Inactive", F.lit("Inactive"))
                                .otherwise(F.col("status")))
+    values = staged(values, "account-values")
     ok = F.col("sk_brokerid").isNotNull() & F.col("sk_customerid").isNotNull()
     new = values.filter(ok).select(
         F.col("ca_id").alias("accountid"), "sk_brokerid", "sk_customerid", "status", "accountdesc", "taxstatus",

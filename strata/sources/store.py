@@ -15,7 +15,8 @@ that hides what they published; they are then loaded again.
 
 Readers see, per (table, batch, step), the last published folder.  Tables whose
 rows change between batches are read as the newest row per key, where a later
-load batch supersedes an earlier one.
+load batch supersedes an earlier one.  Once the later batches have grown to a
+share of such a table, its newest rows are written together as a merged base.
 """
 
 from __future__ import annotations
@@ -25,9 +26,13 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.operators.keyed import restrict
 
+#: Ending of the table that holds another one's merged base.
+MERGED = "_merged"
+
 
 class TableStore:
     """Parquet tables under ``root`` with an append-only commit log."""
@@ -38,6 +43,7 @@ class TableStore:
         self._published: dict[tuple[str, int, str], str] | None = None
         self._frames: dict[tuple, DataFrame] = {}
         self._rows: dict[tuple[str, int, str], int] = {}
+        self._schemas: dict[str, StructType] = {}
 
     # -- commit log -------------------------------------------------------
     def _commit_dir(self):
@@ -63,16 +69,22 @@ class TableStore:
                 if table == "_withdrawn":
                     latest = {k: v for k, v in latest.items() if k[1] < batch}
                 else:
-                    latest[(table, batch, step)] = self._table_path(table, batch, step, run)
+                    self._show(latest, table, batch, step, run)
                     self._rows[(table, batch, step)] = rows
             self._published = latest
         return self._published
 
+    def _show(self, published: dict, table: str, batch: int, step: str, run: str) -> None:
+        """Make a run the visible one; a merged base that holds an older run of its batch is dropped."""
+        for stale in [k for k in published if k[0] == table + MERGED and k[1] >= batch]:
+            del published[stale]
+        published[(table, batch, step)] = self._table_path(table, batch, step, run)
+
     def _publish(self, table: str, batch: int, step: str, run: str, rows: int = 0) -> None:
         fs, path = self._commit_dir()
         name = f"{time.time_ns():020d}~{table}~{batch}~{step}~{run}~{rows}"
         fs.create(self.spark._jvm.org.apache.hadoop.fs.Path(path, name), False).close()
-        self._log()[(table, batch, step)] = self._table_path(table, batch, step, run)
+        self._show(self._log(), table, batch, step, run)
 
     def has(self, table: str, batch: int, step: str = "main") -> bool:
         return (table, batch, step) in self._log()
@@ -132,34 +144,54 @@ class TableStore:
         key = (table, tuple(parts))
         cached = self._frames.get(key)
         if cached is None:
-            cached = (self.spark.read.option("basePath", f"{self.root}/{table}")
-                      .parquet(*[p for _, p in parts]).drop("step", "run")
+            reader = self.spark.read.option("basePath", f"{self.root}/{table}")
+            if table in self._schemas:  # known from an earlier read, which saves a job
+                reader = reader.schema(self._schemas[table])
+            cached = (reader.parquet(*[p for _, p in parts]).drop("step", "run")
                       .withColumn("load_batch", F.col("load_batch").cast("int")))
+            self._schemas[table] = cached.drop("load_batch").schema
             self._frames[key] = cached
         return cached
 
     def read_latest(self, table: str, key: list[str], as_of: int | None = None) -> DataFrame:
         """The newest row per ``key``: a row loaded by a later batch replaces earlier ones.
 
-        The first (large) load batch is never sorted or windowed: the newest of
-        the later (small) batches' rows are picked with a window, and the first
-        batch contributes only its rows whose key no later batch touched.  The
-        later keys are sent to every task while they are few, so reading costs
-        a scan of the first batch, not a shuffle.
+        The base, which is the last merged one or else the first batch, is never
+        sorted or windowed: the newest of the later (small) batches' rows are
+        picked with a window, and the base contributes only its rows whose key
+        no later batch touched.  The later keys are sent to every task while
+        they are few, so reading costs a scan of the base, not a shuffle.
         """
-        batches = sorted({b for b, _ in self.paths(table, as_of)})
-        df = self.read(table, as_of)
-        if len(batches) == 1:
-            return df
-        cache_key = ("latest", table, tuple(key), tuple(self.paths(table, as_of)))
+        parts, merged = self.paths(table, as_of), self.paths(table + MERGED, as_of)
+        start = merged[-1][0] if merged else parts[0][0]
+        cache_key = ("latest", table, tuple(key), tuple(parts), tuple(merged))
         cached = self._frames.get(cache_key)
         if cached is None:
-            first = batches[0]
-            base = df.filter(F.col("load_batch") == first)
-            later = df.filter(F.col("load_batch") > first)
-            w = Window.partitionBy(*key).orderBy(F.col("load_batch").desc())
-            newest = later.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-            cached = restrict(base, later, key, "left_anti", self.rows_written(table, batches[1], batches[-1])) \
-                .unionByName(newest)
+            if merged:
+                cached = (self.read(table + MERGED, only=start).drop("load_batch")
+                          .withColumnRenamed("_loaded_by", "load_batch"))
+            else:
+                cached = self.read(table, only=start)
+            if parts[-1][0] > start:
+                later = self.read(table, as_of).filter(F.col("load_batch") > start)
+                w = Window.partitionBy(*key).orderBy(F.col("load_batch").desc())
+                newest = later.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+                cached = restrict(cached, later, key, "left_anti",
+                                  self.rows_written(table, start + 1, parts[-1][0])).unionByName(newest)
             self._frames[cache_key] = cached
         return cached
+
+    def merge_base(self, table: str, key: list[str], batch: int, share: float = 0.1) -> bool:
+        """Write the newest row per key as the new base if the rows since the last one exceed ``share`` of it.
+
+        So the part that readers must reconcile stays small, while a table is
+        rewritten only after it has changed by that share.
+        """
+        merged = self.paths(table + MERGED, batch)
+        start = merged[-1][0] if merged else self.paths(table, batch)[0][0]
+        base = self.rows_written(table + MERGED if merged else table, start)
+        if self.rows_written(table, start + 1, batch) <= share * base:
+            return False
+        rows = self.read_latest(table, key, batch).withColumnRenamed("load_batch", "_loaded_by")
+        self.write(rows, table + MERGED, batch)
+        return True
