@@ -116,9 +116,11 @@ def near_links(distinct: DataFrame, radius: int, limit: int = BUCKET_LIMIT) -> D
     while True:
         masks = [(_signed(f), _signed(m)) for f in fixed for m in covering_masks(radius, f)]
         last = all(BITS - (m % (1 << BITS)).bit_count() <= 8 for _, m in masks)
-        table = F.broadcast(spark.createDataFrame(masks, "fixed long, mask long"))
-        keyed = (level.join(table, "fixed")
-                 .select("print", "mask", F.col("print").bitwiseAND(F.col("mask")).alias("key")))
+        if len(fixed) == 1:
+            masked = level.withColumn("mask", F.explode(F.lit([m for _, m in masks]).cast("array<long>")))
+        else:
+            masked = level.join(F.broadcast(spark.createDataFrame(masks, "fixed long, mask long")), "fixed")
+        keyed = masked.select("print", "mask", F.col("print").bitwiseAND(F.col("mask")).alias("key"))
         sizes = keyed.groupBy("mask", "key").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") > 1)
         sizes = stored(sizes, "bucket-sizes")
         shared = stored(keyed.join(sizes, ["mask", "key"]), "buckets")
