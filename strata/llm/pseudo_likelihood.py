@@ -2,13 +2,17 @@
 
 A small network sees the words on both sides of a masked position and predicts
 the word there.  A document's score is the sum of the log-probabilities of all
-its words.  The network is trained in numpy by every task on its own part of
-the corpus; Spark averages the parameters after each round.
+its words.  The network knows the most frequent words one by one and the others
+by classes; a word's chance within its class is its share of the class's
+occurrences, from a table of all words that Spark counts.  The network is
+trained in numpy by every task on its own part of the corpus; Spark averages
+the parameters after each round.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,21 +28,28 @@ from strata.llm.tables import stored
 #: Words on each side, width of the hidden layer, and side of the square of word numbers.
 REACH, WIDTH, SIDE = 2, 32, 64
 WORDS = SIDE * SIDE
-#: Hash bins in which words are counted; so many of the fullest get a number of their own, others share the rest.
-BINS, OWN = 1 << 18, WORDS // 2
+#: So many of the most frequent words get a number of their own; the others share the rest, their classes.
+OWN = WORDS // 2
+#: Distinct words that a task holds at once.
+HELD = 500_000
 #: Share of positions that each of the rounds trains on, in steps of so many.
 SHARE, ROUNDS, STEP, RATE = 0.125, 2, 1024, 0.15
 SHAPES = {"embed": (WORDS + 1, WIDTH), "place": (2 * REACH, WIDTH), "high": (WIDTH, SIDE), "low": (WIDTH, SIDE),
           "high_bias": (SIDE,), "pair_bias": (SIDE, SIDE)}
 
 
-class Bins(dict):
-    """The hash bin of each word, remembered for the words seen lately."""
+class Numbers(dict):
+    """The number of each word: its own, or that of its class, remembered for the words seen lately."""
+
+    def __init__(self, own: list[bytes]):
+        self.own = own
+        super().__init__(zip(own, range(OWN)))
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= HELD:
             self.clear()
-        found = self[word] = zlib.crc32(word) % BINS
+            self.update(zip(self.own, range(OWN)))
+        found = self[word] = OWN + zlib.crc32(word) % (WORDS - OWN)
         return found
 
 
@@ -128,42 +139,60 @@ def windows(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return joined[at], joined[at[:, None] + offsets] if at.size else np.empty((0, 2 * REACH), np.int64)
 
 
-def _encoded(documents: DataFrame, key: str, text: str) -> DataFrame:
-    """Each document's words as hash bins."""
-    bins = Bins()
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """How often each ``word`` occurs in the whole corpus."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = Counter()
+
+        def portion() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())],
+                                              ["word", "count"])
 
+        for batch in batches:
+            for text in batch.column("text"):
+                found.update(words(text.as_py()))
+                if len(found) >= HELD:
+                    yield portion()
+                    found.clear()
+        yield portion()
+
+    return stored(texts.select("text").mapInArrow(count, "word binary, count long")
+                  .groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
+
+
+def _numbers(counted: DataFrame) -> tuple[list[bytes], np.ndarray]:
+    """The words with a number of their own, and how often each number occurs in the whole corpus."""
+    top = counted.orderBy(F.desc("count"), "word").limit(OWN).collect()
+    own, counts = [bytes(r["word"]) for r in top], np.zeros(WORDS, np.int64)
+    # One line per class.
+    for number, count in counted.groupBy(F.crc32("word") % (WORDS - OWN)).agg(F.sum("count")).collect():
+        counts[OWN + number] = count
+    for number, (word, row) in enumerate(zip(own, top)):
+        counts[number] = row["count"]
+        counts[OWN + zlib.crc32(word) % (WORDS - OWN)] -= row["count"]
+    return own, counts
+
+
+def _encoded(texts: DataFrame, own: list[bytes]) -> DataFrame:
+    """Each document's words as ``numbers``, and those known only by their class as ``rare``."""
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        number = Numbers(own).__getitem__
         for batch in batches:
-            yield pa.array([np.fromiter(map(bins.__getitem__, words(t.as_py())), np.int32) for t in batch],
-                           pa.list_(pa.int32()))
+            for at in range(0, len(batch), 1000):
+                numbers, rare = [], []
+                for text in batch.slice(at, 1000):
+                    found = words(text.as_py())
+                    numbers.append(np.fromiter(map(number, found), np.int32, len(found)))
+                    rare.append([found[i] for i in np.flatnonzero(numbers[-1] >= OWN).tolist()])
+                yield pa.StructArray.from_arrays([pa.array(numbers, pa.list_(pa.int32())),
+                                                  pa.array(rare, pa.list_(pa.binary()))], ["numbers", "rare"])
 
-    return stored(documents.select(F.col(f"`{key}`").alias("doc_id"), F.arrow_udf(encode, "array<int>")(
-        F.col(f"`{text}`").cast("string")).alias("bins")), "word-bins")
+    coded = F.arrow_udf(encode, "struct<numbers:array<int>,rare:array<binary>>")
+    return stored(texts.withColumn("row", F.monotonically_increasing_id()).withColumn("coded", coded("text"))
+                  .select("doc_id", "row", "coded.*"), "word-numbers")
 
 
-def _numbers(encoded: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The word number of each bin, and how often each number occurs in the whole corpus."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(BINS, np.int64)
-        for batch in batches:
-            for found in batch["bins"]:
-                total += np.bincount(found, minlength=BINS) if len(found) > BINS else 0
-            short = [f for f in batch["bins"] if len(f) <= BINS]
-            if short:
-                total += np.bincount(np.concatenate(short), minlength=BINS)
-        yield pd.DataFrame({"bin": np.flatnonzero(total), "count": total[total > 0]})
-
-    # One line per bin at most.
-    counted = (encoded.select("bins").mapInPandas(count, "bin int, count long")
-               .groupBy("bin").agg(F.sum("count").alias("count")).toPandas())
-    total = np.zeros(BINS, np.int64)
-    total[counted["bin"].to_numpy(np.int64)] = counted["count"]
-    numbers = OWN + np.arange(BINS) % (WORDS - OWN)
-    numbers[np.lexsort([np.arange(BINS), -total])[:OWN]] = np.arange(OWN)
-    return numbers, np.bincount(numbers, total, WORDS)
-
-
-def fit_network(encoded: DataFrame, numbers: np.ndarray, counts: np.ndarray) -> Network:
+def fit_network(encoded: DataFrame, counts: np.ndarray) -> Network:
     """Train on a fixed share of the positions of all documents, averaging the tasks' networks after each round."""
     network = Network.untrained(counts)
     for round_number in range(ROUNDS):
@@ -175,7 +204,7 @@ def fit_network(encoded: DataFrame, numbers: np.ndarray, counts: np.ndarray) ->
             rng = np.random.default_rng([round_number, TaskContext.get().partitionId()])
             for batch in batches:
                 for at in range(0, len(batch), 1000):
-                    target, around = windows([numbers[b] for b in batch["bins"].iloc[at:at + 1000]])
+                    target, around = windows(batch["numbers"].iloc[at:at + 1000].tolist())
                     chosen = rng.permutation(np.flatnonzero(rng.random(len(target)) < SHARE))
                     for step in range(0, len(chosen), STEP):
                         some = chosen[step:step + STEP]
@@ -184,7 +213,7 @@ def fit_network(encoded: DataFrame, numbers: np.ndarray, counts: np.ndarray) ->
             if seen:
                 yield pd.DataFrame({"weight": [float(seen)], "value": [own.flat()]})
 
-        tasks = encoded.select("bins").mapInPandas(train, "weight double, value array<float>")
+        tasks = encoded.select("numbers").mapInPandas(train, "weight double, value array<float>")
         # One line per parameter.
         mean = (tasks.select("weight", F.posexplode("value").alias("at", "value")).groupBy("at")
                 .agg((F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("value")).toPandas())
@@ -200,22 +229,32 @@ def score_documents(documents: DataFrame, key: str = "doc_id", text: str = "text
     them.  A null text or one without words has likelihood 0 and a null mean.
     Repeated rows are scored alike.  An empty table has no scores.
     """
-    encoded = _encoded(documents, key, text)
-    numbers, counts = _numbers(encoded)
-    network = fit_network(encoded, numbers, counts)
+    texts = documents.select(F.col(f"`{key}`").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("text"))
+    counted = _word_counts(texts)
+    own, counts = _numbers(counted)
+    encoded = _encoded(texts, own)
+    network = fit_network(encoded, counts)
+    # A word's share of its class is its own count, which is joined below, by that of the class.
+    classes = np.log(np.maximum(counts, 1))
+    classes[:OWN] = 0
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             found = []
             for at in range(0, len(batch), 1000):
-                bins = batch.slice(at, 1000)
-                lengths = np.diff(bins.offsets.to_numpy())
-                chances = network.log_chances(*windows(np.split(numbers[bins.flatten().to_numpy()],
-                                                                np.cumsum(lengths)[:-1])))
+                numbers = batch.slice(at, 1000)
+                lengths = np.diff(numbers.offsets.to_numpy())
+                target, around = windows(np.split(numbers.flatten().to_numpy(), np.cumsum(lengths)[:-1]))
+                chances = network.log_chances(target, around) - classes[target]
                 ends = np.concatenate([[0], np.cumsum(chances)])[np.concatenate([[0], np.cumsum(lengths)])]
                 found.append(np.diff(ends))
             yield pa.array(np.concatenate(found) if found else [], pa.float64())
 
-    size = F.size("bins").cast("long")
-    return (encoded.select("doc_id", size.alias("n_words"), F.arrow_udf(score, "double")("bins").alias("log_likelihood"))
+    # Words that occur once add log(1) = 0.
+    rare = (encoded.select("row", F.explode("rare").alias("word")).join(counted.filter(F.col("count") > 1), "word")
+            .groupBy("row").agg(F.sum(F.log("count")).alias("rare")))
+    scored = encoded.select("doc_id", "row", F.size("numbers").cast("long").alias("n_words"),
+                            F.arrow_udf(score, "double")("numbers").alias("likelihood"))
+    return (scored.join(rare, "row", "left")
+            .select("doc_id", "n_words", (F.col("likelihood") + F.coalesce("rare", F.lit(0.0))).alias("log_likelihood"))
             .withColumn("mean", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))))

@@ -76,3 +76,30 @@ def test_odd_texts(spark):
     assert found[4][0] == 150_000 and found[4][1] < 0 and found[None][0] == 2
     assert len({r.log_likelihood for r in got if r.doc_id == 5}) == 1
     assert pl.score_documents(docs.limit(0)).count() == 0
+
+
+def test_rare_words_have_chances_of_their_own(spark):
+    rng = random.Random(3)
+    common, rare = [f"c{i}" for i in range(pl.OWN)], [f"r{i}" for i in range(3000)]
+    texts = [" ".join(common) for _ in range(30)] + [" ".join(rng.sample(rare, len(rare))) for _ in range(20)]
+    # Made up for the test: strings that occur nowhere else.
+    noise = [" ".join(f"{rng.getrandbits(60):x}" for _ in range(200)) for _ in range(20)]
+    texts += noise + [" ".join(rng.sample(rare, 200)) for _ in range(20)]
+    rows = [(i, t, "", 0) for i, t in enumerate(texts)]
+    got = {r.doc_id: r for r in pl.score_documents(spark.createDataFrame(rows, SCHEMA).repartition(2)).collect()}
+    assert [got[i].n_words for i in (0, 30, 50, 70)] == [pl.OWN, 3000, 200, 200]
+    assert max(got[i]["mean"] for i in range(50, 70)) < min(got[i]["mean"] for i in range(70, 90)) - 1
+
+
+def test_counts_cover_every_word(spark, monkeypatch):
+    monkeypatch.setattr(pl, "HELD", 100)
+    texts = spark.createDataFrame([(f"both w{i} w{i} é",) for i in range(5000)] + [(None,)], "text string")
+    counted = pl._word_counts(texts)
+    found = {bytes(r.word).decode(): r["count"] for r in counted.collect()}
+    assert found == {"both": 5000, "é": 5000} | {f"w{i}": 2 for i in range(5000)}
+    own, counts = pl._numbers(counted)
+    numbers = pl.Numbers(own)
+    want = np.zeros(pl.WORDS, int)
+    for word, count in found.items():
+        want[numbers[word.encode()]] += count
+    assert counts.tolist() == want.tolist()
