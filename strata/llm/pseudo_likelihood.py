@@ -32,8 +32,8 @@ WORDS = SIDE * SIDE
 OWN = WORDS // 2
 #: Distinct words that a task holds at once.
 HELD = 500_000
-#: Share of positions that each of the rounds trains on, in steps of so many.
-SHARE, ROUNDS, STEP, RATE = 0.125, 2, 1024, 0.15
+#: Rounds that share out the positions to train on, in steps of so many.
+ROUNDS, STEP, RATE = 2, 1024, 0.15
 SHAPES = {"embed": (WORDS + 1, WIDTH), "place": (2 * REACH, WIDTH), "high": (WIDTH, SIDE), "low": (WIDTH, SIDE),
           "high_bias": (SIDE,), "pair_bias": (SIDE, SIDE)}
 
@@ -139,6 +139,13 @@ def windows(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return joined[at], joined[at[:, None] + offsets] if at.size else np.empty((0, 2 * REACH), np.int64)
 
 
+def rounds_of(rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The round that trains on each position of the documents, the same however they are dealt to tasks."""
+    at = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    mixed = (np.repeat(rows, lengths) + at).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed >> np.uint64(40)) % np.uint64(ROUNDS)
+
+
 def _word_counts(texts: DataFrame) -> DataFrame:
     """How often each ``word`` occurs in the whole corpus."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +200,7 @@ def _encoded(texts: DataFrame, own: list[bytes]) -> DataFrame:
 
 
 def fit_network(encoded: DataFrame, counts: np.ndarray) -> Network:
-    """Train on a fixed share of the positions of all documents, averaging the tasks' networks after each round."""
+    """Train once on every position of all documents, averaging the tasks' networks after each round."""
     network = Network.untrained(counts)
     for round_number in range(ROUNDS):
         start = network.flat()
@@ -204,8 +211,10 @@ def fit_network(encoded: DataFrame, counts: np.ndarray) -> Network:
             rng = np.random.default_rng([round_number, TaskContext.get().partitionId()])
             for batch in batches:
                 for at in range(0, len(batch), 1000):
-                    target, around = windows(batch["numbers"].iloc[at:at + 1000].tolist())
-                    chosen = rng.permutation(np.flatnonzero(rng.random(len(target)) < SHARE))
+                    part = batch.iloc[at:at + 1000]
+                    target, around = windows(part["numbers"].tolist())
+                    turns = rounds_of(part["row"].to_numpy(), part["numbers"].map(len).to_numpy())
+                    chosen = rng.permutation(np.flatnonzero(turns == round_number))
                     for step in range(0, len(chosen), STEP):
                         some = chosen[step:step + STEP]
                         own.train(target[some], around[some], squares)
@@ -213,7 +222,7 @@ def fit_network(encoded: DataFrame, counts: np.ndarray) -> Network:
             if seen:
                 yield pd.DataFrame({"weight": [float(seen)], "value": [own.flat()]})
 
-        tasks = encoded.select("numbers").mapInPandas(train, "weight double, value array<float>")
+        tasks = encoded.select("row", "numbers").mapInPandas(train, "weight double, value array<float>")
         # One line per parameter.
         mean = (tasks.select("weight", F.posexplode("value").alias("at", "value")).groupBy("at")
                 .agg((F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("value")).toPandas())

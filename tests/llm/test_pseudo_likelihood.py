@@ -103,3 +103,12 @@ def test_counts_cover_every_word(spark, monkeypatch):
     for word, count in found.items():
         want[numbers[word.encode()]] += count
     assert counts.tolist() == want.tolist()
+
+
+def test_every_position_is_trained_on(spark):
+    # Each document is one word, and a bias of its own moves only if that word was a target.
+    rows = [(i, [pl.SIDE * i]) for i in range(pl.SIDE)]
+    counts = np.ones(pl.WORDS)
+    found = pl.fit_network(spark.createDataFrame(rows, "row long, numbers array<int>").coalesce(1), counts)
+    moved = np.abs(found.values["pair_bias"] - pl.Network.untrained(counts).values["pair_bias"]).max(axis=1)
+    assert (moved > 1e-3).all()
