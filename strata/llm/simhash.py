@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import components
-from strata.llm.tables import stored
+from strata.llm.tables import stored, whole_rows
 
 SEED = 42
 BITS = 64
@@ -134,6 +134,13 @@ def near_links(distinct: DataFrame, radius: int, limit: int = BUCKET_LIMIT) -> D
         level, fixed = large, sorted({m % (1 << BITS) for _, m in masks})
 
 
+def _rooted(distinct: DataFrame, radius: int, limit: int) -> DataFrame:
+    """Distinct fingerprints with the ``root`` of their component, its smallest fingerprint."""
+    roots = stored(components(near_links(distinct, radius, limit)), "roots")
+    return (distinct.join(roots, F.col("print") == F.col("node"), "left")
+            .withColumn("root", F.coalesce("component", "print")).drop("node", "component"))
+
+
 def near_duplicates(documents: DataFrame, radius: int = 3, shingle: int = 3, key: str = "doc_id", text: str = "text",
                     limit: int = BUCKET_LIMIT) -> DataFrame:
     """One row per document: ``doc_id``, ``print`` (signed long) and ``component_id``.
@@ -148,9 +155,7 @@ def near_duplicates(documents: DataFrame, radius: int = 3, shingle: int = 3, key
     prints = stored(documents.select(F.col(f"`{key}`").alias("doc_id"),
                                      fingerprints(shingle)(F.col(f"`{text}`").cast("string")).alias("print")), "prints")
     distinct = stored(prints.groupBy("print").agg(F.min("doc_id").alias("low")), "distinct-prints")
-    roots = stored(components(near_links(distinct, radius, limit)), "roots")
-    owned = stored(distinct.join(roots, F.col("print") == F.col("node"), "left")
-                   .select("print", "low", F.coalesce("component", "print").alias("root")), "owned-prints")
+    owned = stored(_rooted(distinct, radius, limit), "owned-prints")
     lowest = stored(owned.groupBy("root").agg(F.min("low").alias("component_id")), "lowest-ids")
     named = stored(owned.join(lowest, "root").select("print", "component_id"), "named-prints")
     return prints.join(named, "print").select("doc_id", "print", "component_id")
@@ -160,11 +165,19 @@ def keep_one(documents: DataFrame, radius: int = 3, shingle: int = 3, key: str =
              text: str = "text") -> DataFrame:
     """The documents with one row left of each component: that of the smallest id.
 
-    Columns stay as they are.  Rows without an id can't be told apart and stay.
+    Among rows of the same id a hash of the whole row decides.  A row without
+    an id is kept only if no row of its component has one.  Unrelated texts
+    that share an id all stay.  Columns stay as they are.
     """
-    column = F.col(f"`{key}`")
-    groups = near_duplicates(documents, radius, shingle, key, text)
-    kept = stored(groups.filter(F.col("doc_id") == F.col("component_id"))
-                  .select(F.col("doc_id").alias(key)).distinct(), "kept-ids")
-    named = documents.filter(column.isNotNull()).join(kept, key, "left_semi").dropDuplicates([key])
-    return named.unionByName(documents.filter(column.isNull()))
+    # Null flags tell apart rows whose values stand in different columns.
+    values = [v for c in documents.columns for v in (F.col(f"`{c}`").isNull(), F.col(f"`{c}`").cast("string"))]
+    marked = documents.select(whole_rows(documents).alias("row"), F.col(f"`{key}`").alias("doc_id"),
+                              F.xxhash64(*values).alias("mark"), F.col(f"`{text}`").cast("string").alias("content"))
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "mark")).alias("least")
+    distinct = stored(marked.select("doc_id", "mark", fingerprints(shingle)("content").alias("print"))
+                      .groupBy("print").agg(least), "distinct-prints")
+    kept = stored(_rooted(distinct, radius, BUCKET_LIMIT).groupBy("root").agg(F.min("least").alias("least"))
+                  .select(F.col("least.doc_id").alias("kept_id"), F.col("least.mark").alias("kept_mark")), "kept-rows")
+    return (marked.join(kept, (F.col("mark") == F.col("kept_mark")) & F.col("doc_id").eqNullSafe(F.col("kept_id")),
+                        "left_semi")
+            .dropDuplicates(["doc_id", "mark"]).select("row.*"))

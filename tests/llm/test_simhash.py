@@ -81,5 +81,13 @@ def test_groups_and_kept_rows(spark):
     assert got == {(9, 3), (3, 3), (5, 3), (1, 1), (2, 2), (4, 2), (None, 3), (None, None)}
     kept = keep_one(docs)
     assert kept.schema == docs.schema
-    assert Counter(r.doc_id for r in kept.collect()) == Counter({3: 1, 1: 1, 2: 1, None: 2})
+    assert Counter(r.doc_id for r in kept.collect()) == Counter({3: 1, 1: 1, 2: 1, None: 1})
     assert near_duplicates(docs.limit(0)).count() == keep_one(docs.limit(0)).count() == 0
+
+
+def test_missing_and_shared_ids(spark):
+    first, second, third = (" ".join(f"{c}{i}" for i in range(300)) for c in "abc")
+    rows = [(1, first, "x", 1), (1, second, "x", 1), (None, first, None, 1), (None, third, "y", 1), (None, third, "z", 1),
+            (1, second, "w", 1), (1, second, "w", 1)]
+    kept = keep_one(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(1, first), (1, second), (None, third)])
