@@ -18,8 +18,13 @@ MAX_REPEATS = 2.0
 
 
 def keep_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language, such as null texts and texts without letters."""
+    """Drop null texts and texts without letters, which are in no language.
+
+    Without labels no language can be learned; all texts with letters stay then too.
+    """
     model = language.fit_languages(docs, language.load_pieces())
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = docs.select(whole_rows(docs).alias("row"), language.predicted_language(F.col("text"), model).alias("found"))
     return found.filter(F.col("found.lang") != language.UNKNOWN).select("row.*")
 

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -46,3 +47,10 @@ def test_decisions_take_effect_and_clean_documents_stay(spark, folder):
 def test_run(spark, folder):
     got = corpus_pipeline.run(spark, folder)
     assert got.columns[-1] == "shard" and {r.doc_id for r in got.collect()} == set(range(200))
+
+
+def test_documents_without_any_label_stay(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_language(spark, docs, folder)
+    assert kept.schema == docs.schema
+    assert {r.doc_id for r in kept.collect()} == {*range(200), 300, 301}
