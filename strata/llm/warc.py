@@ -3,7 +3,8 @@
 Every record is a gzip member of its own, so damage to one leaves the others
 readable.  When a record fails its checks, the reader searches for the next
 member or version line that starts a valid one, goes on from there, and logs
-the bytes in between as a quarantined gap.
+the bytes in between as a quarantined gap.  Of a damaged member with many
+records, those before the damage are read.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from datetime import datetime, timezone
 
 import pyarrow as pa
@@ -97,18 +99,38 @@ class Damaged(ValueError):
     """A record that fails a check."""
 
 
-def _inflate(data: memoryview, start: int) -> tuple[bytes, int]:
-    """The content and end of the gzip member at ``start``."""
+def _before_damage(data: memoryview, start: int, at: int) -> bytes:
+    """What the step at ``at`` of the member at ``start`` gives before it fails."""
+    member, found = zlib.decompressobj(31), bytearray()
+    for earlier in range(start, at, STEP):
+        member.decompress(data[earlier:earlier + STEP])
+    with suppress(zlib.error):
+        for i in range(at, min(at + STEP, len(data))):
+            found += member.decompress(data[i:i + 1])
+    return bytes(found)
+
+
+def _position(data: memoryview, start: int, size: int) -> int:
+    """How far the member at ``start`` has to be read for ``size`` bytes of content."""
+    member, at = zlib.decompressobj(31), start
+    while size > 0:
+        piece = data[at:at + STEP]
+        size -= len(member.decompress(piece, size))
+        at += len(piece) - len(member.unconsumed_tail)
+    return at
+
+
+def _inflate(data: memoryview, start: int) -> tuple[bytes, int, str | None]:
+    """The content and end of the gzip member at ``start``, and its problem if the content stops at damage."""
     member, parts, at = zlib.decompressobj(31), [], start
     try:
         while not member.eof and at < len(data):
             parts.append(member.decompress(data[at:at + STEP]))
             at += STEP
     except zlib.error as error:
-        raise Damaged(f"gzip: {error}") from None
-    if not member.eof:
-        raise Damaged("gzip: member ends early")
-    return b"".join(parts), min(at, len(data)) - len(member.unused_data)
+        return b"".join([*parts, _before_damage(data, start, at)]), at, f"gzip: {error}"
+    problem = None if member.eof else "gzip: member ends early"
+    return b"".join(parts), min(at, len(data)) - len(member.unused_data), problem
 
 
 def _headers(lines: bytes) -> dict[str, str]:
@@ -146,25 +168,33 @@ def _parse(data: bytes, start: int, payloads: bool) -> tuple[dict, int]:
             "payload": payload if payloads else None}, end + 4
 
 
-def _read_at(data: bytes, start: int, payloads: bool) -> tuple[list[dict], int]:
-    """The records of the member, or the single plain record, at ``start``."""
+def _read_at(data: bytes, start: int, payloads: bool) -> tuple[list[dict], int, str | None]:
+    """The records of the member, or the single plain record, at ``start``, where they end, and what damage follows."""
     if data[start:start + 2] != b"\x1f\x8b":
         record, end = _parse(data, start, payloads)
-        return [record], end
-    content, end = _inflate(memoryview(data), start)
-    return list(salvage(content, payloads)), end
+        return [record], end, None
+    content, end, damage = _inflate(memoryview(data), start)
+    rows = list(salvage(content, payloads))
+    if damage:
+        while rows and "problem" in rows[-1]:
+            rows.pop()
+        if not rows:
+            raise Damaged(damage)
+        # One byte less, as the decoder looks ahead once it has them all and may meet the damage.
+        end = _position(memoryview(data), start, rows[-1]["end"] - 1)
+    return rows, end, damage
 
 
 def salvage(data: bytes, payloads: bool = True) -> Iterator[dict]:
     """All valid records of a file, and a row with ``problem`` for each gap between them.
 
     ``start`` and ``end`` are byte positions in the file, those of the whole
-    member for what lies within one.
+    member for what lies within one, or of its readable part if it is damaged.
     """
     at, gap, problem = PADDING.match(data).end(), None, None
     while at < len(data):
         try:
-            records, end = _read_at(data, at, payloads)
+            records, end, damage = _read_at(data, at, payloads)
         except Damaged as error:
             if gap is None:
                 gap, problem = at, str(error)
@@ -176,7 +206,12 @@ def salvage(data: bytes, payloads: bool = True) -> Iterator[dict]:
             gap = None
         for record in records:
             yield {**record, "start": at, "end": end}
-        at = PADDING.match(data, end).end()
+        if damage:
+            gap, problem = end, damage
+            following = STARTS.search(data, end)
+            at = following.start() if following else len(data)
+        else:
+            at = PADDING.match(data, end).end()
     if gap is not None:
         yield {"start": gap, "end": len(data), "problem": problem}
 

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import random
 
 import pytest
 
@@ -68,3 +69,20 @@ def test_empty_table(spark, tmp_path):
     path = str(tmp_path / "archive")
     write_archive(spark.createDataFrame([], SCHEMA), path)
     assert read_archive(spark, path).count() == 0
+
+
+@pytest.mark.parametrize("cut", [False, True], ids=["flipped", "cut"])
+def test_records_before_damage_in_a_long_member(cut):
+    # Made up for the test: random payloads, so that the member spans several steps, then damage to its bytes.
+    payloads = [random.Random(i).randbytes(3000) for i in range(60)]
+    plain = [build_record(i, None, p, hashlib.sha1(p).hexdigest(), None, DATE) for i, p in enumerate(payloads)]
+    packed, after = gzip.compress(b"".join(plain)), gzip.compress(plain[0])
+    middle = len(packed) // 2
+    whole = packed[:middle] if cut else packed[:middle] + b"\xff" * 500 + packed[middle + 500:]
+    rows = list(salvage(whole + (b"" if cut else after)))
+    found = [r["payload"] for r in rows if "problem" not in r]
+    before = found if cut else found[:-1]
+    assert 28 <= len(before) <= 30 and before == payloads[:len(before)]
+    assert cut or found[-1] == payloads[0]
+    gap, = [r for r in rows if "problem" in r]
+    assert middle - 3500 < gap["start"] <= middle and gap["end"] == len(whole) and gap["problem"].startswith("gzip")
