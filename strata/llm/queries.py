@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import (
-    blob_ledger, decontamination, language, mixing, neighbours, personal_data, pseudo_likelihood, sharding, simhash, warc)
+    blob_ledger, decontamination, language, mixing, neighbours, personal_data, pseudo_likelihood, sharding, simhash, toxicity, warc)
 from strata.session import scratch_path
 
 SHARDS = (1.0,) * 16
@@ -43,13 +43,22 @@ def likelihood_scores(spark: SparkSession, folder: str) -> DataFrame:
     return pseudo_likelihood.score_documents(_table(spark, folder, "documents"))
 
 
-def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """The language of every document, learned from four fifths of the labelled ones.
+def _held_out() -> Column:
+    """A fifth of the documents, chosen by a checksum of their ids, from which no model learns."""
+    return F.crc32(F.encode(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "UTF-8")) % 5 == 0
 
-    A fifth of the documents, chosen by a checksum of their ids, is held out of learning.
-    """
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is, learned from four fifths of the labelled ones."""
     documents = _table(spark, folder, "documents")
-    held_out = F.crc32(F.encode(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "UTF-8")) % 5 == 0
+    model = toxicity.fit_toxicity(documents.filter(~_held_out()), _table(spark, folder, "labels"))
+    scored = documents.select("doc_id", _held_out().alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    documents, held_out = _table(spark, folder, "documents"), _held_out()
     model = language.fit_languages(documents.filter(~held_out), language.load_pieces())
     found = documents.select("doc_id", held_out.alias("held_out"),
                              language.predicted_language(F.col("text"), model).alias("found"))
