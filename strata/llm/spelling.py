@@ -25,7 +25,7 @@ LOWER = {upper: upper + 32 for upper in range(65, 91)}
 #: Symbols that letters are hashed to.
 SYMBOLS = 8
 #: Distinct words that a task holds at once, and symbols of reduced words that it edits at once.
-HELD, PORTION = 500_000, 1 << 17
+HELD, PORTION = 200_000, 1 << 17
 #: Odd factor of the polynomial that turns a reduced word into a 64-bit key.
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Bits, as a power of two, of the table that tells which keys occur. It has this size for any vocabulary.
@@ -41,9 +41,9 @@ def word_counts(documents: DataFrame, text: str = "text", shortest: int = 7) ->
 
         def portion() -> pa.RecordBatch:
             words = Counter()
-            for word, times in found.items():
+            while found:
+                word, times = found.popitem()
                 words[word.translate(LOWER)] += times
-            found.clear()
             return pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())],
                                               ["word", "n"])
 
