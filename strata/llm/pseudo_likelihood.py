@@ -32,8 +32,12 @@ WORDS = SIDE * SIDE
 OWN = WORDS // 2
 #: Distinct words that a task holds at once.
 HELD = 500_000
-#: Rounds that share out the positions to train on, in steps of so many.
+#: Where the words around a position stand, counted from the first of them.
+OFFSETS = [*range(REACH), *range(REACH + 1, 2 * REACH + 1)]
+#: Rounds that share out the documents to train on, in steps of so many words.
 ROUNDS, STEP, RATE = 2, 1024, 0.15
+#: Words scored at once.
+PORTION = 1 << 11
 SHAPES = {"embed": (WORDS + 1, WIDTH), "place": (2 * REACH, WIDTH), "high": (WIDTH, SIDE), "low": (WIDTH, SIDE),
           "high_bias": (SIDE,), "pair_bias": (SIDE, SIDE)}
 
@@ -53,9 +57,18 @@ class Numbers(dict):
         return found
 
 
+def _exponentials(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The exponentials of each row, in place, and their sums; rows are shifted only if they could overflow."""
+    if max(scores.max(), -scores.min()) > 80:
+        scores -= scores.max(axis=1, keepdims=True)
+    np.exp(scores, out=scores)
+    return scores, scores @ np.ones(scores.shape[1], scores.dtype)
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
-    scores = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return scores / scores.sum(axis=1, keepdims=True)
+    scores, total = _exponentials(scores)
+    scores /= total[:, None]
+    return scores
 
 
 class Network:
@@ -89,61 +102,74 @@ class Network:
         cuts = np.cumsum([int(np.prod(s)) for s in SHAPES.values()])[:-1]
         return cls({k: part.reshape(s).astype(np.float32) for (k, s), part in zip(SHAPES.items(), np.split(flat, cuts))})
 
-    def _predict(self, around: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        v = self.values
-        hidden = np.tanh(sum(v["embed"][around[:, k]] * v["place"][k] for k in range(2 * REACH)))
-        return (hidden, _softmax(hidden @ v["high"] + v["high_bias"]),
-                _softmax(hidden @ v["low"] + v["pair_bias"][high]))
-
-    def log_chances(self, target: np.ndarray, around: np.ndarray) -> np.ndarray:
-        """The log-probability of each target given the words around it."""
-        found, every = np.empty(len(target)), np.arange(1 << 15)
-        for at in range(0, len(target), len(every)):
-            high, low = np.divmod(target[at:at + len(every)], SIDE)
-            _, first, second = self._predict(around[at:at + len(every)], high)
-            rows = every[:len(high)]
-            found[at:at + len(every)] = np.log(first[rows, high]) + np.log(second[rows, low])
+    def _predict(self, joined: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Scores of each number's two parts, from the numbers around it, for all but the outermost ``REACH``.
+
+        Each number's embedding is fetched once and shifted to its neighbours.
+        """
+        v, count = self.values, len(joined) - 2 * REACH
+        known = v["embed"][joined]
+        hidden, one = known[:count] * v["place"][0], np.empty_like(known[:count])
+        for k, at in enumerate(OFFSETS[1:], 1):
+            hidden += np.multiply(known[at:at + count], v["place"][k], out=one)
+        np.tanh(hidden, out=hidden)
+        high, low = np.divmod(np.where(joined < WORDS, joined, 0)[REACH:REACH + count], SIDE)
+        first, second = hidden @ v["high"], hidden @ v["low"]
+        first += v["high_bias"]
+        second += v["pair_bias"][high]
+        return known, hidden, high, low, first, second
+
+    def log_chances(self, joined: np.ndarray) -> np.ndarray:
+        """The log-probability of each number given those around it, for all but the outermost ``REACH``."""
+        count = len(joined) - 2 * REACH
+        found = np.empty(count)
+        for at in range(0, count, PORTION):
+            *_, high, low, first, second = self._predict(joined[at:at + PORTION + 2 * REACH])
+            rows = np.arange(len(high))
+            chance = 1.0
+            for scores, wanted in ((first, high), (second, low)):
+                scores, total = _exponentials(scores)
+                chance = chance * (scores[rows, wanted] / total).astype(np.float64)
+            found[at:at + PORTION] = np.log(chance)
         return found
 
-    def train(self, target: np.ndarray, around: np.ndarray, squares: dict[str, np.ndarray]) -> None:
+    def train(self, joined: np.ndarray, squares: dict[str, np.ndarray]) -> None:
         """One step of gradient descent; ``squares`` keeps the squared gradients that scale each parameter's step."""
-        v, count = self.values, len(target)
-        high, low = np.divmod(target, SIDE)
-        hidden, first, second = self._predict(around, high)
+        v = self.values
+        known, hidden, high, low, first, second = self._predict(joined)
+        rows, real = np.arange(len(high)), joined[REACH:len(joined) - REACH] < WORDS
+        count = int(real.sum())
+        if not count:
+            return
+        first, second = _softmax(first), _softmax(second)
         is_high = np.zeros_like(first)
-        is_high[np.arange(count), high] = 1
+        is_high[rows, high] = 1
         first -= is_high
-        second[np.arange(count), low] -= 1
+        second[rows, low] -= 1
+        first[~real] = 0
+        second[~real] = 0
         back = (first @ v["high"].T + second @ v["low"].T) * (1 - hidden ** 2)
         steps = {"high": hidden.T @ first, "low": hidden.T @ second, "high_bias": first.sum(axis=0),
                  "pair_bias": is_high.T @ second,
-                 "place": np.stack([(back * v["embed"][around[:, k]]).sum(axis=0) for k in range(2 * REACH)])}
-        order = np.argsort(around.T.ravel(), kind="stable")
-        numbers, starts = np.unique(around.T.ravel()[order], return_index=True)
-        rows = np.add.reduceat(np.concatenate([back * v["place"][k] for k in range(2 * REACH)])[order], starts)
+                 "place": np.stack([np.einsum("ij,ij->j", back, known[at:at + len(back)]) for at in OFFSETS])}
+        moves, one = np.zeros_like(known), np.empty_like(back)
+        for k, at in enumerate(OFFSETS):
+            moves[at:at + len(back)] += np.multiply(back, v["place"][k], out=one)
+        order = np.argsort(joined, kind="stable")
+        numbers, starts = np.unique(joined[order], return_index=True)
+        moves = np.add.reduceat(moves[order], starts) / count
         for name, step in steps.items():
             step /= count
             squares[name] += step ** 2
             v[name] -= RATE * step / np.sqrt(squares[name] + 1e-6)
-        rows /= count
-        squares["embed"][numbers] += rows ** 2
-        v["embed"][numbers] -= RATE * rows / np.sqrt(squares["embed"][numbers] + 1e-6)
-
-
-def windows(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Every word of every document, and the words around each; ``WORDS`` stands beyond the ends."""
-    edge = np.full(REACH, WORDS)
-    joined = np.concatenate([part for d in documents for part in (edge, d)] + [edge]).astype(np.int64)
-    at = np.flatnonzero(joined < WORDS)
-    offsets = [*range(-REACH, 0), *range(1, REACH + 1)]
-    return joined[at], joined[at[:, None] + offsets] if at.size else np.empty((0, 2 * REACH), np.int64)
+        squares["embed"][numbers] += moves ** 2
+        v["embed"][numbers] -= RATE * moves / np.sqrt(squares["embed"][numbers] + 1e-6)
 
 
-def rounds_of(rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The round that trains on each position of the documents, the same however they are dealt to tasks."""
-    at = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    mixed = (np.repeat(rows, lengths) + at).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed >> np.uint64(40)) % np.uint64(ROUNDS)
+def joined_numbers(documents: list[np.ndarray]) -> np.ndarray:
+    """The numbers of all documents in one array, with ``WORDS`` ``REACH`` times before, between and behind them."""
+    edge = np.full(REACH, WORDS, np.int16)
+    return np.concatenate([part for d in documents for part in (edge, d.astype(np.int16))] + [edge])
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
@@ -210,19 +236,18 @@ def fit_network(encoded: DataFrame, counts: np.ndarray) -> Network:
             squares = {k: np.zeros(s, np.float32) for k, s in SHAPES.items()}
             rng = np.random.default_rng([round_number, TaskContext.get().partitionId()])
             for batch in batches:
-                for at in range(0, len(batch), 1000):
-                    part = batch.iloc[at:at + 1000]
-                    target, around = windows(part["numbers"].tolist())
-                    turns = rounds_of(part["row"].to_numpy(), part["numbers"].map(len).to_numpy())
-                    chosen = rng.permutation(np.flatnonzero(turns == round_number))
-                    for step in range(0, len(chosen), STEP):
-                        some = chosen[step:step + STEP]
-                        own.train(target[some], around[some], squares)
-                    seen += len(chosen)
+                numbers = batch["numbers"].tolist()
+                for at in range(0, len(numbers), 1000):
+                    part = numbers[at:at + 1000]
+                    joined = joined_numbers([part[i] for i in rng.permutation(len(part))])
+                    for step in range(0, len(joined) - 2 * REACH, STEP):
+                        own.train(joined[step:step + STEP + 2 * REACH], squares)
+                    seen += sum(map(len, part))
             if seen:
                 yield pd.DataFrame({"weight": [float(seen)], "value": [own.flat()]})
 
-        tasks = encoded.select("row", "numbers").mapInPandas(train, "weight double, value array<float>")
+        mine = F.pmod(F.xxhash64("row"), F.lit(ROUNDS)) == round_number
+        tasks = encoded.filter(mine).select("numbers").mapInPandas(train, "weight double, value array<float>")
         # One line per parameter.
         mean = (tasks.select("weight", F.posexplode("value").alias("at", "value")).groupBy("at")
                 .agg((F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("value")).toPandas())
@@ -253,8 +278,9 @@ def score_documents(documents: DataFrame, key: str = "doc_id", text: str = "text
             for at in range(0, len(batch), 1000):
                 numbers = batch.slice(at, 1000)
                 lengths = np.diff(numbers.offsets.to_numpy())
-                target, around = windows(np.split(numbers.flatten().to_numpy(), np.cumsum(lengths)[:-1]))
-                chances = network.log_chances(target, around) - classes[target]
+                joined = joined_numbers(np.split(numbers.flatten().to_numpy(), np.cumsum(lengths)[:-1]))
+                words_at = np.flatnonzero(joined < WORDS)
+                chances = network.log_chances(joined)[words_at - REACH] - classes[joined[words_at]]
                 ends = np.concatenate([[0], np.cumsum(chances)])[np.concatenate([[0], np.cumsum(lengths)])]
                 found.append(np.diff(ends))
             yield pa.array(np.concatenate(found) if found else [], pa.float64())

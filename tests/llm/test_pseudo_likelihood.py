@@ -16,31 +16,41 @@ def random_network(seed=0):
 
 
 def test_chances_of_all_words_sum_to_one():
-    around = np.repeat([[5, 9, pl.WORDS, 17]], pl.WORDS, axis=0)
-    assert np.exp(random_network().log_chances(np.arange(pl.WORDS), around)).sum() == pytest.approx(1, abs=1e-6)
+    joined = np.concatenate([[5, 9, word, pl.WORDS, 17] for word in range(pl.WORDS)]).astype(np.int16)
+    assert np.exp(random_network().log_chances(joined)[::5]).sum() == pytest.approx(1, abs=1e-6)
 
 
-def test_windows_stay_within_documents():
-    target, around = pl.windows([np.array([1, 2, 3]), np.array([], int), np.array([4])])
-    edge = pl.WORDS
-    assert target.tolist() == [1, 2, 3, 4]
-    assert around.tolist() == [[edge, edge, 2, 3], [edge, 1, 3, edge], [1, 2, edge, edge], [edge] * 4]
+def test_words_do_not_see_other_documents():
+    documents = [np.array([1, 2, 3]), np.array([], int), np.array([4])]
+    joined = pl.joined_numbers(documents)
+    assert joined[joined < pl.WORDS].tolist() == [1, 2, 3, 4]
+    network = random_network()
+    together = network.log_chances(joined)[joined[pl.REACH:-pl.REACH] < pl.WORDS]
+    apart = [network.log_chances(pl.joined_numbers([d])) for d in documents]
+    assert together == pytest.approx(np.concatenate(apart))
+
+
+def test_large_scores_do_not_overflow():
+    network = random_network()
+    network.values["high_bias"] = network.values["high_bias"] + 1000.0 * np.arange(pl.SIDE)
+    assert np.isfinite(network.log_chances(np.full(5, pl.WORDS - 1, np.int16))).all()
 
 
 def test_steps_follow_the_gradient(monkeypatch):
-    rng = np.random.default_rng(1)
-    target, around = rng.integers(0, pl.WORDS, 6), rng.integers(0, pl.WORDS + 1, (6, 4))
+    joined = np.random.default_rng(1).integers(0, pl.WORDS + 1, 12).astype(np.int16)
+    joined[5] = pl.WORDS
+    real = joined[pl.REACH:-pl.REACH] < pl.WORDS
     network = random_network()
     before = {k: v.copy() for k, v in network.values.items()}
     squares = {k: np.zeros(s) for k, s in pl.SHAPES.items()}
-    network.train(target, around, squares)
+    network.train(joined, squares)
     for name in pl.SHAPES:
         at = np.unravel_index(squares[name].argmax(), squares[name].shape)
         losses = []
         for shift in (1e-4, -1e-4):
             moved = {k: v.copy() for k, v in before.items()}
             moved[name][at] += shift
-            losses.append(-pl.Network(moved).log_chances(target, around).mean())
+            losses.append(-pl.Network(moved).log_chances(joined)[real].mean())
         slope = (losses[0] - losses[1]) / 2e-4
         assert slope ** 2 == pytest.approx(squares[name][at], rel=1e-3), name
         assert np.sign(before[name][at] - network.values[name][at]) == np.sign(slope)
