@@ -10,23 +10,29 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.tables import key_text
 
 UNKNOWN = "und"
-#: Labelled rows and most frequent words that each language is fitted on.
+#: Labelled rows that each language is fitted on.
 ROWS_PER_LANGUAGE = 2000
-WORDS_PER_LANGUAGE = 20_000
 #: Letter runs are cut at this length, which keeps probabilities within floating-point range.
 WORD = re.compile(r"[^\W\d_]{1,32}")
+#: Signs such as fractions and circled digits, which the pattern above counts among letters.
+SIGNS = "".join(c for c in map(chr, range(sys.maxunicode)) if unicodedata.category(c) in ("No", "Nl"))
+#: Leaves them out, but is slow, so it is used only where a text has characters in their range.
+STRICT_WORD = re.compile(rf"[^\W\d_{SIGNS}]{{1,32}}")
+MAY_HAVE_SIGNS = re.compile(f"[²³¹¼½¾{min(c for c in SIGNS if c > 'ÿ')}-{max(SIGNS)}]")
 START = "▁"
 FLOOR = 1e-8
 ROUNDS = 4
@@ -35,6 +41,12 @@ REMEMBERED = 300_000
 PORTION = 4_000_000
 
 
+def letter_runs(text: str | None) -> list[str]:
+    """The runs of letters in a text, in lower case."""
+    text = (text or "").lower()
+    return (STRICT_WORD if MAY_HAVE_SIGNS.search(text) else WORD).findall(text)
+
+
 def load_pieces(path: str | None = None) -> list[str]:
     """Lower-case pieces of letters from a sentencepiece model file."""
     import sentencepiece
@@ -171,7 +183,7 @@ class LanguageModel:
         """The most probable language of each text and its posterior probability."""
         if self._scores is None or len(self._known) > REMEMBERED:
             self._known, self._scores = {}, np.empty((0, len(self.languages)))
-        split = [WORD.findall((t or "").lower()) for t in texts]
+        split = [letter_runs(t) for t in texts]
         fresh = list({w for words in split for w in words} - self._known.keys())
         self._known.update(zip(fresh, range(len(self._known), len(self._known) + len(fresh))))
         self._scores = np.concatenate([self._scores, self.word_scores(fresh)])
@@ -193,12 +205,11 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, pieces: list[str], key: str = "doc_id", text: str = "text", lang: str = "lang",
-                  rows: int = ROWS_PER_LANGUAGE, words: int = WORDS_PER_LANGUAGE) -> LanguageModel:
+                  rows: int = ROWS_PER_LANGUAGE) -> LanguageModel:
     """Fit piece probabilities on about ``rows`` labelled rows of each language.
 
-    A hash of the key picks the rows.  Their words are counted by Spark, and
-    each language is fitted in a task of its own on its ``words`` most frequent
-    ones.  Rows without a label are left out.
+    A hash of the key picks the rows.  Spark counts all their words, and each
+    language is fitted in a task of its own.  Rows without a label are left out.
     """
     named = labelled.select(F.xxhash64(key_text(F.col(f"`{key}`"))).alias("place"),
                             F.col(f"`{lang}`").cast("string").alias("lang"),
@@ -209,8 +220,6 @@ def fit_languages(labelled: DataFrame, pieces: list[str], key: str = "doc_id", t
               .filter(F.pmod("place", F.lit(1_000_000)) < F.col("share") * 1_000_000))
     counts = (sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{1,32})"))).alias("word"))
               .groupBy("lang", "word").agg(F.count(F.lit(1)).alias("count")))
-    frequent = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    frequent = counts.withColumn("n", F.row_number().over(frequent)).filter(F.col("n") <= words)
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         group = group[group["word"].str.fullmatch(WORD.pattern)].sort_values("word")
@@ -219,7 +228,7 @@ def fit_languages(labelled: DataFrame, pieces: list[str], key: str = "doc_id", t
                              "chances": [chances] if len(group) else []})
 
     # One row of fixed length per language.
-    models = sorted(frequent.groupBy("lang").applyInPandas(fit, "lang string, chances array<double>").collect())
+    models = sorted(counts.groupBy("lang").applyInPandas(fit, "lang string, chances array<double>").collect())
     chances = np.array([m["chances"] for m in models]).T if models else np.empty((len(pieces) + 2, 0))
     return LanguageModel([m["lang"] for m in models], pieces, chances)
 

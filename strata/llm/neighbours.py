@@ -122,20 +122,21 @@ def compare_all(queries: pd.DataFrame, rows: DataFrame, k: int) -> DataFrame:
     return _best(rows.select("id", "vector").mapInPandas(run, "query long, id long, score double"), k)
 
 
-def _probe_count(hashing: CrossPolytope, queries: DataFrame, rows: DataFrame, count: int, k: int) -> int:
-    """How many axes to probe per table so that a sample of queries reaches the wanted recall.
+def _probe_count(hashing: CrossPolytope, queries: DataFrame, rows: DataFrame, k: int) -> int:
+    """How many axes to probe per table so that a sample of queries shows the wanted recall.
 
-    If buckets hold fewer than ``k`` rows on average, all are probed.
+    Three standard deviations are left for chance, so a small sample must find all its neighbours.
     """
-    if count < 2 * hashing.size * k:
-        return 2 * hashing.size
     sample = queries.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("id", "vector").toPandas()
+    if sample.empty:
+        return 1
     true = compare_all(sample, rows, k).join(rows, "id").select("query", "vector").toPandas()
     ranks = np.argsort(hashing.probes(_matrix(sample["vector"])), axis=2)
     place = true["query"].map({q: i for i, q in enumerate(sample["id"])}).to_numpy()
     buckets = hashing.buckets(_matrix(true["vector"]))
     needed = np.sort(ranks[place[:, None], np.arange(buckets.shape[1]), buckets].min(axis=1))
-    return int(needed[min(len(needed) - 1, int(np.ceil(RECALL * len(needed))))]) + 1
+    missed = (1 - RECALL) * len(needed)
+    return int(needed[-1 - max(int(missed - 3 * np.sqrt(missed)), 0)]) + 1
 
 
 def _tiles(rows: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -190,7 +191,7 @@ def _search(distinct: DataFrame, data: DataFrame, dims: int, k: int) -> DataFram
     asked = stored(data.filter("asks").select(F.col("own").alias("query_id"), "vector")
                    .join(distinct.select("id", "vector"), "vector").select("query_id", "id").distinct(), "asked")
     queries = stored(distinct.join(asked.select("id").distinct(), "id", "left_semi").select("id", "vector"), "queries")
-    probes = _probe_count(hashing, queries, distinct.select("id", "vector"), spread["count"], k + 1)
+    probes = _probe_count(hashing, queries, distinct.select("id", "vector"), k + 1)
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

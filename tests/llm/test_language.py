@@ -51,14 +51,15 @@ def test_odd_texts(spark):
     rows = [(i, f"the cat {i} sat on the mat", "en", 0) for i in range(5)]
     rows += [(10 + i, f"die katze {i} saß auf der matte", "de", 0) for i in range(5)]
     rows += [(20, None, "en", 0), (21, "12 34 !?", None, 0), (None, "der", None, None), (22, "漢字 ひらがな", None, 0),
-             (23, "the mat " * 30_000, None, 0), (24, "x" * 100_000, None, 0), (0, "the cat 0 sat on the mat", "en", 0)]
+             (25, "½ ² ① Ⅷ", None, 0), (26, "½the²cat", None, 0), (23, "the mat " * 30_000, None, 0), (24, "x" * 100_000, None, 0), (0, "the cat 0 sat on the mat", "en", 0)]
     docs = spark.createDataFrame(rows, SCHEMA)
     model = fit_languages(docs, ["▁", "▁the", "▁der", "▁die", *"abcdefghiklmnorstuzß"])
     got = docs.withColumn("found", predicted_language(F.col("text"), model)).collect()
     found = {r.doc_id: r.found for r in got}
     assert len(got) == len(rows) and model.languages == ["de", "en"]
     assert all(found[i].lang == "en" and found[10 + i].lang == "de" for i in range(5))
-    assert found[20] == found[21] == ("und", 0.0)
+    assert found[20] == found[21] == found[25] == ("und", 0.0)
+    assert found[26].lang == "en"
     assert found[None].lang == "de" and found[23].lang == "en" and found[22].lang in model.languages
     assert 0 <= found[24].score <= 1
 

@@ -70,3 +70,9 @@ def test_odd_rows(spark):
     assert [len(p) for p in got] == [0, 0, 1, 0, 0, 0, 3000, 3000]
     assert got[2][0][:3] == ("email", 3, 9)
     assert docs.limit(0).select(personal_data(docs.found)).count() == 0
+
+
+def test_very_long_numbers():
+    zeros, nines = "0" * 5000, "9" * 5000
+    assert [f[:3] for f in find(f"{zeros}1.2.3.{zeros}")] == [("ip", 0, 10_006)]
+    assert find(f"{nines}.1.1.1 +{nines}") == []
