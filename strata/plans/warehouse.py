@@ -599,21 +599,23 @@ def update_trades(rows: DataFrame, stored: DataFrame, securities: DataFrame, acc
 
     Per trade, the batch's rows are reduced in ``cdc_dsn`` order with one
     aggregate: the inserting row, the last row (its values win) and the last
-    closing row.  Updates numbered before the insert of an unknown trade are
-    rejected; stored trades are read only for the ids of the batch.
+    closing row.  Rows without a number come first, by their time.  Updates
+    before the insert of an unknown trade are rejected; stored trades are read
+    only for the ids of the batch.
     """
+    columns = [c for c in rows.columns if c != "t_id"]
+    rows = rows.withColumn("_place", F.struct(F.coalesce("cdc_dsn", F.lit(-1)).alias("number"), "t_dts"))
     stored = restrict(stored, rows.select(F.col("t_id").alias("tradeid")), ["tradeid"], size=size)
     known = stored.select(F.col("tradeid").alias("t_id"), F.lit(True).alias("_known"))
-    inserts = rows.filter(F.col("cdc_flag") == "I").groupBy("t_id").agg(F.min("cdc_dsn").alias("_inserted"))
+    inserts = rows.filter(F.col("cdc_flag") == "I").groupBy("t_id").agg(F.min("_place").alias("_inserted"))
     rows = rows.join(known, "t_id", "left").join(inserts, "t_id", "left")
-    early = F.col("_known").isNull() & (F.col("_inserted").isNull() | (F.col("cdc_dsn") < F.col("_inserted")))
+    early = F.col("_known").isNull() & (F.col("_inserted").isNull() | (F.col("_place") < F.col("_inserted")))
     unknown = rows.filter(early).select("t_id", F.lit("update of unknown trade").alias("reason"))
     rows = rows.filter(~early).drop("_known", "_inserted")
     agg = rows.groupBy("t_id").agg(
-        F.min_by(F.col("t_dts"), F.when(F.col("cdc_flag") == "I", F.col("cdc_dsn"))).alias("_created"),
-        F.max_by(F.struct(*[F.col(c).alias(c) for c in rows.columns if c != "t_id"]), F.col("cdc_dsn")).alias("_last"),
-        F.max_by(F.col("t_dts"), F.when(F.col("t_st_id").isin(*facts.CLOSING_STATUSES),
-                                        F.col("cdc_dsn"))).alias("_closed"))
+        F.min(F.when(F.col("cdc_flag") == "I", F.col("_place")))["t_dts"].alias("_created"),
+        F.max(F.struct("_place", *columns)).alias("_last"),
+        F.max(F.when(F.col("t_st_id").isin(*facts.CLOSING_STATUSES), F.col("_place")))["t_dts"].alias("_closed"))
     agg = agg.select("t_id", "_created", "_closed", "_last.*")
     old = stored.select(F.col("tradeid").alias("t_id"), *[F.col(c).alias(f"_o_{c}") for c in
                                                           ("sk_createdateid", "sk_createtimeid", "sk_closedateid",
