@@ -88,6 +88,48 @@ def batch_coverage(wh: Warehouse) -> DataFrame:
                    .select(F.lit(t).alias("table_name"), "batches", "max_batch") for t in COUNTED_TABLES])
 
 
+# Batches that must have left rows in each table: all delivered ones, only the first, or also the count before it.
+EVERY_BATCH = ["dimcustomer", "dimaccount", "dimtrade", "factcashbalances", "factholdings", "factwatches",
+               "factmarkethistory", "prospect", "audit"]
+FIRST_BATCH = ["dimcompany", "dimsecurity"]
+#: Codes of dimensions that a delivered list must hold: (check, table, column, list, its column).
+LISTED_CODES = [("national tax", "dimcustomer", "nationaltaxid", "taxrate", "tx_id"),
+                ("local tax", "dimcustomer", "localtaxid", "taxrate", "tx_id"),
+                ("industry", "dimcompany", "industryid", "industry", "in_id")]
+
+
+def against_deliveries(wh: Warehouse) -> DataFrame:
+    """What the warehouse lacks or has beyond its deliveries: batches, years and listed codes.
+
+    ``batches`` counts expected batch ids that no row carries and ids that were
+    not expected; ``phase complete`` does so for the log's closing records.
+    ``years`` counts financial records from outside the first delivery's years.
+    The others count rows whose code is missing or not in its list.
+    """
+    delivered = wh.feeds.batches
+    expected = ({t: delivered for t in EVERY_BATCH} | {t: delivered[:1] for t in FIRST_BATCH}
+                | {"dimessages": [0, *delivered]})
+
+    def batches(check: str, table: str, rows: DataFrame) -> DataFrame:
+        wanted = F.array(*[F.lit(b) for b in expected[table]])
+        found = F.collect_set(F.col("batchid").cast("int"))  # As many as there are deliveries.
+        return rows.agg(found.alias("found")).select(
+            F.lit(check).alias("check"), F.lit(table).alias("table_name"),
+            (F.size(F.array_except(wanted, "found")) + F.size(F.array_except("found", wanted))).cast("bigint").alias("violations"))
+
+    log = wh.read("dimessages")
+    frames = [batches("batches", t, wh.read(t)) for t in expected]
+    frames.append(batches("phase complete", "dimessages", log.filter(F.col("messagetype") == "PCR")))
+    first, last = (day.year for day in wh.feeds.windows[delivered[0]])
+    frames.append(_counts(wh.read("financial"), "financial", [("years", ~F.col("fi_year").between(first, last))]))
+    for check, table, column, codes, code in LISTED_CODES:
+        known = wh.read(codes).select(F.trim(code).alias("_code")).distinct()
+        unlisted = wh.read(table).join(known, F.trim(column) == F.col("_code"), "left_anti")
+        frames.append(unlisted.agg(F.count(F.lit(1)).alias("violations")).select(
+            F.lit(check).alias("check"), F.lit(table).alias("table_name"), "violations"))
+    return _union(frames)
+
+
 # Date key checked against the writing batch's window, and whether the upper bound applies.
 WINDOW_DATES = {"dimtrade": ("sk_createdateid", True), "factcashbalances": ("sk_dateid", True),
                 "factholdings": ("sk_dateid", True), "factwatches": ("sk_dateid_dateplaced", True),
@@ -406,15 +448,11 @@ def audit_report(wh: Warehouse) -> DataFrame:
     found = wh.spark.read.parquet(path)
     plain = _union([f(wh) for f in (unique_keys, company_name_dependency, scd_dimensions, batch_windows, domains,
                                     formats, version_containment, row_invariants, segments, enrichment,
-                                    status_cascade, counts_monotonic)] + [references(wh, found), temporal_references(wh, found)])
+                                    status_cascade, counts_monotonic)] + [references(wh, found), temporal_references(wh, found), against_deliveries(wh)])
     plain = plain.withColumn("batchid", F.lit(None).cast("int"))
-    last = max(wh.feeds.batches)
-    covered = batch_coverage(wh).select(
-        F.lit("batch coverage").alias("check"), "table_name", "max_batch",
-        (F.col("max_batch") > last).cast("bigint").alias("violations")).withColumnRenamed("max_batch", "batchid")
     per_batch = _union([
         joined_counts(wh, found).select(F.lit("joined count").alias("check"), "table_name", "batchid", "violations"),
-        log_completeness(wh), covered, control_totals(wh).select("check", "table_name", "batchid", "violations"),
+        log_completeness(wh), control_totals(wh).select("check", "table_name", "batchid", "violations"),
     ])
     rows = plain.unionByName(per_batch).withColumn(
         "result", F.when(F.col("violations") == 0, F.lit("OK")).otherwise(F.lit("Not OK")))

@@ -199,9 +199,9 @@ def market_rows(bars: DataFrame, dimsecurity: DataFrame, dimcompany: DataFrame,
                                 "dividend": "dividend"})
     companies = dimcompany.select(F.col("sk_companyid").alias("_sk"), F.col("companyid").alias("_cid"))
     keyed = keyed.join(companies, F.col("sk_companyid") == F.col("_sk"), "left").drop("_sk")
-    with_eps = point_in_time_join(keyed, eps.withColumnRenamed("valid_from", "effectivedate")
-                                  .withColumnRenamed("valid_to", "enddate"),
-                                  "_cid", "companyid", F.col("dm_date"), {"eps_sum": "eps_sum"}, how="left")
+    # A company has at most four of these sums a year, so they needn't be counted.
+    with_eps = point_in_time_join(keyed, eps.withColumnsRenamed({"valid_from": "effectivedate", "valid_to": "enddate"}),
+                                  "_cid", "companyid", F.col("dm_date"), {"eps_sum": "eps_sum"}, how="left", sweep=False)
     pe = F.when(F.col("eps_sum") != 0, F.round(F.try_divide(F.col("dm_close"), F.col("eps_sum")), 2))
     yld = F.when(F.col("dm_close") != 0, F.round(F.try_divide(F.col("dividend"), F.col("dm_close")) * 100, 2))
     return with_eps.select(

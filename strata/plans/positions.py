@@ -73,6 +73,66 @@ def month_end_values(cash: DataFrame, holdings: DataFrame, trades: DataFrame, co
                          (F.col("cash") + F.col("shares_value")).cast(MONEY).alias("total_value"))
 
 
+#: Whether a trade type adds shares to a holding or takes them away.
+DIRECTIONS = {"TMB": 1, "TLB": 1, "TMS": -1, "TLS": -1, "TSL": -1}
+
+HOLDING_BREAKS_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY t_id ORDER BY batchid DESC NULLS LAST, cdc_dsn DESC NULLS LAST,
+                                 t_dts DESC NULLS LAST, t_ca_id DESC NULLS LAST) AS n FROM trades) WHERE n = 1),
+changes AS (SELECT DISTINCT hh_t_id, hh_h_t_id, hh_before_qty, hh_after_qty FROM holding_history),
+tested AS (
+  SELECT c.*, t.t_id IS NULL OR t.t_st_id IS DISTINCT FROM 'CMPT' AS bad_trade,
+    t.t_id IS NOT NULL AND (h.t_id IS NULL OR h.t_ca_id IS DISTINCT FROM t.t_ca_id
+                            OR h.t_s_symb IS DISTINCT FROM t.t_s_symb) AS bad_holding,
+    t.t_id IS NOT NULL AND coalesce(c.hh_after_qty - c.hh_before_qty <> CASE
+      WHEN t.t_tt_id IN ('TMB', 'TLB') THEN t.t_qty WHEN t.t_tt_id IN ('TMS', 'TLS', 'TSL') THEN -t.t_qty END, true)
+      AS bad_quantity,
+    CASE WHEN c.hh_t_id = c.hh_h_t_id THEN c.hh_before_qty <> 0
+      ELSE NOT EXISTS (SELECT 1 FROM changes o WHERE o.hh_h_t_id = c.hh_h_t_id AND o.hh_t_id <> c.hh_t_id
+                       AND o.hh_after_qty = c.hh_before_qty) END AS bad_start
+  FROM changes c LEFT JOIN latest t ON t.t_id = c.hh_t_id LEFT JOIN latest h ON h.t_id = c.hh_h_t_id)
+SELECT hh_t_id AS trade_id, hh_h_t_id AS holding_id, hh_before_qty AS before_qty, hh_after_qty AS after_qty,
+  list_filter([CASE WHEN bad_trade THEN 'trade' END, CASE WHEN bad_holding THEN 'holding' END,
+               CASE WHEN bad_quantity THEN 'quantity' END, CASE WHEN bad_start THEN 'start' END],
+              lambda x: x IS NOT NULL) AS broken
+FROM tested WHERE bad_trade OR bad_holding OR bad_quantity OR bad_start
+"""
+
+
+def holding_breaks(holdings: DataFrame, trades: DataFrame) -> DataFrame:
+    """Holding changes that their trades don't explain, with what is wrong.
+
+    ``trade``: the changing trade is unknown or not completed.  ``holding``: the
+    opening trade is unknown or of another account or symbol.  ``quantity``: the
+    change differs from the traded quantity.  ``start``: the quantity before is
+    none that another change of the holding left, or not 0 for the opening one.
+    Of each trade, the latest row counts.
+    """
+    changes = holdings.select("hh_t_id", "hh_h_t_id", "hh_before_qty", "hh_after_qty").distinct()
+    latest = trades.groupBy("t_id").agg(F.max_by(F.struct("t_st_id", "t_tt_id", "t_qty", "t_ca_id", "t_s_symb"),
+                                                 F.struct("batchid", "cdc_dsn", "t_dts", "t_ca_id")).alias("row"))
+    changing = latest.select(F.col("t_id").alias("hh_t_id"), F.col("row").alias("trade"))
+    opening = latest.select(F.col("t_id").alias("hh_h_t_id"), F.col("row").alias("opened"))
+    left = (changes.groupBy("hh_h_t_id", F.col("hh_after_qty").alias("hh_before_qty")).agg(F.count(F.lit(1)).alias("left_by")))
+    rows = (changes.join(changing, "hh_t_id", "left").join(opening, "hh_h_t_id", "left")
+            .join(left, ["hh_h_t_id", "hh_before_qty"], "left"))
+    known, change = F.col("trade").isNotNull(), F.col("hh_after_qty") - F.col("hh_before_qty")
+    direction = F.element_at(F.create_map(*[F.lit(x) for pair in DIRECTIONS.items() for x in pair]), F.col("trade.t_tt_id"))
+    same = [F.col(f"opened.{c}").eqNullSafe(F.col(f"trade.{c}")) for c in ("t_ca_id", "t_s_symb")]
+    # A change that leaves what it found isn't its own start.
+    others = F.coalesce("left_by", F.lit(0)) - (change == 0).cast("int")
+    tests = {"trade": ~F.col("trade.t_st_id").eqNullSafe("CMPT"),
+             "holding": known & (F.col("opened").isNull() | ~(same[0] & same[1])),
+             "quantity": known & F.coalesce(change != direction * F.col("trade.t_qty"), F.lit(True)),
+             "start": F.when(F.col("hh_t_id") == F.col("hh_h_t_id"), F.col("hh_before_qty") != 0).otherwise(others == 0)}
+    broken = F.array_compact(F.array(*[F.when(rule, F.lit(name)) for name, rule in tests.items()]))
+    return rows.select(F.col("hh_t_id").alias("trade_id"), F.col("hh_h_t_id").alias("holding_id"),
+                       F.col("hh_before_qty").alias("before_qty"), F.col("hh_after_qty").alias("after_qty"),
+                       broken.alias("broken")).filter(F.size("broken") > 0)
+
+
 def realized_gains(holdings: DataFrame, customers: DataFrame, rates: DataFrame) -> DataFrame:
     """Gains and tax per customer and year, selling the earliest bought shares first.
 

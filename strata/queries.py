@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.temporal import resolve_alternate_key
-from strata.plans import audit, dimensions as dims, facts, positions, reports
+from strata.plans import audit, commissions, dimensions as dims, facts, positions, reports
 from strata.plans.warehouse import StepStop, Warehouse
 from strata.session import checkpoint_root, code_tag, path_slug
 from strata.sources import contracts, finwire
@@ -390,6 +390,18 @@ def yearly_realized_gains(spark: SparkSession, folder: str) -> DataFrame:
     return positions.realized_gains(wh.read("factholdings"), wh.read("dimcustomer"), wh.read("taxrate"))
 
 
+def holding_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Share positions that their trades don't explain, with what is wrong."""
+    feeds = Feeds(spark, folder)
+    return positions.holding_breaks(feeds.table("holding_history"), feeds.table("trades"))
+
+
+def management_commissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly commissions of each employee and of everyone below them."""
+    wh = _final(spark, folder)
+    return commissions.management_commissions(wh.read("dimtrade"), wh.read("dimbroker"), wh.feeds.table("hr_employees"))
+
+
 def settlement_breaks(spark: SparkSession, folder: str) -> DataFrame:
     """Completed cash trades whose settlement the cash feed lacks."""
     feeds = Feeds(spark, folder)
@@ -461,6 +473,11 @@ def audit_batch_coverage(spark, folder):
     return audit.batch_coverage(_final(spark, folder))
 
 
+def audit_against_deliveries(spark, folder):
+    """Batches, years and listed codes of the warehouse against what was delivered."""
+    return audit.against_deliveries(_final(spark, folder))
+
+
 def audit_batch_windows(spark, folder):
     """Fact dates outside their batch's window."""
     return audit.batch_windows(_final(spark, folder))

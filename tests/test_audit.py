@@ -42,6 +42,13 @@ CASES = [
     (audit.company_name_dependency, "dimcompany", lambda r: r.withColumn("name", F.lit("One Name")), None, 1),
     (audit.scd_dimensions, "dimcustomer", one("not iscurrent", iscurrent=True), "current", 1),
     (audit.batch_windows, "factcashbalances", one("batchid = 1", sk_dateid=20300101), None, 1),
+    (audit.against_deliveries, "factholdings", lambda r: r.filter("batchid <> 2"), "batches", 1),
+    (audit.against_deliveries, "dimcompany", one(batchid=9), "batches", 1),
+    (audit.against_deliveries, "dimessages", lambda r: r.filter("messagetype <> 'PCR' or batchid <> 0"), "phase complete", 1),
+    (audit.against_deliveries, "financial", one("fi_year = 2016", fi_year=2020), "years", 1),
+    (audit.against_deliveries, "dimcustomer", one("nationaltaxid is not null", nationaltaxid="NONE"), "national tax", 1),
+    (audit.against_deliveries, "taxrate", lambda r: r.limit(0), "local tax", None),
+    (audit.against_deliveries, "industry", lambda r: r.limit(0), "industry", None),
     (audit.domains, "dimcustomer", one("gender = 'F'", gender="X"), "gender", 1),
     (audit.formats, "dimcustomer", one("taxid like '___-__-____'", taxid="none"), "taxid", 1),
     (audit.references, "dimaccount", one(sk_brokerid=-1), "dimaccount.sk_brokerid -> dimbroker", 1),
@@ -75,6 +82,8 @@ def test_planted_fault_is_found(wh, check, table, change, name, more):
     before, after = violations(check, wh, name), violations(check, planted(wh, table, change), name)
     if check is audit.company_name_dependency:
         assert after == 1
+    elif more is None:  # No code is listed any more.
+        assert before < after == wh.read({"local tax": "dimcustomer", "industry": "dimcompany"}[name]).count()
     else:
         assert after - before == more
 
