@@ -9,6 +9,7 @@ records, those before the damage are read.
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import re
@@ -138,6 +139,16 @@ def _headers(lines: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
+def _digest(value: str) -> bytes | None:
+    """A SHA-1 digest written in hexadecimal or base32; None if it is neither."""
+    algorithm, _, text = value.partition(":")
+    if algorithm.lower() == "sha1" and re.fullmatch("[0-9A-Fa-f]{40}", text):
+        return bytes.fromhex(text)
+    if algorithm.lower() == "sha1" and re.fullmatch("[A-Za-z2-7]{32}", text):
+        return base64.b32decode(text.upper())
+    return None
+
+
 def _parse(data: bytes, start: int, payloads: bool) -> tuple[dict, int]:
     """The record at ``start`` and where it ends."""
     if not VERSION.match(data, start):
@@ -151,8 +162,8 @@ def _parse(data: bytes, start: int, payloads: bool) -> tuple[dict, int]:
     if data[end:end + 4] != b"\r\n\r\n":
         raise Damaged("record doesn't end where its length says")
     block = data[block_start:end]
-    wanted = headers.get("warc-block-digest", "").lower()
-    if re.fullmatch("sha1:[0-9a-f]{40}", wanted) and wanted[5:] != hashlib.sha1(block).hexdigest():
+    wanted = _digest(headers.get("warc-block-digest", ""))
+    if wanted and wanted != hashlib.sha1(block).digest():
         raise Damaged("block digest differs")
     kind, payload, size = headers.get("warc-type"), block, len(block)
     digest = headers.get("warc-payload-digest", "").removeprefix("sha1:") or None

@@ -54,3 +54,9 @@ def test_documents_without_any_label_stay(spark, folder):
     kept = corpus_pipeline.keep_language(spark, docs, folder)
     assert kept.schema == docs.schema
     assert {r.doc_id for r in kept.collect()} == {*range(200), 300, 301}
+
+
+def test_a_label_for_unknown_languages_is_one_like_others(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("lang", F.regexp_replace("lang", "de", "und"))
+    kept = corpus_pipeline.keep_language(spark, docs, folder)
+    assert {r.doc_id for r in kept.collect()} == {*range(200), 300, 301}

@@ -1,8 +1,10 @@
 """WARC round trips, and recovery from damage that the tests make on purpose."""
 
+import base64
 import gzip
 import hashlib
 import random
+import re
 
 import pytest
 
@@ -36,6 +38,16 @@ def test_later_records_survive_damage(pack):
     assert gaps == [(starts[1], starts[2]), (starts[4], len(broken) - 10)]
 
 
+def test_base32_digests_are_checked():
+    payloads, plain = records(3)
+    hexadecimal = re.compile(rb"(WARC-Block-Digest: sha1:)([0-9a-f]{40})")
+    plain = [hexadecimal.sub(lambda m: m[1] + base64.b32encode(bytes.fromhex(m[2].decode())), r) for r in plain]
+    assert [r["payload"] for r in salvage(b"".join(plain))] == payloads
+    at = len(plain[0]) + len(plain[1]) - 6  # made up: a flipped byte in the second payload
+    rows = list(salvage(damage(b"".join(plain), at)))
+    assert [r["payload"] for r in rows if "problem" not in r] == [payloads[0], payloads[2]]
+
+
 def test_one_member_with_many_records():
     payloads, plain = records(4)
     content = damage(b"".join(plain), len(plain[0]) + len(plain[1]) // 2)
