@@ -26,7 +26,8 @@ def keep_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = docs.select(whole_rows(docs).alias("row"), language.predicted_language(F.col("text"), model).alias("found"))
-    return found.filter(F.col("found.lang") != language.UNKNOWN).select("row.*")
+    # Only texts without letters have no score; a label may itself stand for an unknown language.
+    return found.filter(F.col("found.score") > 0).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
