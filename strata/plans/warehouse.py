@@ -19,7 +19,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import cleanse
@@ -35,7 +35,7 @@ from strata.plans import facts
 from strata.plans.lookups import load_lookups
 from strata.session import checkpoint_root, code_tag, path_slug, staged
 from strata.sources import finwire
-from strata.sources.contracts import staged_rows
+from strata.sources.contracts import rejected_rows, staged_rows
 from strata.sources.feeds import CONTROL_SCHEMA, FEEDS, HISTORY_ONLY, Feeds
 from strata.sources.store import TableStore
 
@@ -150,7 +150,8 @@ class Warehouse:
         """Withdraw the first loaded batch whose rows have changed, and all later ones.
 
         Rows are compared only if a file of the delivery has changed since the
-        last look.
+        last look.  The digests they are compared with were taken while staging
+        the batches, so a first load reads its delivery once.
         """
         if self._followed:
             return
@@ -158,24 +159,22 @@ class Warehouse:
         stamp = self.feeds.stamp()
         if self.store.noted("delivery", 0) == stamp:
             return
-        digests = self.feeds.digests()
-        for b in sorted(digests):
-            if self.store.noted("source", b) not in (None, digests[b]):
+        loaded = [b for b in self.feeds.batches if self.store.noted("source", b)]
+        digests = self.feeds.digests() if loaded else {}
+        for b in loaded:
+            if self.store.noted("source", b) != digests[b]:
                 self.store.withdraw(b)
                 break
-        for b in sorted(digests):
-            if self.store.noted("source", b) is None:
-                self.store.note("source", b, digests[b])
         self.store.note("delivery", 0, stamp)
 
     # -- shared inputs ----------------------------------------------------
     def accepted(self, feed: str, batch: int = 1) -> DataFrame:
         """The batch's rows of a feed that satisfy its contract."""
-        return self.store.read(f"accepted_{feed}", only=batch).drop("load_batch")
+        return self.store.read(f"staged_{feed}", only=batch).filter("accepted").drop("load_batch", "broken", "accepted")
 
     def size(self, batch: int, *feeds: str) -> int:
-        """How many accepted rows a batch has of some feeds."""
-        return sum(self.store.rows_written(f"accepted_{f}", batch) for f in feeds)
+        """How many rows a batch has of some feeds, rejected ones included."""
+        return sum(self.store.rows_written(f"staged_{f}", batch) for f in feeds)
 
     def cmp(self) -> DataFrame:
         return finwire.companies(self.accepted("finwire"))
@@ -275,16 +274,19 @@ class Warehouse:
         return facts.quarterly_eps(fin)
 
     def _stage(self, batch: int) -> None:
-        """Write the accepted rows of every feed, and the others with the rules they break."""
+        """Write every feed's rows with the rules they break, measured for the batch's digest on the way."""
         names = [f for f in FEEDS if batch == 1 or f not in HISTORY_ONLY]
-        parts = {name: staged_rows(self.feeds, name, batch) for name in names}
+        seen = {name: Observation() for name in names}
         # Small independent writes, run side by side so that a batch doesn't wait for each in turn.
         with ThreadPoolExecutor(4) as pool:
-            writes = [pool.submit(self.store.write, accepted, f"accepted_{name}", batch)
-                      for name, (accepted, _) in parts.items()]
+            writes = [pool.submit(self.store.write, staged_rows(self.feeds.measured(name, batch, seen[name]), name),
+                                  f"staged_{name}", batch) for name in names]
             for write in writes:
                 write.result()
-        self.store.write(reduce(DataFrame.unionByName, [rejected for _, rejected in parts.values()]), "quarantine", batch)
+        self.store.write(reduce(DataFrame.unionByName, [
+            rejected_rows(self.store.read(f"staged_{name}", only=batch).drop("load_batch"), name, batch)
+            for name in names]), "quarantine", batch)
+        self.store.note("source", batch, self.feeds.measured_digest(batch, seen))
 
     def _control_totals(self, batch: int) -> None:
         """Load what the sender states about the batch into ``audit``."""

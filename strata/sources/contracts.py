@@ -185,14 +185,18 @@ def stage_counts(feeds: Feeds) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def staged_rows(feeds: Feeds, feed: str, batch: int) -> tuple[DataFrame, DataFrame]:
-    """One batch of a feed, split into accepted rows and (feed, batchid, row as JSON, broken rules)."""
-    rows = feeds.batch(feed, batch)
+def staged_rows(rows: DataFrame, feed: str) -> DataFrame:
+    """A feed's rows with the rules they break (``broken``) and whether there are none (``accepted``)."""
     if feed == "customer_actions":
         rows = staged_actions(rows)
-    accepted, rejected = split(rows, feed_rules(feed))
-    return accepted, rejected.select(F.lit(feed).alias("feed"), F.lit(batch).alias("batchid"),
-                                     F.to_json(F.struct(*rows.columns)).alias("row"), "broken")
+    return rows.withColumn("broken", broken_rules(feed_rules(feed))).withColumn("accepted", F.size("broken") == 0)
+
+
+def rejected_rows(staged: DataFrame, feed: str, batch: int) -> DataFrame:
+    """The staged rows that break a rule, as (feed, batchid, row as JSON, broken rules)."""
+    values = F.struct(*[c for c in staged.columns if c not in ("broken", "accepted")])
+    return staged.filter(~F.col("accepted")).select(F.lit(feed).alias("feed"), F.lit(batch).alias("batchid"),
+                                                    F.to_json(values).alias("row"), "broken")
 
 
 def repeated_rows(feeds: Feeds) -> DataFrame:

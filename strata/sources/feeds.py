@@ -12,7 +12,7 @@ import datetime as dt
 import hashlib
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # The twelve raw feeds of the brokerage warehouse.
@@ -63,6 +63,12 @@ def digest(value: object) -> str:
     return hashlib.sha256(repr(value).encode()).hexdigest()[:32]
 
 
+def _measures(rows: DataFrame) -> list[Column]:
+    """Count and hash sum of rows, which don't depend on their order or files."""
+    hashed = F.xxhash64(*[F.col(c) for c in sorted(rows.columns)]).cast("decimal(38,0)")
+    return [F.count(F.lit(1)).alias("n"), F.sum(hashed).cast("string").alias("h")]
+
+
 class Feeds:
     """The feeds of one delivery folder, read lazily with pushdown-friendly scans."""
 
@@ -129,12 +135,25 @@ class Feeds:
         frames = []
         for name in [*FEEDS, *CODE_LISTS]:
             rows = self.code_list(name) if name in CODE_LISTS else self.table(name)
-            batch = F.col("batchid").cast("int") if "batchid" in rows.columns else F.lit(1)
-            hashed = rows.select(batch.alias("batch"), F.xxhash64(*[F.col(c) for c in sorted(rows.columns)]).alias("h"))
-            frames.append(hashed.groupBy("batch").agg(F.count(F.lit(1)).alias("n"),
-                                                      F.sum(F.col("h").cast("decimal(38,0)")).cast("string").alias("h"))
-                          .select(F.lit(name).alias("feed"), "*"))
+            batch = F.lit(1) if name in [*HISTORY_ONLY, *CODE_LISTS] else F.col("batchid").cast("int")
+            frames.append(rows.groupBy(batch.alias("batch")).agg(*_measures(rows)).select(F.lit(name).alias("feed"), "*"))
         found: dict[int, list] = {b: [] for b in self.batches}
         for r in reduce(DataFrame.unionByName, frames).collect():
             found.setdefault(r["batch"], []).append((r["feed"], r["n"], r["h"]))
-        return {b: digest((self.windows.get(b), sorted(rows))) for b, rows in found.items() if b is not None}
+        return {b: self._digest(b, rows) for b, rows in found.items() if b is not None}
+
+    def _digest(self, batch: int, found: list[tuple[str, int, str]]) -> str:
+        return digest((self.windows.get(batch), sorted(row for row in found if row[1])))
+
+    def measured(self, name: str, batch: int, seen: Observation) -> DataFrame:
+        """Rows of one batch of a feed, measured for the batch's digest by whatever reads them."""
+        rows = self.batch(name, batch)
+        return rows.observe(seen, *_measures(rows))
+
+    def measured_digest(self, batch: int, seen: dict[str, Observation]) -> str:
+        """The digest of a batch, as in ``digests``, from what was measured while its feeds were read."""
+        found = [(name, s.get.get("n", 0), s.get.get("h")) for name, s in seen.items()]
+        if batch == 1:
+            lists = {name: self.code_list(name) for name in CODE_LISTS}
+            found += [(name, *rows.agg(*_measures(rows)).first()) for name, rows in lists.items()]
+        return self._digest(batch, found)

@@ -41,6 +41,21 @@ def test_similar_paths_have_their_own_folders():
     assert len(set(names)) == len(names) and path_slug("/data/a/") == path_slug("/data/a")
 
 
+def test_digests_taken_while_staging_show_later_changes(spark, small, tmp_path):
+    feeds, store = Altered(spark, small), str(tmp_path / "wh")
+    expected = feeds.digests()
+    feeds.digests = lambda: pytest.fail("a first load reads its delivery once")
+    wh = Warehouse(spark, feeds, TableStore(spark, store))
+    wh.follow_delivery()
+    for batch in (1, 2):
+        wh._stage(batch)
+    assert {b: wh.store.noted("source", b) for b in (1, 2, 3)} == expected | {3: None}
+    changed = Altered(spark, small, "corrected", cash_transactions=lambda rows: rows.filter("batchid <> 2 or cdc_dsn % 2 = 0"))
+    later = Warehouse(spark, changed, TableStore(spark, store))
+    later.follow_delivery()
+    assert [later.store.noted("source", b) for b in (1, 2)] == [expected[1], None]
+
+
 def test_a_corrected_batch_replaces_itself_and_later_ones(spark, small, tmp_path):
     def corrected(rows):
         return rows.filter("batchid <> 2 or cdc_dsn % 2 = 0")

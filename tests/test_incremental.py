@@ -95,7 +95,7 @@ def test_growth_by_batch_adds_up(spark, sf):
 def test_trade_values_follow_the_latest_accepted_row(spark, sf):
     from strata.functions import cleanse
     wh = Warehouse.for_folder(spark, sf).build(3)
-    rows = wh.store.read("accepted_trades")
+    rows = wh.accepted("trades", 1).unionByName(wh.accepted("trades", 2)).unionByName(wh.accepted("trades", 3))
     last = (rows.groupBy("t_id").agg(F.max_by(F.struct("t_st_id", "t_tt_id", "t_qty", "t_trade_price", "t_comm"),
                                               F.struct("batchid", F.coalesce("cdc_dsn", F.lit(-1)))).alias("s"))
             .select(F.col("t_id").alias("tradeid"),
