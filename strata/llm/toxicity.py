@@ -2,32 +2,40 @@
 
 Every word has an embedding found by two hashes.  Filters of several widths
 slide over the text, the strongest response of each filter counts, and these
-responses give the score.  The network is trained in numpy on a bounded sample
-of labelled rows.  A threshold per language, calibrated on rows left out of
+responses give the score.  All labelled rows count: they are dealt into parts,
+a network is trained on each from the same start, and what the parts have
+learned is averaged.  A threshold per language, calibrated on rows left out of
 training, is moved to a score of one half.  At scoring time the language is
 guessed from the text's own words.
 """
 
 from __future__ import annotations
 
-import pickle
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.decontamination import words
+from strata.session import staged
 
 #: Entries of each of the two hash tables, numbers per entry, filters per width and the widths.
 BUCKETS, HALF, FILTERS, WIDTHS = 1 << 16, 8, 16, (1, 2, 3)
-#: Labelled rows per language and label to learn from, and the longest text among them.
-SAMPLE, LONGEST = 1500, 100_000
+#: Labelled rows and bytes of hashed words that one task learns from; more rows make more tasks.
+PART_ROWS, PART_BYTES = 10_000, 1 << 26
+#: Words of a text beyond which training looks only at the places that can teach a filter.
+LONG = 1 << 13
 #: A row in so many is left out of training to calibrate the thresholds.
 CALIBRATION = 5
+#: Logits are counted in so many bins for each whole number, up to this size.
+BINS, HIGHEST = 100, 40
+#: Numbers of an array that are added up together.
+BLOCK = 1 << 15
+BLOCKS = "name string, block int, numbers binary"
 EPOCHS, STEP, RATE = 3, 32, 0.05
 #: Share of the words hidden at each step, so that a text's other words learn too.
 HIDDEN = 0.3
@@ -70,18 +78,14 @@ class Network:
                    np.full(len(WIDTHS) * FILTERS + 1, 0.1, np.float32))
 
     @classmethod
-    def informed(cls, texts: list[np.ndarray], toxic: np.ndarray) -> Network:
+    def informed(cls, every: np.ndarray, bad: np.ndarray, share: float) -> Network:
         """A network whose first numbers say how much more often an entry occurs in toxic texts than chance would have it.
 
+        ``every`` and ``bad`` count the texts and toxic texts with each entry, ``share`` of all texts is toxic.
         The filters for single words start out reading these numbers.
         """
-        network = cls.untrained()
-        for table in range(2):
-            found = [np.unique(t[:, table]) for t in texts]
-            every = np.bincount(np.concatenate(found), minlength=BUCKETS + 1)
-            bad = np.bincount(np.concatenate(found), np.repeat(toxic, [len(f) for f in found]), BUCKETS + 1)
-            expected = every * toxic.mean()
-            network.embed[table, :BUCKETS, 0] = ((bad - expected) / np.sqrt(expected + 3))[:BUCKETS] / 4
+        network, expected = cls.untrained(), every * share
+        network.embed[:, :BUCKETS, 0] = ((bad - expected) / np.sqrt(expected + 3))[:, :BUCKETS] / 4
         network.filters[0, [0, HALF]] = 0.5
         return network
 
@@ -180,87 +184,170 @@ class ToxicityModel:
         return 1 / (1 + np.exp(self.thresholds[languages] - logits.astype(np.float64)))
 
 
-def _threshold(logits: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> float:
-    """The logit that splits the rows with the least weight on the wrong side, the nearest to 0 among equals."""
-    order = np.argsort(logits)
-    logits, toxic, weights = logits[order], toxic[order], weights[order]
-    missed = np.concatenate([[0], np.cumsum(weights * toxic)])
-    raised = (weights * (1 - toxic)).sum() - np.concatenate([[0], np.cumsum(weights * (1 - toxic))])
+def _threshold(logits: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> float:
+    """The logit with the least weight on its wrong side, the nearest to 0 among equals; ``logits`` ascend."""
+    wrong = np.concatenate([[0], np.cumsum(toxic)]) + clean.sum() - np.concatenate([[0], np.cumsum(clean)])
     edges = np.concatenate([[min(logits[0], 0) - 1], logits, [max(logits[-1], 0) + 1]])
-    low, high = edges[:-1], edges[1:]
-    wrong = missed + raised
-    middles = (low + high) / 2
+    middles = (edges[:-1] + edges[1:]) / 2
     best = np.flatnonzero(np.isclose(wrong, wrong.min()))
     return float(middles[best[np.abs(middles[best]).argmin()]])
 
 
-def train_model(texts: list[str | None], languages: list[str | None], toxic: list[int], weights: list[float]) -> ToxicityModel:
-    """Train on most of the rows and calibrate each language's threshold on the others.
+def _unpack(packed: bytes) -> np.ndarray:
+    """``encode``'s hashes from the four bytes kept of each word."""
+    both = np.frombuffer(packed, "<u4").astype(np.int64)
+    return np.stack([both & 0xFFFF, both >> 16], axis=1) if len(both) else np.full((1, 2), BUCKETS, np.int64)
 
-    ``weights`` says how many labelled rows each stands for.
-    """
-    hashes, rng = Hashes(), np.random.default_rng(0)
-    coded, toxic, weights = [encode(t, hashes) for t in texts], np.array(toxic, float), np.array(weights, float)
-    names = sorted({name for name in languages if name is not None})
-    common = np.zeros((BUCKETS + 1, max(len(names), 1)))
-    for text, name in zip(coded, languages):
-        if name is not None:
-            np.add.at(common[:, names.index(name)], text[:, 0], 1)
-    common = np.log((common + 0.1) / (common + 0.1).sum(axis=0))
-    order = rng.permutation(len(coded))
-    kept, others = order[len(order) // CALIBRATION:], order[:len(order) // CALIBRATION]
-    model = ToxicityModel(Network.informed([coded[i] for i in kept], toxic[kept]), common.astype(np.float32),
-                          np.zeros(common.shape[1]))
-    squares = {name: np.zeros_like(getattr(model.network, name)) for name in ("embed", "filters", "out")}
+
+def _pack(text: Column) -> Column:
+    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        hashes = Hashes()
+        for batch in batches:
+            coded = (encode(t.as_py(), hashes) for t in batch)
+            yield pa.array([b"" if c[0, 0] == BUCKETS else (c[:, 0] | c[:, 1] << 16).astype("<u4").tobytes() for c in coded],
+                           pa.binary())
+
+    return F.arrow_udf(pack, "binary")(text)
+
+
+def _teaching(network: Network, text: np.ndarray) -> np.ndarray:
+    """A long text cut down to the places where a filter responds most, with gaps between them."""
+    if len(text) <= LONG:
+        return text
+    reach, best = max(WIDTHS) - 1, np.full(len(WIDTHS) * FILTERS, -np.inf)
+    places = np.zeros(len(best), np.int64)
+    for at in range(0, len(text), LONG):
+        _, found = network.respond(text[at:at + LONG + reach])
+        found = found[:LONG]
+        higher = found.max(axis=0) > best
+        best, places = np.where(higher, found.max(axis=0), best), np.where(higher, at + found.argmax(axis=0), places)
+    return join_texts([text[at:at + reach + 1] for at in np.unique(places)])[0]
+
+
+def _blocks(found: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """Named arrays in blocks, which different tasks can add up."""
+    blocks = [(name, i, array.ravel()[at:at + BLOCK].astype(np.float64).tobytes())
+              for name, array in found.items() for i, at in enumerate(range(0, array.size, BLOCK))]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*blocks), (pa.string(), pa.int32(), pa.binary()))],
+                                      ["name", "block", "numbers"])
+
+
+def _sums(blocks: DataFrame) -> dict[str, np.ndarray]:
+    """The arrays of all tasks added up by name; the driver gets only the sums."""
+    def add(rows: pa.Table) -> pa.Table:
+        total = np.sum([np.frombuffer(n) for n in sorted(rows["numbers"].to_pylist())], axis=0)
+        return pa.table([rows["name"][:1], rows["block"][:1], pa.array([total.tobytes()], pa.binary())], rows.column_names)
+
+    found: dict[str, list[np.ndarray]] = {}
+    for r in sorted(blocks.groupBy("name", "block").applyInArrow(add, BLOCKS).collect(), key=lambda r: (r["name"], r["block"])):
+        found.setdefault(r["name"], []).append(np.frombuffer(r["numbers"]))
+    return {name: np.concatenate(parts) for name, parts in found.items()}
+
+
+def _counted(rows: DataFrame, count: Callable[[list[dict]], dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
+    """What ``count`` finds in all rows, counted where they are."""
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for name, array in count(batch.to_pylist()).items():
+                total[name] = total[name] + array if name in total else array
+        if total:
+            yield _blocks(total)
+
+    return _sums(rows.mapInArrow(counts, BLOCKS))
+
+
+def _learned(rows: DataFrame, start: Network) -> dict[str, np.ndarray]:
+    """What training on each part's rows changes, added up over the parts."""
+    def learn(part: pa.Table) -> pa.Table:
+        found = sorted(part.to_pylist(), key=lambda r: (r["place"], r["words"], r["toxic"]))
+        return pa.Table.from_batches([_blocks(_learn(found, start))])
+
+    return _sums(rows.filter(~F.col("spare")).groupBy("part").applyInArrow(learn, BLOCKS))
+
+
+def _count(rows: list[dict], names: list[str]) -> dict[str, np.ndarray]:
+    """How many texts and how many toxic ones have an entry, and how often each language's texts do."""
+    every, bad = np.zeros((2, 2, BUCKETS + 1))
+    common, learned = np.zeros((BUCKETS + 1, max(len(names), 1))), np.zeros(2)
+    for r in rows:
+        text = _unpack(r["words"])
+        if r["lang"] is not None:
+            np.add.at(common[:, names.index(r["lang"])], text[:, 0], 1)
+        if not r["spare"]:
+            learned += 1, r["toxic"]
+            for table in range(2):
+                found = np.unique(text[:, table])
+                every[table, found] += 1
+                bad[table, found] += r["toxic"]
+    return {"every": every, "bad": bad, "common": common, "learned": learned}
+
+
+def _learn(rows: list[dict], start: Network) -> dict[str, np.ndarray]:
+    """How far training on a part's rows moves each number, and which entries it moves."""
+    rng = np.random.default_rng(0)
+    network = Network(start.embed.copy(), start.filters.copy(), start.out.copy())
+    squares = {name: np.zeros_like(getattr(network, name)) for name in ("embed", "filters", "out")}
+    order = np.arange(len(rows))
     for _ in range(EPOCHS):
-        rng.shuffle(kept)
-        for at in range(0, len(kept), STEP):
-            some = kept[at:at + STEP]
-            model.network.train([coded[i] for i in some], toxic[some], squares, rng)
-    if len(others):
-        logits, guessed = model.measure([coded[i] for i in others])
-        for language in range(len(model.thresholds)):
-            # Other languages count little, yet decide where a language has few rows.
-            shares = weights[others] * np.where(guessed == language, 1, 0.05)
-            model.thresholds[language] = _threshold(logits, toxic[others], shares)
-    return model
+        rng.shuffle(order)
+        for at in range(0, len(order), STEP):
+            some = [rows[i] for i in order[at:at + STEP]]
+            network.train([_teaching(network, _unpack(r["words"])) for r in some], np.array([r["toxic"] for r in some], float),
+                          squares, rng)
+    moves = {name: getattr(network, name) - getattr(start, name) for name in squares}
+    return moves | {"moved": moves["embed"].any(axis=2), "parts": np.ones(1)}
+
+
+def _calibrate(rows: list[dict], model: ToxicityModel) -> dict[str, np.ndarray]:
+    """Rows left out of training, counted by guessed language, label and logit."""
+    counts = np.zeros((len(model.thresholds), 2, 2 * BINS * HIGHEST + 1))
+    for at in range(0, len(rows), 200):
+        logits, guessed = model.measure([_unpack(r["words"]) for r in rows[at:at + 200]])
+        bins = np.rint((np.clip(logits, -HIGHEST, HIGHEST) + HIGHEST) * BINS).astype(int)
+        np.add.at(counts, (guessed, [r["toxic"] for r in rows[at:at + 200]], bins), 1)
+    return {"counts": counts}
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang",
-                 toxic: str = "toxic", sample: int = SAMPLE) -> ToxicityModel | None:
+                 toxic: str = "toxic") -> ToxicityModel | None:
     """A model of the labelled documents; None if no row has a label.
 
-    It learns from at most ``sample`` rows per language and label, picked by a
-    hash of their keys, of up to ``LONGEST`` characters each.  Labels other
-    than 0 and 1 are left out, as are rows with a null key.
+    It learns from every labelled row, whatever its length.  Labels other than
+    0 and 1 are left out, as are rows with a null key.
     """
     given = labels.select(F.col(f"`{key}`").alias("key"), F.col(f"`{toxic}`").cast("int").alias("toxic")).filter("toxic in (0, 1)")
-    named = documents.select(F.col(f"`{key}`").alias("key"), F.col(f"`{language}`").cast("string").alias("lang"),
-                             F.length(F.col(f"`{text}`").cast("string")).alias("length"))
-    rows = named.filter(F.coalesce("length", F.lit(0)) <= LONGEST).drop("length").join(given, "key")
-    kinds = Window.partitionBy("lang", "toxic")
-    picked = (rows.withColumn("rank", F.row_number().over(kinds.orderBy(F.xxhash64("key"), "key")))
-              .filter(F.col("rank") <= sample).drop("rank"))
-    total = rows.groupBy("lang", "toxic").agg(F.count(F.lit(1)).alias("total"))
-    weights = (picked.groupBy("lang", "toxic").agg(F.count(F.lit(1)).alias("picked"))
-               .join(total.withColumnsRenamed({"lang": "_lang", "toxic": "_toxic"}),
-                     F.col("lang").eqNullSafe(F.col("_lang")) & (F.col("toxic") == F.col("_toxic"))))
-    shares = {(r["lang"], r["toxic"]): r["total"] / r["picked"] for r in weights.collect()}
-    if not shares:
+    texts = documents.select(F.col(f"`{key}`").alias("key"), F.col(f"`{language}`").cast("string").alias("lang"),
+                             F.col(f"`{text}`").cast("string").alias("text"))
+    # Hashed words take less room than texts, so these are not shuffled to meet their labels.
+    coded = texts.select("key", "lang", _pack(F.col("text")).alias("words")).hint("merge").join(given, "key")
+    rows = staged(coded.select(F.xxhash64("key").alias("place"), "lang", "toxic", "words"), "labelled-words")
+    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"), F.sum(F.length("words")).alias("bytes")).collect()
+    if not sizes:
         return None
-    # The picked keys are bounded by the sample, so the texts need no shuffle to be found.
-    texts = documents.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").cast("string").alias("text"))
-    chosen = texts.join(F.broadcast(picked), "key").select("text", "lang", "toxic", F.xxhash64("key").alias("place"))
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [row for batch in batches for row in batch.to_pylist()]
-        if found:
-            model = train_model([r["text"] for r in found], [r["lang"] for r in found], [r["toxic"] for r in found],
-                                [shares[r["lang"], r["toxic"]] for r in found])
-            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
-
-    trained = chosen.repartition(1).sortWithinPartitions("place", "text").mapInArrow(train, "model binary").collect()
-    return pickle.loads(trained[0]["model"]) if trained else None
+    names = sorted(r["lang"] for r in sizes if r["lang"] is not None)
+    many = 1 + max(sum(r["rows"] for r in sizes) // PART_ROWS, sum(r["bytes"] for r in sizes) // PART_BYTES)
+    parts = rows.withColumns({"part": F.pmod(F.xxhash64("place"), F.lit(many)), "spare": F.pmod("place", F.lit(CALIBRATION)) == 0})
+
+    found = _counted(parts, lambda some: _count(some, names))
+    common = found["common"].reshape(BUCKETS + 1, -1) + 0.1
+    start = Network.informed(found["every"].reshape(2, -1), found["bad"].reshape(2, -1), found["learned"][1] / max(found["learned"][0], 1))
+    moves = _learned(parts, start)
+    network = start
+    if moves:  # There are none if all rows were left out of training.
+        # An entry is averaged over the parts that have its words, all else over all parts.
+        shares = {"embed": np.maximum(moves["moved"], 1).reshape(2, -1, 1), "filters": moves["parts"], "out": moves["parts"]}
+        network = Network(**{name: (old + moves[name].reshape(old.shape) / share).astype(np.float32)
+                             for name, share in shares.items() for old in [getattr(start, name)]})
+    model = ToxicityModel(network, np.log(common / common.sum(axis=0)).astype(np.float32), np.zeros(common.shape[1]))
+    counts = _counted(parts.filter("spare"), lambda some: _calibrate(some, model)).get("counts", np.zeros((common.shape[1], 2, 1))).reshape(common.shape[1], 2, -1)
+    used = np.flatnonzero(counts.sum(axis=(0, 1)))
+    if len(used):
+        for i in range(len(counts)):
+            # Other languages count little, yet decide where a language has few rows.
+            clean, bad = (0.95 * counts[i] + 0.05 * counts.sum(axis=0))[:, used]
+            model.thresholds[i] = _threshold(used / BINS - HIGHEST, bad, clean)
+    return model
 
 
 def toxicity(text: Column, model: ToxicityModel | None) -> Column:

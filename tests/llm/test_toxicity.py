@@ -53,6 +53,26 @@ def test_odd_rows(spark):
     assert score[None] >= 0.5 and score[202] >= 0.5 and score[200] == score[201] < 0.5
 
 
+def test_every_labelled_row_counts(spark, monkeypatch):
+    """Each insult stands in one text only, so a row left out leaves its word unknown."""
+    monkeypatch.setattr(tox, "PART_ROWS", 500)
+    rows = [(i, f"a lovely day {i}" if i % 2 else f"you blorfel{i}", "en") for i in range(4000)]
+    rows.append((4000, "lovely day " * 60_000 + "snarzel", "en"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(4)
+    labels = spark.createDataFrame([(i, int(i % 2 == 0)) for i in range(4001)], "doc_id long, toxic int")
+    model, hashes = tox.fit_toxicity(docs, labels), tox.Hashes()
+    known = [model.common[tox.encode(word, hashes)[0, 0], 0] for word in [f"blorfel{i}" for i in range(0, 4000, 2)] + ["snarzel"]]
+    assert min(known) > model.common.min()
+
+
+def test_long_text_teaches_by_its_strongest_places():
+    rng = np.random.default_rng(1)
+    text, network = rng.integers(0, tox.BUCKETS, (3 * tox.LONG + 5, 2)), tox.Network.untrained()
+    short = tox._teaching(network, text)
+    assert len(short) < tox.LONG
+    assert (network.respond(short)[1].max(axis=0) >= network.respond(text)[1].max(axis=0) - 1e-5).all()
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
