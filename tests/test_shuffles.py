@@ -34,7 +34,15 @@ def test_customer_versions_need_one_shuffle(spark):
 def test_rolling_extremes_join_nothing(spark):
     bars = spark.createDataFrame([("A", dt.date(2020, 1, 2), 2, 1)], "s string, d date, h int, l int")
     found = rolling_extremes(bars, ["s"], "d", "h", "l")
-    assert shuffles(found) == 2 and "Join" not in plan(found)
+    assert shuffles(found) == 1 and "Join" not in plan(found)
+
+
+def test_bars_stay_in_place_for_a_join_on_their_key(spark):
+    bars = spark.createDataFrame([("A", dt.date(2020, 1, 2), 2, 1), ("A", dt.date(2021, 3, 1), 4, 3)], "s string, d date, h int, l int")
+    names = spark.createDataFrame([("A", "Acme")], "s string, name string")
+    found = rolling_extremes(bars, ["s"], "d", "h", "l").join(names.hint("merge"), "s")
+    assert shuffles(found) == 2  # One for the bars and one for the names.
+    assert [(r["high52"], r["low52"], r["name"]) for r in found.orderBy("d").collect()] == [(2, 1, "Acme"), (4, 3, "Acme")]
 
 
 def test_surrogate_keys_are_read_back_without_a_shuffle(spark):
