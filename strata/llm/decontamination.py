@@ -15,6 +15,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,18 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(WORD_BYTES).split()
 
 
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """The ``words`` of every text of a column, found without a Python object for each."""
+    texts = texts.fill_null("")
+    _, ends, data = texts.buffers()
+    plain = pa.py_buffer(data.to_pybytes().translate(WORD_BYTES) if data else b"")
+    plain = pc.ascii_trim_whitespace(pa.Array.from_buffers(texts.type, len(texts), [None, ends, plain], offset=texts.offset))
+    # An empty text would be split into one empty word.
+    found = pc.ascii_split_whitespace(pc.if_else(pc.equal(plain, ""), None, plain))
+    lengths = pc.list_value_length(found).fill_null(0).to_numpy(zero_copy_only=False)
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), found.flatten().cast(pa.binary()))
+
+
 class Vocabulary(dict):
     """Numbers for the benchmark's words; any other word is 0."""
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.decontamination import words
+from strata.llm.decontamination import split_words
 from strata.session import staged
 
 #: Entries of each of the two hash tables, numbers per entry, filters per width and the widths.
@@ -41,6 +41,8 @@ EPOCHS, STEP, RATE = 3, 32, 0.05
 HIDDEN = 0.3
 #: Distinct words that a task remembers, and words it scores at once.
 HELD, PORTION = 500_000, 1 << 16
+#: Words whose responses fit into a processor's cache.
+CACHED = 1 << 10
 OFFSETS = [(width, at) for width in WIDTHS for at in range(width)]
 
 
@@ -54,11 +56,19 @@ class Hashes(dict):
         return found
 
 
+def encode_all(texts: pa.ListArray, hashes: Hashes) -> list[np.ndarray]:
+    """The two hashes of every word of each split text, one line per word; a text without words has one line for none."""
+    # Each distinct word is looked up once.
+    coded = texts.flatten().dictionary_encode()
+    both = np.fromiter(map(hashes.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)), np.int64, len(coded.dictionary))
+    both = np.stack([both & 0xFFFFFFFF, both >> 32], axis=1).take(coded.indices.to_numpy(), axis=0)
+    ends = texts.offsets.to_numpy() - texts.offsets[0].as_py()
+    return [both[a:b] if a < b else np.full((1, 2), BUCKETS, np.int64) for a, b in zip(ends[:-1], ends[1:])]
+
+
 def encode(text: str | None, hashes: Hashes) -> np.ndarray:
-    """The two hashes of every word, one line per word; a text without words has one line for none."""
-    found = words(text)
-    both = np.fromiter(map(hashes.__getitem__, found), np.int64, len(found))
-    return np.stack([both & 0xFFFFFFFF, both >> 32], axis=1) if len(found) else np.full((1, 2), BUCKETS, np.int64)
+    """The hashes of a single text's words."""
+    return encode_all(split_words(pa.array([text], pa.string())), hashes)[0]
 
 
 @dataclass
@@ -91,12 +101,17 @@ class Network:
 
     def respond(self, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each word's embedding, and each filter's response where it starts at that word."""
-        known = np.concatenate([self.embed[0][joined[:, 0]], self.embed[1][joined[:, 1]]], axis=1)
-        parts = known @ np.concatenate(list(self.filters), axis=1)
-        found = np.zeros((len(joined), len(WIDTHS) * FILTERS), np.float32)
-        for i, (width, at) in enumerate(OFFSETS):
-            own = WIDTHS.index(width) * FILTERS
-            found[:len(joined) - at, own:own + FILTERS] += parts[at:, i * FILTERS:(i + 1) * FILTERS]
+        known = np.concatenate([self.embed[i].take(joined[:, i], axis=0) for i in range(2)], axis=1)
+        found = np.empty((len(joined), len(WIDTHS) * FILTERS), np.float32)
+        # What each filter makes of the word so many places on; wider filters stand behind narrower ones.
+        ahead = [np.concatenate([self.filters[OFFSETS.index((w, at))] for w in WIDTHS if w > at], axis=1)
+                 for at in range(max(WIDTHS))]
+        for start in range(0, len(joined), CACHED):
+            part = found[start:start + CACHED]
+            np.matmul(known[start:start + CACHED], ahead[0], out=part)
+            for at, filters in enumerate(ahead[1:], 1):
+                some = known[start + at:start + at + CACHED] @ filters
+                part[:len(some), -filters.shape[1]:] += some
         return known, found
 
     def logits(self, strongest: np.ndarray) -> np.ndarray:
@@ -122,12 +137,14 @@ class Network:
         for name, step in steps.items():
             squares[name] += step ** 2
             getattr(self, name)[...] -= RATE * step / np.sqrt(squares[name] + 1e-8)
-        rows, moves = joined[np.concatenate(rows)], np.concatenate(moves)
+        rows, moves = joined.take(np.concatenate(rows), axis=0), np.concatenate(moves)
+        # Only words learn, not gaps and hidden places.
+        real = rows[:, 0] < BUCKETS
+        rows, moves = rows[real], moves[real]
         for table in range(2):
             used, group = np.unique(rows[:, table], return_inverse=True)
             step = np.zeros((len(used), HALF), np.float32)
             np.add.at(step, group, moves[:, table * HALF:(table + 1) * HALF])
-            step[used == BUCKETS] = 0
             squares["embed"][table, used] += step ** 2
             self.embed[table, used] -= RATE * step / np.sqrt(squares["embed"][table, used] + 1e-8)
 
@@ -152,8 +169,8 @@ class ToxicityModel:
         joined, starts = join_texts(texts)
         _, found = self.network.respond(joined)
         bounds = np.column_stack([starts, starts + [len(t) for t in texts]]).ravel()
-        return (np.maximum.reduceat(found, bounds)[::2],
-                np.add.reduceat(self.common[joined[:, 0]], bounds, dtype=np.float64)[::2])
+        return (np.stack([found[at:at + len(t)].max(axis=0) for at, t in zip(starts, texts)]),
+                np.add.reduceat(self.common.take(joined[:, 0], axis=0), bounds, dtype=np.float64)[::2])
 
     def measure(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Each text's logit and language, whatever its length: long texts are taken in overlapping pieces."""
@@ -203,7 +220,8 @@ def _pack(text: Column) -> Column:
     def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes = Hashes()
         for batch in batches:
-            coded = (encode(t.as_py(), hashes) for t in batch)
+            texts = split_words(batch)
+            coded = (c for at in range(0, len(texts), 1000) for c in encode_all(texts.slice(at, 1000), hashes))
             yield pa.array([b"" if c[0, 0] == BUCKETS else (c[:, 0] | c[:, 1] << 16).astype("<u4").tobytes() for c in coded],
                            pa.binary())
 
@@ -361,9 +379,9 @@ def toxicity(text: Column, model: ToxicityModel | None) -> Column:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes = Hashes()
         for batch in batches:
-            found = [np.empty(0)]
-            for at in range(0, len(batch), 200):
-                found.append(model.scores([encode(t.as_py(), hashes) for t in batch.slice(at, 200)]))
+            texts, found = split_words(batch), [np.empty(0)]
+            for at in range(0, len(texts), 1000):
+                found.append(model.scores(encode_all(texts.slice(at, 1000), hashes)))
             yield pa.array(np.concatenate(found), pa.float64())
 
     return F.arrow_udf(score, "double")(text.cast("string"))

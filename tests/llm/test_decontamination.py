@@ -4,10 +4,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from strata.llm import decontamination
-from strata.llm.decontamination import drop_contaminated, find_contamination, removal_spans
+from strata.llm.decontamination import drop_contaminated, find_contamination, removal_spans, split_words, words
 from strata.llm.fm_index import FMIndex, suffix_order
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -89,3 +90,9 @@ def test_empty_tables(spark):
     docs, none = spark.createDataFrame([(1, "a b c", "", 0)], SCHEMA), spark.createDataFrame([], ITEMS)
     assert drop_contaminated(docs, none).count() == 1
     assert find_contamination(docs.limit(0), spark.createDataFrame([(1, "a")], ITEMS)).count() == 0
+
+
+def test_split_columns_equal_split_texts():
+    texts = [None, "", "  ", "!?", "A b-C\n\tÉé  x9 ", "\x7f\x00q", "日本 語", " a"]
+    for column in (pa.array(texts), pa.array(texts)[3:], pa.array([], pa.string()), pa.array(texts, pa.large_string())[2:]):
+        assert split_words(column).to_pylist() == [words(t) for t in column.to_pylist()]

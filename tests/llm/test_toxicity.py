@@ -17,6 +17,19 @@ def test_strongest_response_of_each_filter():
     assert found[:4, start] == pytest.approx(by_hand, abs=1e-5)
 
 
+def test_each_distinct_word_is_hashed_once():
+    class Counted(tox.Hashes):
+        asked = 0
+
+        def __getitem__(self, word):
+            self.asked += 1
+            return super().__getitem__(word)
+
+    hashes = Counted()
+    found = tox.encode("one two One two " * 50, hashes)
+    assert hashes.asked == 2 and len(found) == 200 and (found[::2] == found[0]).all() and (found[1::2] == found[1]).all()
+
+
 def test_long_text_equals_its_parts(monkeypatch):
     rng = np.random.default_rng(0)
     texts = [rng.integers(0, tox.BUCKETS, (n, 2)) for n in (1, 5, 700, 64, 65)]
