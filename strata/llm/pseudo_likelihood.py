@@ -12,17 +12,17 @@ the parameters after each round.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.decontamination import words
+from strata.llm.decontamination import split_words
 from strata.llm.tables import stored
 
 #: Words on each side, width of the hidden layer, and side of the square of word numbers.
@@ -108,7 +108,7 @@ class Network:
         Each number's embedding is fetched once and shifted to its neighbours.
         """
         v, count = self.values, len(joined) - 2 * REACH
-        known = v["embed"][joined]
+        known = v["embed"].take(joined, axis=0)
         hidden, one = known[:count] * v["place"][0], np.empty_like(known[:count])
         for k, at in enumerate(OFFSETS[1:], 1):
             hidden += np.multiply(known[at:at + count], v["place"][k], out=one)
@@ -116,7 +116,7 @@ class Network:
         high, low = np.divmod(np.where(joined < WORDS, joined, 0)[REACH:REACH + count], SIDE)
         first, second = hidden @ v["high"], hidden @ v["low"]
         first += v["high_bias"]
-        second += v["pair_bias"][high]
+        second += v["pair_bias"].take(high, axis=0)
         return known, hidden, high, low, first, second
 
     def log_chances(self, joined: np.ndarray) -> np.ndarray:
@@ -137,8 +137,8 @@ class Network:
         """One step of gradient descent; ``squares`` keeps the squared gradients that scale each parameter's step."""
         v = self.values
         known, hidden, high, low, first, second = self._predict(joined)
-        rows, real = np.arange(len(high)), joined[REACH:len(joined) - REACH] < WORDS
-        count = int(real.sum())
+        rows, edges = np.arange(len(high)), np.flatnonzero(joined[REACH:len(joined) - REACH] == WORDS)
+        count = len(high) - len(edges)
         if not count:
             return
         first, second = _softmax(first), _softmax(second)
@@ -146,8 +146,8 @@ class Network:
         is_high[rows, high] = 1
         first -= is_high
         second[rows, low] -= 1
-        first[~real] = 0
-        second[~real] = 0
+        first[edges] = 0
+        second[edges] = 0
         back = (first @ v["high"].T + second @ v["low"].T) * (1 - hidden ** 2)
         steps = {"high": hidden.T @ first, "low": hidden.T @ second, "high_bias": first.sum(axis=0),
                  "pair_bias": is_high.T @ second,
@@ -156,14 +156,16 @@ class Network:
         for k, at in enumerate(OFFSETS):
             moves[at:at + len(back)] += np.multiply(back, v["place"][k], out=one)
         order = np.argsort(joined, kind="stable")
-        numbers, starts = np.unique(joined[order], return_index=True)
-        moves = np.add.reduceat(moves[order], starts) / count
+        ordered = joined.take(order)
+        starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+        numbers, moves = ordered[starts], np.add.reduceat(moves.take(order, axis=0), starts) / count
         for name, step in steps.items():
             step /= count
             squares[name] += step ** 2
             v[name] -= RATE * step / np.sqrt(squares[name] + 1e-6)
-        squares["embed"][numbers] += moves ** 2
-        v["embed"][numbers] -= RATE * moves / np.sqrt(squares["embed"][numbers] + 1e-6)
+        square = squares["embed"].take(numbers, axis=0) + moves ** 2
+        squares["embed"][numbers] = square
+        v["embed"][numbers] -= RATE * moves / np.sqrt(square + 1e-6)
 
 
 def joined_numbers(documents: list[np.ndarray]) -> np.ndarray:
@@ -175,19 +177,9 @@ def joined_numbers(documents: list[np.ndarray]) -> np.ndarray:
 def _word_counts(texts: DataFrame) -> DataFrame:
     """How often each ``word`` occurs in the whole corpus."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = Counter()
-
-        def portion() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())],
-                                              ["word", "count"])
-
         for batch in batches:
-            for text in batch.column("text"):
-                found.update(words(text.as_py()))
-                if len(found) >= HELD:
-                    yield portion()
-                    found.clear()
-        yield portion()
+            yield pa.RecordBatch.from_arrays(pc.value_counts(split_words(batch.column("text")).flatten()).flatten(),
+                                             ["word", "count"])
 
     return stored(texts.select("text").mapInArrow(count, "word binary, count long")
                   .groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
@@ -211,14 +203,19 @@ def _encoded(texts: DataFrame, own: list[bytes]) -> DataFrame:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         number = Numbers(own).__getitem__
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                numbers, rare = [], []
-                for text in batch.slice(at, 1000):
-                    found = words(text.as_py())
-                    numbers.append(np.fromiter(map(number, found), np.int32, len(found)))
-                    rare.append([found[i] for i in np.flatnonzero(numbers[-1] >= OWN).tolist()])
-                yield pa.StructArray.from_arrays([pa.array(numbers, pa.list_(pa.int32())),
-                                                  pa.array(rare, pa.list_(pa.binary()))], ["numbers", "rare"])
+            texts = split_words(batch)
+            for at in range(0, len(texts), 1000):
+                some = texts.slice(at, 1000)
+                found, ends = some.flatten(), some.offsets.to_numpy() - some.offsets[0].as_py()
+                # Each distinct word is looked up once.
+                coded = found.dictionary_encode()
+                numbers = np.fromiter(map(number, coded.dictionary.to_numpy(zero_copy_only=False)), np.int32, len(coded.dictionary))
+                numbers = numbers.take(coded.indices.to_numpy())
+                rare = numbers >= OWN
+                rare_ends = np.append(0, np.cumsum(rare, dtype=np.int32))[ends]
+                yield pa.StructArray.from_arrays(
+                    [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(numbers)),
+                     pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), found.filter(pa.array(rare)))], ["numbers", "rare"])
 
     coded = F.arrow_udf(encode, "struct<numbers:array<int>,rare:array<binary>>")
     return stored(texts.withColumn("row", F.monotonically_increasing_id()).withColumn("coded", coded("text"))
